@@ -29,13 +29,14 @@ class TrainingSet:
 def training_set(
     df: DataFrame,
     identity: str,
+    width: int,
     classes: int = 0,
     arities: Sequence[int] = (),
     values_per_task: int = VALUES_PER_TASK,
 ) -> Iterator[TrainingSet]:
     """Cache the ``train`` and ``valid`` rows of a table with ``features``, ``label`` and ``role``.
 
-    ``features`` is an array without nulls that starts with one category code per entry of ``arities``. A
+    ``features`` holds ``width`` numbers, starting with one category code per entry of ``arities``. A
     ``weight`` column is optional. Rows are laid out by ``identity``, so a model does not depend on the
     order or the files in which they came.
     """
@@ -43,10 +44,9 @@ def training_set(
     known = df.where("role IN ('train', 'valid') AND label IS NOT NULL")
     if "weight" not in df.columns:
         known = known.withColumn("weight", F.lit(1.0))
-    n_train, n_valid, width, *class_weights = known.selectExpr(
+    n_train, n_valid, *class_weights = known.selectExpr(
         "count_if(role = 'train')",
         "count_if(role = 'valid')",
-        "coalesce(max(size(features)), 0)",
         *(f"coalesce(sum(weight) FILTER (WHERE role = 'train' AND label = {k}), 0)" for k in range(classes)),
     ).first()
     nominal = [{"idx": at, "num_vals": arity} for at, arity in enumerate(arities)]

@@ -3,6 +3,9 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from modelyard.sources.scratch import Stored, materialize
 MAX_LEVELS = 4096
 # Added before taking logarithms, so that a count of 0 has one.
 LOG_SHIFT = 0.01
+# Up to this many lookups in a map are cheaper than a trip to Python.
+FEW_NAMES = 16
 
 
 def levels_of(df: DataFrame, column: str) -> list[str]:
@@ -32,6 +37,26 @@ def one_hot(value: ColumnOrName, levels: Sequence[str]) -> Column:
     return F.transform(literal_array(levels, "string"), lambda level: level.eqNullSafe(value).cast("double"))
 
 
+def dense_from_map(entries: ColumnOrName, names: Sequence[str], absent: float) -> Column:
+    """The values of a map of numbers as an array in the order of ``names``."""
+    if len(names) <= FEW_NAMES:
+        found = (F.coalesce(F.try_element_at(entries, F.lit(name)), F.lit(absent)) for name in names)
+        return F.array(*found).cast("array<double>")
+
+    # Spark searches a map from its start for every name; Arrow hashes each key once.
+    @F.arrow_udf("array<double>")
+    def scatter(maps: pa.Array) -> pa.Array:
+        offsets = maps.offsets.to_numpy()
+        keys, values = (part[offsets[0] : offsets[-1]] for part in (maps.keys, maps.items))
+        columns = pc.index_in(keys, pa.array(names)).fill_null(len(names)).to_numpy()
+        dense = np.full((len(maps), len(names) + 1), absent)
+        dense[np.arange(len(maps)).repeat(np.diff(offsets)), columns] = values.to_numpy(zero_copy_only=False)
+        dense = np.nan_to_num(dense[:, :-1], nan=absent).ravel()
+        return pa.ListArray.from_arrays(np.arange(len(maps) + 1) * len(names), dense)
+
+    return scatter(entries)
+
+
 def fit_vocabularies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number each ``field``'s non-null ``category`` values from 0 in code point order, however many.
 

@@ -45,10 +45,12 @@ def study_series(panel: Panel, grains: Sequence[str], periods: Mapping[str, date
 
     rows = materialize(union_all(map(at_grain, grains))).withColumn("day", F.to_date("moment"))
     reached = (F.when(F.col("day") >= first, name) if first else F.lit(name) for name, first in periods.items())
+    # Times become whole hours and microseconds by plain arithmetic; ``timestampdiff`` would apply a zone.
+    hour = "(unix_date(day) * 24L + hour(moment))"
     return rows.select(
         "*",
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', moment) AS time"),
-        F.expr("unix_date(day) * 24L + hour(moment) AS unit"),
+        F.expr(f"({hour} * 60 + minute(moment)) * 60000000 + bigint(extract(SECOND FROM moment) * 1000000) AS time"),
+        F.expr(f"{hour} AS unit"),
         F.explode(F.array(*reached)).alias("period"),
     ).dropna(subset=["period"])
 

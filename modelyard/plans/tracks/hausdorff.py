@@ -52,8 +52,8 @@ def piecewise_distances(tracks: Tracks, pairs: DataFrame) -> DataFrame:
     @F.pandas_udf("outward array<double>, inward array<double>")
     def gaps(xs_a: pd.Series, ys_a: pd.Series, xs_b: pd.Series, ys_b: pd.Series) -> pd.DataFrame:
         sides = ((np.column_stack(both).astype(float) for both in zip(*side)) for side in ((xs_a, ys_a), (xs_b, ys_b)))
-        found = [nearest_gaps(a, b, np.array([len(b)])) for a, b in zip(*sides)]
-        return pd.DataFrame(found, columns=["outward", "inward"], dtype=object)
+        found = (nearest_gaps(a, b, np.array([len(b)])) for a, b in zip(*sides))
+        return pd.DataFrame([(out.ravel(), back) for out, back in found], columns=["outward", "inward"], dtype=object)
 
     for end in "ab":
         pairs = pairs.withColumn(f"piece_{end}", F.expr(f"explode(sequence(0, pieces_{end} - 1))"))

@@ -15,9 +15,10 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as a full URI, which means the same on every machine."""
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if need be, and return its full URI, which means the same on every machine."""
     system, location = _resolve(spark, path)
+    system.mkdirs(location)
     return system.makeQualified(location).toUri().toString()
 
 

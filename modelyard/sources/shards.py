@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelyard.session import max_broadcast_bytes, spread
-from modelyard.sources.folders import qualified
+from modelyard.sources.folders import make_folder
 
 # Each part's name with the shape of one entry.
 Parts = Mapping[str, tuple[int, ...]]
@@ -71,7 +71,7 @@ def tensor_shard_sink(df: DataFrame, folder: str, parts: Parts) -> None:
 
     Rows are sorted by the last part and files appear whole, so a repeated task writes the same shard again.
     """
-    location = qualified(df.sparkSession, folder)
+    location = make_folder(df.sparkSession, folder)
 
     def write(rows: pa.Table) -> pa.Table:
         system, root = fs.FileSystem.from_uri(location)

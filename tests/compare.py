@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 
@@ -18,6 +19,11 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def plain_rows(frame: pd.DataFrame) -> list[tuple]:
+    """A pandas frame as tuples, with None for missing values."""
+    return list(frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None))
+
+
 def close(left: object, right: object, tolerance: float = 1e-9) -> bool:
     """Equality of nested values, in which floats may differ by a relative or absolute tolerance."""
     if isinstance(left, float) and isinstance(right, float | int):
