@@ -5,6 +5,7 @@ cross-products taken around each key's own means, and a key's effect is then its
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +27,8 @@ def held_out_predictions(df: DataFrame, key: str, width: int, folds: int) -> Dat
         F.expr("count(*) AS n"), *(F.expr(f"sum(_vector[{at}]) AS sum_{at}") for at in range(width + 1))
     )
     means = ", ".join(f"sum(sum_{at}) / sum(n)" for at in range(width + 1))
-    every_fold = F.expr(f"explode(sequence(0, {folds - 1}))")
     centres = Stored.write(
-        per_fold.withColumn("held_out", every_fold)
+        per_fold.withColumn("held_out", F.expr(f"explode(sequence(0, {folds - 1}))"))
         .where("fold != held_out")
         .groupBy(key, "held_out")
         .agg(F.expr("sum(n) AS n"), F.expr(f"array({means}) AS centre"))
@@ -42,15 +42,19 @@ def held_out_predictions(df: DataFrame, key: str, width: int, folds: int) -> Dat
         ],
     )
     others = [np.delete(own, fold, axis=0).sum(axis=0) for fold in range(folds)]
-    # With these weights a dot product is the label minus the slopes' part of the prediction.
-    weights = [[*-_within_slopes(total, part), 1.0] for total, part in zip(others, between)]
-    remainder = F.get(literal_array(weights, "array<double>"), "held_out")
-    effects = centres.narrowed(centres.rows.select(key, "held_out", dot("centre", remainder).alias("_effect")))
-    return lookup_join(rows.withColumn("held_out", every_fold), effects, [key, "held_out"]).select(
-        *df.columns,
-        "held_out",
-        (F.col("_effect") - dot("features", F.slice(remainder, 1, width))).alias("prediction"),
-    )
+    weights = np.array([_within_slopes(total, part) for total, part in zip(others, between)])
+    slopes = literal_array(weights.tolist(), "array<double>")
+    sloped = centres.rows.withColumn("_sloped", dot(F.slice("centre", 1, width), F.get(slopes, "held_out")))
+    effects = centres.narrowed(sloped.selectExpr(key, "held_out", f"centre[{width}] - _sloped AS _effect"))
+
+    @F.arrow_udf("array<double>")
+    def under_every_fit(features: pa.Array) -> pa.Array:
+        products = features.flatten().to_numpy().reshape(-1, width) @ weights.T
+        return pa.ListArray.from_arrays(np.arange(len(features) + 1) * folds, products.ravel())
+
+    repeated = df.select("*", F.posexplode_outer(under_every_fit("features")).alias("held_out", "_sloped"))
+    predicted = lookup_join(repeated, effects, [key, "held_out"])
+    return predicted.selectExpr(*df.columns, "held_out", "_effect + _sloped AS prediction")
 
 
 def _within_slopes(total: np.ndarray, between: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ Both passes add up over chunks of rows, so a panel that fits in a task is finish
 runs the same passes as Spark aggregations over its chunks.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -42,23 +43,26 @@ SUM_SCHEMA = ", ".join(f"{name} double" for name in ERROR_SUMS)
 LagPairs = Sequence[tuple[int, int]]
 
 
-def distributed_lag_fit(panels: DataFrame, keys: Sequence[str], lag_pairs: LagPairs) -> DataFrame:
+def distributed_lag_fit(
+    panels: DataFrame, keys: Sequence[str], lag_pairs: LagPairs, worst_tested: float = math.inf
+) -> DataFrame:
     """Coefficients, scores and residual stationarity for each panel, ``target`` (0 to 2) and lag pair.
 
     ``panels`` has ``keys``, a unique ``time``, a whole number ``unit`` that rises with it, and the columns
     ``SERIES``, null only before their first and after their last value. Lags count rows. Residuals are
     averaged per ``unit`` before they are tested. ``params`` lists both regressors' current values, the
     first's lags, the second's lags and the intercept; it and the scores are null where a fit has no degree
-    of freedom or a constant target.
+    of freedom or a constant target. Testing is the costliest step, and is skipped for fits whose
+    ``mape_valid`` is above ``worst_tested``.
     """
     fits = by_group_size(
         panels.select(*keys, "time", "unit", *SERIES),
         keys,
-        lambda rows: _fit_in_tasks(rows, keys, lag_pairs),
+        lambda rows: _fit_in_tasks(rows, keys, lag_pairs, worst_tested),
         lambda rows: _fit_across_tasks(rows, keys, lag_pairs),
     )
     scored = fits.withColumn("r2", F.expr("1 - squared / spread"))
-    has_residuals = f"squared > {DUST}D * spread"
+    is_tested = f"squared > {DUST}D * spread AND try_divide(relative_valid, n_valid) <= double('{worst_tested}')"
     return scored.withColumn("r2_adj", adjusted_r_squared("r2", "n_train", F.expr("lag_1 + lag_2 + 2"))).selectExpr(
         *keys,
         *"target lag_1 lag_2 n_train n_valid params r2 r2_adj".split(),
@@ -66,8 +70,8 @@ def distributed_lag_fit(panels: DataFrame, keys: Sequence[str], lag_pairs: LagPa
         "try_divide(relative, n_train) AS mape",
         "try_divide(absolute_valid, n_valid) AS mae_valid",
         "try_divide(relative_valid, n_valid) AS mape_valid",
-        f"IF({has_residuals}, tau, NULL) AS tau",
-        f"IF({has_residuals}, p_value, NULL) AS p_value",
+        f"IF({is_tested}, tau, NULL) AS tau",
+        f"IF({is_tested}, p_value, NULL) AS p_value",
     )
 
 
@@ -75,7 +79,7 @@ def _keyed(df: DataFrame, keys: Sequence[str], schema: str) -> StructType:
     return StructType([*(df.schema[key] for key in keys), *StructType.fromDDL(schema)])
 
 
-def _fit_in_tasks(panels: DataFrame, keys: Sequence[str], lag_pairs: LagPairs) -> DataFrame:
+def _fit_in_tasks(panels: DataFrame, keys: Sequence[str], lag_pairs: LagPairs, worst_tested: float) -> DataFrame:
     depth = int(np.max(lag_pairs))
 
     def fit_panel(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -95,8 +99,10 @@ def _fit_in_tasks(panels: DataFrame, keys: Sequence[str], lag_pairs: LagPairs) -
             errors, seen, totals, counts = zip(*(_residual_sums(chunk, extent, alike) for chunk in chunks))
             edges = np.unique(np.concatenate(seen), return_index=True)[1]
             totals, counts = (np.add.reduceat(np.hstack(parts), edges, axis=1) for parts in (totals, counts))
-            tests = [dickey_fuller(total[count > 0] / count[count > 0])[1:] for total, count in zip(totals, counts)]
-            scores[alike.index] = np.hstack([sum(errors), tests])
+            scores[alike.index, : len(ERROR_SUMS)] = sum(errors)
+            for at in np.flatnonzero(sum(errors)[:, -1] / alike["n_valid"] <= worst_tested):
+                filled = counts[at] > 0
+                scores[alike.index[at], len(ERROR_SUMS) :] = dickey_fuller(totals[at, filled] / counts[at, filled])[1:]
         fits[[*ERROR_SUMS, "tau", "p_value"]] = scores
         return fits.assign(**dict(zip(keys, key)))
 

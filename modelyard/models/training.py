@@ -9,10 +9,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.session import task_count
 from modelyard.sources.scratch import checkpoint_folder
 
 # Learners start several stages per step, so a task should have enough work to outweigh its launch.
 VALUES_PER_TASK = 500_000
+# Once every core is busy, tasks grow up to this size before they become more.
+MOST_VALUES_PER_TASK = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -51,8 +54,10 @@ def training_set(
     ).first()
     nominal = [{"idx": at, "num_vals": arity} for at, arity in enumerate(arities)]
     layout = {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": width}}
+    values = (n_train + n_valid) * width
+    tasks = max(min(values / values_per_task, task_count(df.sparkSession)), values / MOST_VALUES_PER_TASK, 1)
     rows = (
-        known.repartition(max(math.ceil((n_train + n_valid) * width / values_per_task), 1), identity)
+        known.repartition(math.ceil(tasks), identity)
         .sortWithinPartitions(identity)
         .select(
             array_to_vector(F.col("features")).alias("vector", metadata=layout),

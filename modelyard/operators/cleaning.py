@@ -9,6 +9,7 @@ from modelyard.functions.numeric import ColumnOrName, finite, is_finite
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordered import fill_gaps
 from modelyard.operators.quantiles import group_medians
+from modelyard.operators.skew import SizeBound
 from modelyard.sources.scratch import Stored
 
 
@@ -25,16 +26,15 @@ def drop_invalid(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def attach_group_median(
-    df: DataFrame, by: Sequence[str], medians: Mapping[str, ColumnOrName], fitted_on: DataFrame | None = None
+    df: DataFrame, by: Sequence[str], medians: Mapping[str, ColumnOrName], sized_by: SizeBound = None
 ) -> DataFrame:
-    """Give every row its group's exact medians, taken over ``fitted_on`` or over ``df`` itself."""
-    source = df if fitted_on is None else fitted_on
-    return lookup_join(df, group_medians(source.dropna(subset=list(by)), by, medians), by)
+    """Give every row its group's exact medians; a row with a null key belongs to no group."""
+    return lookup_join(df, group_medians(df.dropna(subset=list(by)), by, medians, sized_by=sized_by), by)
 
 
-def impute_group_median(df: DataFrame, column: str, by: str) -> DataFrame:
+def impute_group_median(df: DataFrame, column: str, by: str, sized_by: SizeBound = None) -> DataFrame:
     """Fill nulls with the group's median; a group without values borrows from the next lower key."""
-    medians = Stored.write(group_medians(df.dropna(subset=[by]), [by], {"_median": column}))
+    medians = Stored.write(group_medians(df.dropna(subset=[by]), [by], {"_median": column}, sized_by=sized_by))
     if medians.is_small:
         # A table that is small enough to broadcast is small enough to fill in one task.
         upwards = Window.partitionBy("_task").orderBy(by)
@@ -52,13 +52,13 @@ def impute_group_mode(df: DataFrame, column: str, by: Sequence[str]) -> DataFram
     return lookup_join(df, modes, by).withColumn(column, F.coalesce(column, "_mode")).select(*df.columns)
 
 
-def replace_outliers(df: DataFrame, by: str, is_outlier: Mapping[str, Column]) -> DataFrame:
+def replace_outliers(df: DataFrame, by: str, is_outlier: Mapping[str, Column], sized_by: SizeBound = None) -> DataFrame:
     """Replace flagged values with their group's median, which counts the outliers too.
 
     The medians stay in the result as ``median_<column>_in_<by>``.
     """
     names = {column: f"median_{column}_in_{by}" for column in is_outlier}
-    rows = attach_group_median(df, [by], {median: column for column, median in names.items()})
+    rows = attach_group_median(df, [by], {median: column for column, median in names.items()}, sized_by)
     return rows.withColumns(
         {name: F.when(flag, F.col(names[name])).otherwise(F.col(name)) for name, flag in is_outlier.items()}
     )

@@ -1,5 +1,7 @@
 """Encodings that are fitted on some rows and can then be applied to any others."""
 
+import math
+import sys
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -10,12 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import literal_array, position_in
-from modelyard.functions.numeric import ColumnOrName, as_column, varies
+from modelyard.functions.numeric import ColumnOrName
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordered import running_sum
 from modelyard.operators.reshape import count_pivot
 from modelyard.operators.skew import collect_bounded
-from modelyard.sources.scratch import Stored, materialize
+from modelyard.sources.scratch import Stored
 
 # The most classes or indicator levels that one array column may stand for.
 MAX_LEVELS = 4096
@@ -31,10 +33,9 @@ def levels_of(df: DataFrame, column: str) -> list[str]:
     return sorted(row[0] for row in found)
 
 
-def one_hot(value: ColumnOrName, levels: Sequence[str]) -> Column:
-    """An array with one indicator per level, none dropped; null and unseen values give all zeros."""
-    value = as_column(value)
-    return F.transform(literal_array(levels, "string"), lambda level: level.eqNullSafe(value).cast("double"))
+def one_hot(column: str, levels: Sequence[str]) -> dict[str, Column]:
+    """One indicator ``<column>=<level>`` per level, none dropped; null and unseen values give all zeros."""
+    return {f"{column}={level}": F.equal_null(column, F.lit(level)).cast("double") for level in levels}
 
 
 def dense_from_map(entries: ColumnOrName, names: Sequence[str], absent: float) -> Column:
@@ -62,9 +63,9 @@ def fit_vocabularies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``weight`` is ``N / (K * n)``: with it, every category of a field carries the same total weight.
     """
-    counts = materialize(count_pivot(df, [], columns))
+    counts = Stored.write(count_pivot(df, [], columns))
     totals = {"total": "n", "levels": F.lit(1)}
-    numbered = running_sum(counts, ["field"], ["category"], {"position": F.lit(1)}, totals)
+    numbered = running_sum(counts.rows, ["field"], ["category"], {"position": F.lit(1)}, totals, counts.count)
     return numbered.selectExpr(
         "field", "category", "CAST(position - 1 AS int) AS code", "total / (CAST(levels AS double) * n) AS weight"
     )
@@ -107,6 +108,11 @@ def power_log_features(columns: Sequence[str], skip_square: Collection[str] = ()
     return {name: F.expr(formula) for name, formula in features.items()}
 
 
+def has_power_log_features(columns: Sequence[str]) -> Column:
+    """Whether all of ``power_log_features`` are defined, judged without computing them."""
+    return F.expr(" AND ".join(f"`{name}` BETWEEN 0 AND {math.sqrt(sys.float_info.max)}D" for name in columns))
+
+
 @dataclass(frozen=True)
 class StandardScale:
     """Centres each position of an array column and divides it by its population deviation."""
@@ -115,10 +121,10 @@ class StandardScale:
     factors: list[float]
 
     @classmethod
-    def fit(cls, df: DataFrame, values: ColumnOrName, width: int) -> "StandardScale":
+    def fit(cls, df: DataFrame, column: str, width: int) -> "StandardScale":
         """Measure every position over its non-null values; a constant position will scale to 0."""
-        cells = df.select(F.posexplode(values).alias("at", "value")).dropna()
-        factor = F.when(varies("value"), F.try_divide(F.lit(1.0), F.stddev_pop("value")))
+        cells = df.select(F.posexplode_outer(column).alias("at", "value")).dropna()
+        factor = F.expr("IF(min(value) < max(value), try_divide(1, stddev_pop(value)), NULL)")
         means, factors = [0.0] * width, [0.0] * width
         for at, mean, inverse in cells.groupBy("at").agg(F.avg("value"), factor).collect():
             means[at], factors[at] = mean, inverse or 0.0
@@ -128,9 +134,9 @@ class StandardScale:
         """Scale one value that stands at position ``at``; null stays null."""
         return (value - F.get(literal_array(self.means), at)) * F.get(literal_array(self.factors), at) + 0.0
 
-    def scale(self, values: ColumnOrName) -> Column:
+    def scale(self, column: str) -> Column:
         """Scale a whole array; a null becomes 0, the scaled mean."""
-        return F.transform(values, lambda value, at: F.coalesce(self.scale_at(value, at), F.lit(0.0)))
+        return F.transform(column, lambda value, at: F.coalesce(self.scale_at(value, at), F.lit(0.0)))
 
 
 @dataclass(frozen=True)

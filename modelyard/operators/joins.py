@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from modelyard.operators.skew import group_key, heavy_groups
+from modelyard.operators.skew import HeavyGroups
 from modelyard.session import max_group_rows
 from modelyard.sources.scratch import Stored
 
@@ -23,17 +23,12 @@ def lookup_join(
     clashes = (set(df.columns) & set(stored.rows.columns)) - set(keys)
     if clashes:
         stored = stored.narrowed(stored.rows.withColumnsRenamed({name: name + suffix for name in clashes}))
-    heavy = None if stored.is_small else heavy_groups(df, keys)
+    heavy = None if stored.is_small else HeavyGroups.find(df, keys)
     if heavy is None:
         return df.join(stored.for_join(), list(keys), how)
 
-    def with_heavy_rows(side: DataFrame) -> DataFrame:
-        return side.join(heavy.for_join(), group_key(keys) == F.col("_heavy_key"), "left")
-
     salts = F.ceil(F.coalesce("_heavy_rows", F.lit(1)) / max_group_rows(df.sparkSession))
     content = F.xxhash64(*(field.name for field in df.schema if isinstance(field.dataType, AtomicType)))
-    facts = with_heavy_rows(df).select(*df.columns, F.pmod(content, salts).alias("_salt"))
-    copies = with_heavy_rows(stored.rows).select(
-        *stored.rows.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
+    facts = heavy.tag(df).select(*df.columns, F.pmod(content, salts).alias("_salt"))
+    copies = heavy.tag(stored.rows).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_heavy_rows")
     return facts.join(copies, [*keys, "_salt"], how).drop("_salt")

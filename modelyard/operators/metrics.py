@@ -10,7 +10,8 @@ from modelyard.functions.arrays import discounted_gain, literal_array
 from modelyard.functions.numeric import SMALLEST_DENOMINATOR, ColumnOrName, as_column, varies
 from modelyard.operators.ordered import running_sum
 from modelyard.operators.quantiles import group_quantiles
-from modelyard.sources.scratch import materialize
+from modelyard.operators.skew import SizeBound
+from modelyard.sources.scratch import Stored
 
 # Probabilities are raised to this floor before their logarithm is taken.
 SMALLEST_PROBABILITY = 1e-15
@@ -50,7 +51,7 @@ def regression_metrics(
     return scores.withColumn("r2_adj", adjusted_r_squared("r2", "n", regressors))
 
 
-def residual_qq(df: DataFrame, keys: Sequence[str], residual: str, sized_by: DataFrame | None = None) -> DataFrame:
+def residual_qq(df: DataFrame, keys: Sequence[str], residual: str, sized_by: SizeBound = None) -> DataFrame:
     """Residual quantiles at 1 to 99 percent beside those of a normal law with equal mean and deviation."""
     shares = [percent / 100 for percent in range(1, 100)]
     figures = [F.count(residual).alias("n"), F.avg(residual).alias("mean"), F.stddev_pop(residual).alias("std")]
@@ -118,9 +119,9 @@ def pairwise_auc(df: DataFrame, keys: Sequence[str], label: str, scores: str, cl
     This is the measure of Hand and Till (2001). It is exact, with ties counting half, and comes from
     running counts along the sorted scores instead of from pairs of rows.
     """
-    rows = materialize(df.select(*keys, F.col(label).alias("label"), scores))
-    cells = rows.select(*keys, "label", F.posexplode(scores).alias("scored", "score"))
-    directed = _directed_auc(cells, keys, classes)
+    stored = Stored.write(df.select(*keys, F.col(label).alias("label"), scores))
+    cells = stored.rows.select(*keys, "label", F.posexplode(scores).alias("scored", "score"))
+    directed = _directed_auc(cells, keys, classes, stored.count)
     pair = [F.least("scored", "other").alias("low"), F.greatest("scored", "other").alias("high")]
     return directed.groupBy(*keys, *pair).agg(F.avg("auc").alias("auc"))
 
@@ -134,20 +135,20 @@ def one_vs_one_auc(df: DataFrame, keys: Sequence[str], label: str, scores: str,
 
 def pooled_auc(df: DataFrame, keys: Sequence[str], label: str, scores: str) -> DataFrame:
     """One ``auc`` over all row-and-class scores together, those of the true classes being positive."""
-    rows = materialize(df.select(*keys, label, scores))
-    cells = rows.select(*keys, label, F.posexplode(scores).alias("at", "score")).select(
+    stored = Stored.write(df.select(*keys, label, scores))
+    cells = stored.rows.select(*keys, label, F.posexplode(scores).alias("at", "score")).select(
         *keys, (F.col("at") != F.col(label)).cast("int").alias("label"), F.lit(0).alias("scored"), "score"
     )
-    return _directed_auc(cells, keys, 2).groupBy(*keys).agg(F.max("auc").alias("auc"))
+    return _directed_auc(cells, keys, 2, cells).groupBy(*keys).agg(F.max("auc").alias("auc"))
 
 
-def _directed_auc(cells: DataFrame, keys: Sequence[str], classes: int) -> DataFrame:
+def _directed_auc(cells: DataFrame, keys: Sequence[str], classes: int, sized_by: SizeBound) -> DataFrame:
     """How often class ``scored`` outranks class ``other`` on its own score."""
     series, numbers = [*keys, "scored"], range(classes)
     ties = cells.groupBy(*series, "score").agg(
         F.expr("count_if(label = scored) AS own"), *(F.expr(f"count_if(label = {k}) AS n_{k}") for k in numbers)
     )
-    ranked = running_sum(ties, series, ["score"], {f"upto_{k}": f"n_{k}" for k in numbers}, sized_by=cells)
+    ranked = running_sum(ties, series, ["score"], {f"upto_{k}": f"n_{k}" for k in numbers}, sized_by=sized_by)
     duels = ", ".join(
         f"struct(sum(IF(score IS NULL, NULL, own * (upto_{k} - n_{k} / 2))) AS wins, sum(n_{k}) AS rivals)"
         for k in numbers

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from modelyard.functions.numeric import ColumnOrName
-from modelyard.operators.skew import by_group_size, group_key
+from modelyard.operators.skew import SizeBound, by_group_size, group_key
 from modelyard.session import task_count
 from modelyard.sources.scratch import materialize
 
@@ -107,7 +107,7 @@ def _in_order(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     compute: Callable[[DataFrame, _Scans], DataFrame],
-    sized_by: DataFrame | None,
+    sized_by: SizeBound,
 ) -> DataFrame:
     def whole(rows: DataFrame) -> DataFrame:
         return compute(rows, _WholeGroups(keys, order))
@@ -127,7 +127,7 @@ def running_sum(
     order: Sequence[ColumnOrName],
     running: Mapping[str, ColumnOrName],
     totals: Mapping[str, ColumnOrName] | None = None,
-    sized_by: DataFrame | None = None,
+    sized_by: SizeBound = None,
 ) -> DataFrame:
     """Add cumulative sums up to and including each row, and optionally whole-group totals."""
     return _in_order(df, keys, order, lambda rows, scans: scans.add_up(rows, running, totals or {}), sized_by)
@@ -139,7 +139,7 @@ def number_rows(
     order: Sequence[ColumnOrName],
     position: str = "position",
     total: str | None = None,
-    sized_by: DataFrame | None = None,
+    sized_by: SizeBound = None,
 ) -> DataFrame:
     """Number each group's rows from 1, and optionally add the group's row count as ``total``."""
     return running_sum(df, keys, order, {position: F.lit(1)}, {total: F.lit(1)} if total else {}, sized_by)
@@ -161,7 +161,7 @@ def interpolate_inside(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     columns: Sequence[str],
-    sized_by: DataFrame | None = None,
+    sized_by: SizeBound = None,
 ) -> DataFrame:
     """Fill inner nulls linearly by row position; nulls before the first and after the last value stay."""
     before = {name: f"_before_{name}" for name in columns}

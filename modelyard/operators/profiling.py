@@ -12,7 +12,7 @@ from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordered import running_sum
 from modelyard.operators.quantiles import group_quantiles
 from modelyard.operators.reshape import count_pivot, small_table, stacked, union_all
-from modelyard.sources.scratch import materialize
+from modelyard.sources.scratch import Stored
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -114,9 +114,9 @@ def missing_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every non-null ``category`` of each ``field`` with its count ``n``, ``share`` and ``rank``."""
-    counts = materialize(count_pivot(df, [], columns))
+    counts = Stored.write(count_pivot(df, [], columns))
     order = [F.negative("n"), "category"]
-    ranked = running_sum(counts, ["field"], order, {"rank": F.lit(1)}, {"total": "n"})
+    ranked = running_sum(counts.rows, ["field"], order, {"rank": F.lit(1)}, {"total": "n"}, counts.count)
     return ranked.selectExpr("field", "category", "n", "n / total AS share", "rank")
 
 

@@ -1,5 +1,12 @@
-"""Exact quantiles per group that never hold a heavy group in one task."""
+"""Exact quantiles per group that never hold a heavy group in one task.
 
+Spark's own ``percentile`` keeps every distinct value of a group. Far from a wanted quantile, though, only the
+side that a value lies on matters. Such values of a heavy group are therefore moved onto a few pivots first
+(Floyd and Rivest, 1975), which leaves the quantiles as they are. If too many distinct values would still
+remain, the quantiles are read off a distributed running count instead.
+"""
+
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +15,14 @@ from pyspark.sql import functions as F
 from modelyard.functions.arrays import literal_array, ordered_list
 from modelyard.functions.numeric import ColumnOrName, as_column
 from modelyard.operators.ordered import running_sum
-from modelyard.operators.skew import by_group_size, group_key
-from modelyard.sources.scratch import materialize
+from modelyard.operators.skew import HeavyGroups, SizeBound, group_key
+from modelyard.session import max_group_rows
+from modelyard.sources.scratch import Stored, materialize
+
+# Pivots from s random values lie sqrt(this / s) to either side of a share. By the Dvoretzky-Kiefer-Wolfowitz
+# inequality they then fail to enclose its quantile with a chance below 1e-17.
+PIVOT_SAFETY = 20
+FEWEST_PIVOT_DRAWS = 20_000
 
 
 def group_quantiles(
@@ -18,27 +31,30 @@ def group_quantiles(
     values: Mapping[str, ColumnOrName],
     shares: Sequence[float],
     others: Sequence[Column] = (),
-    sized_by: DataFrame | None = None,
+    sized_by: SizeBound = None,
 ) -> DataFrame:
     """One row per group: an array of quantiles for each entry of ``values``, and the aggregates ``others``.
 
     Share ``p`` stands at position ``(n - 1) * p`` among the sorted non-null values, interpolated linearly.
-    The array is null for a group without values. Heavy groups are reduced to counts per distinct value, and
-    their quantiles are read off a running sum of those counts.
+    The array is null for a group without values.
     """
     numbers = {name: as_column(value).cast("double") for name, value in values.items()}
-    wanted = F.array(*map(F.lit, map(float, shares)))
-
-    def in_memory(rows: DataFrame) -> DataFrame:
-        quantiles = (F.percentile(number, wanted).alias(name) for name, number in numbers.items())
-        return rows.groupBy(*keys).agg(*quantiles, *others)
-
-    def by_counting(rows: DataFrame) -> DataFrame:
-        groups = rows.groupBy(*keys).agg(group_key(keys).alias("_key"), *others)
-        found = _count_to_quantiles(rows, keys, numbers, shares)
-        return groups.join(found, "_key", "left").drop("_key")
+    heavy, limit = HeavyGroups.find(df, keys, sized_by), max_group_rows(df.sparkSession)
+    if heavy is None:
+        return _in_memory(df, keys, numbers, shares, others)
 
-    return by_group_size(df, keys, in_memory, by_counting, sized_by)
+    # With this many draws, no more values than the limit are expected between any group's pivots.
+    enough = PIVOT_SAFETY * (2 * len(shares) * heavy.largest() / limit) ** 2
+    draws = min(max(enough, FEWEST_PIVOT_DRAWS), limit)
+    if 2 * len(shares) * math.sqrt(PIVOT_SAFETY / draws) < 1:
+        df, numbers = _onto_pivots(df, heavy, numbers, shares, draws)
+        if draws >= enough:
+            return _in_memory(df, keys, numbers, shares, others)
+    return heavy.split(
+        df,
+        lambda rows: _in_memory(rows, keys, numbers, shares, others),
+        lambda rows: _by_counting(rows, keys, numbers, shares, others),
+    )
 
 
 def group_medians(
@@ -46,31 +62,63 @@ def group_medians(
     keys: Sequence[str],
     values: Mapping[str, ColumnOrName],
     others: Sequence[Column] = (),
-    sized_by: DataFrame | None = None,
+    sized_by: SizeBound = None,
 ) -> DataFrame:
     """One row per group with the exact median of each entry of ``values``, and the aggregates ``others``."""
     found = group_quantiles(df, keys, values, [0.5], others, sized_by)
     return found.withColumns({name: F.get(name, 0) for name in values})
 
 
-def _count_to_quantiles(
-    df: DataFrame, keys: Sequence[str], numbers: Mapping[str, Column], shares: Sequence[float]
+def _in_memory(
+    df: DataFrame, keys: Sequence[str], numbers: Mapping[str, Column], shares: Sequence[float], others: Sequence[Column]
 ) -> DataFrame:
-    series = ["_key", "measure"]
-    values = df.select(
-        group_key(keys).alias("_key"), F.posexplode(F.array(*numbers.values())).alias("measure", "value")
-    )
+    wanted = F.lit([float(share) for share in shares])
+    quantiles = (F.percentile(number, wanted).alias(name) for name, number in numbers.items())
+    return df.groupBy(*keys).agg(*quantiles, *others)
+
+
+def _onto_pivots(
+    df: DataFrame, heavy: HeavyGroups, numbers: Mapping[str, Column], shares: Sequence[float], draws: float
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows with their group's pivots, and expressions that keep only the numbers between two of those."""
+    drawn = heavy.tag(df).where(F.rand(0) * F.col("_heavy_rows") < draws)
+    samples = (F.sort_array(F.collect_list(number)).alias(name) for name, number in numbers.items())
+    found = drawn.groupBy(*heavy.keys).agg(*samples)
+
+    def pivots(name: str) -> Column:
+        """A low and a high pivot per share; one that would lie beyond the draws is infinite."""
+        size, ends = f"size(`{name}`)", (("floor", "-", "-inf"), ("ceil", "+", "inf"))
+        listed = (
+            f"coalesce(get(`{name}`, int({whole}({share}D * {size} {sign} sqrt({PIVOT_SAFETY} * {size})) {sign} 1)),"
+            f" double('{beyond}'))"
+            for share in sorted(shares)
+            for whole, sign, beyond in ends
+        )
+        return F.expr(f"array({', '.join(listed)})").alias(f"_pivots_{name}")
+
+    def moved(name: str) -> Column:
+        number, own = numbers[name], F.col(f"_pivots_{name}")
+        result = F.when(number.isNull() | own.isNull(), number)
+        for at in range(0, 2 * len(shares), 2):
+            result = result.when(number <= own[at + 1], F.greatest(number, own[at]))
+        return result.otherwise(own[2 * len(shares) - 1])
+
+    stored = Stored.write(found.select(group_key(heavy.keys).alias("_pivot_key"), *map(pivots, numbers)))
+    rows = df.join(stored.for_join(), group_key(heavy.keys) == F.col("_pivot_key"), "left")
+    return rows, {name: moved(name) for name in numbers}
+
+
+def _by_counting(
+    df: DataFrame, keys: Sequence[str], numbers: Mapping[str, Column], shares: Sequence[float], others: Sequence[Column]
+) -> DataFrame:
+    series, key = ["_key", "measure"], group_key(keys).alias("_key")
+    values = df.select(key, F.posexplode(F.array(*numbers.values())).alias("measure", "value"))
     counts = materialize(values.where("value IS NOT NULL").groupBy(*series, "value").count())
-    ranked = running_sum(counts, series, ["value"], {"upto": "count"}, {"n": "count"})
-    places = F.transform(
-        literal_array(shares),
-        lambda share, at: F.struct(at.alias("at"), (share * (F.col("n") - 1)).alias("place")),
-    )
-    touched = F.filter(
-        places, lambda entry: (entry["place"] > F.expr("upto - count - 1")) & (entry["place"] < F.col("upto"))
-    )
-    brackets = (
-        ranked.select(*series, "value", F.inline(touched))
+    neighbours = (
+        running_sum(counts, series, ["value"], {"upto": "count"}, {"n": "count"})
+        .select("*", F.posexplode(literal_array(shares)).alias("at", "share"))
+        .withColumn("place", F.expr("share * (n - 1)"))
+        .where("place > upto - count - 1 AND place < upto")
         .groupBy(*series, "at", "place")
         .agg(F.min("value").alias("low"), F.max("value").alias("high"))
     )
@@ -80,4 +128,5 @@ def _count_to_quantiles(
         found = ordered_list("at", F.when(F.col("measure") == measure, quantile))
         return F.when(F.size(found) > 0, found)
 
-    return brackets.groupBy("_key").agg(*(listed(at).alias(name) for at, name in enumerate(numbers)))
+    quantiles = neighbours.groupBy("_key").agg(*(listed(at).alias(name) for at, name in enumerate(numbers)))
+    return df.groupBy(*keys).agg(key, *others).join(quantiles, "_key", "left").drop("_key")

@@ -1,7 +1,6 @@
 """Samples, top lists and splits. Chance comes from hashed row identities, so every rerun agrees."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

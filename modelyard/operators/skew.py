@@ -1,56 +1,88 @@
 """Telling apart groups that fit in one task from those that must be split over many."""
 
+import operator
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from modelyard.session import max_group_rows
 from modelyard.sources.scratch import Stored
 
+# Up to this many heavy keys are written into the plan as comparisons; more are stored and joined.
+FEW_HEAVY_KEYS = 16
+
 Step = Callable[[DataFrame], DataFrame]
 
+# A cheaper way to bound the size of a table's groups than counting them: another table with at least as many
+# rows for every key, or a number of rows that no group exceeds. A stored table serves as both.
+SizeBound = DataFrame | Stored | int | None
+
 
 def group_key(keys: Sequence[str]) -> Column:
     """All keys as one struct, which equals itself even where a key is null."""
     return F.struct(*keys) if keys else F.struct(F.lit(0).alias("whole_table"))
 
 
-def heavy_groups(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> Stored | None:
-    """``_heavy_key`` and ``_heavy_rows`` of every group above the row limit; None if there is none.
+@dataclass(frozen=True)
+class HeavyGroups:
+    """The groups above the row limit with their sizes: a few rows, or a stored table if there are many."""
+
+    keys: Sequence[str]
+    sizes: list[Row] | Stored
+
+    @classmethod
+    def find(
+        cls, df: DataFrame, keys: Sequence[str], sized_by: SizeBound = None, limit: int | None = None
+    ) -> "HeavyGroups | None":
+        """None if no group is heavy. This reads the keys only and shuffles nothing but partial counts."""
+        limit = limit or max_group_rows(df.sparkSession)
+        if isinstance(sized_by, Stored):
+            return cls.find(sized_by.rows, keys, sized_by.count, limit)
+        if isinstance(sized_by, int) and sized_by <= limit:
+            return None
+        counted = sized_by if isinstance(sized_by, DataFrame) else df
+        sizes = counted.groupBy(*keys).agg(F.expr("count(*) AS _heavy_rows")).where(f"_heavy_rows > {limit}")
+        few = sizes.take(FEW_HEAVY_KEYS + 1)
+        if len(few) <= FEW_HEAVY_KEYS and all(isinstance(value, int | str | None) for row in few for value in row):
+            return cls(keys, few) if few else None
+        return cls(keys, Stored.write(sizes.select(group_key(keys).alias("_heavy_key"), "_heavy_rows")))
+
+    def largest(self) -> int:
+        """The rows of the heaviest group."""
+        if isinstance(self.sizes, Stored):
+            return self.sizes.rows.agg(F.max("_heavy_rows")).first()[0]
+        return max(row[-1] for row in self.sizes)
 
-    This reads the key columns only and shuffles nothing but partial counts.
-    """
-    sizes = df.groupBy(*keys).agg(F.expr("count(*) AS _heavy_rows"))
-    heavy = sizes.where(f"_heavy_rows > {limit or max_group_rows(df.sparkSession)}")
-    if heavy.isEmpty():
-        return None
-    return Stored.write(heavy.select(group_key(keys).alias("_heavy_key"), "_heavy_rows"))
+    def tag(self, df: DataFrame) -> DataFrame:
+        """Add ``_heavy_rows``: the size of the row's group if that is heavy, else null."""
+        if isinstance(self.sizes, Stored):
+            same_group = group_key(self.keys) == F.col("_heavy_key")
+            return df.join(self.sizes.for_join(), same_group, "left").drop("_heavy_key")
+
+        def is_in(group: Row) -> Column:
+            return reduce(operator.and_, (F.equal_null(key, F.lit(value)) for key, value in zip(self.keys, group)))
+
+        return df.withColumn("_heavy_rows", F.coalesce(*(F.when(is_in(group), group[-1]) for group in self.sizes)))
+
+    def split(self, df: DataFrame, light: Step, heavy: Step) -> DataFrame:
+        """Apply ``heavy`` to the rows of these groups and ``light`` to all others."""
+        tagged = self.tag(df)
+        light_rows, heavy_rows = (tagged.where(f"_heavy_rows IS {state}") for state in ("NULL", "NOT NULL"))
+        return light(light_rows.drop("_heavy_rows")).unionByName(heavy(heavy_rows.drop("_heavy_rows")))
 
 
 def by_group_size(
-    df: DataFrame,
-    keys: Sequence[str],
-    light: Step,
-    heavy: Step,
-    sized_by: DataFrame | None = None,
-    limit: int | None = None,
+    df: DataFrame, keys: Sequence[str], light: Step, heavy: Step, sized_by: SizeBound = None
 ) -> DataFrame:
-    """Apply ``light`` to the groups that fit in one task and ``heavy`` to the others.
-
-    Both steps must give the same result. ``sized_by`` may name a table that is cheaper to count than
-    ``df`` and has at least as many rows for every key. ``limit`` overrides the session's row limit.
-    """
-    found = heavy_groups(df if sized_by is None else sized_by, keys, limit)
-    if found is None:
-        return light(df)
-    is_heavy = group_key(keys) == F.col("_heavy_key")
-    light_rows = df.join(found.for_join(), is_heavy, "left_anti")
-    heavy_rows = df.join(found.for_join(), is_heavy, "left_semi")
-    return light(light_rows).unionByName(heavy(heavy_rows))
+    """Apply ``light`` to the groups that fit in one task and ``heavy``, which must agree, to the others."""
+    found = HeavyGroups.find(df, keys, sized_by)
+    return light(df) if found is None else found.split(df, light, heavy)
 
 
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
+def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """The rows of a table that must be short, such as a model's classes; an error if it is not."""
     rows = df.take(limit + 1)
     if len(rows) > limit:

@@ -99,11 +99,11 @@ FROM users LEFT JOIN (
     FROM known GROUP BY country_destination) USING (country_destination)
 """
 
+_RANKERS = [*SINGLE_KEYS, "overall"]
+
 DESTINATION_NDCG = f"""
 WITH known AS (SELECT *, '' AS overall FROM site_users WHERE country_destination IS NOT NULL),
-keyed AS ({
-    united("SELECT id, '{0}' AS ranker, {0} AS seen, country_destination AS truth FROM known", [*SINGLE_KEYS, "overall"])
-}),
+keyed AS ({united("SELECT id, '{0}' AS ranker, {0} AS seen, country_destination AS truth FROM known", _RANKERS)}),
 tallies AS (
     SELECT ranker, seen, class, count(*) FILTER (truth = class) AS n
     FROM keyed, (SELECT DISTINCT country_destination AS class FROM known) GROUP BY ALL),
@@ -115,7 +115,7 @@ gains AS (
     SELECT ranker, avg(if(place <= 5, 1 / log2(place + 1), 0)) OVER (PARTITION BY id, ranker, score) AS gain
     FROM ranked QUALIFY truth = class)
 SELECT ranker, count(gain) AS n_users, avg(gain) AS ndcg
-FROM (SELECT unnest({[*SINGLE_KEYS, "overall"]}) AS ranker) LEFT JOIN gains USING (ranker) GROUP BY ranker
+FROM (SELECT unnest({_RANKERS}) AS ranker) LEFT JOIN gains USING (ranker) GROUP BY ranker
 """
 
 TOP_DESTINATIONS_BY_LANGUAGE = f"""

@@ -28,7 +28,7 @@ def run_search_job(
     candles = read_checked(spark, input_dir, "futures_candles")
 
     def fit_baskets(baskets: DataFrame) -> DataFrame:
-        return search.search(Panel.align(candles.join(baskets, BASKET, "left_semi")), lag_pairs=lag_pairs)
+        return search.LagStudies.of(Panel.align(candles.join(baskets, BASKET, "left_semi"))).fit(lag_pairs)
 
     def fit_all() -> DataFrame:
         run = fingerprint(spark, [table_path(input_dir, "futures_candles")], search.PERIODS, lag_pairs)
@@ -45,4 +45,5 @@ def run_search_job(
             )
 
         fits, _ = together(spark, fit_all, describe_input)
-        return version.write_all(fits=fits, passing=search.passing(fits), screen=search.screen(fits))["fits"]
+        passing = search.passing(fits)
+        return version.write_all(fits=fits, passing=passing, screen=search.screen(passing))["fits"]

@@ -12,7 +12,7 @@ from modelyard.operators.sampling import chronological_role
 from modelyard.operators.series import lag_features, resample_mean
 from modelyard.plans.futures.candles import BASKET_SIZE, basket_tickers, usable
 from modelyard.session import together
-from modelyard.sources.scratch import Stored, materialize
+from modelyard.sources.scratch import Stored
 
 BASKET = ["basket_id"]
 CLOSES = [f"close_{number + 1}" for number in range(BASKET_SIZE)]
@@ -32,16 +32,16 @@ class Panel:
         baskets = Stored.write(basket_tickers(candles))
         prices = (F.expr(f"IF(ticker = tickers[{at}], close_price, NULL)") for at in range(BASKET_SIZE))
         times = lookup_join(usable(candles), baskets, BASKET, "inner").groupBy(*BASKET, "candle_time")
-        sparse = materialize(times.agg(*(steady_mean(price).alias(name) for price, name in zip(prices, CLOSES))))
+        sparse = Stored.write(times.agg(*(steady_mean(price).alias(name) for price, name in zip(prices, CLOSES))))
         # Interpolated prices lie between observed ones, so the observed ones give the extremes.
         extremes = (F.expr(f"{end}({name}) AS {name}_{end}") for name in CLOSES for end in ("min", "max"))
         filled, ranges = together(
             candles.sparkSession,
-            lambda: interpolate_inside(sparse, BASKET, ["candle_time"], CLOSES),
-            lambda: Stored.write(sparse.groupBy(*BASKET).agg(*extremes)),
+            lambda: interpolate_inside(sparse.rows, BASKET, ["candle_time"], CLOSES, sized_by=sparse),
+            lambda: Stored.write(sparse.rows.groupBy(*BASKET).agg(*extremes)),
         )
         scaled = (unit_scale(name, f"{name}_min", f"{name}_max").alias(new) for name, new in zip(CLOSES, SCALED))
-        return cls(lookup_join(filled, ranges, BASKET).select(*sparse.columns, *scaled), baskets)
+        return cls(lookup_join(filled, ranges, BASKET).select(*sparse.rows.columns, *scaled), baskets)
 
     def with_tickers(self, rows: DataFrame) -> DataFrame:
         """Add the array of ``tickers`` to any rows that name their basket."""

@@ -37,7 +37,7 @@ def panel_lag_features(spark: SparkSession, data_dir: str, depth: int = 60) -> D
 
 def distributed_lag_fit(spark: SparkSession, data_dir: str, lags: tuple[int, int] = (55, 20)) -> DataFrame:
     """Each ticker's daily price regressed on the other two's history, scored and tested for stationarity."""
-    fits = search.search(_panel(spark, data_dir), ["day"], {"all": None}, [lags])
+    fits = search.LagStudies.of(_panel(spark, data_dir), ["day"], {"all": None}).fit([lags])
     return fits.drop("period", "grain", "col1_t", "col2_t")
 
 
@@ -48,7 +48,7 @@ def cointegration_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cointegration_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delays link the tickers, judged by the fits with stationary residuals and small errors."""
-    return search.screen(search.search(_panel(spark, data_dir)))
+    return search.screen(search.LagStudies.of(_panel(spark, data_dir)).passing_fits())
 
 
 def best_lag_model_series(spark: SparkSession, data_dir: str) -> DataFrame:

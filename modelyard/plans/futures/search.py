@@ -4,7 +4,9 @@ Residuals are tested with ordinary Dickey-Fuller p-values, which overstate coint
 residuals were fitted (Engle and Granger, 1987). ``tau`` is returned too, for stricter critical values.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from itertools import product
 
@@ -18,115 +20,110 @@ from modelyard.operators.series import lag_features
 from modelyard.plans.futures.panel import BASKET, SCALED, Panel
 from modelyard.sources.scratch import materialize
 
-# Each period with its first day; prices changed their trend on the second one.
+# Each period with its first day, if any; the second one begins where prices changed their trend.
 PERIODS = {"all": None, "since": date(2021, 2, 17)}
 GRAINS = ["raw", "hour", "day"]
 LAG_PAIRS = list(product(range(0, 61, 5), repeat=2))
 
-# What a fit of each period must achieve to pass the screen.
-PASS_RULES = {
-    "all": "df_test <= 0.05 AND mape_valid <= 0.1",
-    "since": "df_test <= 0.05 AND mape_valid <= 0.05 AND r2_adj >= 0.7",
-}
+# What a fit must achieve to pass the screen, overall and in each period.
+HIGHEST_P_VALUE = 0.05
+HIGHEST_MAPE = {"all": 0.1, "since": 0.05}
+LOWEST_ADJUSTED_R2 = {"all": -math.inf, "since": 0.7}
 
-END_OF_TIME = 2**63 - 1
 STUDY = [*BASKET, "period", "grain"]
-SCORES = ["r2", "r2_adj", "mae", "mape", "mae_valid", "mape_valid", "tau"]
-
-
-def study_series(panel: Panel, grains: Sequence[str], periods: Mapping[str, date | None]) -> DataFrame:
-    """The scaled prices of every basket, period and grain. Residuals will be tested per clock hour."""
-    if len(grains) > 1:
-        panel = Panel(materialize(panel.rows.select(*BASKET, "candle_time", *SCALED)), panel.baskets)
-
-    def at_grain(grain: str) -> DataFrame:
-        rows = panel.rows.select(*BASKET, "candle_time", *SCALED) if grain == "raw" else panel.resampled(grain)
-        return rows.toDF(*BASKET, "moment", *SERIES).withColumn("grain", F.lit(grain))
-
-    rows = materialize(union_all(map(at_grain, grains))).withColumn("day", F.to_date("moment"))
-    reached = (F.when(F.col("day") >= first, name) if first else F.lit(name) for name, first in periods.items())
-    # Times become whole hours and microseconds by plain arithmetic; ``timestampdiff`` would apply a zone.
-    hour = "(unix_date(day) * 24L + hour(moment))"
-    return rows.select(
-        "*",
-        F.expr(f"({hour} * 60 + minute(moment)) * 60000000 + bigint(extract(SECOND FROM moment) * 1000000) AS time"),
-        F.expr(f"{hour} AS unit"),
-        F.explode(F.array(*reached)).alias("period"),
-    ).dropna(subset=["period"])
-
-
-def fit_lags(
-    panel: Panel,
-    series: DataFrame,
-    grains: Sequence[str] = GRAINS,
-    periods: Sequence[str] = PERIODS,
-    lag_pairs: LagPairs = LAG_PAIRS,
-) -> DataFrame:
-    """One row per basket, period, grain, target and lag pair, including those too short to fit."""
-    # One row without prices, after all others, makes a study without any rows show up as too short.
-    studies = literal_array(({"period": p, "grain": g} for p in periods for g in grains), "struct<period: string, grain: string>")
-    closing = panel.baskets.rows.select(*BASKET, F.inline(studies)).withColumns(
-        {"time": F.lit(END_OF_TIME), "unit": F.lit(END_OF_TIME)}
-    )
-    fits = distributed_lag_fit(union_all([series, closing]), STUDY, lag_pairs)
-    return panel.with_tickers(fits).selectExpr(
-        *STUDY,
-        "tickers[target] AS target",
-        "tickers[IF(target = 0, 1, 0)] AS col1",
-        "tickers[IF(target = 2, 1, 2)] AS col2",
-        "lag_1 AS col1_t",
-        "lag_2 AS col2_t",
-        "n_train",
-        "n_valid",
-        "params",
-        *SCORES,
-        "p_value AS df_test",
-    )
+END_OF_TIME = 2**63 - 1
+
 
+@dataclass(frozen=True)
+class LagStudies:
+    """The scaled prices of every basket, period and grain, ready to be fitted."""
+
+    panel: Panel
+    series: DataFrame
+    studies: DataFrame
+
+    @classmethod
+    def of(
+        cls, panel: Panel, grains: Sequence[str] = GRAINS, periods: Mapping[str, date | None] = PERIODS
+    ) -> "LagStudies":
+        """Resample and cut the panel. Residuals will be tested per clock hour."""
+        if len(grains) > 1:
+            panel = Panel(materialize(panel.rows.select(*BASKET, "candle_time", *SCALED)), panel.baskets)
+
+        def at_grain(grain: str) -> DataFrame:
+            rows = panel.rows.select(*BASKET, "candle_time", *SCALED) if grain == "raw" else panel.resampled(grain)
+            return rows.toDF(*BASKET, "moment", *SERIES).withColumn("grain", F.lit(grain))
+
+        rows = materialize(union_all(map(at_grain, grains))).withColumn("day", F.to_date("moment"))
+        reached = (F.when(F.col("day") >= first, name) if first else F.lit(name) for name, first in periods.items())
+        # Times become whole hours and microseconds by plain arithmetic; ``timestampdiff`` would apply a zone.
+        micros = "(unit * 60 + minute(moment)) * 60000000 + bigint(extract(SECOND FROM moment) * 1000000)"
+        series = (
+            rows.withColumn("unit", F.expr("unix_date(day) * 24L + hour(moment)"))
+            .withColumn("time", F.expr(micros))
+            .withColumn("period", F.explode(F.array(*reached)))
+        )
+        names = ({"period": period, "grain": grain} for period, grain in product(periods, grains))
+        listed = literal_array(names, "struct<period: string, grain: string>")
+        studies = panel.baskets.rows.select(*BASKET, F.inline(listed))
+        return cls(panel, series.dropna(subset=["period"]), studies)
+
+    def fit(self, lag_pairs: LagPairs = LAG_PAIRS, worst_tested: float = math.inf) -> DataFrame:
+        """One row per basket, period, grain, target and lag pair, including those too short to fit."""
+        # One row without prices, after all others, makes a study without any rows show up as too short.
+        closing = self.studies.withColumns({"time": F.lit(END_OF_TIME), "unit": F.lit(END_OF_TIME)})
+        fits = distributed_lag_fit(union_all([self.series, closing]), STUDY, lag_pairs, worst_tested)
+        return self.panel.with_tickers(fits).selectExpr(
+            *STUDY,
+            "tickers[target] AS target",
+            "tickers[IF(target = 0, 1, 0)] AS col1",
+            "tickers[IF(target = 2, 1, 2)] AS col2",
+            "lag_1 AS col1_t",
+            "lag_2 AS col2_t",
+            *("n_train", "n_valid", "params", "r2", "r2_adj", "mae", "mape", "mae_valid", "mape_valid", "tau"),
+            "p_value AS df_test",
+        )
 
-def search(
-    panel: Panel,
-    grains: Sequence[str] = GRAINS,
-    periods: Mapping[str, date | None] = PERIODS,
-    lag_pairs: LagPairs = LAG_PAIRS,
-) -> DataFrame:
-    """Fit and test every lag pair for every basket, period, grain and target."""
-    return fit_lags(panel, study_series(panel, grains, periods), grains, periods, lag_pairs)
+    def passing_fits(self) -> DataFrame:
+        """Only the fits that pass, without testing the residuals of those that predict too poorly."""
+        return passing(self.fit(worst_tested=max(HIGHEST_MAPE.values())))
 
 
 def passing(fits: DataFrame) -> DataFrame:
     """The fits with stationary residuals and a small validation error."""
-    return fits.where(" OR ".join(f"(period = '{period}' AND {rule})" for period, rule in PASS_RULES.items()))
+    accurate = (
+        F.when(F.col("period") == name, (F.col("mape_valid") <= mape) & (F.col("r2_adj") >= LOWEST_ADJUSTED_R2[name]))
+        for name, mape in HIGHEST_MAPE.items()
+    )
+    return fits.where((F.col("df_test") <= HIGHEST_P_VALUE) & F.coalesce(*accurate))
 
 
-def screen(fits: DataFrame) -> DataFrame:
+def screen(passing_fits: DataFrame) -> DataFrame:
     """Per study and target: how many fits pass, the range and mean of their lags, and the best one."""
-    best = F.min(F.struct("mape_valid", "col1_t", "col2_t"))
-    figures = {"min": "min", "max": "max", "mean": "avg"}
-    return (
-        passing(fits)
-        .groupBy(*STUDY, "target", "col1", "col2")
-        .agg(
-            F.expr("int(count(*)) AS n_fits"),
-            *(F.expr(f"{call}({lag}) AS {lag}_{name}") for lag in ("col1_t", "col2_t") for name, call in figures.items()),
-            *(best[name].alias(f"best_{name}") for name in ("col1_t", "col2_t", "mape_valid")),
-        )
+    best, lags = F.min(F.struct("mape_valid", "col1_t", "col2_t")), ("col1_t", "col2_t")
+    figures = {"min": F.min, "max": F.max, "mean": F.avg}
+    return passing_fits.groupBy(*STUDY, "target", "col1", "col2").agg(
+        F.expr("int(count(*)) AS n_fits"),
+        *(figure(lag).alias(f"{lag}_{name}") for lag in lags for name, figure in figures.items()),
+        *(best[name].alias(f"best_{name}") for name in (*lags, "mape_valid")),
     )
 
 
 def best_daily_series(panel: Panel) -> DataFrame:
     """Actual and predicted values of the best passing daily fit of each basket and period."""
-    series = study_series(panel, ["day"], PERIODS)
+    daily = LagStudies.of(panel, ["day"])
     choice = F.min(F.struct("mape_valid", "target", "col1_t", "col2_t", "n_train", "params"))
-    best = passing(fit_lags(panel, series, ["day"])).groupBy(*STUDY).agg(choice.alias("fit")).select(*STUDY, "fit.*")
+    best = daily.passing_fits().groupBy(*STUDY).agg(choice.alias("fit")).select(*STUDY, "fit.*")
     best = panel.with_tickers(best).withColumn("at", F.expr("int(array_position(tickers, target)) - 1"))
 
     histories = {f"{name}_lags": name for name in SERIES}
-    days = lag_features(series, STUDY, "time", histories, max(map(max, LAG_PAIRS)))
+    days = lag_features(daily.series, STUDY, "time", histories, max(map(max, LAG_PAIRS)))
     days = days.withColumn("position", F.row_number().over(Window.partitionBy(*STUDY).orderBy("time")))
     regressors = """concat(
         array(IF(at = 0, v1, v0), IF(at = 2, v1, v2)),
-        slice(IF(at = 0, v1_lags, v0_lags), 1, col1_t), slice(IF(at = 2, v1_lags, v2_lags), 1, col2_t), array(1D))"""
+        slice(IF(at = 0, v1_lags, v0_lags), 1, col1_t),
+        slice(IF(at = 2, v1_lags, v2_lags), 1, col2_t),
+        array(1D))"""
     return (
         days.join(best, STUDY)
         .withColumn("position", F.expr("position - greatest(col1_t, col2_t)"))

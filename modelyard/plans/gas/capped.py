@@ -14,6 +14,7 @@ from modelyard.operators.joins import lookup_join
 from modelyard.operators.series import asof_spans
 from modelyard.plans.gas.forecasts import SCENARIOS
 from modelyard.plans.gas.prices import HUB
+from modelyard.session import spread
 
 
 def check_terms(contracts: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def _quotes(condition: str = "true") -> Column:
 
 
 def _with_curve(contracts: DataFrame, weekly: DataFrame) -> DataFrame:
-    return lookup_join(contracts, weekly.groupBy(*HUB).agg(_quotes().alias("curve")), HUB)
+    return lookup_join(spread(contracts, "contract_id"), weekly.groupBy(*HUB).agg(_quotes().alias("curve")), HUB)
 
 
 def delivery_prices(contracts: DataFrame, weekly: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def capped_price_payoff(contracts: DataFrame) -> DataFrame:
         price, days = span["value"], working_days(span["first_day"], span["last_day"])
         gain = F.greatest(price - F.least(price + F.col("premium"), "price_cap"), F.lit(0.0))
         profit = sums["profit"] + days * (F.col("daily_volume") * gain)
-        return F.when(price.isNull(), sums).otherwise(F.struct((sums["days"] + days).alias("days"), profit.alias("profit")))
+        added = F.struct((sums["days"] + days).alias("days"), profit.alias("profit"))
+        return F.when(price.isNull(), sums).otherwise(added)
 
     nothing = F.expr("CAST((0, 0D) AS struct<days: int, profit: double>)")
     earned = F.aggregate(asof_spans("curve", "start_date", "end_date"), nothing, add_span)
@@ -83,7 +85,7 @@ def value_under_scenarios(contracts: DataFrame, weekly: DataFrame, forecasts: Da
         _quotes("scenario IS NULL").alias("quoted"),
         *(_quotes(f"scenario = '{name}'").alias(name) for name in SCENARIOS),
     )
-    usable = lookup_join(check_terms(contracts).where("reason IS NULL"), curves, HUB)
+    usable = lookup_join(spread(check_terms(contracts).where("reason IS NULL"), "contract_id"), curves, HUB)
     per_scenario = ", ".join(f"'{name}', concat(quoted, {name})" for name in SCENARIOS)
     rows = usable.selectExpr(*contracts.columns, f"stack({len(SCENARIOS)}, {per_scenario}) AS (scenario, curve)")
     return capped_price_payoff(rows).select("contract_id", "scenario", "days", "total_profit", "mean_profit")

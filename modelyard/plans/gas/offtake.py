@@ -6,6 +6,8 @@ Everything is a closed form in exact decimal arithmetic, so no day depends on th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.session import spread
+
 STATUS = """CASE
     WHEN days IS NULL OR daily_min IS NULL OR daily_max IS NULL OR total_min IS NULL OR total_max IS NULL
         THEN 'incomplete'
@@ -53,7 +55,8 @@ def check_limits(contracts: DataFrame) -> DataFrame:
 
 def envelope(checked: DataFrame) -> DataFrame:
     """Per feasible contract and day: the exact bounds on cumulative offtake and the two extreme paths."""
-    days = checked.where("status = 'feasible'").withColumn("day_no", F.expr("explode(sequence(1, days))"))
+    feasible = spread(checked.where("status = 'feasible'"), "contract_id")
+    days = feasible.withColumn("day_no", F.expr("explode(sequence(1, days))"))
     return days.selectExpr(
         "contract_id",
         "day_no",

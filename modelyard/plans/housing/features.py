@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.cleaning import impute_group_median, impute_group_mode, null_invalid, replace_outliers
-from modelyard.operators.encoders import StandardScale, levels_of, one_hot, power_log_features
+from modelyard.operators.encoders import StandardScale, has_power_log_features, levels_of, one_hot, power_log_features
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.quantiles import group_medians
 from modelyard.session import in_parallel
-from modelyard.sources.scratch import Stored, materialize
+from modelyard.sources.scratch import Stored
 
 TEXTS = ["neighbourhood", "building"]
 NUMBERS = ["size", "bedrooms", "bathrooms", "price"]
@@ -38,12 +38,12 @@ LOOKUP_KEYS = {"buildings": ["building"], "placements": TEXTS, "regions": ["neig
 
 def repair(listings: DataFrame) -> DataFrame:
     """Repair bathrooms, building, size and price, in that order, since each step feeds the next."""
-    rows = null_invalid(listings, ["size", "bathrooms", "price"])
-    rows = impute_group_median(rows, "bathrooms", "bedrooms")
+    rows, total = null_invalid(listings, ["size", "bathrooms", "price"]), listings.count()
+    rows = impute_group_median(rows, "bathrooms", "bedrooms", sized_by=total)
     rows = rows.withColumn("bathrooms", F.expr("try_cast(bathrooms AS int)"))
     rows = impute_group_mode(rows, "building", ["neighbourhood", "bathrooms"])
     outliers = {"size": F.col("size") < SMALLEST_SIZE, "price": F.col("price") > HIGHEST_PRICE}
-    return replace_outliers(rows, "building", outliers).select(*listings.columns, *BUILDING_MEDIANS)
+    return replace_outliers(rows, "building", outliers, sized_by=total).select(*listings.columns, *BUILDING_MEDIANS)
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class ListingLookups:
     tables: dict[str, Stored]
 
     @classmethod
-    def fit(cls, repaired: DataFrame, trusted: Column | None = None, path: str | None = None) -> "ListingLookups":
+    def fit(cls, repaired: Stored, trusted: Column | None = None, path: str | None = None) -> "ListingLookups":
         """Fit on repaired listings and save to ``path``.
 
         With ``trusted``, all price statistics, the building's median price included, come from the rows
@@ -61,22 +61,23 @@ class ListingLookups:
         """
         price = F.col("price") if trusted is None else F.when(trusted, F.col("price"))
         meter_price = F.try_divide(price, "size")
+        in_region = {"median_meter_price_in_region": meter_price}
         in_building = {"median_meter_price_in_building": meter_price}
         if trusted is not None:
             in_building["median_price_in_building"] = price
 
         def fit_table(name: str) -> Stored:
             keys = LOOKUP_KEYS[name]
-            rows = repaired.dropna(subset=keys)
+            rows = repaired.rows.dropna(subset=keys)
             if name == "buildings":
-                table = group_medians(rows, keys, in_building, [F.expr("count(*) AS building_count")])
+                table = group_medians(rows, keys, in_building, [F.expr("count(*) AS building_count")], repaired.count)
             elif name == "regions":
-                table = group_medians(rows, keys, {"median_meter_price_in_region": meter_price})
+                table = group_medians(rows, keys, in_region, sized_by=repaired.count)
             else:
                 table = rows.groupBy(*keys).agg(F.expr("count(*) AS building_count_in_region"))
             return Stored.write(table.withColumn(f"in_{name}", F.lit(True)), path and f"{path}/{name}")
 
-        return cls(dict(zip(LOOKUP_KEYS, in_parallel(repaired.sparkSession, fit_table, LOOKUP_KEYS))))
+        return cls(dict(zip(LOOKUP_KEYS, in_parallel(repaired.rows.sparkSession, fit_table, LOOKUP_KEYS))))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ListingLookups":
@@ -95,8 +96,8 @@ class ListingLookups:
 
 def with_features(repaired: DataFrame) -> DataFrame:
     """Add ``ADDED_FEATURES`` from lookups fitted on the listings themselves."""
-    rows = materialize(repaired)
-    return ListingLookups.fit(rows).transform(rows)
+    stored = Stored.write(repaired)
+    return ListingLookups.fit(stored).transform(stored.rows)
 
 
 @dataclass(frozen=True)
@@ -110,16 +111,15 @@ class DesignMatrix:
     @classmethod
     def fit(cls, featured: DataFrame) -> "DesignMatrix":
         """Find the neighbourhoods, and each feature's mean and deviation."""
-        neighbourhoods, numbers = levels_of(featured, "neighbourhood"), power_log_features(BASE_FEATURES, UNSQUARED)
-        names = [*numbers, *(f"neighbourhood={name}" for name in neighbourhoods)]
-        raw = F.concat(F.array(*numbers.values()), one_hot("neighbourhood", neighbourhoods))
-        return cls(names, raw, StandardScale.fit(featured, raw, len(names)))
+        features = power_log_features(BASE_FEATURES, UNSQUARED)
+        features |= one_hot("neighbourhood", levels_of(featured, "neighbourhood"))
+        raw = F.array(*features.values())
+        return cls(list(features), raw, StandardScale.fit(featured.select(raw.alias("raw")), "raw", len(features)))
 
-    def transform(self, featured: DataFrame) -> DataFrame:
-        """Add the standardised ``features``, with the mean in place of nulls, and the price as ``label``."""
-        return featured.withColumns({"features": self.scale.scale(self.raw), "label": F.col("price")})
+    def expand(self, featured: DataFrame) -> DataFrame:
+        """Add the raw ``features``, and the price as ``label``."""
+        return featured.withColumns({"features": self.raw, "label": F.col("price")})
 
     def complete_rows(self, featured: DataFrame) -> DataFrame:
-        """``listing_id``, ``features`` and ``label`` of the priced listings that lack no feature."""
-        complete = featured.where(F.isnotnull("price") & ~F.exists(self.raw, F.isnull))
-        return self.transform(complete).select("listing_id", "features", "label")
+        """``expand`` for the priced listings that lack no feature."""
+        return self.expand(featured.where(F.isnotnull("price") & has_power_log_features(BASE_FEATURES)))

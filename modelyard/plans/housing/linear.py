@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from modelyard.models import explain, tuning
 from modelyard.models.fixed_effects import held_out_predictions
 from modelyard.models.linear import LinearModel, Moments, Penalty, cross_validate
-from modelyard.operators.encoders import levels_of, one_hot
+from modelyard.operators.encoders import StandardScale, levels_of, one_hot
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.metrics import r_squared
 from modelyard.operators.reshape import small_table
@@ -39,7 +39,7 @@ def baseline_cross_validation(repaired: DataFrame) -> DataFrame:
         spark, lambda: contiguous_fold(complete, "listing_id", FOLDS), lambda: levels_of(complete, "neighbourhood")
     )
     numbers = ["size", "bedrooms", "bathrooms"]
-    features = F.concat(F.array(*numbers), one_hot("neighbourhood", neighbourhoods))
+    features = F.array(*numbers, *one_hot("neighbourhood", neighbourhoods).values())
     rows = complete.select(*TEXTS, fold, "price", features).toDF(*TEXTS, "fold", "label", "features")
     predicted, placements = together(
         spark,
@@ -61,20 +61,21 @@ def baseline_cross_validation(repaired: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LinearStudy:
-    """The complete rows of the design matrix, and the linear models that can be asked of them."""
+    """The complete rows of the design matrix, and linear models of their standardised features."""
 
     rows: DataFrame
     names: list[str]
+    scale: StandardScale
 
     @classmethod
     def of(cls, featured: DataFrame) -> "LinearStudy":
         """Standardise over all listings and keep those with a price and every feature."""
         design = DesignMatrix.fit(featured)
-        return cls(materialize(design.complete_rows(featured)), design.names)
+        return cls(design.complete_rows(featured).select("listing_id", "features", "label"), design.names, design.scale)
 
     def moments(self) -> Moments:
         """The moments of all rows."""
-        return Moments.measure(self.rows, len(self.names))[0]
+        return Moments.measure(self.rows, self.scale)[0]
 
     def coefficients(self, model: LinearModel) -> dict[str, float]:
         """A model's slopes by feature name, and its ``intercept``."""
@@ -96,10 +97,10 @@ class LinearStudy:
         is_valid = newest_share(self.rows, "listing_id")
         model, pairs = together(
             self.rows.sparkSession,
-            lambda: Moments.measure(self.rows.where(~is_valid), len(self.names))[0].fit(),
+            lambda: Moments.measure(self.rows.where(~is_valid), self.scale)[0].fit(),
             lambda: explain.with_donors(self.rows.where(is_valid), "listing_id", SHUFFLES),
         )
-        predicted = explain.shuffled_linear_predictions(pairs, model)
+        predicted = explain.shuffled_linear_predictions(pairs, model.unscaled(self.scale))
         scores = predicted.groupBy(*explain.VARIANT).agg(r_squared("label", "prediction"))
         (_, ranked), slopes = explain.permutation_importance(scores, self.names, SHUFFLES), self.coefficients(model)
         rows = [
@@ -110,17 +111,20 @@ class LinearStudy:
             selected boolean"""
         return small_table(self.rows.sparkSession, rows, schema)
 
-    def tune(self, folder: str, trials: int) -> tuple[list[dict], dict, LinearModel]:
-        """All trials of a search recorded in ``folder``, the best by cross-validation, and its refit."""
-        fold = contiguous_fold(self.rows, "listing_id", FOLDS)
-        folds = Moments.measure(self.rows, len(self.names), fold, FOLDS)
+    def tune(self, folder: str, trials: int) -> tuning.Search[LinearModel]:
+        """Search penalties for the best cross-validated R2, recording the trials in ``folder``."""
+        folds = Moments.measure(self.rows, self.scale, contiguous_fold(self.rows, "listing_id", FOLDS), FOLDS)
+        everything = Moments.pooled(folds)
         settings = [
             setting if setting["family"] == "elastic_net" else setting | {"l1_ratio": None}
             for setting in tuning.draw_settings(SEARCH_SPACE, trials)
         ]
-        finished = tuning.run_trials(
-            self.rows.sparkSession, folder, settings, lambda setting: {"cv_r2": cross_validate(folds, **setting)}, 2
+        return tuning.tune_models(
+            self.rows.sparkSession,
+            folder,
+            settings,
+            fit=lambda setting: everything.fit(Penalty.of_family(rows=max(everything.rows, 1), **setting)),
+            assess=lambda setting, _: {"cv_r2": cross_validate(folds, **setting)},
+            score="cv_r2",
+            workers=2,
         )
-        best, everything = tuning.best_trial(finished, "cv_r2"), Moments.pooled(folds)
-        penalty = Penalty.of_family(best["family"], max(everything.rows, 1), best["alpha"], best["l1_ratio"])
-        return finished, best, everything.fit(penalty)

@@ -17,7 +17,7 @@ from modelyard.plans.housing.boosted import BoostedStudy, FallbackPricer, holdou
 from modelyard.plans.housing.comparables import Comparables, band_counts, score_median_estimators
 from modelyard.plans.housing.features import ADDED_FEATURES, ATTRIBUTES, NUMBERS, DesignMatrix, repair, with_features
 from modelyard.plans.housing.linear import LinearStudy, baseline_cross_validation
-from modelyard.sources.scratch import materialize, scratch_path
+from modelyard.sources.scratch import Stored, materialize, scratch_path
 from modelyard.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -125,7 +125,8 @@ def listing_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw and standardised value of every engineered feature, one row per listing and feature."""
     featured = materialize(with_features(repair_listings(spark, data_dir)))
     design = DesignMatrix.fit(featured)
-    return featured.select("listing_id", F.posexplode(design.raw).alias("at", "raw_value")).select(
+    cells = design.expand(featured).select("listing_id", F.posexplode_outer("features").alias("at", "raw_value"))
+    return cells.select(
         "listing_id",
         F.get(literal_array(design.names, "string"), "at").alias("feature"),
         "raw_value",
@@ -158,7 +159,7 @@ def price_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = moments.fit()
     log.info("least-squares coefficients: %s", study.coefficients(model))
     r2 = F.lit(moments.r_squared(model)).cast("double")
-    fitted = model.predict(study.rows).select("listing_id", "label", "prediction", r2)
+    fitted = model.unscaled(study.scale).predict(study.rows).select("listing_id", "label", "prediction", r2)
     return fitted.toDF("listing_id", "price", "predicted_price", "r2")
 
 
@@ -205,9 +206,10 @@ def value_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_listings_with_fallback(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Prices of the newest fifth of the listings from saved models that learnt from the older ones."""
-    complete = materialize(repair_listings(spark, data_dir).dropna(subset=ATTRIBUTES))
-    is_new, model_path = sampling.newest_share(complete, "listing_id"), model_path or scratch_path(spark, "pricer")
-    if complete.where(~is_new).isEmpty():
+    complete = Stored.write(repair_listings(spark, data_dir).dropna(subset=ATTRIBUTES))
+    is_new = sampling.newest_share(complete.rows, "listing_id")
+    older, model_path = complete.narrowed(complete.rows.where(~is_new)), model_path or scratch_path(spark, "pricer")
+    if older.rows.isEmpty():
         return small_table(spark, [], "listing_id bigint, model string, price double, predicted_price double")
-    FallbackPricer.fit_and_save(complete.where(~is_new), model_path)
-    return FallbackPricer.load(spark, model_path).price(complete.where(is_new))
+    FallbackPricer.fit_and_save(older, model_path)
+    return FallbackPricer.load(spark, model_path).price(complete.rows.where(is_new))

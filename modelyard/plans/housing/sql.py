@@ -3,7 +3,9 @@
 from modelyard.plans.housing.features import ATTRIBUTES, BASE_FEATURES, NUMBERS, TEXTS, UNSQUARED
 from modelyard.plans.sql_text import each, united
 
-_FINITE = f"SELECT * REPLACE ({each('if(isfinite({0}), {0}, NULL) AS {0}', ['size', 'bathrooms', 'price'])}) FROM listings"
+_FINITE = f"""
+SELECT * REPLACE ({each("if(isfinite({0}), {0}, NULL) AS {0}", ["size", "bathrooms", "price"])}) FROM listings
+"""
 
 _VALUES = united(f"SELECT listing_id, '{{0}}' AS column_name, {{0}}::DOUBLE AS v FROM ({_FINITE})", NUMBERS)
 
@@ -55,7 +57,8 @@ ranges AS (
     FROM cells GROUP BY column_name)
 SELECT column_name, range::INT AS bin, lo + range * ((hi - lo) / 10) AS lower_edge,
     lo + (range + 1) * ((hi - lo) / 10) AS upper_edge,
-    count(*) FILTER (least(9, floor(10 * (v - lo) / (hi - lo))) = range) AS n, n / (count(*) * (hi - lo) / 10) AS density
+    count(*) FILTER (least(9, floor(10 * (v - lo) / (hi - lo))) = range) AS n,
+    n / (count(*) * (hi - lo) / 10) AS density
 FROM cells JOIN ranges USING (column_name), range(10) GROUP BY column_name, range, lo, hi
 """
 

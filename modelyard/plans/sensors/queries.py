@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modelyard.operators import metrics
 from modelyard.operators.density import kde_grid

@@ -36,7 +36,7 @@ def load_shards(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
         "url_decode(regexp_extract(shard, 'split=([^/]*)/[^/]*$')) AS split",
         "signals AS readings",
         "labels AS onehot",
-        "IF(array_contains(signals, double('nan')) IS NULL, size(signals) - size(array_compact(signals)), 0) AS n_missing",
+        "size(signals) - size(array_compact(signals)) AS n_missing",
     )
     with VersionedFolder(spark, output_dir).add() as version:
         return version.write("segments", segments)

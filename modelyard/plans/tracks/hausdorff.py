@@ -58,8 +58,9 @@ def piecewise_distances(tracks: Tracks, pairs: DataFrame) -> DataFrame:
     for end in "ab":
         pairs = pairs.withColumn(f"piece_{end}", F.expr(f"explode(sequence(0, pieces_{end} - 1))"))
     found = tracks.with_pieces(pairs).withColumn("gaps", gaps("xs_a", "ys_a", "xs_b", "ys_b"))
+    both_ways = "stack(2, true, piece_a, gaps.outward, false, piece_b, gaps.inward)"
     return (
-        found.selectExpr(*PAIR, "stack(2, true, piece_a, gaps.outward, false, piece_b, gaps.inward) AS (of_a, piece, gaps)")
+        found.selectExpr(*PAIR, f"{both_ways} AS (of_a, piece, gaps)")
         .select("*", F.posexplode("gaps").alias("point", "gap"))
         .groupBy(*PAIR, "of_a", "piece", "point")
         .agg(F.expr("min(gap) AS gap"))
@@ -107,5 +108,5 @@ def rank_by_oddness(tracks: Tracks) -> DataFrame:
         F.avg("hausdorff").alias("average_distance"),
     )
     order = [-F.round("average_distance", 6), "track_id"]
-    ranked = number_rows(summary, SCENE, order, "rank", sized_by=tracks.table.rows)
+    ranked = number_rows(summary, SCENE, order, "rank", sized_by=tracks.table)
     return ranked.withColumn("rank", F.col("rank").cast("int"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordered import number_rows
-from modelyard.operators.skew import by_group_size
+from modelyard.operators.skew import HeavyGroups
 from modelyard.plans.tracks.points import SCENE, TRACK
 from modelyard.session import max_group_rows, spread
 from modelyard.sources.scratch import Stored
@@ -45,10 +45,12 @@ class Tracks:
             numbered = number_rows(rows.distinct(), TRACK, order, total="n", sized_by=rows)
             return numbered.groupBy(*TRACK, "n", F.expr(f"(position - 1) DIV {size} AS piece")).agg(listed)
 
-        pieces = by_group_size(points.select(*TRACK, *order).dropna(), TRACK, whole, in_pieces, limit=size)
+        usable = points.select(*TRACK, *order).dropna()
+        long = HeavyGroups.find(usable, TRACK, points, limit=size)
+        pieces = whole(usable) if long is None else long.split(usable, whole, in_pieces)
         columns = ["n", "piece", f"(n - 1) DIV {size} + 1 AS pieces", "points.x AS xs", "points.y AS ys"]
         table = Stored.write(pieces.selectExpr(*TRACK, *columns))
-        return cls(table, not table.rows.where("pieces > 1").isEmpty())
+        return cls(table, long is not None and not table.rows.where("pieces > 1").isEmpty())
 
     @property
     def short(self) -> DataFrame:

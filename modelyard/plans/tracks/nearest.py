@@ -37,7 +37,8 @@ def nearest_tracks(tracks: Tracks, run_length: int = TRACKS_PER_RUN, passes: int
     copies = lookup_join(outlines.select(*TRACK, "shape"), shapes.narrowed(copied), ["shape"], "inner")
     copies = copies.withColumn("match", F.expr("IF(struct(scene_id, track_id) = first, last, first)"))
 
-    runs = runs_of_neighbours(shapes.rows.selectExpr(*TRACK, "pieces", "xs", "ys", "int(has_copies)"), [], run_length, passes)
+    candidates = shapes.rows.selectExpr(*TRACK, "pieces", "xs", "ys", "int(has_copies)")
+    runs = runs_of_neighbours(candidates, [], run_length, passes)
     names = [*PAIR, "pieces_a", "pieces_b"]
     found = runs.mapInArrow(_search_runs, ", ".join([*(f"{name} bigint" for name in names), "hausdorff double"]))
     if tracks.has_long:

@@ -15,6 +15,8 @@ from modelyard.plans.tracks.points import SCENE, TRACK
 from modelyard.session import max_group_rows, spread
 from modelyard.sources.scratch import Stored, materialize
 
+# Scenes up to this size are grouped by a single task.
+POINTS_PER_SCENE = 150_000
 TRACKS_PER_RUN = 256
 # Grid cells are this many linking distances wide.
 CELL_WIDTH = 3
@@ -23,7 +25,8 @@ CELL_WIDTH = 3
 def route_groups(tracks: Tracks, reach: int) -> DataFrame:
     """Each track's ``route_id``, the lowest track of its route, and ``route_size``."""
     pieces = tracks.table.rows
-    fits_in_task = F.expr(f"sum(size(xs)) <= {max_group_rows(pieces.sparkSession)} AND max(pieces) = 1 AS fits")
+    limit = min(POINTS_PER_SCENE, max_group_rows(pieces.sparkSession))
+    fits_in_task = F.expr(f"sum(size(xs)) <= {limit} AND max(pieces) = 1 AS fits")
     heavy = Stored.write(pieces.groupBy(*SCENE).agg(fits_in_task).where("NOT fits"))
     if heavy.rows.isEmpty():
         return _group_in_tasks(pieces, reach)
@@ -98,5 +101,7 @@ def _group_across_tasks(tracks: Tracks, reach: int) -> DataFrame:
         edges = edges.union(close.select("scene_a", "track_a", "track_b")).union(labelled)
         labelled = labelled.union(tracks.table.rows.where("piece = 1").select(*TRACK, "track_id"))
     labelled = relabel(labelled, edges)
-    routes = labelled.groupBy(*SCENE, "label").agg(F.min("track_id").alias("route_id"), F.count("*").alias("route_size"))
+    routes = labelled.groupBy(*SCENE, "label").agg(
+        F.min("track_id").alias("route_id"), F.count("*").alias("route_size")
+    )
     return lookup_join(labelled, routes, [*SCENE, "label"]).drop("label")

@@ -5,6 +5,7 @@ task sweeps the tables of many pairs together, diagonal by diagonal. The table o
 into blocks by piece, and Spark passes the blocks' edges on from one diagonal of blocks to the next.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import batched
@@ -14,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from modelyard.functions.dates import parse_clock
 from modelyard.operators.reshape import union_all
@@ -41,6 +43,7 @@ def pack_sequences(points: DataFrame) -> Tracks:
 
 def scene_alignments(tracks: Tracks) -> DataFrame:
     """The warping and Frechet distance of every two tracks of a scene."""
+    schema = StructType.fromDDL(SCHEMA)
 
     def align_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs() -> Iterator[tuple[tuple, Block]]:
@@ -55,9 +58,9 @@ def scene_alignments(tracks: Tracks) -> DataFrame:
             corners = np.empty((2, len(blocks)))
             for at, bottom, _ in _fill_blocks(blocks):
                 corners[:, at] = bottom[:, -1]
-            yield pa.record_batch([*np.array(keys).T, *corners], names=[field.split()[0] for field in SCHEMA.split(",")])
+            yield pa.record_batch([*np.array(keys).T, *corners], names=schema.names)
 
-    short = tiles(tracks.short, SCENE, F.col("n")).mapInArrow(align_tiles, SCHEMA)
+    short = tiles(tracks.short, SCENE, F.col("n")).mapInArrow(align_tiles, schema)
     return union_all([short, *_align_long_pairs(tracks)]) if tracks.has_long else short
 
 
@@ -109,7 +112,8 @@ def _fill_blocks(blocks: Sequence[Block]) -> Iterator[tuple[int, np.ndarray, np.
     for at, size_class in enumerate(classes.tolist()):
         alike[tuple(size_class)].append(at)
     for (rows, columns), numbers in alike.items():
-        together = max(int(min(CELLS_PER_STEP / 2 ** (min(rows, columns) / 2), POINTS_PER_SWEEP / 2 ** (max(rows, columns) / 2))), 1)
+        shorter, longer = sorted((2 ** (rows / 2), 2 ** (columns / 2)))
+        together = math.ceil(min(CELLS_PER_STEP / shorter, POINTS_PER_SWEEP / longer))
         for some in batched(numbers, together):
             yield from zip(some, *_sweep([blocks[at] for at in some]))
 

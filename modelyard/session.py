@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +24,6 @@ SESSION_DEFAULTS = {
     ),
 }
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 def build_session(
     name: str = "modelyard", master: str | None = None, settings: dict[str, str] | None = None
@@ -39,7 +35,7 @@ def build_session(
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task may be given; larger groups are split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "1000000"))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
@@ -60,7 +56,7 @@ def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *keys)
 
 
-def in_parallel(
+def in_parallel[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 12
 ) -> list[Result]:
     """Run one Spark action per item at the same time, in the caller's job group."""

@@ -4,6 +4,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -42,6 +43,21 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def stored_rows(spark: SparkSession, path: str, most_files: int = 32) -> int | None:
+    """The rows in a folder of Parquet files, from their footers; None if that would take many reads."""
+    system, location = _resolve(spark, path)
+    entries = system.listStatus(location)
+    if len(entries) > most_files:
+        return None
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    total = 0
+    for file in (entry.getPath() for entry in entries):
+        if file.getName().endswith(".parquet"):
+            with closing(reader.open(system.getConf(), file)) as footer:
+                total += footer.getRecordCount()
+    return total
+
+
 def make_transient_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder in ``parent`` that lasts until this application ends."""
     path = f"{parent}/modelyard-{uuid.uuid4().hex}"

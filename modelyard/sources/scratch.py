@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.session import max_broadcast_bytes
-from modelyard.sources.folders import make_transient_folder, stored_bytes
+from modelyard.sources.folders import make_transient_folder, stored_bytes, stored_rows
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -59,22 +59,28 @@ class Stored:
     """A written table with its measured size, from which joins decide whether to broadcast it."""
 
     rows: DataFrame
+    path: str
     size: int
 
     @classmethod
     def write(cls, df: DataFrame, path: str | None = None) -> "Stored":
         """Write ``df`` to ``path``, or to scratch space without one."""
         path = path or scratch_path(df.sparkSession)
-        return cls(materialize(df, path), stored_bytes(df.sparkSession, path))
+        return cls(materialize(df, path), path, stored_bytes(df.sparkSession, path))
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Stored":
         """Open a table written earlier."""
-        return cls(spark.read.parquet(path), stored_bytes(spark, path))
+        return cls(spark.read.parquet(path), path, stored_bytes(spark, path))
 
     def narrowed(self, rows: DataFrame) -> "Stored":
         """A filter or projection of this table, which cannot be larger than the table."""
-        return Stored(rows, self.size)
+        return Stored(rows, self.path, self.size)
+
+    @property
+    def count(self) -> int | None:
+        """How many rows were written, where that can be told without a job."""
+        return stored_rows(self.rows.sparkSession, self.path)
 
     @property
     def is_small(self) -> bool:

@@ -31,7 +31,8 @@ def load_candle_files(spark: SparkSession, input_dir: str, output_dir: str, line
     text = spark.readStream.options(**read_options(line_end=line_end)).schema(as_text).csv(input_dir)
     candles = text.select(*(text[header].try_cast(kind).alias(name) for header, (name, kind) in FILE_COLUMNS.items()))
     month = F.expr("coalesce(left(string(candle_time), 7), 'unknown')")
-    stored = append_stream(candles.withColumns({"status": candle_status(), "month": month}), output_dir, ["status", "month"])
+    filed = candles.withColumns({"status": candle_status(), "month": month})
+    stored = append_stream(filed, output_dir, ["status", "month"])
     return stored.groupBy("basket_id", "month", "status").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count(DISTINCT ticker) AS n_tickers"),

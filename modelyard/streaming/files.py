@@ -22,7 +22,8 @@ def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 def catch_up(writer: DataStreamWriter, output_dir: str) -> None:
     """Process everything that has arrived since the last run."""
-    writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def append_stream(rows: DataFrame, output_dir: str, partition_by: Sequence[str] = ()) -> DataFrame:

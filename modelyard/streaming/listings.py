@@ -27,9 +27,8 @@ def rate_arriving_listings(
 
     def store(listings: DataFrame, batch_id: int) -> None:
         rated = comparables.rate(listings).fillna({"price_evaluation": "Unrated"})
-        arrived = add_up(
-            rated.fillna({"neighbourhood": ""}).selectExpr(*BAND, "1L AS n_listings", "actual_price - average_price AS total_gap")
-        )
+        gaps = rated.selectExpr(*BAND, "1L AS n_listings", "actual_price - average_price AS total_gap")
+        arrived = add_up(gaps.fillna({"neighbourhood": ""}))
         tallies.upsert(add_up(arrived.union(tallies.read(among=arrived))), f"batch {batch_id}", rated=rated)
 
     catch_up(table_stream(spark, input_dir, "listings", files_per_batch).writeStream.foreachBatch(store), output_dir)

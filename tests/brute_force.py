@@ -64,7 +64,8 @@ def lag_fit(panel: pd.DataFrame, target: str, lag_1: int, lag_2: int) -> tuple[t
     share = miss / np.maximum(np.abs(y), 2.0**-52)
     errors = miss[:cut].mean(), share[:cut].mean(), miss[cut:].mean(), share[cut:].mean()
     test = dickey_fuller(residual.resample("h").mean().dropna().to_numpy())[1:]
-    return (cut, n_valid, [*slopes, intercept], r2, 1 - (1 - r2) * (cut - 1) / (cut - width - 1), *errors, *test), series
+    adjusted = 1 - (1 - r2) * (cut - 1) / (cut - width - 1)
+    return (cut, n_valid, [*slopes, intercept], r2, adjusted, *errors, *test), series
 
 
 def arima_errors(y: np.ndarray, orders: tuple, coefficients: list[float], steps: int = 0) -> tuple[list, list]:

@@ -112,7 +112,8 @@ class OddTables:
         sound = rows[-1][1]
         rows += [("test", sound, label(0)), ("other", sound, label(0))]
         rows.append(("train", [[0.1, *step[1:]] for step in self.signal(0)], label(0)))
-        broken = [None, [], sound[:5], sound + sound[:1], [None, *sound[1:]], [sound[0][:8], sound[1] + [1.0], *sound[2:]]]
+        ragged = [sound[0][:8], sound[1] + [1.0], *sound[2:]]
+        broken = [None, [], sound[:5], sound + sound[:1], [None, *sound[1:]], ragged]
         broken += [[[fault, *sound[0][1:]], *sound[1:]] for fault in NOT_NUMBERS]
         rows += [("train", samples, label(1)) for samples in broken]
         labels = [None, [], [0] * 6, [1, 1, 0, 0, 0, 0], [2, -1, 0, 0, 0, 0], [1, None, 0, 0, 0, 0], [1, 0], [None] * 6]
@@ -127,7 +128,8 @@ class OddTables:
                 rows.append((1, start + timedelta(day), self.mostly(price, [*NOT_NUMBERS, 0.0, 0.0])))
             rows.append((2, start + timedelta(day), 0.1))
         rows += [(1, start + timedelta(30), float(price)) for price in range(150, 250)]
-        rows += [(3, start + timedelta(day), price) for day, price in enumerate([0.0, 1.001, 0.0, 1.002, 0.0, 1.003, -3.0])]
+        rounding_ties = [0.0, 1.001, 0.0, 1.002, 0.0, 1.003, -3.0]
+        rows += [(3, start + timedelta(day), price) for day, price in enumerate(rounding_ties)]
         rows += [(4, start, 0.0), (5, None, 9.0), (6, start, 5.0), (6, start + timedelta(21), -5.0)]
         self.chance.shuffle(rows)
         return ((number, *row) for number, row in enumerate(rows))
@@ -137,7 +139,8 @@ class OddTables:
             start = date(2015, 12, 1) + timedelta(self.chance.randrange(1200))
             days = self.chance.choice([-3, 0, 1, 9, 40, 200])
             dates = self.mostly(start, share=0.05), self.mostly(start + timedelta(days), share=0.05)
-            terms = (self.mostly(self.chance.choice(usual), NOT_NUMBERS, 0.05) for usual in ([2.0, -0.5], [190.0], [1e3]))
+            amounts = [2.0, -0.5], [190.0], [1e3]
+            terms = (self.mostly(self.chance.choice(usual), NOT_NUMBERS, 0.05) for usual in amounts)
             choices = ["0", "0.001", "-0.001"], ["0.001", "0.0300001"], ["0", "0.2", "0.041"], ["0.041", "1"]
             limits = (self.mostly(Decimal(self.chance.choice(usual)), share=0.03) for usual in choices)
             kind = self.mostly(["capped", "flexible"][number % 2], [None, "Capped"], 0.05)
@@ -167,7 +170,9 @@ class OddTables:
             if step < 120:
                 yield from ((2, time, ticker, price) for ticker, price in (("", 0.1), ('a,"b"', level), ("c\n", other)))
             if step < 12:
-                yield from ((3, time, "abcd"[step % 4], level), (4, time, "abc"[step // 4], level), (5, time, None, 1.0))
+                yield 3, time, "abcd"[step % 4], level
+                yield 4, time, "abc"[step // 4], level
+                yield 5, time, None, 1.0
 
     def listings(self) -> Iterable[tuple]:
         for number in range(400):
@@ -190,11 +195,13 @@ class OddTables:
 
         for track in range(40):
             lane, steps = self.chance.choice([0, 0, 0, 400, 100 * track]), self.chance.randint(2, 6)
-            yield from path(1, track, ((500 * at // steps, lane + self.chance.randint(-60, 60)) for at in range(steps + 1)))
+            points = ((500 * at // steps, lane + self.chance.randint(-60, 60)) for at in range(steps + 1))
+            yield from path(1, track, points)
         line = [(7 * at, 0) for at in range(70)]
         shapes = [line, line[::-1], [(x, 100) for x, _ in line[:65]], line[::10], line[::10], [(0, 0)]]
         for track, shape in enumerate(shapes):
             yield from path(2, track - 2, shape)
-        yield from ((2, 1, clock, 3, 3) for clock in (None, "", "24:00:00", "1:00:00", "10:00:00 ", "10:00:00\n", "10:00:01"))
+        for clock in (None, "", "24:00:00", "1:00:00", "10:00:00 ", "10:00:00\n", "10:00:01"):
+            yield 2, 1, clock, 3, 3
         yield from [(2, None, "10:00:00", 1, 1), (2, 9, "10:00:00", None, 1), (3, 1, "00:00:00", 5, 5)] * 2
         yield from [(4, 1, "23:59:59", 2**31 - 1, 0), (4, 2, "23:59:59", -(2**31), 1), (4, 3, "00:00:00", 2**31 - 4, 4)]

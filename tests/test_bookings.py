@@ -66,12 +66,14 @@ def test_the_export_keeps_each_new_users_list_in_order(spark, output_dir, rankin
 
 def test_the_saved_ranker_scores_like_the_job(spark, medium_dir, output_dir, rankings, tmp_path):
     scores = job.run_scoring_job(spark, medium_dir, str(tmp_path), output_dir)
-    best = [(user, rows[0].country, rows[0].probability, True) for user, rows in rankings.items() if rows[0].role == "new"]
+    firsts = (rows[0] for rows in rankings.values())
+    best = [(row.id, row.country, row.probability, True) for row in firsts if row.role == "new"]
     assert_rows(scores.where("is_top"), best)
     assert_rows(scores.groupBy("id").sum("probability"), [(row[0], 1.0) for row in best])
     ranker = DestinationRanker.load(spark, VersionedFolder(spark, output_dir).current().path("ranker"))
+    users, sessions = (read_table(spark, medium_dir, name) for name in ("site_users", "user_sessions"))
     with pytest.raises(ValueError, match="language"):
-        ranker.score(read_table(spark, medium_dir, "site_users").drop("language"), read_table(spark, medium_dir, "user_sessions"))
+        ranker.score(users.drop("language"), sessions)
 
 
 def test_odd_users_are_ranked_on_all_features_without_a_score_list(spark, odd_dir, tmp_path, caplog):

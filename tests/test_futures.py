@@ -55,7 +55,7 @@ def passing(fits):
 
 def test_odd_baskets(spark, odd_dir, group_limit):
     panel, panels = Panel.align(read_table(spark, odd_dir, "futures_candles")), study_panels(odd_dir)
-    found = search.search(panel, lag_pairs=[(0, 0), (5, 20), (20, 0), (18, 18)]).collect()
+    found = search.LagStudies.of(panel).fit([(0, 0), (5, 20), (20, 0), (18, 18)]).collect()
     assert len(found) == len(panels) * 3 * 4 == 216
     for fit in found:
         assert_fit(fit, panels)
@@ -69,14 +69,14 @@ def test_the_full_grid(fits, medium_dir):
 
 
 def test_a_rerun_fits_nothing_again(spark, medium_dir, output_dir, fits, monkeypatch):
-    monkeypatch.setattr(search, "search", lambda *_, **__: pytest.fail("a finished basket was fitted again"))
+    monkeypatch.setattr(search.LagStudies, "fit", lambda *_: pytest.fail("a finished basket was fitted again"))
     assert sorted(run_search_job(spark, medium_dir, output_dir).collect()) == fits
     irregular = VersionedFolder(spark, output_dir).current().read("irregular_baskets").collect()
     assert irregular
     assert not {row.basket_id for row in irregular} & {fit.basket_id for fit in fits}
 
 
-def test_the_screen_sums_up_passing_fits(spark, output_dir, passing):
+def test_the_screen_sums_up_passing_fits(spark, medium_dir, output_dir, passing):
     expected = []
     for study, group in passing.items():
         lags = [[fit.col1_t for fit in group], [fit.col2_t for fit in group]]
@@ -85,6 +85,7 @@ def test_the_screen_sums_up_passing_fits(spark, output_dir, passing):
         expected.append((*study, len(group), *ranges, best.col1_t, best.col2_t, best.mape_valid))
     assert expected
     assert_rows(VersionedFolder(spark, output_dir).current().read("screen"), expected)
+    assert_rows(queries.cointegration_screen(spark, medium_dir), expected)
 
 
 def test_the_best_daily_models_are_replayed(spark, medium_dir, passing):

@@ -76,13 +76,15 @@ def test_an_overflowing_series_fails_alone(spark):
     noise = np.random.default_rng(0).normal(size=70)
     rows = [(hub, (noise * scale).tolist(), date(2019, 3, 17)) for hub, scale in ((1, 1.0), (2, 1e200))]
     members = forecasts.forecast_members(small_table(spark, rows, "hub_id bigint, values array<double>, last date"))
-    assert_rows(members.where("status != 'too_short'").groupBy("hub_id", "status").count(), [(1, "ok", 16), (2, "failed", 16)])
+    attempted = members.where("status != 'too_short'")
+    assert_rows(attempted.groupBy("hub_id", "status").count(), [(1, "ok", 16), (2, "failed", 16)])
 
 
 def test_scenarios_are_whole_members(spark):
     rows = [(1, "a", [1.0, 10.0]), (1, "b", [5.0, 5.0]), (1, "c", [6.0, 4.0])]
-    scenarios = forecasts.ensemble_scenarios(small_table(spark, rows, "hub_id int, member string, forecast array<double>"))
-    assert_rows(scenarios, [(1, "low", "b", [5.0, 5.0]), (1, "mean", None, [4.0, 19 / 3]), (1, "high", "a", [1.0, 10.0])])
+    members = small_table(spark, rows, "hub_id int, member string, forecast array<double>")
+    expected = [(1, "low", "b", [5.0, 5.0]), (1, "mean", None, [4.0, 19 / 3]), (1, "high", "a", [1.0, 10.0])]
+    assert_rows(forecasts.ensemble_scenarios(members), expected)
 
 
 def test_valuations_agree_with_a_day_by_day_count_and_resume(spark, medium_dir, grid, tmp_path, monkeypatch):

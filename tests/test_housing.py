@@ -8,11 +8,11 @@ import pandas as pd
 import pytest
 
 from modelyard.models.boosting import BoostedRegressor
+from modelyard.operators.sampling import holdout_role
 from modelyard.plans.housing import job, queries, sql
 from modelyard.plans.housing.boosted import TREE_FEATURES, BoostedStudy, holdout_features
 from modelyard.plans.housing.features import ATTRIBUTES, BASE_FEATURES, with_features
 from modelyard.plans.housing.linear import LinearStudy
-from modelyard.operators.sampling import holdout_role
 from modelyard.sources.scratch import materialize
 from modelyard.sources.versions import VersionedFolder
 from tests.brute_force import least_squares, r_squared
@@ -93,14 +93,16 @@ def test_importances_are_near_the_mean_over_all_shuffles(study, design):
     cut = len(y) - math.ceil(len(y) / 5)
     terms = (x * found["coefficient"]).iloc[cut:]
     residual = y - x @ found["coefficient"]
-    expected = 2 * (terms.var(ddof=0) + (terms - terms.mean()).T @ residual.iloc[cut:] / len(terms)) / y.iloc[cut:].var(ddof=0)
+    covariance = (terms - terms.mean()).T @ residual.iloc[cut:] / len(terms)
+    expected = 2 * (terms.var(ddof=0) + covariance) / y.iloc[cut:].var(ddof=0)
     assert ((found["importance_mean"] - expected).abs() <= 0.1 * expected.abs() + 0.02).all()
     assert found["importance_mean"].is_monotonic_decreasing
     assert found["selected"].equals(found["importance_mean"] > 0)
 
 
 def test_linear_tuning_scores_by_cross_validation(study, design, tmp_path):
-    (trials, best, _), x, y = study.tune(str(tmp_path), 12), design[0].to_numpy(), design[1].to_numpy()
+    search, x, y = study.tune(str(tmp_path), 12), design[0].to_numpy(), design[1].to_numpy()
+    trials, best = search.trials, search.best
     assert Counter(trial["family"] for trial in trials) == {"lasso": 4, "ridge": 4, "elastic_net": 4}
     assert best["cv_r2"] == max(trial["cv_r2"] for trial in trials)
     ridge, scores = next(trial for trial in trials if trial["family"] == "ridge"), []
@@ -113,7 +115,8 @@ def test_linear_tuning_scores_by_cross_validation(study, design, tmp_path):
 
 
 def test_validation_prices_do_not_leak_into_features(repaired, featured):
-    doubled = repaired.withColumn("price", repaired["price"] * (1 + (holdout_role("listing_id") == "valid").cast("int")))
+    is_valid = holdout_role("listing_id") == "valid"
+    doubled = repaired.withColumn("price", repaired["price"] * (1 + is_valid.cast("int")))
     columns = ["listing_id", "role", *BASE_FEATURES]
     assert_rows(holdout_features(doubled).select(*columns), featured.select(*columns))
 
@@ -137,7 +140,8 @@ def test_the_valuation_job_bands_every_listing(spark, medium_dir, tmp_path):
     assert np.allclose(rows["actual_price"], frame_of(sql.REPAIRED_LISTINGS, medium_dir)["price"], equal_nan=True)
     assert np.isfinite(rows["average_price"]).all()
     assert np.allclose(rows["sd"], np.sqrt((gap[rows["role"] == "train"] ** 2).mean()))
-    bands = np.select([gap.isna(), gap > rows["sd"], gap < -rows["sd"]], [None, "Overpriced", "Underpriced"], "Fairly priced")
+    cases = [gap.isna(), gap > rows["sd"], gap < -rows["sd"]]
+    bands = np.select(cases, [None, "Overpriced", "Underpriced"], "Fairly priced")
     assert rows["price_evaluation"].tolist() == bands.tolist()
     assert report["bands"] == rows["price_evaluation"].value_counts().to_dict()
     assert 0.17 <= len(valid) / gap.count() <= 0.23

@@ -1,11 +1,14 @@
 """Solvers reach their optimum, explanations add up, and searches resume."""
 
+from dataclasses import astuple
+
 import numpy as np
 import pytest
 
 from modelyard.models import explain, tuning
 from modelyard.models.least_squares import minimise
 from modelyard.models.linear import LinearModel, Moments, Penalty
+from modelyard.operators.encoders import StandardScale
 from modelyard.operators.reshape import small_table
 from modelyard.operators.stationarity import dickey_fuller, p_value
 from tests import brute_force
@@ -28,9 +31,10 @@ def examples(spark, collinear):
 
 
 def test_least_squares_takes_the_smallest_slopes(examples, collinear):
-    (moments,), (slopes, intercept) = Moments.measure(examples, 7), brute_force.least_squares(*collinear)
+    shifted, (slopes, intercept) = StandardScale([0.5] * 7, [2.0] * 7), brute_force.least_squares(*collinear)
+    (moments,) = Moments.measure(examples, shifted)
     model = moments.fit()
-    assert close([*model.slopes, model.intercept], [*slopes, intercept])
+    assert close(astuple(model.unscaled(shifted)), (slopes.tolist(), intercept))
     assert close(moments.r_squared(model), brute_force.r_squared(collinear[1], collinear[0] @ slopes + intercept))
 
 
@@ -101,16 +105,20 @@ def test_a_search_resumes_without_repeating_trials(spark, tmp_path):
     assert settings == tuning.draw_settings(space, 8)
     assert sorted(setting["depth"] for setting in settings) == [0, 0, 1, 1, 2, 2, 3, 3]
 
-    def evaluate(setting, stop_after=None):
-        if len(tried) == stop_after:
-            raise InterruptedError
-        tried.append(setting)
-        return {"score": setting["depth"] or None}
+    def search(settings, stop_after=None):
+        def assess(setting, model):
+            if len(tried) == stop_after:
+                raise InterruptedError
+            tried.append(setting)
+            return {"score": setting["depth"] or None}
+
+        return tuning.tune_models(spark, str(tmp_path), settings, str, assess, "score", workers=1)
 
     with pytest.raises(InterruptedError):
-        tuning.run_trials(spark, str(tmp_path), settings, lambda setting: evaluate(setting, 3), workers=1)
-    trials = tuning.run_trials(spark, str(tmp_path), settings, evaluate, workers=1)
-    assert tried == settings
-    assert tuning.best_trial(trials, "score") == next(trial for trial in trials if trial["depth"] == 3)
+        search(settings, stop_after=3)
+    winner = next(setting for setting in settings if setting["depth"] == 3)
+    for _ in range(2):
+        assert search(settings).model == str(winner)
+        assert tried == settings
     with pytest.raises(ValueError, match="other settings"):
-        tuning.run_trials(spark, str(tmp_path), settings[::-1], evaluate, workers=1)
+        search(settings[::-1])

@@ -65,7 +65,8 @@ def test_hourly_candles(spark, odd_dir, interrupted):
 def test_segment_scores(spark, odd_dir, interrupted, tmp_path):
     run_training_job(spark, odd_dir, f"{tmp_path}/model")
     found = sorted(interrupted(score_arriving_segments, "sensor_segments", f"{tmp_path}/model").collect())
-    checks = sorted(run_sql(f"SELECT segment_id, signal_status, split, mode FROM ({sensors_sql.SEGMENT_CHECKS})", odd_dir)[1])
+    statement = f"SELECT segment_id, signal_status, split, mode FROM ({sensors_sql.SEGMENT_CHECKS})"
+    checks = sorted(run_sql(statement, odd_dir)[1])
     for row, (segment, signal, split, mode) in zip(found, checks, strict=True):
         if signal != "ok":
             assert row == (segment, "rejected", None, None)
@@ -80,14 +81,16 @@ def test_listing_ratings(spark, odd_dir, interrupted, tmp_path):
     found = interrupted(rate_arriving_listings, "listings", f"{tmp_path}/model")
     comparables = Comparables.load(spark, VersionedFolder(spark, f"{tmp_path}/model").current().path("comparables"))
     rated = comparables.rate(read_table(spark, odd_dir, "listings")).fillna({"price_evaluation": "Unrated"})
-    bands = rated.fillna({"neighbourhood": ""}).selectExpr("*", "price - average_price AS gap").groupBy(*found.columns[:2])
+    gaps = rated.fillna({"neighbourhood": ""}).selectExpr("*", "price - average_price AS gap")
+    bands = gaps.groupBy("neighbourhood", "price_evaluation")
     assert_rows(found.drop("mean_gap"), bands.count())
     assert_rows(found.drop("n_listings").dropna(), bands.avg("gap").where("price_evaluation != 'Unrated'"))
     assert_rows(VersionedFolder(spark, f"{tmp_path}/out/table").read_all("rated", rated.schema), rated)
 
 
 def test_no_candle_file_is_loaded_twice(spark, tmp_path):
-    inbox, header, time = tmp_path / "inbox", "basket_id,Timestamp,Ticker Full Name,Close Candle\n", datetime(2021, 3, 14, 2, 30)
+    header = "basket_id,Timestamp,Ticker Full Name,Close Candle\n"
+    inbox, time = tmp_path / "inbox", datetime(2021, 3, 14, 2, 30)
     inbox.mkdir()
     (inbox / "a.csv").write_text(f'{header}1,{time},"",2\n1,soon,A,3\n1,{time},,4\n')
     load_candle_files(spark, str(inbox), f"{tmp_path}/out")

@@ -32,7 +32,9 @@ def test_split_scenes_and_tracks_give_the_same_results(spark, odd_dir):
         queries.track_route_groups: sql.ROUTE_GROUPS,
     }
     with session_settings(spark, {MAX_GROUP_ROWS: 30}):
-        in_parallel(spark, lambda query: assert_matches_sql(query(spark, odd_dir), statements[query], odd_dir), statements)
+        results = in_parallel(spark, lambda query: query(spark, odd_dir), statements)
+    for result, statement in zip(results, statements.values()):
+        assert_matches_sql(result, statement, odd_dir)
 
 
 def test_alignments_agree_with_the_full_table(spark, odd_dir, group_limit):
@@ -68,7 +70,8 @@ def test_a_lone_track_has_no_match(spark, tmp_path):
 
 
 def test_track_files_are_loaded_and_bad_rows_quarantined(spark, tmp_path):
-    lines = ["1;1;00:01:00;5;5", "1;1;00:00:09;7;7", "1;1;00:01:00;5;5", "1;;00:00:00;1;1", "1;1;0:00;1;1", "1;1;;far;1"]
+    lines = ["1;1;00:01:00;5;5", "1;1;00:00:09;7;7", "1;1;00:01:00;5;5"]
+    lines += ["1;;00:00:00;1;1", "1;1;0:00;1;1", "1;1;;far;1"]
     (tmp_path / "a.csv").write_text("\n".join(["scene;track;time;x;y", *lines]))
     points = load_track_files(spark, f"{tmp_path}/a.csv", f"{tmp_path}/out")
     assert_rows(points, [(1, 1, 1, 9, 7, 7, 1), (1, 1, 2, 60, 5, 5, 2)])
