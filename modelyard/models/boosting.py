@@ -91,6 +91,11 @@ class BoostedRegressor:
         """Add ``prediction``."""
         return self.trees.transform(_with_vector(df)).drop("vector")
 
+    def staged_rmse(self, df: DataFrame) -> list[float]:
+        """The root mean squared error against ``label`` after each tree, in one pass."""
+        rows = _with_vector(df).withColumn("weight", F.lit(1.0))
+        return np.sqrt(self.trees.evaluateEachIteration(rows, "squared")).tolist()
+
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
         self.trees.save(path)

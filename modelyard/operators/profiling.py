@@ -12,6 +12,7 @@ from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordered import running_sum
 from modelyard.operators.quantiles import group_quantiles
 from modelyard.operators.reshape import count_pivot, small_table, stacked, union_all
+from modelyard.operators.skew import SizeBound
 from modelyard.sources.scratch import Stored
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -28,8 +29,10 @@ def finite_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(stacked(numbers, "column_name", "value"))
 
 
-def _with_quartiles(values: DataFrame, by: Sequence[str], others: Sequence[Column] = ()) -> DataFrame:
-    found = group_quantiles(values, by, {"_quartiles": "value"}, list(QUARTILES.values()), others)
+def _with_quartiles(
+    values: DataFrame, by: Sequence[str], others: Sequence[Column] = (), sized_by: SizeBound = None
+) -> DataFrame:
+    found = group_quantiles(values, by, {"_quartiles": "value"}, list(QUARTILES.values()), others, sized_by)
     named = {name: F.get("_quartiles", at) for at, name in enumerate(QUARTILES)}
     return found.withColumns(named).drop("_quartiles")
 
@@ -47,14 +50,15 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     parts = [blank]
     if numbers:
-        parts.append(_describe_numbers(df, numbers))
+        parts.append(describe_values(finite_values(df, numbers), ["column_name"]))
     if texts:
         parts.append(_describe_texts(df, texts))
     # The blank rows only show through for an empty table.
     return union_all(parts).groupBy("column_name").agg(*(F.max(name).alias(name) for name in blank.columns[1:]))
 
 
-def _describe_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe_values(values: DataFrame, by: Sequence[str], sized_by: SizeBound = None) -> DataFrame:
+    """Counts, moments, extremes and exact quartiles of ``value`` per group."""
     figures = [
         F.expr("count(value) AS n"),
         F.expr("count_if(value IS NULL) AS n_missing"),
@@ -63,7 +67,8 @@ def _describe_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
     ]
-    return _with_quartiles(finite_values(df, columns), ["column_name"], figures)
+    described = _with_quartiles(values, by, figures, sized_by)
+    return described.select(*by, "n", "n_missing", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 
 def _describe_texts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

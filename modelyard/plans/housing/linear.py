@@ -1,19 +1,18 @@
 """Linear price models: the baseline with building indicators, and models of the design matrix."""
 
 from dataclasses import dataclass
-from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.models import explain, tuning
 from modelyard.models.fixed_effects import held_out_predictions
-from modelyard.models.linear import LinearModel, Moments, Penalty, cross_validate
+from modelyard.models.linear import LinearModel, Moments, Penalty, cross_validate, mean_score
 from modelyard.operators.encoders import StandardScale, levels_of, one_hot
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.metrics import r_squared
 from modelyard.operators.reshape import small_table
-from modelyard.operators.sampling import contiguous_fold, newest_share
+from modelyard.operators.sampling import contiguous_fold, newest_share, shuffled_fold
 from modelyard.plans.housing.features import ATTRIBUTES, TEXTS, DesignMatrix
 from modelyard.session import together
 from modelyard.sources.scratch import Stored, materialize
@@ -53,10 +52,10 @@ def baseline_cross_validation(repaired: DataFrame) -> DataFrame:
     for number in range(FOLDS):
         counts, scores = zip(*(found.get((number, name), (0, None)) for name in ("train", "valid", "unseen")))
         results.append((number, *counts, *scores[:2]))
-    defined = [result[-1] for result in results if result[-1] is not None]
+    mean_valid_r2 = mean_score(result[-1] for result in results)
     schema = """fold int, n_train bigint, n_valid bigint, n_unseen bigint, train_r2 double, valid_r2 double,
         mean_valid_r2 double"""
-    return small_table(spark, [(*result, fmean(defined) if defined else None) for result in results], schema)
+    return small_table(spark, [(*result, mean_valid_r2) for result in results], schema)
 
 
 @dataclass(frozen=True)
@@ -81,6 +80,17 @@ class LinearStudy:
         """A model's slopes by feature name, and its ``intercept``."""
         return {**dict(zip(self.names, model.slopes)), "intercept": model.intercept}
 
+    def shuffled_cross_validation(self) -> DataFrame:
+        """R2 of least squares on the training and the held-out rows of each random fold."""
+        folds = Moments.measure(self.rows, self.scale, shuffled_fold("listing_id", FOLDS), FOLDS)
+        total = Moments.pooled(folds).rows
+        rows = [
+            (number, total - fold.rows, fold.rows, *scores)
+            for number, (fold, scores) in enumerate(zip(folds, cross_validate(folds)))
+        ]
+        schema = "fold int, n_train bigint, n_valid bigint, train_r2 double, valid_r2 double"
+        return small_table(self.rows.sparkSession, rows, schema)
+
     def penalized_models(self) -> DataFrame:
         """Coefficients and objective of each family at its default strength."""
         moments, rows = self.moments(), []
@@ -123,8 +133,8 @@ class LinearStudy:
             self.rows.sparkSession,
             folder,
             settings,
-            fit=lambda setting: everything.fit(Penalty.of_family(rows=max(everything.rows, 1), **setting)),
-            assess=lambda setting, _: {"cv_r2": cross_validate(folds, **setting)},
+            fit=lambda setting: everything.fit(Penalty.of_family(rows=everything.rows, **setting)),
+            assess=lambda setting, _: {"cv_r2": mean_score(r2 for _, r2 in cross_validate(folds, **setting))},
             score="cv_r2",
             workers=2,
         )

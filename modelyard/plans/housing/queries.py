@@ -163,6 +163,11 @@ def price_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.toDF("listing_id", "price", "predicted_price", "r2")
 
 
+def price_feature_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuffled five-fold cross-validation of least squares on the engineered features, against the baseline."""
+    return _linear_study(spark, data_dir).shuffled_cross_validation()
+
+
 def price_penalized_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of lasso, ridge and elastic-net price models on the standardised features."""
     return _linear_study(spark, data_dir).penalized_models()
@@ -183,6 +188,12 @@ def price_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.selectExpr("listing_id", "role", "label AS price", "prediction AS predicted_price")
 
 
+def price_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and validation error of the boosted price model as trees are added."""
+    study = _boosted_study(spark, data_dir)
+    return study.learning_curve(study.fit())
+
+
 def price_shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's Shapley value in each validation listing's boosted price, with the features' ranking."""
     study = _boosted_study(spark, data_dir)

@@ -3,15 +3,17 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from modelyard.functions.arrays import literal_array
 from modelyard.operators import metrics
 from modelyard.operators.density import kde_grid
-from modelyard.operators.profiling import moments
+from modelyard.operators.profiling import describe_values, moments
 from modelyard.operators.reshape import union_all
 from modelyard.plans.sensors import classifiers, job, segments
-from modelyard.plans.sensors.segments import FEATURE_NAMES, MODES
+from modelyard.plans.sensors.segments import FEATURE_NAMES, MODES, STATISTICS
 from modelyard.session import together
-from modelyard.sources.scratch import materialize, scratch_path
+from modelyard.sources.scratch import Stored, materialize, scratch_path
 from modelyard.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -30,6 +32,12 @@ def validate_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run_validation_job(spark, data_dir, scratch_path(spark, "validation"))
 
 
+def segment_label_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many segments of each split have each sum of label flags; in sound data the only sum is 1."""
+    checked = segments.check_segments(_segments(spark, data_dir))
+    return checked.groupBy("split", "label_sum").count().withColumnRenamed("count", "n_segments")
+
+
 def explode_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled row per second of telemetry, with a column per sensor."""
     return segments.explode_steps(_segments(spark, data_dir))
@@ -46,6 +54,14 @@ def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.summarise_segments(_segments(spark, data_dir)).selectExpr("segment_id", "split", "mode", *columns)
 
 
+def describe_segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, moments and exact quartiles of each of the 54 statistics over the training segments."""
+    summarised = segments.summarise_segments(_segments(spark, data_dir).where("split = 'train'"))
+    stored = Stored.write(summarised.select("statistics"))
+    named = F.explode(F.map_from_arrays(literal_array(FEATURE_NAMES, "string"), "statistics"))
+    return describe_values(stored.rows.select(named.alias("feature", "value")), ["feature"], stored.count)
+
+
 def mode_sensor_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments of all training readings per mode and sensor, which show how well the modes separate."""
     readings = segments.training_readings(_segments(spark, data_dir))
@@ -93,6 +109,12 @@ def mode_logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.predict_test(classifiers.fit_logistic(examples), examples)
 
 
+def mode_feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether skew and kurtosis help: the logistic model's validation scores without and with them."""
+    feature_sets = {"level_and_spread": STATISTICS[:4], "with_shape": STATISTICS}
+    return classifiers.compare_feature_sets(_examples(spark, data_dir), feature_sets)
+
+
 def mode_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mode probabilities of the test segments from boosted trees with early stopping."""
     examples = _examples(spark, data_dir)

@@ -22,6 +22,8 @@ SELECT segment_id, split,
 FROM counted
 """
 
+SEGMENT_LABEL_SUMS = f"SELECT split, label_sum, count(*) AS n_segments FROM ({SEGMENT_CHECKS}) GROUP BY ALL"
+
 SEGMENT_STEPS = f"""
 SELECT segment_id, step::INT AS step, split, mode,
     {each("if(isfinite(readings[{0} + 1]), readings[{0} + 1], NULL) AS x{0}", range(9))}
@@ -55,6 +57,14 @@ _PER_SENSOR = each("max({0}) FILTER (sensor = {{0}}) AS x{{0}}_{0}", ["mean", "s
 
 SEGMENT_FEATURES = f"SELECT segment_id, split, mode, {each(_PER_SENSOR, range(9))} FROM ({_STATISTICS}) GROUP BY ALL"
 
+SEGMENT_FEATURE_DESCRIPTION = f"""
+SELECT 'x' || sensor || '_' || statistic AS feature, count(v) AS n, count(*) - count(v) AS n_missing,
+    avg(v) AS mean_value, stddev_samp(v) AS std_value, min(v) AS min_value, quantile_cont(v, 0.25) AS q25,
+    median(v) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max_value
+FROM ({_STATISTICS}) UNPIVOT INCLUDE NULLS (v FOR statistic IN (mean, std, min, max, skew, kurtosis))
+WHERE split = 'train' GROUP BY feature
+"""
+
 MODE_SENSOR_MOMENTS = f"""
 SELECT mode, sensor, count(*) AS n, avg(v) AS mean_value, if(min(v) < max(v), stddev_samp(v), 0) AS std_value,
     min(v) AS min_value, max(v) AS max_value, {_SHAPE}

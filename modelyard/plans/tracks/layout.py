@@ -60,15 +60,16 @@ class Tracks:
     def long_pairs(self) -> DataFrame:
         """Each two tracks of a scene, ``a`` below ``b``, of which at least one has several pieces."""
         heads = self.table.rows.where("piece = 0").select(*TRACK, "n", "pieces")
-        members = tiles(heads, SCENE, F.lit(1), settled=F.col("pieces") == 1)
-        pairs = members.select("*", F.explode("members").alias("a")).select("*", F.explode("members").alias("b"))
-        return pairs.where(
-            "a.track_id < b.track_id AND (diagonal OR a.side != b.side) AND a.pieces + b.pieces > 2"
-        ).selectExpr(
-            *(f"scene_id AS scene_{end}" for end in "ab"),
-            *(f"{end}.track_id AS track_{end}" for end in "ab"),
-            *(f"{end}.{name} AS {name}_{end}" for name in ("n", "pieces") for end in "ab"),
+        met = (
+            tiles(heads, SCENE, F.lit(1), settled=F.col("pieces") == 1)
+            .withColumn("long", F.expr("explode(filter(members, member -> member.pieces > 1))"))
+            .withColumn("other", F.explode("members"))
+            .where("(diagonal OR long.side != other.side) AND (other.pieces = 1 OR long.track_id < other.track_id)")
         )
+        in_order = "long.track_id < other.track_id"
+        pairs = met.selectExpr("scene_id", f"IF({in_order}, long, other) AS a", f"IF({in_order}, other, long) AS b")
+        fields = "scene_id AS scene_{0}", "{0}.track_id AS track_{0}", "{0}.pieces AS pieces_{0}"
+        return pairs.selectExpr(*(field.format(end) for end in "ab" for field in fields))
 
     def with_pieces(self, cells: DataFrame) -> DataFrame:
         """Attach ``xs_a``, ``ys_a``, ``xs_b`` and ``ys_b`` to rows that name a piece of two tracks each."""

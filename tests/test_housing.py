@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from modelyard.models.boosting import BoostedRegressor
-from modelyard.operators.sampling import holdout_role
+from modelyard.operators.sampling import holdout_role, shuffled_fold
 from modelyard.plans.housing import job, queries, sql
 from modelyard.plans.housing.boosted import TREE_FEATURES, BoostedStudy, holdout_features
 from modelyard.plans.housing.features import ATTRIBUTES, BASE_FEATURES, with_features
@@ -77,6 +77,17 @@ def test_the_linear_model_reaches_the_least_error(spark, medium_dir, design):
     assert close(found["r2"][0], r_squared(found["price"], found["predicted_price"]), 1e-7)
 
 
+def test_shuffled_folds_are_scored_like_separate_fits(study, design):
+    folds = study.rows.select("listing_id", shuffled_fold("listing_id").alias("fold")).orderBy("listing_id").toPandas()
+    x, y, expected = design[0].to_numpy(), design[1].to_numpy(), []
+    for number in range(5):
+        valid = folds["fold"].to_numpy() == number
+        slopes, intercept = least_squares(x[~valid], y[~valid])
+        scores = [r_squared(y[part], x[part] @ slopes + intercept) for part in (~valid, valid)]
+        expected.append((number, (~valid).sum(), valid.sum(), *scores))
+    assert_rows(study.shuffled_cross_validation(), expected, 1e-5)
+
+
 def test_penalised_models_are_optimal(study, design):
     (x, y), found = design, study.penalized_models().toPandas().set_index(["model", "feature"]).sort_index()
     for name, l1, l2 in (("lasso", 1, 0), ("ridge", 0, 1 / len(y)), ("elastic_net", 0.5, 0.5)):
@@ -126,6 +137,9 @@ def test_boosted_prices_are_accurate_and_explained_in_full(featured):
     model = boosted.fit()
     valid = model.predict(boosted.rows.where("role = 'valid'")).toPandas().set_index("listing_id").sort_index()
     assert r_squared(valid["label"], valid["prediction"]) >= 0.8
+    last = max(boosted.learning_curve(model).collect())
+    assert last.n_trees == model.n_trees
+    assert close(last.valid_rmse, np.sqrt(np.mean((valid["label"] - valid["prediction"]) ** 2)))
     shares = boosted.explain(model).toPandas()
     totals = shares.groupby("listing_id").agg({"shapley_value": "sum", "base_value": "first"}).sum(axis=1)
     assert len(shares) == len(valid) * len(TREE_FEATURES)

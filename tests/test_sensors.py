@@ -55,6 +55,12 @@ def test_the_logistic_model_reaches_the_exact_optimum(spark, odd_dir):
     assert not found[:, 4].any()
 
 
+def test_both_feature_sets_classify_held_out_segments(spark, medium_dir):
+    rows = sorted(queries.mode_feature_set_comparison(spark, medium_dir).collect())
+    assert [row[:2] for row in rows] == [("level_and_spread", 36), ("with_shape", 54)]
+    assert all(row.accuracy >= 0.8 and row.auc >= 0.95 and row.log_loss < math.log(6) for row in rows)
+
+
 def test_boosted_trees_classify_held_out_segments(boosted, examples):
     modes, shares = checked_predictions(classifiers.predict_test(boosted, examples))
     assert np.mean(shares.argmax(axis=1) == modes) >= 0.8
