@@ -67,6 +67,15 @@ def elementwise_mean(order: ColumnOrName, values: ColumnOrName) -> Column:
     return F.transform(totals, lambda total: total / F.count(values))
 
 
+def z_order(coordinates: str, dimensions: int, bits: int) -> Column:
+    """A point's place on the Z-curve: the lowest ``bits`` of an array of whole numbers, interleaved."""
+    digits = (
+        f"shiftleft(bigint(getbit({coordinates}[{at % dimensions}], {at // dimensions})), {at})"
+        for at in range(dimensions * bits)
+    )
+    return F.expr(" | ".join(digits))
+
+
 def top_k_classes(scores: ColumnOrName, classes: Sequence[str], k: int) -> Column:
     """The ``k`` best classes as ``(rank, label, score)`` structs; ties go to the earlier class."""
     labels = literal_array(classes, "string")

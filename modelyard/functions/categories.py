@@ -41,7 +41,9 @@ def bucket_labels(value: ColumnOrName, width: int = 5, top: int = 100) -> Column
 
 def valuation_band(actual: ColumnOrName, expected: ColumnOrName, margin: ColumnOrName) -> Column:
     """Rate a price against an expected one. Both boundaries are fair; a missing input gives null."""
-    actual, expected, margin = as_column(actual), as_column(expected), as_column(margin)
+    actual = as_column(actual)
+    expected = as_column(expected)
+    margin = as_column(margin)
     return (
         F.when(actual > expected + margin, "Overpriced")
         .when(actual < expected - margin, "Underpriced")

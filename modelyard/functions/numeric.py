@@ -38,14 +38,18 @@ def steady_mean(value: ColumnOrName) -> Column:
 
 def unit_scale(value: ColumnOrName, low: ColumnOrName, high: ColumnOrName) -> Column:
     """Map ``[low, high]`` onto ``[0, 1]``. Null stays null; an empty range and rounding dust give 0."""
-    value, low, high = as_column(value), as_column(low), as_column(high)
+    value = as_column(value)
+    low = as_column(low)
+    high = as_column(high)
     scaled = F.try_divide(value - low, high - low)
     return F.when(scaled >= 1e-12, scaled).when(value.isNotNull(), 0.0)
 
 
 def grid_point(start: ColumnOrName, end: ColumnOrName, step: ColumnOrName, points: int) -> Column:
     """Point number ``step`` of ``points`` evenly spaced ones that include both ends exactly."""
-    start, end, step = as_column(start), as_column(end), as_column(step)
+    start = as_column(start)
+    end = as_column(end)
+    step = as_column(step)
     return F.when(step == points - 1, end).otherwise(start + step * ((end - start) / (points - 1)))
 
 

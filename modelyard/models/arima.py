@@ -10,6 +10,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.models.least_squares import minimise
@@ -57,7 +58,8 @@ def sarima_grid(series: DataFrame, keys: Sequence[str], period: int, max_order:
                         yield rows.assign(**fits)
 
     schema = StructType([*(series.schema[key] for key in keys), *StructType.fromDDL(FIT_SCHEMA)])
-    return spread(series.select(*keys, "values", "horizon"), *keys).mapInPandas(fit_all, schema)
+    # Spark would skip a second partitioning by the keys themselves, and keep the few merged partitions.
+    return spread(series.select(*keys, "values", "horizon"), F.xxhash64(*keys)).mapInPandas(fit_all, schema)
 
 
 def _fit(values: np.ndarray, orders: np.ndarray, horizons: np.ndarray, period: int) -> dict[str, pd.Series]:
@@ -92,7 +94,8 @@ def _fit(values: np.ndarray, orders: np.ndarray, horizons: np.ndarray, period: i
         # Coefficients are linear in each single partial, so a unit step gives the exact derivative.
         stepped = np.concatenate(polynomials(params[:, None] + np.eye(edges[-1])), axis=-1)
         chain = np.zeros((len(chosen), edges[-1] + 1, edges[-1] + 1))
-        chain[:, :-1, :-1], chain[:, -1, -1] = stepped - np.concatenate(terms, axis=-1)[:, None], 1
+        chain[:, :-1, :-1] = stepped - np.concatenate(terms, axis=-1)[:, None]
+        chain[:, -1, -1] = 1
         return chain @ (table @ table.mT) @ chain.mT
 
     params, sse, _ = minimise(products, np.zeros(free.shape), 1e-7, 300, free, bound=1.0, damping=0.1)

@@ -150,7 +150,8 @@ class BoostedClassifier:
         scored = _with_vector(df)
         shares = [F.lit(0.0 if self.members else 1.0)] * self.classes
         for number, member in self.members.items():
-            scored, output = member.transform(scored), F.col(f"_member_{number}")
+            scored = member.transform(scored)
+            output = F.col(f"_member_{number}")
             if self.squared_loss:
                 shares[number] = F.greatest(output, F.lit(SMALLEST_SHARE))
             else:
@@ -163,7 +164,8 @@ class BoostedClassifier:
 
         Every row passes through every tree once: the leaves it reaches give all stages as running sums.
         """
-        numbers, squared_loss = list(self.members), self.squared_loss
+        numbers = list(self.members)
+        squared_loss = self.squared_loss
         tables = [_weighted_leaf_values(member) for member in self.members.values()]
 
         @F.pandas_udf("array<double>")

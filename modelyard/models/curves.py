@@ -44,7 +44,8 @@ CurveProducts = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 def curve_value(x: ColumnOrName) -> Column:
     """The fitted curve at ``x``, from the parameter columns; null where the logarithm is undefined."""
-    x, (al, xl0, yl0, ac, xc0, wc, yx, yc0) = as_column(x), map(F.col, START)
+    x = as_column(x)
+    al, xl0, yl0, ac, xc0, wc, yx, yc0 = map(F.col, START)
     return al * F.log(2 * (x - xl0)) + yl0 + ac * F.cos(math.pi * (x - xc0) * wc) + yx * x + yc0
 
 
@@ -137,7 +138,8 @@ def _sum_products(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, params: np.nd
 def _fit_two_stages(curves: pa.RecordBatch, products: CurveProducts) -> pa.RecordBatch:
     low, high, variance = (np.array(curves[name].to_pylist(), dtype=float) for name in ("low", "high", "variance"))
     enough = curves["distinct_x"].to_numpy() >= FEWEST_DISTINCT_X
-    params, sse = np.tile(list(START.values()), (len(curves), 1)), np.full(len(curves), np.nan)
+    params = np.tile(list(START.values()), (len(curves), 1))
+    sse = np.full(len(curves), np.nan)
     alive = np.flatnonzero(enough)
 
     # The search moves the logarithm of the gap between xl0 and the lowest x, so the gap stays positive.

@@ -7,19 +7,17 @@ runs the same passes as Spark aggregations over its chunks.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.functions.arrays import ordered_list
-from modelyard.functions.numeric import SMALLEST_DENOMINATOR
-from modelyard.models.linear import smallest_norm_solution
+from modelyard.models.lag_sums import DUST, ERROR_SUMS, Chunk, Extent, LagPairs, product_sums, residual_sums, solve_fits
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.metrics import adjusted_r_squared
 from modelyard.operators.ordered import number_rows
@@ -29,18 +27,12 @@ from modelyard.session import max_group_rows, spread
 from modelyard.sources.scratch import Stored, materialize
 
 SERIES = ["v0", "v1", "v2"]
-# The last of every so many rows validate a fit, counted up.
-VALID_ONE_IN = 10
 ROWS_PER_CHUNK = 32_768
-# Sums of squares below this share of the raw ones are rounding dust.
-DUST = 1e-13
 
-ERROR_SUMS = ["squared", "absolute", "relative", "absolute_valid", "relative_valid"]
-FIT_SCHEMA = """target int, lag_1 int, lag_2 int, n_train bigint, n_valid bigint, params array<double>,
-    spread double"""
-SUM_SCHEMA = ", ".join(f"{name} double" for name in ERROR_SUMS)
-
-LagPairs = Sequence[tuple[int, int]]
+FIT = ["target", "lag_1", "lag_2"]
+FIT_SCHEMA = "target int, lag_1 int, lag_2 int"
+SOLUTION_SCHEMA = f"{FIT_SCHEMA}, n_train bigint, n_valid bigint, params array<double>, spread double"
+ERROR_SCHEMA = ", ".join(f"{name} double" for name in ERROR_SUMS)
 
 
 def distributed_lag_fit(
@@ -49,23 +41,29 @@ def distributed_lag_fit(
     """Coefficients, scores and residual stationarity for each panel, ``target`` (0 to 2) and lag pair.
 
     ``panels`` has ``keys``, a unique ``time``, a whole number ``unit`` that rises with it, and the columns
-    ``SERIES``, null only before their first and after their last value. Lags count rows. Residuals are
-    averaged per ``unit`` before they are tested. ``params`` lists both regressors' current values, the
-    first's lags, the second's lags and the intercept; it and the scores are null where a fit has no degree
-    of freedom or a constant target. Testing is the costliest step, and is skipped for fits whose
-    ``mape_valid`` is above ``worst_tested``.
+    ``SERIES``, null only before their first and after their last value. Lags count rows.
+
+    ``params`` lists both regressors' current values, the first's lags, the second's lags and the intercept. It
+    and the scores are null where a fit has no degree of freedom or a constant target. Residuals are averaged
+    per ``unit`` and tested, which is the costliest step, unless ``mape_valid`` is above ``worst_tested``.
     """
     fits = by_group_size(
         panels.select(*keys, "time", "unit", *SERIES),
         keys,
-        lambda rows: _fit_in_tasks(rows, keys, lag_pairs, worst_tested),
-        lambda rows: _fit_across_tasks(rows, keys, lag_pairs),
+        light=lambda rows: _fit_in_tasks(rows, keys, lag_pairs, worst_tested),
+        heavy=lambda rows: _ChunkedPanels.cut(rows, keys, lag_pairs).fit(),
     )
-    scored = fits.withColumn("r2", F.expr("1 - squared / spread"))
+    r2_adj = adjusted_r_squared("r2", "n_train", F.expr("lag_1 + lag_2 + 2"))
+    scored = fits.withColumn("r2", F.expr("1 - squared / spread")).withColumn("r2_adj", r2_adj)
     is_tested = f"squared > {DUST}D * spread AND try_divide(relative_valid, n_valid) <= double('{worst_tested}')"
-    return scored.withColumn("r2_adj", adjusted_r_squared("r2", "n_train", F.expr("lag_1 + lag_2 + 2"))).selectExpr(
+    return scored.selectExpr(
         *keys,
-        *"target lag_1 lag_2 n_train n_valid params r2 r2_adj".split(),
+        *FIT,
+        "n_train",
+        "n_valid",
+        "params",
+        "r2",
+        "r2_adj",
         "try_divide(absolute, n_train) AS mae",
         "try_divide(relative, n_train) AS mape",
         "try_divide(absolute_valid, n_valid) AS mae_valid",
@@ -82,246 +80,142 @@ def _keyed(df: DataFrame, keys: Sequence[str], schema: str) -> StructType:
 def _fit_in_tasks(panels: DataFrame, keys: Sequence[str], lag_pairs: LagPairs, worst_tested: float) -> DataFrame:
     depth = int(np.max(lag_pairs))
 
+    def score(fits: pd.DataFrame, chunks: list[Chunk], extent: Extent) -> np.ndarray:
+        errors, units, totals, counts = zip(*(residual_sums(chunk, extent, fits) for chunk in chunks))
+        errors = sum(errors)
+        _, edges = np.unique(np.concatenate(units), return_index=True)
+        totals, counts = (np.add.reduceat(np.hstack(parts), edges, axis=1) for parts in (totals, counts))
+        tests = np.full((len(fits), 2), np.nan)
+        for at in np.flatnonzero(errors[:, ERROR_SUMS.index("relative_valid")] / fits["n_valid"] <= worst_tested):
+            filled = counts[at] > 0
+            tests[at] = dickey_fuller(totals[at, filled] / counts[at, filled])[1:]
+        return np.hstack([errors, tests])
+
     def fit_panel(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("time")
-        values, units = rows[SERIES].to_numpy(dtype=float), rows["unit"].to_numpy()
-        known = ~np.isnan(values)
-        firsts = known.argmax(axis=0)
-        means = np.nansum(values, axis=0) / known.sum(axis=0).clip(1)
-        extent = _Extent(firsts, int((firsts + known.sum(axis=0)).min()), means, depth)
+        values = rows[SERIES].to_numpy(dtype=float)
+        units = rows["unit"].to_numpy()
+        firsts = np.isnan(values).argmin(axis=0)
+        counts = rows[SERIES].count().to_numpy()
+        extent = Extent(firsts, int((firsts + counts).min()), np.nansum(values, axis=0) / counts.clip(1), depth)
         chunks = [
-            _Chunk(first, values[max(first - depth, 0) : first + ROWS_PER_CHUNK], units[first:][:ROWS_PER_CHUNK])
+            Chunk(first, values[max(first - depth, 0) : first + ROWS_PER_CHUNK], units[first : first + ROWS_PER_CHUNK])
             for first in range(0, len(rows), ROWS_PER_CHUNK)
         ]
-        fits = _solve(sum(_product_sums(chunk, extent) for chunk in chunks), extent, lag_pairs)
+        fits = solve_fits(sum(product_sums(chunk, extent) for chunk in chunks), extent, lag_pairs)
         scores = np.full((len(fits), len(ERROR_SUMS) + 2), np.nan)
-        for _, alike in fits.dropna().groupby("target"):
-            errors, seen, totals, counts = zip(*(_residual_sums(chunk, extent, alike) for chunk in chunks))
-            edges = np.unique(np.concatenate(seen), return_index=True)[1]
-            totals, counts = (np.add.reduceat(np.hstack(parts), edges, axis=1) for parts in (totals, counts))
-            scores[alike.index, : len(ERROR_SUMS)] = sum(errors)
-            for at in np.flatnonzero(sum(errors)[:, -1] / alike["n_valid"] <= worst_tested):
-                filled = counts[at] > 0
-                scores[alike.index[at], len(ERROR_SUMS) :] = dickey_fuller(totals[at, filled] / counts[at, filled])[1:]
+        for _, solved in fits.dropna().groupby("target"):
+            scores[solved.index] = score(solved, chunks, extent)
         fits[[*ERROR_SUMS, "tau", "p_value"]] = scores
         return fits.assign(**dict(zip(keys, key)))
 
-    schema = _keyed(panels, keys, f"{FIT_SCHEMA}, {SUM_SCHEMA}, tau double, p_value double")
+    schema = _keyed(panels, keys, f"{SOLUTION_SCHEMA}, {ERROR_SCHEMA}, tau double, p_value double")
     return spread(panels, *keys).groupBy(*keys).applyInPandas(fit_panel, schema)
 
 
-def _fit_across_tasks(panels: DataFrame, keys: Sequence[str], lag_pairs: LagPairs) -> DataFrame:
-    keys, depth = list(keys), int(np.max(lag_pairs))
-    size = max(min(ROWS_PER_CHUNK, max_group_rows(panels.sparkSession)), depth)
-    numbered = materialize(number_rows(panels, keys, ["time"]).withColumn("position", F.expr("position - 1")))
+@dataclass(frozen=True)
+class _ChunkedPanels:
+    """Heavy panels as one row per ``chunk`` of ``size`` positions, and each panel's extent."""
+
+    keys: list[str]
+    lag_pairs: LagPairs
+    size: int
+    chunks: DataFrame
+    extents: Stored
 
-    def per_series(template: str) -> str:
-        return ", ".join(template.format(name) for name in SERIES)
+    @classmethod
+    def cut(cls, panels: DataFrame, keys: Sequence[str], lag_pairs: LagPairs) -> "_ChunkedPanels":
+        depth = int(np.max(lag_pairs))
+        size = max(min(ROWS_PER_CHUNK, max_group_rows(panels.sparkSession)), depth)
+        rows = materialize(number_rows(panels, keys, ["time"]).withColumn("position", F.expr("position - 1")))
 
-    extents = Stored.write(
-        numbered.groupBy(*keys).agg(
+        def per_series(template: str) -> str:
+            return ", ".join(template.format(name) for name in SERIES)
+
+        extents = rows.groupBy(*keys).agg(
             F.expr(f"array({per_series('coalesce(min(IF({} IS NULL, NULL, position)), 0)')}) AS firsts"),
             F.expr(f"least({per_series('max(IF({} IS NULL, 0, position + 1))')}) AS stop"),
             F.expr(f"array({per_series('coalesce(avg({}), 0)')}) AS means"),
         )
-    )
-    # The last rows of a chunk also go to the next one, whose lags reach back to them.
-    chunks = (
-        numbered.withColumn("chunk", F.expr(f"explode(sequence(position DIV {size}, (position + {depth}) DIV {size}))"))
-        .groupBy(*keys, "chunk")
-        .agg(
-            F.flatten(ordered_list("position", F.array(*SERIES))).alias("readings"),
-            ordered_list("position", F.expr(f"IF(position DIV {size} = chunk, unit, NULL)")).alias("units"),
+        # The last rows of a chunk also go to the next one, whose lags reach back to them.
+        homes = F.expr(f"sequence(position DIV {size}, (position + {depth}) DIV {size})")
+        chunks = (
+            rows.withColumn("chunk", F.explode(homes))
+            .groupBy(*keys, "chunk")
+            .agg(
+                F.flatten(ordered_list("position", F.array(*SERIES))).alias("readings"),
+                ordered_list("position", F.expr(f"IF(position DIV {size} = chunk, unit, NULL)")).alias("units"),
+            )
+            .where("size(units) > 0")
+            .withColumn("first", F.col("chunk") * size)
         )
-        .where("size(units) > 0")
-    )
-    chunks = materialize(lookup_join(chunks, extents, keys))
-
-    def records(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[dict, dict, _Extent]]:
-        for row in (row for frame in frames for row in frame.to_dict("records")):
-            yield row, {key: row[key] for key in keys}, _Extent(row["firsts"], row["stop"], row["means"], depth)
-
-    def chunk_of(row: dict) -> _Chunk:
-        return _Chunk(row["chunk"] * size, row["readings"].reshape(-1, len(SERIES)), row["units"])
-
-    def sum_products(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for row, key, extent in records(frames):
-            sums = _product_sums(chunk_of(row), extent)
-            yield pd.DataFrame({**key, "cell": np.arange(len(sums)), "total": sums})
-
-    def solve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for row, key, extent in records(frames):
-            yield _solve(row["sums"], extent, lag_pairs).assign(**key)
-
-    def sum_residuals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for row, key, extent in records(frames):
-            alike = pd.DataFrame(list(row["fits"]))
-            errors, seen, totals, counts = _residual_sums(chunk_of(row), extent, alike)
-            found = alike[["target", "lag_1", "lag_2"]].assign(**key, **dict(zip(ERROR_SUMS, errors.T)))
-            yield found.assign(unit=[seen] * len(found), total=list(totals), n=list(counts))
-
-    sums = (
-        chunks.mapInPandas(sum_products, _keyed(panels, keys, "cell bigint, total double"))
-        .groupBy(*keys, "cell")
-        .agg(F.sum("total").alias("total"))
-        .groupBy(*keys)
-        .agg(ordered_list("cell", "total").alias("sums"))
-    )
-    fits = materialize(sums.join(extents.for_join(), keys).mapInPandas(solve, _keyed(panels, keys, FIT_SCHEMA)))
-
-    fit = [*keys, "target", "lag_1", "lag_2"]
-    listed = F.collect_list(F.struct("target", "lag_1", "lag_2", "n_train", "n_valid", "params"))
-    per_target = fits.dropna().groupBy(*keys, "target").agg(listed.alias("fits")).join(extents.for_join(), keys)
-    per_chunk = per_target.select(*keys, "fits", F.expr(f"explode(sequence(0, (stop - 1) DIV {size})) AS chunk"))
-    unit_schema = "unit array<bigint>, total array<double>, n array<bigint>"
-    partial = materialize(
-        spread(per_chunk, *keys, "chunk")
-        .join(chunks.hint("shuffle_merge"), [*keys, "chunk"])
-        .mapInPandas(sum_residuals, _keyed(fits, fit, f"{SUM_SCHEMA}, {unit_schema}"))
-    )
-    errors = partial.groupBy(*fit).agg(*(F.sum(name).alias(name) for name in ERROR_SUMS))
-    residuals = (
-        partial.select(*fit, F.inline(F.arrays_zip("unit", "total", "n")))
-        .groupBy(*fit, "unit")
-        .agg(F.expr("try_divide(sum(total), sum(n)) AS mean"))
-    )
-    series = spread(residuals, *fit).groupBy(*fit).agg(ordered_list("unit", "mean").alias("values"))
-    return fits.join(errors, fit, "left").join(adf_test(series, fit).drop("used_lag"), fit, "left")
+        extents = Stored.write(extents)
+        return cls(list(keys), lag_pairs, size, materialize(lookup_join(chunks, extents, keys)), extents)
+
+    def fit(self) -> DataFrame:
+        fit = [*self.keys, *FIT]
+        solutions = self._solutions()
+        partial = self._residuals(solutions)
+        errors = partial.groupBy(*fit).agg(*(F.sum(name).alias(name) for name in ERROR_SUMS))
+        unit_means = (
+            partial.select(*fit, F.inline(F.arrays_zip("unit", "total", "n")))
+            .groupBy(*fit, "unit")
+            .agg(F.expr("try_divide(sum(total), sum(n)) AS mean"))
+        )
+        series = spread(unit_means, *fit).groupBy(*fit).agg(ordered_list("unit", "mean").alias("values"))
+        return solutions.join(errors, fit, "left").join(adf_test(series, fit).drop("used_lag"), fit, "left")
 
+    def _solutions(self) -> DataFrame:
+        lag_pairs = self.lag_pairs
 
-@dataclass(frozen=True)
-class _Extent:
-    """Where each series of a panel begins, where the first one has ended, and the series' means."""
+        def sum_products(row: dict, extent: Extent) -> pd.DataFrame:
+            sums = product_sums(_chunk_of(row), extent)
+            return pd.DataFrame({"cell": np.arange(len(sums)), "total": sums})
 
-    firsts: np.ndarray
-    stop: int
-    means: np.ndarray
-    depth: int
+        def solve(row: dict, extent: Extent) -> pd.DataFrame:
+            return solve_fits(row["sums"], extent, lag_pairs)
 
-    def split(self, start: int) -> int:
-        """Where validation begins for a fit whose rows begin at ``start``."""
-        return max(self.stop + (start - self.stop) // VALID_ONE_IN, start)
+        sums = (
+            self._for_each_row(self.chunks, sum_products, "cell bigint, total double")
+            .groupBy(*self.keys, "cell")
+            .agg(F.sum("total").alias("total"))
+            .groupBy(*self.keys)
+            .agg(ordered_list("cell", "total").alias("sums"))
+        )
+        return materialize(self._for_each_row(sums.join(self.extents.for_join(), self.keys), solve, SOLUTION_SCHEMA))
+
+    def _residuals(self, solutions: DataFrame) -> DataFrame:
+        def sum_residuals(row: dict, extent: Extent) -> pd.DataFrame:
+            fits = pd.DataFrame(list(row["fits"]))
+            errors, units, totals, counts = residual_sums(_chunk_of(row), extent, fits)
+            per_unit = {"unit": [units] * len(fits), "total": list(totals), "n": list(counts)}
+            return fits[FIT].assign(**dict(zip(ERROR_SUMS, errors.T)), **per_unit)
+
+        # Every chunk gets its own copy of the coefficients, so the join has no heavy key.
+        copies = (
+            solutions.dropna()
+            .groupBy(*self.keys, "target")
+            .agg(F.collect_list(F.struct(*FIT, "n_train", "n_valid", "params")).alias("fits"))
+            .join(self.extents.for_join(), self.keys)
+            .select(*self.keys, "fits", F.expr(f"explode(sequence(0, (stop - 1) DIV {self.size})) AS chunk"))
+        )
+        chunk = [*self.keys, "chunk"]
+        work = spread(copies, *chunk).join(self.chunks.hint("shuffle_merge"), chunk)
+        schema = f"{FIT_SCHEMA}, {ERROR_SCHEMA}, unit array<bigint>, total array<double>, n array<bigint>"
+        return materialize(self._for_each_row(work, sum_residuals, schema))
 
-    @property
-    def base(self) -> tuple[int, int]:
-        """The training rows of a fit without lags; those of any other differ only near the two ends."""
-        start = int(self.firsts.max())
-        return start, self.split(start)
+    def _for_each_row(self, df: DataFrame, compute: Callable[[dict, Extent], pd.DataFrame], schema: str) -> DataFrame:
+        """The keys and results of ``compute`` for rows that carry their panel's extent."""
+        keys = self.keys
+        depth = int(np.max(self.lag_pairs))
 
+        def apply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for row in (row for frame in frames for row in frame.to_dict("records")):
+                extent = Extent(row["firsts"], row["stop"], row["means"], depth)
+                yield compute(row, extent).assign(**{key: row[key] for key in keys})
 
-@dataclass(frozen=True)
-class _Chunk:
-    """The rows from position ``first`` on; ``readings`` also holds the rows that their lags reach."""
-
-    first: int
-    readings: np.ndarray
-    units: np.ndarray
-
-    def channels(self, extent: _Extent) -> np.ndarray:
-        """The centred series and a row of ones, from ``depth`` positions before the chunk; gaps are 0."""
-        channels = np.zeros((len(SERIES) + 1, extent.depth + len(self.units)))
-        channels[:-1, -len(self.readings) :] = np.nan_to_num(self.readings - extent.means).T
-        channels[-1] = 1
-        return channels
-
-
-def _lagged(channels: np.ndarray, depth: int) -> np.ndarray:
-    """A view indexed by channel, lag and row."""
-    return sliding_window_view(channels, channels.shape[1] - depth, axis=1)[:, ::-1]
-
-
-def _product_sums(chunk: _Chunk, extent: _Extent) -> np.ndarray:
-    """The chunk's share of the lagged products over the base rows, and of the rows around both their ends."""
-    channels, depth = chunk.channels(extent), extent.depth
-    positions = chunk.first + np.arange(len(chunk.units))
-    current = channels[:, depth:] * ((positions >= extent.base[0]) & (positions < extent.base[1]))
-    parts = [np.correlate(earlier, later)[::-1] for later in current for earlier in channels]
-    for end in extent.base:
-        offsets = positions - (end - depth)
-        near = (offsets >= 0) & (offsets <= 2 * depth)
-        window = np.zeros((len(channels), 2 * depth + 1))
-        window[:, offsets[near]] = channels[:, depth:][:, near]
-        parts.append(window.ravel())
-    return np.concatenate(parts)
-
-
-def _solve(sums: np.ndarray, extent: _Extent, lag_pairs: LagPairs) -> pd.DataFrame:
-    """The fits of one panel, from the total of its chunks' ``_product_sums``."""
-    count, lags = len(SERIES) + 1, extent.depth + 1
-    products = sums[: count * count * lags].reshape(count, count, lags)
-    head, tail = (_lagged(window, extent.depth) for window in sums[products.size :].reshape(2, count, -1))
-    # Raising both lags by one moves the summed range back one row: one product enters and one leaves.
-    base = np.empty((count, lags, count, lags))
-    base[:, 0], base[:, :, :, 0] = products, products.transpose(1, 2, 0)
-    shift = np.multiply.outer(head[:, 1:, 0], head[:, 1:, 0]) - np.multiply.outer(tail[:, 1:, 0], tail[:, 1:, 0])
-    for lag in range(1, lags):
-        base[:, lag, :, 1:] = base[:, lag - 1, :, :-1] + shift[:, lag - 1]
-    base, head, tail = (part.reshape(count * lags, -1) for part in (base, head, tail))
-    ones = len(SERIES) * lags
-    floor = DUST * max(base.diagonal()[:ones].max(), 1e-6 * base[ones, ones])
-
-    centred, rows = {}, []
-    for target, (lag_1, lag_2) in ((target, pair) for target in range(len(SERIES)) for pair in lag_pairs):
-        one, two = _regressors(target)
-        start = int(max(extent.firsts[target], extent.firsts[one] + lag_1, extent.firsts[two] + lag_2))
-        n_train = extent.split(start) - start
-        params, spread = None, np.nan
-        if n_train > lag_1 + lag_2 + 3:
-            if start not in centred:
-                dropped, added = head[:, : start - extent.base[0]], tail[:, : start + n_train - extent.base[1]]
-                gram = base - dropped @ dropped.T + added @ added.T
-                centred[start] = gram - np.outer(gram[ones], gram[ones]) / n_train, gram[ones] / n_train
-            (gram, means), used, goal = centred[start], _columns(target, lag_1, lag_2, lags), target * lags
-            if gram[goal, goal] > floor:
-                slopes = _least_squares(gram[used][:, used], gram[goal, used], floor)
-                levels = means[used] + extent.means[used // lags]
-                params = np.append(slopes, means[goal] + extent.means[target] - slopes @ levels)
-                spread = gram[goal, goal]
-        rows.append((target, lag_1, lag_2, n_train, max(extent.stop - start, 0) - n_train, params, spread))
-    return pd.DataFrame(rows, columns=["target", "lag_1", "lag_2", "n_train", "n_valid", "params", "spread"])
-
-
-def _regressors(target: int) -> list[int]:
-    return [other for other in range(len(SERIES)) if other != target]
-
-
-def _columns(target: int, lag_1: int, lag_2: int, lags: int) -> np.ndarray:
-    """Where a fit's regressors stand among all series and lags, in the order of its coefficients."""
-    one, two = (other * lags for other in _regressors(target))
-    return np.array([one, two, *range(one + 1, one + lag_1 + 1), *range(two + 1, two + lag_2 + 1)])
-
-
-def _least_squares(gram: np.ndarray, target: np.ndarray, floor: float) -> np.ndarray:
-    try:
-        if np.linalg.cholesky(gram).diagonal().min() ** 2 > 1e4 * floor:
-            return np.linalg.solve(gram, target)
-    except np.linalg.LinAlgError:
-        pass
-    return smallest_norm_solution(gram, target, floor)
-
-
-def _residual_sums(chunk: _Chunk, extent: _Extent, fits: pd.DataFrame) -> tuple[np.ndarray, ...]:
-    """For fits of one target: their ``ERROR_SUMS``, the units, and residual totals and counts per unit."""
-    target, lags, rows = fits["target"].iloc[0], extent.depth + 1, len(chunk.units)
-    weights = np.zeros((len(fits), len(SERIES) * lags))
-    for row, lag_1, lag_2, params in zip(weights, fits["lag_1"], fits["lag_2"], fits["params"]):
-        row[_columns(target, lag_1, lag_2, lags)] = params[:-1]
-    levels = np.array([params[-1] for params in fits["params"]]) + weights @ extent.means.repeat(lags)
-    weights = weights.reshape(len(fits), len(SERIES), lags)[:, _regressors(target)].reshape(len(fits), -1)
-    history = _lagged(chunk.channels(extent)[_regressors(target)], extent.depth).reshape(-1, rows)
-    actual = np.nan_to_num(chunk.readings[-rows:, target])
-    inverse = 1 / np.maximum(np.abs(actual), SMALLEST_DENOMINATOR)
-
-    splits = extent.stop - fits["n_valid"].to_numpy()
-    bounds = np.column_stack([splits - fits["n_train"], splits, np.full(len(fits), extent.stop)])
-    bounds = (bounds - chunk.first).clip(0, rows)
-    units, edges = np.unique(chunk.units, return_index=True)
-    errors, totals = np.empty((len(fits), len(ERROR_SUMS))), np.empty((len(fits), len(units)))
-    for at, (predicted, (start, split, stop)) in enumerate(zip(weights @ history, bounds)):
-        residual = actual - predicted - levels[at]
-        residual[:start] = residual[stop:] = 0
-        train, valid = np.abs(residual[:split]), np.abs(residual[split:])
-        errors[at] = train @ train, train.sum(), train @ inverse[:split], valid.sum(), valid @ inverse[split:]
-        totals[at] = np.add.reduceat(residual, edges)
-    counts = np.diff(np.append(edges, rows).clip(bounds[:, :1], bounds[:, 2:]), axis=1)
-    return errors, units, totals, counts
+        return df.mapInPandas(apply, _keyed(df, keys, schema))
+
+
+def _chunk_of(row: dict) -> Chunk:
+    return Chunk(row["first"], row["readings"].reshape(-1, len(SERIES)), row["units"])

@@ -32,10 +32,13 @@ def minimise(
     params, (count, width) = start.copy(), start.shape
     free = np.broadcast_to(free, params.shape)
     sums = products(np.arange(count), params)
-    damping, converged = np.full(count, damping), np.zeros(count, dtype=bool)
+    damping = np.full(count, damping)
+    converged = np.zeros(count, dtype=bool)
     active = np.flatnonzero(np.isfinite(sums).all(axis=(1, 2)))
     for _ in range(max_steps):
-        gram, slope, error = sums[active, :-1, :-1], sums[active, :-1, -1], sums[active, -1, -1]
+        gram = sums[active, :-1, :-1]
+        slope = sums[active, :-1, -1]
+        error = sums[active, -1, -1]
         scale = np.sqrt(np.einsum("nii->ni", gram).clip(0))
         pressed = (np.abs(params[active]) >= bound) & (params[active] * slope < 0)
         inverse = np.divide(1, scale, out=np.zeros_like(scale), where=free[active] & ~pressed & (scale > 0))

@@ -187,7 +187,9 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFram
 def box_stats(df: DataFrame, by: Sequence[str], column: str, reach: float = 1.5) -> DataFrame:
     """Quartiles, whiskers within ``reach`` interquartile ranges, and the count of values beyond."""
     values = df.select(*by, finite(column).cast("double").alias("value")).dropna()
-    value, q25, q75 = F.col("value"), F.col("q25"), F.col("q75")
+    value = F.col("value")
+    q25 = F.col("q25")
+    q75 = F.col("q75")
     inside = value.between(q25 - reach * (q75 - q25), q75 + reach * (q75 - q25))
     boxes = (
         lookup_join(values, _with_quartiles(values, by), by)

@@ -39,7 +39,8 @@ def group_quantiles(
     The array is null for a group without values.
     """
     numbers = {name: as_column(value).cast("double") for name, value in values.items()}
-    heavy, limit = HeavyGroups.find(df, keys, sized_by), max_group_rows(df.sparkSession)
+    heavy = HeavyGroups.find(df, keys, sized_by)
+    limit = max_group_rows(df.sparkSession)
     if heavy is None:
         return _in_memory(df, keys, numbers, shares, others)
 
@@ -87,7 +88,8 @@ def _onto_pivots(
 
     def pivots(name: str) -> Column:
         """A low and a high pivot per share; one that would lie beyond the draws is infinite."""
-        size, ends = f"size(`{name}`)", (("floor", "-", "-inf"), ("ceil", "+", "inf"))
+        size = f"size(`{name}`)"
+        ends = (("floor", "-", "-inf"), ("ceil", "+", "inf"))
         listed = (
             f"coalesce(get(`{name}`, int({whole}({share}D * {size} {sign} sqrt({PIVOT_SAFETY} * {size})) {sign} 1)),"
             f" double('{beyond}'))"
@@ -111,7 +113,8 @@ def _onto_pivots(
 def _by_counting(
     df: DataFrame, keys: Sequence[str], numbers: Mapping[str, Column], shares: Sequence[float], others: Sequence[Column]
 ) -> DataFrame:
-    series, key = ["_key", "measure"], group_key(keys).alias("_key")
+    series = ["_key", "measure"]
+    key = group_key(keys).alias("_key")
     values = df.select(key, F.posexplode(F.array(*numbers.values())).alias("measure", "value"))
     counts = materialize(values.where("value IS NOT NULL").groupBy(*series, "value").count())
     neighbours = (

@@ -60,7 +60,8 @@ def repair_sentinel(
     """
     window = Window.partitionBy(*keys).orderBy(order)
     rows = df.withColumn(column, F.nullif(finite(column), F.lit(sentinel)))
-    before, after = F.lag(column).over(window), F.lead(column).over(window)
+    before = F.lag(column).over(window)
+    after = F.lead(column).over(window)
     exact = (before.try_cast("decimal(35,19)") + after.try_cast("decimal(35,19)")) * F.expr("0.5BD")
     repaired = F.coalesce(column, F.bround(exact, decimals).cast("double"), before / 2 + after / 2)
     return rows.withColumns({"was_missing": F.isnull(column), column: repaired})
@@ -158,7 +159,8 @@ def _durbin_levinson(correlations: np.ndarray) -> np.ndarray:
     terms, unexplained, partials = np.empty(0), 1.0, []
     for lag in range(1, len(correlations)):
         partial = (correlations[lag] - terms @ correlations[lag - 1 : 0 : -1]) / unexplained
-        terms, unexplained = np.append(terms - partial * terms[::-1], partial), unexplained * (1 - partial**2)
+        terms = np.append(terms - partial * terms[::-1], partial)
+        unexplained = unexplained * (1 - partial**2)
         partials.append(partial)
     return np.array(partials, dtype=float)
 

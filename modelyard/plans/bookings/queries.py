@@ -65,7 +65,8 @@ def median_age_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_booked_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who booked a known country, with its population and geography."""
-    users, facts = read_table(spark, data_dir, "site_users").select("id", DESTINATION), _facts(spark, data_dir)
+    users = read_table(spark, data_dir, "site_users").select("id", DESTINATION)
+    facts = _facts(spark, data_dir)
     return lookup_join(users, facts, [DESTINATION], "inner").select("id", *facts.columns)
 
 

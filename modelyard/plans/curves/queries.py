@@ -17,7 +17,8 @@ def clean_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finite points of every curve, numbered in source order, with how many the curve lost."""
     usable = is_finite("x") & is_finite("y")
     points = read_table(spark, data_dir, "curve_points")
-    kept, dropped = {"position": usable.cast("int")}, {"n_dropped": (~usable).cast("int")}
+    kept = {"position": usable.cast("int")}
+    dropped = {"n_dropped": (~usable).cast("int")}
     numbered = running_sum(points, ["curve_id"], ["point_id"], kept, dropped)
     return numbered.where(usable).select("point_id", "curve_id", "position", "x", "y", "n_dropped")
 

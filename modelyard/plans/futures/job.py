@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.models.lag_regression import LagPairs
+from modelyard.models.lag_sums import LagPairs
 from modelyard.plans.futures import search
 from modelyard.plans.futures.candles import candle_status, irregular_baskets, ticker_stationarity
 from modelyard.plans.futures.panel import BASKET, Panel
@@ -27,13 +27,12 @@ def run_search_job(
     """
     candles = read_checked(spark, input_dir, "futures_candles")
 
-    def fit_baskets(baskets: DataFrame) -> DataFrame:
-        return search.LagStudies.of(Panel.align(candles.join(baskets, BASKET, "left_semi"))).fit(lag_pairs)
+    def fit_baskets(rows: DataFrame) -> DataFrame:
+        return search.LagStudies.of(Panel.align(rows)).fit(lag_pairs)
 
     def fit_all() -> DataFrame:
         run = fingerprint(spark, [table_path(input_dir, "futures_candles")], search.PERIODS, lag_pairs)
-        baskets = candles.select(*BASKET).distinct()
-        return compute_in_waves(baskets, fit_baskets, f"{output_dir}/progress/{run}", baskets_per_wave)
+        return compute_in_waves(candles, BASKET, fit_baskets, f"{output_dir}/progress/{run}", baskets_per_wave)
 
     with VersionedFolder(spark, output_dir).add() as version:
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import dot, literal_array
-from modelyard.models.lag_regression import SERIES, LagPairs, distributed_lag_fit
+from modelyard.models.lag_regression import SERIES, distributed_lag_fit
+from modelyard.models.lag_sums import LagPairs
 from modelyard.operators.reshape import union_all
 from modelyard.operators.series import lag_features
 from modelyard.plans.futures.panel import BASKET, SCALED, Panel
@@ -100,7 +101,8 @@ def passing(fits: DataFrame) -> DataFrame:
 
 def screen(passing_fits: DataFrame) -> DataFrame:
     """Per study and target: how many fits pass, the range and mean of their lags, and the best one."""
-    best, lags = F.min(F.struct("mape_valid", "col1_t", "col2_t")), ("col1_t", "col2_t")
+    best = F.min(F.struct("mape_valid", "col1_t", "col2_t"))
+    lags = ("col1_t", "col2_t")
     figures = {"min": F.min, "max": F.max, "mean": F.avg}
     return passing_fits.groupBy(*STUDY, "target", "col1", "col2").agg(
         F.expr("int(count(*)) AS n_fits"),

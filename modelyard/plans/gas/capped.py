@@ -54,7 +54,8 @@ def capped_price_payoff(contracts: DataFrame) -> DataFrame:
     """
 
     def add_span(sums: Column, span: Column) -> Column:
-        price, days = span["value"], working_days(span["first_day"], span["last_day"])
+        price = span["value"]
+        days = working_days(span["first_day"], span["last_day"])
         gain = F.greatest(price - F.least(price + F.col("premium"), "price_cap"), F.lit(0.0))
         profit = sums["profit"] + days * (F.col("daily_volume") * gain)
         added = F.struct((sums["days"] + days).alias("days"), profit.alias("profit"))

@@ -1,6 +1,7 @@
 """The gas jobs, each from a folder of input tables to a new version in an output folder."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,11 +32,8 @@ def run_valuation_job(
     weekly = materialize(weekly_prices(read_checked(spark, input_dir, "gas_quotes")))
     history = materialize(forecasts.price_history(weekly))
     progress = f"{output_dir}/progress/{fingerprint(spark, [table_path(input_dir, 'gas_quotes')], until, max_order)}"
-
-    def forecast(hubs: DataFrame) -> DataFrame:
-        return forecasts.forecast_members(history.join(hubs, HUB, "left_semi"), until, max_order)
-
-    members = forecasts.fitted_members(compute_in_waves(history.select(*HUB), forecast, progress, hubs_per_wave))
+    forecast = partial(forecasts.forecast_members, until=until, max_order=max_order)
+    members = forecasts.fitted_members(compute_in_waves(history, HUB, forecast, progress, hubs_per_wave))
     with VersionedFolder(spark, output_dir).add() as version:
 
         def value() -> DataFrame:

@@ -30,7 +30,8 @@ class QuoteStore:
         """Upsert a delivery. Quotes seen before change nothing, whatever delivery they come in."""
         if self.table.history.has(name):
             return
-        seen = self.table.history.read_all("quote_ids", "quote_id bigint")
+        # Narrowing the ledger to this delivery first lets Spark scan it without shuffling it.
+        seen = self.table.history.read_all("quote_ids", "quote_id bigint").join(delivery, "quote_id", "left_semi")
         fresh = materialize(delivery.dropDuplicates(["quote_id"]).join(seen, "quote_id", "left_anti"))
         arrived = fresh.dropna(subset=["quote_date"]).selectExpr(
             *KEY, "quote_id", "quote_id AS first_quote_id", "1L AS versions", "price"

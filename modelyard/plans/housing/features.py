@@ -38,7 +38,8 @@ LOOKUP_KEYS = {"buildings": ["building"], "placements": TEXTS, "regions": ["neig
 
 def repair(listings: DataFrame) -> DataFrame:
     """Repair bathrooms, building, size and price, in that order, since each step feeds the next."""
-    rows, total = null_invalid(listings, ["size", "bathrooms", "price"]), listings.count()
+    rows = null_invalid(listings, ["size", "bathrooms", "price"])
+    total = listings.count()
     rows = impute_group_median(rows, "bathrooms", "bedrooms", sized_by=total)
     rows = rows.withColumn("bathrooms", F.expr("try_cast(bathrooms AS int)"))
     rows = impute_group_mode(rows, "building", ["neighbourhood", "bathrooms"])

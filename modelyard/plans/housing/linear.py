@@ -33,7 +33,8 @@ def baseline_cross_validation(repaired: DataFrame) -> DataFrame:
     The fit leaves open the price of a neighbourhood and building that it never saw together, so such
     listings are counted in ``n_unseen`` instead of scored.
     """
-    spark, complete = repaired.sparkSession, materialize(repaired.select("listing_id", *ATTRIBUTES).dropna())
+    spark = repaired.sparkSession
+    complete = materialize(repaired.select("listing_id", *ATTRIBUTES).dropna())
     fold, neighbourhoods = together(
         spark, lambda: contiguous_fold(complete, "listing_id", FOLDS), lambda: levels_of(complete, "neighbourhood")
     )
@@ -112,7 +113,8 @@ class LinearStudy:
         )
         predicted = explain.shuffled_linear_predictions(pairs, model.unscaled(self.scale))
         scores = predicted.groupBy(*explain.VARIANT).agg(r_squared("label", "prediction"))
-        (_, ranked), slopes = explain.permutation_importance(scores, self.names, SHUFFLES), self.coefficients(model)
+        _, ranked = explain.permutation_importance(scores, self.names, SHUFFLES)
+        slopes = self.coefficients(model)
         rows = [
             (entry.feature, slopes[entry.feature], entry.mean, entry.deviation, rank, entry.mean > 0)
             for rank, entry in enumerate(ranked, start=1)

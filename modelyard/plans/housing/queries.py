@@ -219,7 +219,8 @@ def score_listings_with_fallback(spark: SparkSession, data_dir: str, model_path:
     """Prices of the newest fifth of the listings from saved models that learnt from the older ones."""
     complete = Stored.write(repair_listings(spark, data_dir).dropna(subset=ATTRIBUTES))
     is_new = sampling.newest_share(complete.rows, "listing_id")
-    older, model_path = complete.narrowed(complete.rows.where(~is_new)), model_path or scratch_path(spark, "pricer")
+    older = complete.narrowed(complete.rows.where(~is_new))
+    model_path = model_path or scratch_path(spark, "pricer")
     if older.rows.isEmpty():
         return small_table(spark, [], "listing_id bigint, model string, price double, predicted_price double")
     FallbackPricer.fit_and_save(older, model_path)

@@ -25,7 +25,9 @@ def pack_shapes(points: DataFrame) -> Tracks:
 
 def nearest_gaps(own: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How far each own point is from each of the other tracks, and each of their points from the own track."""
-    starts, outward, inward = sizes.cumsum() - sizes, [], np.inf
+    starts = sizes.cumsum() - sizes
+    outward = []
+    inward = np.inf
     by_product = max(np.abs(own).max(), np.abs(others).max()) < EXACT_COORDINATE
     expanded = np.vstack([others.T, (others**2).sum(axis=1), np.ones(len(others))])
     for slab in (own[first : first + POINTS_PER_SLAB] for first in range(0, len(own), POINTS_PER_SLAB)):
@@ -41,7 +43,8 @@ def nearest_gaps(own: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> tupl
 def distances(members: Members, at: int, partners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The Hausdorff and the mean nearest-point distance from one member to each of its partners."""
     others, sizes = members.gather(partners)
-    (outward, inward), starts = nearest_gaps(members.track(at), others, sizes), sizes.cumsum() - sizes
+    outward, inward = nearest_gaps(members.track(at), others, sizes)
+    starts = sizes.cumsum() - sizes
     hausdorff = np.maximum(outward.max(axis=0), np.maximum.reduceat(inward, starts))
     return hausdorff, (outward.mean(axis=0) + np.add.reduceat(inward, starts) / sizes) / 2
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.arrays import literal_array, z_order
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordered import number_rows
 from modelyard.operators.skew import HeavyGroups
@@ -77,7 +78,8 @@ class Tracks:
         for end in "ab":
             keys = [f"scene_{end}", f"track_{end}", f"piece_{end}"]
             side = self.table.rows.select(*TRACK, "piece", "xs", "ys").toDF(*keys, f"xs_{end}", f"ys_{end}")
-            cells, cell = lookup_join(cells, self.table.narrowed(side), keys), cell + keys
+            cells = lookup_join(cells, self.table.narrowed(side), keys)
+            cell += keys
         return spread(cells, *cell)
 
 
@@ -113,22 +115,20 @@ def runs_of_neighbours(rows: DataFrame, keys: Sequence[str], length: int, passes
     """
     length = min(length, max_group_rows(rows.sparkSession))
     chance = random.Random(0)
-    shifts = [[chance.getrandbits(CURVE_BITS) for _ in range(passes)] for _ in BOX]
-    bits = " + ".join(
-        f"shiftleft(bigint(getbit(bigint({side}) + array({', '.join(map(str, shift))})[_pass], bit)), 4 * bit + {at})"
-        for at, (side, shift) in enumerate(zip((f"_box[{at}]" for at in range(len(BOX))), shifts))
+    shifts = literal_array(([chance.getrandbits(CURVE_BITS) for _ in BOX] for _ in range(passes)), "array<bigint>")
+    placed = (
+        rows.select("*", F.posexplode(shifts).alias("_pass", "_shift"))
+        .withColumn("_box", F.array(*(F.expr(f"{side} + _shift[{at}]") for at, side in enumerate(BOX))))
+        .select(*rows.columns, "_pass", z_order("_box", len(BOX), CURVE_BITS).alias("_z"))
     )
-    copies = rows.selectExpr("*", f"array({', '.join(BOX)}) AS _box").selectExpr(
-        "*", f"explode(sequence(0, {passes - 1})) AS _pass"
-    )
-    placed = copies.selectExpr("*", f"aggregate(sequence(0, {CURVE_BITS - 1}), 0L, (z, bit) -> z + {bits}) AS _z")
     order = ["_z", F.xxhash64(*TRACK, "_pass"), *TRACK]
     numbered = (
         number_rows(placed, [*keys, "_pass"], order, "_place", "_total")
         .where(f"_pass = 0 OR _total > {length}")
         .withColumn("_run", F.expr(f"floor((_place - 1) / _total * ceil(_total / {length}))"))
     )
-    run, member = [*keys, "_pass", "_run"], F.struct(*(name for name in rows.columns if name not in keys))
+    run = [*keys, "_pass", "_run"]
+    member = F.struct(*(name for name in rows.columns if name not in keys))
     gathered = spread(numbered, *run).groupBy(*run).agg(F.sort_array(F.collect_list(member)).alias("members"))
     return gathered.select(*keys, "members")
 
@@ -148,7 +148,8 @@ class Members:
         for batch in batches:
             others = {name: batch[name].to_pylist() for name in batch.schema.names if name != "members"}
             for at, members in enumerate(batch["members"]):
-                xs, ys = members.values.field("xs"), members.values.field("ys")
+                xs = members.values.field("xs")
+                ys = members.values.field("ys")
                 points = np.column_stack([xs.flatten(), ys.flatten()]).astype(float)
                 starts = np.concatenate([[0], np.cumsum(xs.value_lengths())])
                 yield cls(points, starts, members.values, {name: values[at] for name, values in others.items()})
@@ -167,7 +168,8 @@ class Members:
     def gather(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The points of the chosen members one after another, and how many each has."""
         sizes = self.starts[chosen + 1] - self.starts[chosen]
-        return self.points[np.arange(sizes.sum()) + (self.starts[chosen + 1] - sizes.cumsum()).repeat(sizes)], sizes
+        offsets = self.starts[chosen + 1] - sizes.cumsum()
+        return self.points[np.arange(sizes.sum()) + offsets.repeat(sizes)], sizes
 
     def meetings(self) -> Iterator[tuple[int, np.ndarray]]:
         """Each member of a tile with the later members that it meets there."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.joins import lookup_join
+from modelyard.operators.reshape import union_all
 from modelyard.plans.tracks.hausdorff import PAIR, distances, piecewise_distances
 from modelyard.plans.tracks.layout import Members, Tracks, runs_of_neighbours
 from modelyard.plans.tracks.points import TRACK
@@ -18,6 +19,7 @@ PASSES = 3
 DIRECTIONS = 16
 FIRST_GUESSES = 8
 
+MATCH = [*PAIR, "pieces_a", "pieces_b"]
 RESULT = [*TRACK, "match_scene_id", "match_track_id", "distance"]
 
 
@@ -33,24 +35,32 @@ def nearest_tracks(tracks: Tracks, run_length: int = TRACKS_PER_RUN, passes: int
         .agg(F.expr("min(struct(scene_id, track_id, pieces, xs, ys)) AS first"), F.max(F.struct(*TRACK)).alias("last"))
         .selectExpr("shape", "first.*", "last", "last != struct(first.scene_id, first.track_id) AS has_copies")
     )
+    return _match_copies(outlines, shapes).union(_match_by_search(tracks, shapes, run_length, passes))
+
+
+def _match_copies(outlines: DataFrame, shapes: Stored) -> DataFrame:
+    """Every copy of a shape matches the first one, which matches the last."""
     copied = shapes.rows.where("has_copies").select("shape", F.struct(*TRACK).alias("first"), "last")
     copies = lookup_join(outlines.select(*TRACK, "shape"), shapes.narrowed(copied), ["shape"], "inner")
-    copies = copies.withColumn("match", F.expr("IF(struct(scene_id, track_id) = first, last, first)"))
+    matched = copies.withColumn("match", F.expr("IF(struct(scene_id, track_id) = first, last, first)"))
+    return matched.select(*TRACK, "match.*", F.lit(0.0)).toDF(*RESULT)
 
+
+def _match_by_search(tracks: Tracks, shapes: Stored, run_length: int, passes: int) -> DataFrame:
+    """The best match over all passes for each track that has no copy."""
     candidates = shapes.rows.selectExpr(*TRACK, "pieces", "xs", "ys", "int(has_copies)")
-    runs = runs_of_neighbours(candidates, [], run_length, passes)
-    names = [*PAIR, "pieces_a", "pieces_b"]
-    found = runs.mapInArrow(_search_runs, ", ".join([*(f"{name} bigint" for name in names), "hausdorff double"]))
+    schema = ", ".join([*(f"{name} bigint" for name in MATCH), "hausdorff double"])
+    found = runs_of_neighbours(candidates, [], run_length, passes).mapInArrow(_search_runs, schema)
     if tracks.has_long:
         found = materialize(found)
-        thinned = found.where("pieces_a + pieces_b > 2").select(*names).distinct()
-        found = found.where("pieces_a + pieces_b = 2").unionByName(piecewise_distances(tracks, thinned), True)
-    unmatched = shapes.rows.where("NOT has_copies").select(*TRACK).toDF(*PAIR[:2])
-    best = F.expr("min(IF(hausdorff IS NULL, NULL, struct(hausdorff, scene_b, track_b))) AS best")
-    singles = found.unionByName(unmatched, True).groupBy(*PAIR[:2]).agg(best)
+        measured_in_full = piecewise_distances(tracks, found.where("pieces_a + pieces_b > 2").select(*MATCH).distinct())
+        found = union_all([found.where("pieces_a + pieces_b = 2"), measured_in_full])
+    seekers = shapes.rows.where("NOT has_copies").selectExpr("scene_id AS scene_a", "track_id AS track_a")
     return (
-        singles.select(*PAIR[:2], "best.scene_b", "best.track_b", "best.hausdorff")
-        .union(copies.select(*TRACK, "match.*", F.lit(0.0)))
+        union_all([found, seekers])
+        .groupBy("scene_a", "track_a")
+        .agg(F.expr("min(IF(hausdorff IS NULL, NULL, struct(hausdorff, scene_b, track_b))) AS best"))
+        .select("scene_a", "track_a", "best.scene_b", "best.track_b", "best.hausdorff")
         .toDF(*RESULT)
     )
 
@@ -70,24 +80,30 @@ def _outlines(tracks: Tracks) -> DataFrame:
 
 
 def _search_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Best-first search: how far two tracks reach in any direction differs by at most their distance."""
     angles = np.arange(DIRECTIONS) * 2 * np.pi / DIRECTIONS
+    directions = np.column_stack([np.cos(angles), np.sin(angles)])
     for run in Members.unpack(batches):
         seekers = np.flatnonzero(run.field("has_copies") == 0)
         if len(run) < 2 or not seekers.size:
             continue
-        reaches = np.maximum.reduceat(run.points @ np.array([np.cos(angles), np.sin(angles)]), run.starts[:-1]).T.copy()
-        matches, best = np.empty_like(seekers), np.full(len(seekers), np.inf)
-        for slot, at in enumerate(seekers):
-            bounds = np.abs(reaches - reaches[:, at, None]).max(axis=0)
-            bounds[at] = np.inf
-            queue, portion = np.argsort(bounds)[:-1], FIRST_GUESSES
-            while queue.size:
-                measured = distances(run, at, queue[:portion])[0]
-                if measured.min() < best[slot]:
-                    matches[slot], best[slot] = queue[measured.argmin()], measured.min()
-                queue = queue[portion:]
-                queue, portion = queue[bounds[queue] < best[slot]], 4 * portion
+        reaches = np.maximum.reduceat(directions @ run.points.T, run.starts[:-1], axis=1)
+        gaps, matches = map(np.array, zip(*(_nearest_member(run, reaches, at) for at in seekers)))
         scenes, ids, pieces = (run.field(name) for name in (*TRACK, "pieces"))
-        columns = [scenes[seekers], ids[seekers], scenes[matches], ids[matches], pieces[seekers], pieces[matches], best]
-        yield pa.record_batch(columns, names=[*PAIR, "pieces_a", "pieces_b", "hausdorff"])
+        columns = [scenes[seekers], ids[seekers], scenes[matches], ids[matches], pieces[seekers], pieces[matches], gaps]
+        yield pa.record_batch(columns, names=[*MATCH, "hausdorff"])
+
+
+def _nearest_member(run: Members, reaches: np.ndarray, at: int) -> tuple[float, int]:
+    """Best-first search: how far two tracks reach in any direction differs by at most their distance."""
+    bounds = np.abs(reaches - reaches[:, at, None]).max(axis=0)
+    bounds[at] = np.inf
+    queue = np.argsort(bounds)[:-1]
+    portion = FIRST_GUESSES
+    best = (np.inf, at)
+    while queue.size:
+        tried, queue = np.split(queue, [portion])
+        gaps, _ = distances(run, at, tried)
+        best = min(best, (gaps.min(), tried[gaps.argmin()]))
+        queue = queue[bounds[queue] < best[0]]
+        portion *= 4
+    return best

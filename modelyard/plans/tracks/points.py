@@ -40,7 +40,8 @@ def load_track_files(spark: SparkSession, input_dir: str, output_dir: str) -> Da
     checked = typed.withColumn("reason", F.expr(reason))
     checked = materialize(checked.withColumn("written", F.expr("IF(reason IS NULL, NULL, written)")))
 
-    order, good = ["second_of_day", "x", "y"], checked.where("reason IS NULL")
+    order = ["second_of_day", "x", "y"]
+    good = checked.where("reason IS NULL")
     distinct = good.groupBy(*TRACK, *order).agg(F.expr("count(*) AS copies"))
     points = number_rows(distinct, TRACK, order, "point_no", sized_by=good).select(*TRACK, "point_no", *order, "copies")
     with VersionedFolder(spark, output_dir).add() as version:

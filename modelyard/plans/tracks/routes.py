@@ -56,7 +56,8 @@ def _chain(members: Members, reach: int) -> np.ndarray:
 def _group_in_tasks(pieces: DataFrame, reach: int) -> DataFrame:
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for scene in Members.unpack(batches):
-            ids, firsts = scene.field("track_id"), _chain(scene, reach)
+            ids = scene.field("track_id")
+            firsts = _chain(scene, reach)
             columns = [np.full(len(ids), scene.row["scene_id"]), ids, ids[firsts], np.bincount(firsts)[firsts]]
             yield pa.record_batch(columns, names=[*TRACK, "route_id", "route_size"])
 
@@ -88,13 +89,15 @@ def _group_across_tasks(tracks: Tracks, reach: int) -> DataFrame:
     short = relabel(short, runs_of_neighbours(short, SCENE, TRACKS_PER_RUN, 2).mapInArrow(links, edge_schema))
 
     # Of two close boxes, the lower one also enters the cell of the higher one, on each side of the box.
-    cell, copies = [*SCENE, *(f"cell_{at}" for at in range(len(BOX)))], short
+    cell = [*SCENE, *(f"cell_{at}" for at in range(len(BOX)))]
+    copies = short
     for name, side in zip(cell[1:], BOX):
         low, high = (f"floor((bigint({side}) + {shift}) / {CELL_WIDTH * max(reach, 1)})" for shift in (0, reach))
         copies = copies.withColumn(name, F.expr(f"explode(sequence({low}, {high}))"))
     cores = copies.groupBy(*cell, "label").count().groupBy(*cell).agg(F.expr("max(struct(count, label)).label AS core"))
     contested = tiles(lookup_join(copies, cores, cell), cell, F.size("xs"), settled=F.expr("label = core"))
-    edges, labelled = contested.mapInArrow(links, edge_schema), short.select(*TRACK, "label")
+    edges = contested.mapInArrow(links, edge_schema)
+    labelled = short.select(*TRACK, "label")
 
     if tracks.has_long:
         close = piecewise_distances(tracks, tracks.long_pairs()).where(f"hausdorff <= {reach}")

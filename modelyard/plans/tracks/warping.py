@@ -48,7 +48,8 @@ def scene_alignments(tracks: Tracks) -> DataFrame:
     def align_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs() -> Iterator[tuple[tuple, Block]]:
             for tile in Members.unpack(batches):
-                ids, paths = tile.field("track_id").tolist(), [tile.track(at) for at in range(len(tile))]
+                ids = tile.field("track_id").tolist()
+                paths = [tile.track(at) for at in range(len(tile))]
                 for one, two in ((at, other) for at, partners in tile.meetings() for other in partners.tolist()):
                     shorter, longer = sorted((paths[one], paths[two]), key=len)
                     yield (tile.row["scene_id"], *sorted((ids[one], ids[two]))), (shorter, longer, None, None)
@@ -120,9 +121,14 @@ def _fill_blocks(blocks: Sequence[Block]) -> Iterator[tuple[int, np.ndarray, np.
 
 def _sweep(blocks: Sequence[Block]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     heights, widths = np.array([(len(a), len(b)) for a, b, *_ in blocks]).T
-    rows, columns, count, each = heights.max(), widths.max(), len(blocks), np.arange(len(blocks))
-    down, across = np.zeros((2, rows, count)), np.zeros((2, columns, count))
-    top, side = np.full((2, columns + 1, count), np.inf), np.full((2, rows + 1, count), np.inf)
+    rows = heights.max()
+    columns = widths.max()
+    count = len(blocks)
+    each = np.arange(len(blocks))
+    down = np.zeros((2, rows, count))
+    across = np.zeros((2, columns, count))
+    top = np.full((2, columns + 1, count), np.inf)
+    side = np.full((2, rows + 1, count), np.inf)
     for at, (a, b, above, beside) in enumerate(blocks):
         down[:, : len(a), at], across[:, : len(b), at] = a.T, b.T
         if above is not None:
@@ -135,7 +141,8 @@ def _sweep(blocks: Sequence[Block]) -> tuple[list[np.ndarray], list[np.ndarray]]
     older, old, new = np.full((3, 2, rows + 1, count), np.inf)
     bottoms, ends = np.empty((2, 2, rows + columns + 1, count))
     for diagonal in range(rows + columns + 1):
-        first, stop = max(diagonal - columns, 1), min(diagonal, rows + 1)
+        first = max(diagonal - columns, 1)
+        stop = min(diagonal, rows + 1)
         if first < stop:
             offset = down[:, first - 1 : stop - 1] - across[:, diagonal - stop : diagonal - first][:, ::-1]
             gap = np.sqrt(np.square(offset, out=offset).sum(axis=0))

@@ -33,6 +33,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task may be given; larger groups are split."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "1000000"))
@@ -44,8 +49,9 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage needs to respect the shuffle setting and keep every core busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks keep every core busy and, on a cluster, respect the shuffle setting."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
 
 
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:

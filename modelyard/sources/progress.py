@@ -1,33 +1,43 @@
 """Long computations over many independent keys that can be stopped and resumed."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.sources.scratch import Stored
+from modelyard.sources.scratch import Stored, scratch_path
 from modelyard.sources.versions import VersionedFolder
 
 
 def compute_in_waves(
-    keys: DataFrame, compute: Callable[[DataFrame], DataFrame], folder: str, keys_per_wave: int
+    df: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame], DataFrame], folder: str, keys_per_wave: int
 ) -> DataFrame:
-    """The rows of ``compute`` for all distinct ``keys``, skipping those already finished in ``folder``.
+    """The result of ``compute`` for all of ``df``, skipping the keys that are already finished in ``folder``.
 
-    The open keys are split into waves. ``compute`` gets one wave's keys, ready for a semi join, and its rows
-    are stored atomically together with those keys. A stop loses the current wave only, and no key's rows
-    are ever stored twice. The folder must belong to one input.
+    The open keys are split into waves, and each wave's ``rows`` are stored atomically with its ``keys``. A stop
+    loses the current wave only, and no key's result is stored twice. The folder must belong to one input.
     """
-    progress = VersionedFolder(keys.sparkSession, folder)
+    spark = df.sparkSession
+    progress = VersionedFolder(spark, folder)
+    open_keys = df.select(*keys).distinct()
     if progress.versions:
-        keys = keys.join(progress.read_all("keys", keys.schema), keys.columns, "left_anti")
-    pending = Stored.write(keys).rows
+        open_keys = open_keys.join(progress.read_all("keys", open_keys.schema), list(keys), "left_anti")
+    pending = Stored.write(open_keys)
+    if progress.versions:
+        df = df.join(pending.for_join(), list(keys), "left_semi")
+
     # Even an empty input takes one wave, which records the schema of the result.
-    waves = max(math.ceil(pending.count() / keys_per_wave), 0 if progress.versions else 1)
-    wave_of_key = F.pmod(F.xxhash64(*keys.columns), F.lit(waves))
+    waves = max(math.ceil(pending.rows.count() / keys_per_wave), 0 if progress.versions else 1)
+    wave_of_key = F.pmod(F.xxhash64(*keys), F.lit(waves)) if waves > 1 else F.lit(0)
+    df = df.withColumn("wave", wave_of_key)
+    if waves > 1:
+        # Sorting the input into folders once spares every wave a scan of all of it.
+        path = scratch_path(spark, "waves")
+        df.write.partitionBy("wave").parquet(path)
+        df = spark.read.schema(df.schema).parquet(path)
     for wave in range(waves):
         with progress.add("wave") as version:
-            chosen = Stored.write(pending.where(wave_of_key == wave), version.path("keys"))
-            version.write("rows", compute(chosen.for_join()))
+            rows = compute(df.where(F.col("wave") == wave).drop("wave"))
+            version.write_all(rows=rows, keys=pending.rows.where(wave_of_key == wave))
     return progress.read_all("rows", progress.current().read("rows").schema)

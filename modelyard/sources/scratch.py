@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.session import max_broadcast_bytes
+from modelyard.session import is_local, max_broadcast_bytes
 from modelyard.sources.folders import make_transient_folder, stored_bytes, stored_rows
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -28,7 +28,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     with _lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if not is_local(spark):
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="modelyard-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)

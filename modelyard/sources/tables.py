@@ -53,6 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_table``, but fail on a missing column, which Parquet would fill with nulls."""
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    table = read_table(spark, data_dir, name)
+    path = table_path(data_dir, name)
     require_columns(spark.read.parquet(path).columns, table.columns, path)
     return table

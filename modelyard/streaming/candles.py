@@ -21,14 +21,17 @@ FILE_COLUMNS = {
 log = logging.getLogger(__name__)
 
 
-def load_candle_files(spark: SparkSession, input_dir: str, output_dir: str, line_end: str = "\n") -> DataFrame:
+def load_candle_files(
+    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, line_end: str = "\n"
+) -> DataFrame:
     """Load the CSV files that no earlier run has, and sum up all that is stored by basket, month and status.
 
     The table is partitioned by ``status`` and ``month``: ``status = 'loaded'`` holds the usable candles, and
     the other statuses are the quarantine. A field that cannot be parsed counts as missing.
     """
     as_text = ", ".join(f"`{header}` string" for header in FILE_COLUMNS)
-    text = spark.readStream.options(**read_options(line_end=line_end)).schema(as_text).csv(input_dir)
+    reader = spark.readStream.options(**read_options(line_end=line_end), maxFilesPerTrigger=files_per_batch)
+    text = reader.schema(as_text).csv(input_dir)
     candles = text.select(*(text[header].try_cast(kind).alias(name) for header, (name, kind) in FILE_COLUMNS.items()))
     month = F.expr("coalesce(left(string(candle_time), 7), 'unknown')")
     filed = candles.withColumns({"status": candle_status(), "month": month})
@@ -49,7 +52,8 @@ def maintain_hourly_candles(
 
     A basket's unusable rows are counted, also exactly once, in a stored row with a null ticker.
     """
-    candles, is_usable = table_stream(spark, input_dir, "futures_candles", files_per_batch), candle_status() == "loaded"
+    candles = table_stream(spark, input_dir, "futures_candles", files_per_batch)
+    is_usable = candle_status() == "loaded"
     blanked = candles.withColumns({name: F.when(is_usable, F.col(name)) for name in candles.columns[1:]})
     hours = blanked.groupBy(*TICKER, hour_start("candle_time").alias("hour_start")).agg(
         F.expr("count(*) AS n_rows"), F.expr("avg(close_price) AS mean_close"), F.expr("max(candle_time) AS last_time")

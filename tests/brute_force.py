@@ -60,7 +60,8 @@ def lag_fit(panel: pd.DataFrame, target: str, lag_1: int, lag_2: int) -> tuple[t
     slopes, intercept = least_squares(x[:cut], y[:cut])
     series = pd.DataFrame({"actual": y, "predicted": x @ slopes + intercept}, rows.index)
     residual = series["actual"] - series["predicted"]
-    miss, r2 = residual.abs().to_numpy(), r_squared(y[:cut], series["predicted"].to_numpy()[:cut])
+    miss = residual.abs().to_numpy()
+    r2 = r_squared(y[:cut], series["predicted"].to_numpy()[:cut])
     share = miss / np.maximum(np.abs(y), 2.0**-52)
     errors = miss[:cut].mean(), share[:cut].mean(), miss[cut:].mean(), share[cut:].mean()
     test = dickey_fuller(residual.resample("h").mean().dropna().to_numpy())[1:]
@@ -75,7 +76,11 @@ def arima_errors(y: np.ndarray, orders: tuple, coefficients: list[float], steps:
     def expanded(plain: np.ndarray, seasonal: np.ndarray) -> list[tuple[int, float]]:
         return [(i + 52 * j, a * b) for i, a in enumerate([1, *plain]) for j, b in enumerate([1, *seasonal]) if i + j]
 
-    left, right, path, changes, errors = expanded(-ar, -seasonal_ar), expanded(ma, seasonal_ma), list(y), [], []
+    left = expanded(-ar, -seasonal_ar)
+    right = expanded(ma, seasonal_ma)
+    path = list(y)
+    changes = []
+    errors = []
     for t in range(len(y) - 53 + steps):
         expected = sum(term * errors[t - lag] for lag, term in right if lag <= t)
         expected -= sum(term * changes[t - lag] for lag, term in left if lag <= t)

@@ -162,7 +162,8 @@ class OddTables:
         for step in range(660):
             # The times include an hour that summer time skips in many zones.
             time = datetime(2020, 12, 1, 2) + timedelta(days=step // 3, minutes=40 * (step % 3))
-            level, other = level + self.chance.gauss(0.1, 1), other + self.chance.gauss(0, 1)
+            level = level + self.chance.gauss(0.1, 1)
+            other = other + self.chance.gauss(0, 1)
             follower = level + other / 2 + self.chance.gauss(0, 0.2)
             for ticker, price, listed in (("b", level, step > 7), ("B", other, step < 650), ("b ", follower, True)):
                 for _ in range(self.chance.choice([0, 1, 1, 1, 2]) * listed):
@@ -176,7 +177,8 @@ class OddTables:
 
     def listings(self) -> Iterable[tuple]:
         for number in range(400):
-            size, bedrooms = round(self.chance.uniform(25, 150), 1), self.chance.choice([0, 1, 2, 2, 3, 9])
+            size = round(self.chance.uniform(25, 150), 1)
+            bedrooms = self.chance.choice([0, 1, 2, 2, 3, 9])
             building = self.chance.choice([0, 0, 0, *range(8), number + 8])
             price = round(size * (5000 + 700 * (building % 8)) * self.chance.uniform(0.9, 1.1), -3)
             yield (
@@ -194,7 +196,8 @@ class OddTables:
             return ((scene, track, f"10:{second // 60:02d}:{second % 60:02d}", *xy) for second, xy in enumerate(points))
 
         for track in range(40):
-            lane, steps = self.chance.choice([0, 0, 0, 400, 100 * track]), self.chance.randint(2, 6)
+            lane = self.chance.choice([0, 0, 0, 400, 100 * track])
+            steps = self.chance.randint(2, 6)
             points = ((500 * at // steps, lane + self.chance.randint(-60, 60)) for at in range(steps + 1))
             yield from path(1, track, points)
         line = [(7 * at, 0) for at in range(70)]

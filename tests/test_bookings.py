@@ -93,7 +93,8 @@ def test_only_finite_positive_scores_select_a_feature(spark, odd_dir):
 
 def test_the_helper_gives_rare_destinations_a_voice(spark, large_dir):
     booked = {row[0]: row[-1] for row in read_rows(large_dir, "site_users")}
-    destinations, hits = sorted(set(booked.values()) - {None}), defaultdict(list)
+    destinations = sorted(set(booked.values()) - {None})
+    hits = defaultdict(list)
     rows = queries.stacked_destination_feature(spark, large_dir).collect()
     for row in rows:
         assert destinations[row.weighted_feature] == row.predicted_destination

@@ -30,7 +30,8 @@ def test_finite_values(evaluate):
 
 
 def test_ages_are_repaired_and_banded_without_gaps(evaluate):
-    ages, age = [14.0, 19.0, 19.9, 100.0, 101.0, 1985.0, NAN], categories.repair_age("v")
+    ages = [14.0, 19.0, 19.9, 100.0, 101.0, 1985.0, NAN]
+    age = categories.repair_age("v")
     assert evaluate(age, "double", ages) == [None, 19, 19.9, 100, None, 30, None]
     bands = [None, "15-19", "15-19", "100+", None, "30-34", None]
     assert evaluate(categories.bucket_labels(age), "double", ages) == bands

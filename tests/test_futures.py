@@ -54,7 +54,8 @@ def passing(fits):
 
 
 def test_odd_baskets(spark, odd_dir, group_limit):
-    panel, panels = Panel.align(read_table(spark, odd_dir, "futures_candles")), study_panels(odd_dir)
+    panel = Panel.align(read_table(spark, odd_dir, "futures_candles"))
+    panels = study_panels(odd_dir)
     found = search.LagStudies.of(panel).fit([(0, 0), (5, 20), (20, 0), (18, 18)]).collect()
     assert len(found) == len(panels) * 3 * 4 == 216
     for fit in found:
@@ -89,7 +90,9 @@ def test_the_screen_sums_up_passing_fits(spark, medium_dir, output_dir, passing)
 
 
 def test_the_best_daily_models_are_replayed(spark, medium_dir, passing):
-    panels, daily, expected = study_panels(medium_dir), defaultdict(list), []
+    panels = study_panels(medium_dir)
+    daily = defaultdict(list)
+    expected = []
     for study, group in passing.items():
         daily[study[:3]] += group if study[2] == "day" else []
     for fit in (min(group, key=lambda fit: fit.mape_valid) for group in daily.values() if group):

@@ -46,7 +46,8 @@ def test_stationarity_agrees_with_separate_regressions(spark, medium_dir, odd_di
 
 
 def test_forecasts_follow_from_stable_coefficients(grid, medium_dir):
-    prices, weeks = weekly_lists(medium_dir, "filled_price"), weekly_lists(medium_dir, "week_end")
+    prices = weekly_lists(medium_dir, "filled_price")
+    weeks = weekly_lists(medium_dir, "week_end")
     plainest = {row.hub_id: row.sse for row in grid if not any(row[1:5])}
     assert len(grid) == 256 * len(prices)
     for row in grid:
@@ -88,7 +89,8 @@ def test_scenarios_are_whole_members(spark):
 
 
 def test_valuations_agree_with_a_day_by_day_count_and_resume(spark, medium_dir, grid, tmp_path, monkeypatch):
-    quoted, expected = weekly_lists(medium_dir, "if(price IS NULL, NULL, (week_end, price))"), []
+    quoted = weekly_lists(medium_dir, "if(price IS NULL, NULL, (week_end, price))")
+    expected = []
     usable = {row[0] for row in run_sql(sql.CAPPED_CONTRACT_BACKTEST, medium_dir)[1]}
     for contract, _, hub, start, end, premium, cap, volume, *_ in read_rows(medium_dir, "gas_contracts"):
         if contract not in usable:
@@ -115,7 +117,8 @@ def test_valuations_agree_with_a_day_by_day_count_and_resume(spark, medium_dir,
 
 
 def test_contracts_by_hand(spark, tmp_path):
-    start, limits = date(2018, 10, 1), map(Decimal, ("0.0009589", "0.002884", "0.765", "1"))
+    start = date(2018, 10, 1)
+    limits = map(Decimal, ("0.0009589", "0.002884", "0.765", "1"))
     write_table(tmp_path, "gas_quotes", [(day, 1, start + timedelta(day), 270.0) for day in range(182)])
     capped = (1, "capped", 1, start, date(2019, 3, 31), 2.0, 260.0, 1000.0, *[None] * 4)
     flexible = (2, "flexible", 1, start, start + timedelta(364), *[None] * 3, *limits)
@@ -128,8 +131,11 @@ def test_contracts_by_hand(spark, tmp_path):
 
 
 def test_quotes_merge_whatever_their_order_and_repeats(spark, tmp_path):
-    day, inbox, store = date(2018, 1, 2), tmp_path / "inbox", f"{tmp_path}/store"
-    newer, older = [(9, 1, day, NAN), (4, 1, None, 1.0)], [(2, 1, day, 5.0), (2, 1, day, 5.0), (3, 2, day, None)]
+    day = date(2018, 1, 2)
+    inbox = tmp_path / "inbox"
+    store = f"{tmp_path}/store"
+    newer = [(9, 1, day, NAN), (4, 1, None, 1.0)]
+    older = [(2, 1, day, 5.0), (2, 1, day, 5.0), (3, 2, day, None)]
     write_table(inbox, "gas_quotes", newer, "monday")
     assert_rows(merge_deliveries(spark, str(inbox), store), [(1, day, 9, 9, 1, NAN)])
     write_table(inbox, "gas_quotes", older, "tuesday")

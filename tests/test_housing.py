@@ -56,8 +56,10 @@ def test_splits_are_contiguous_or_even(spark, medium_dir):
 
 
 def test_the_baseline_equals_a_fit_with_all_indicators(spark, odd_dir):
-    rows, expected = frame_of(sql.REPAIRED_LISTINGS, odd_dir)[ATTRIBUTES].dropna(), []
-    x, y = pd.get_dummies(rows.drop(columns="price")).to_numpy(float), rows["price"].to_numpy()
+    rows = frame_of(sql.REPAIRED_LISTINGS, odd_dir)[ATTRIBUTES].dropna()
+    expected = []
+    x = pd.get_dummies(rows.drop(columns="price")).to_numpy(float)
+    y = rows["price"].to_numpy()
     placements = rows.groupby(["neighbourhood", "building"]).ngroup().to_numpy()
     for number, fold in enumerate(np.array_split(np.arange(len(y)), 5)):
         train = np.setdiff1d(np.arange(len(y)), fold)
@@ -70,7 +72,8 @@ def test_the_baseline_equals_a_fit_with_all_indicators(spark, odd_dir):
 
 
 def test_the_linear_model_reaches_the_least_error(spark, medium_dir, design):
-    (x, y), found = design, queries.price_linear_model(spark, medium_dir).orderBy("listing_id").toPandas()
+    x, y = design
+    found = queries.price_linear_model(spark, medium_dir).orderBy("listing_id").toPandas()
     slopes, intercept = least_squares(x.to_numpy(), y.to_numpy())
     assert found["listing_id"].tolist() == y.index.tolist()
     assert close(found["r2"][0], r_squared(y, x @ slopes + intercept), 1e-6)
@@ -79,7 +82,9 @@ def test_the_linear_model_reaches_the_least_error(spark, medium_dir, design):
 
 def test_shuffled_folds_are_scored_like_separate_fits(study, design):
     folds = study.rows.select("listing_id", shuffled_fold("listing_id").alias("fold")).orderBy("listing_id").toPandas()
-    x, y, expected = design[0].to_numpy(), design[1].to_numpy(), []
+    x = design[0].to_numpy()
+    y = design[1].to_numpy()
+    expected = []
     for number in range(5):
         valid = folds["fold"].to_numpy() == number
         slopes, intercept = least_squares(x[~valid], y[~valid])
@@ -89,7 +94,8 @@ def test_shuffled_folds_are_scored_like_separate_fits(study, design):
 
 
 def test_penalised_models_are_optimal(study, design):
-    (x, y), found = design, study.penalized_models().toPandas().set_index(["model", "feature"]).sort_index()
+    x, y = design
+    found = study.penalized_models().toPandas().set_index(["model", "feature"]).sort_index()
     for name, l1, l2 in (("lasso", 1, 0), ("ridge", 0, 1 / len(y)), ("elastic_net", 0.5, 0.5)):
         slopes = found.loc[name, "coefficient"][x.columns]
         residual = y - x @ slopes - found.loc[(name, "intercept"), "coefficient"]
@@ -112,13 +118,17 @@ def test_importances_are_near_the_mean_over_all_shuffles(study, design):
 
 
 def test_linear_tuning_scores_by_cross_validation(study, design, tmp_path):
-    search, x, y = study.tune(str(tmp_path), 12), design[0].to_numpy(), design[1].to_numpy()
+    search = study.tune(str(tmp_path), 12)
+    x = design[0].to_numpy()
+    y = design[1].to_numpy()
     trials, best = search.trials, search.best
     assert Counter(trial["family"] for trial in trials) == {"lasso": 4, "ridge": 4, "elastic_net": 4}
     assert best["cv_r2"] == max(trial["cv_r2"] for trial in trials)
-    ridge, scores = next(trial for trial in trials if trial["family"] == "ridge"), []
+    ridge = next(trial for trial in trials if trial["family"] == "ridge")
+    scores = []
     for fold in np.array_split(np.arange(len(y)), 5):
-        rest_x, rest_y = np.delete(x, fold, axis=0), np.delete(y, fold)
+        rest_x = np.delete(x, fold, axis=0)
+        rest_y = np.delete(y, fold)
         centred = rest_x - rest_x.mean(axis=0)
         slopes = np.linalg.solve(centred.T @ centred + ridge["alpha"] * np.eye(x.shape[1]), centred.T @ rest_y)
         scores.append(r_squared(y[fold], (x[fold] - rest_x.mean(axis=0)) @ slopes + rest_y.mean()))
@@ -150,7 +160,8 @@ def test_boosted_prices_are_accurate_and_explained_in_full(featured):
 def test_the_valuation_job_bands_every_listing(spark, medium_dir, tmp_path):
     rows = job.run_valuation_job(spark, medium_dir, str(tmp_path)).orderBy("listing_id").toPandas()
     report = VersionedFolder(spark, str(tmp_path)).current().read_report()
-    gap, valid = rows["actual_price"] - rows["average_price"], rows.query("role == 'valid'")
+    gap = rows["actual_price"] - rows["average_price"]
+    valid = rows.query("role == 'valid'")
     assert np.allclose(rows["actual_price"], frame_of(sql.REPAIRED_LISTINGS, medium_dir)["price"], equal_nan=True)
     assert np.isfinite(rows["average_price"]).all()
     assert np.allclose(rows["sd"], np.sqrt((gap[rows["role"] == "train"] ** 2).mean()))
@@ -172,7 +183,8 @@ def test_boosted_tuning_delivers_its_best_model(spark, small_dir, tmp_path):
 
 def test_unfamiliar_listings_get_the_linear_model(spark, odd_dir):
     rows = frame_of(sql.REPAIRED_LISTINGS, odd_dir)[ATTRIBUTES].dropna()
-    old, new = rows.iloc[: -math.ceil(len(rows) / 5)], rows.iloc[-math.ceil(len(rows) / 5) :]
+    old = rows.iloc[: -math.ceil(len(rows) / 5)]
+    new = rows.iloc[-math.ceil(len(rows) / 5) :]
     checks = [new[name].isin(old[name]) for name in ("building", "neighbourhood")]
     checks += [new[name].between(old[name].min(), old[name].max()) for name in ("size", "bedrooms", "bathrooms")]
     found = queries.score_listings_with_fallback(spark, odd_dir).orderBy("listing_id").toPandas()

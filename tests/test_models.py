@@ -31,7 +31,8 @@ def examples(spark, collinear):
 
 
 def test_least_squares_takes_the_smallest_slopes(examples, collinear):
-    shifted, (slopes, intercept) = StandardScale([0.5] * 7, [2.0] * 7), brute_force.least_squares(*collinear)
+    shifted = StandardScale([0.5] * 7, [2.0] * 7)
+    slopes, intercept = brute_force.least_squares(*collinear)
     (moments,) = Moments.measure(examples, shifted)
     model = moments.fit()
     assert close(astuple(model.unscaled(shifted)), (slopes.tolist(), intercept))
@@ -52,7 +53,8 @@ def test_penalised_fits_meet_the_optimality_conditions(collinear, penalty):
 
 
 def test_gauss_newton_respects_bounds_and_isolates_failures():
-    x, rates = np.linspace(0, 1, 20), np.array([0.5, 3.0, np.nan])
+    x = np.linspace(0, 1, 20)
+    rates = np.array([0.5, 3.0, np.nan])
 
     def products(chosen, params):
         curve = np.exp(params * x)
@@ -82,14 +84,16 @@ def test_donors_form_independent_permutations(examples, collinear, group_limit):
 
 
 def test_the_linear_shortcut_equals_scoring_shuffled_copies(examples):
-    model, pairs = LinearModel([1.0, -2.0, 0.0, 4.0, 0.5, 0.0, 7.0], 3.0), explain.with_donors(examples, "id", 2)
+    model = LinearModel([1.0, -2.0, 0.0, 4.0, 0.5, 0.0, 7.0], 3.0)
+    pairs = explain.with_donors(examples, "id", 2)
     columns = ["id", *explain.VARIANT, "prediction"]
     scored = model.predict(explain.shuffled_copies(pairs, range(7)))
     assert_rows(explain.shuffled_linear_predictions(pairs, model).select(*columns), scored.select(*columns))
 
 
 def test_shapley_values_of_a_linear_model_are_exact(examples, collinear):
-    slopes, background = np.array([1.0, -2.0, 0.0, 4.0, 0.5, 0.0, 7.0]), collinear[0][:3]
+    slopes = np.array([1.0, -2.0, 0.0, 4.0, 0.5, 0.0, 7.0])
+    background = collinear[0][:3]
     found = explain.shapley_values(examples, "id", LinearModel(slopes.tolist(), 3.0).predict, background.tolist())
     centre = background.mean(axis=0)
     expected = [
@@ -100,7 +104,8 @@ def test_shapley_values_of_a_linear_model_are_exact(examples, collinear):
 
 
 def test_a_search_resumes_without_repeating_trials(spark, tmp_path):
-    space, tried = {"depth": tuning.one_of(range(4)), "rate": tuning.log_uniform(0.01, 1)}, []
+    space = {"depth": tuning.one_of(range(4)), "rate": tuning.log_uniform(0.01, 1)}
+    tried = []
     settings = tuning.draw_settings(space, 8)
     assert settings == tuning.draw_settings(space, 8)
     assert sorted(setting["depth"] for setting in settings) == [0, 0, 1, 1, 2, 2, 3, 3]

@@ -36,8 +36,10 @@ def boosted(examples):
 def test_the_logistic_model_reaches_the_exact_optimum(spark, odd_dir):
     rows = queries.segment_features(spark, odd_dir).dropna(subset=["mode"]).orderBy("segment_id").toPandas().fillna(0)
     train, test = (rows[rows["split"] == split].assign(one=1.0) for split in ("train", "test"))
-    x, modes = train[[*FEATURE_NAMES, "one"]].to_numpy(), np.unique(train["mode"])
-    truth, penalised = train["mode"].to_numpy()[:, None] == modes, np.tile([1.0] * 54 + [1e-9], len(modes))
+    x = train[[*FEATURE_NAMES, "one"]].to_numpy()
+    modes = np.unique(train["mode"])
+    truth = train["mode"].to_numpy()[:, None] == modes
+    penalised = np.tile([1.0] * 54 + [1e-9], len(modes))
 
     def softmax(margins):
         odds = np.exp(margins - margins.max(axis=1, keepdims=True))

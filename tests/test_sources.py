@@ -26,7 +26,8 @@ from tests.tables import NOT_NUMBERS, ODD_TEXTS, read_rows
 def test_delimited_text_is_lossless(spark, drawn):
     rows = drawn + [(text, number) for text in ODD_TEXTS for number in NOT_NUMBERS]
     rows = [(text, at, number, text) for at, (text, number) in enumerate(rows)] + [(None,) * 4] * 2
-    schema, path = "first string, at int, number double, last string", scratch_path(spark)
+    schema = "first string, at int, number double, last string"
+    path = scratch_path(spark)
     csv_sink(small_table(spark, rows, schema), path)
     assert_rows(csv_scan(spark, path, schema), rows, tolerance=0)
 
@@ -53,7 +54,8 @@ def test_a_table_without_a_declared_column_is_refused(spark, odd_dir, tmp_path):
 
 
 def test_segments_survive_shards(spark, odd_dir, tmp_path):
-    segments, expected = read_rows(odd_dir, "sensor_segments"), []
+    segments = read_rows(odd_dir, "sensor_segments")
+    expected = []
     for number, split, samples, onehot in segments:
         if [len(step or []) for step in samples or []] == [9] * 128 and len(onehot or []) == 6 and None not in onehot:
             readings = [value if np.isfinite(value) else None for value in np.array(samples, float).ravel().tolist()]
@@ -71,7 +73,8 @@ def test_faulty_shards_are_refused(spark, tmp_path, labels, message):
     np.save(tmp_path / "one.signals.npy", np.zeros((2, 4)))
     if labels is not None:
         np.save(tmp_path / "one.labels.npy", labels)
-    parts, schema = {"signals": (4,), "labels": ()}, "signals array<double>, labels array<int>"
+    parts = {"signals": (4,), "labels": ()}
+    schema = "signals array<double>, labels array<int>"
     with pytest.raises(Exception, match=message):
         tensor_shard_scan(spark, str(tmp_path), parts, schema).collect()
 
@@ -109,9 +112,10 @@ def test_waves_resume_without_repeating_keys(spark, tmp_path):
         return keys.selectExpr("id", "id * id AS square")
 
     with pytest.raises(KeyboardInterrupt):
-        compute_in_waves(spark.range(12), lambda keys: square(keys, 1), str(tmp_path), 4)
+        compute_in_waves(spark.range(12), ["id"], lambda keys: square(keys, 1), str(tmp_path), 4)
     for _ in range(2):
-        assert_rows(compute_in_waves(spark.range(12), square, str(tmp_path), 4), [(n, n * n) for n in range(12)])
+        squares = compute_in_waves(spark.range(12), ["id"], square, str(tmp_path), 4)
+        assert_rows(squares, [(n, n * n) for n in range(12)])
     assert sorted(key for wave in computed for key in wave) == list(range(12))
 
 

@@ -38,7 +38,9 @@ def interrupted(spark, odd_dir, tmp_path) -> Callable[..., DataFrame]:
     """Runs a stream over two thirds of a shuffled table, stops it badly, and lets it finish the rest."""
 
     def run(stream: Callable[..., DataFrame], table: str, *arguments: str) -> DataFrame:
-        rows, inbox, output_dir = read_rows(odd_dir, table), tmp_path / "inbox", tmp_path / "out"
+        rows = read_rows(odd_dir, table)
+        inbox = tmp_path / "inbox"
+        output_dir = tmp_path / "out"
         random.Random(0).shuffle(rows)
         write_table(inbox, table, rows[0::3], "first")
         write_table(inbox, table, rows[1::3], "second")
@@ -90,7 +92,8 @@ def test_listing_ratings(spark, odd_dir, interrupted, tmp_path):
 
 def test_no_candle_file_is_loaded_twice(spark, tmp_path):
     header = "basket_id,Timestamp,Ticker Full Name,Close Candle\n"
-    inbox, time = tmp_path / "inbox", datetime(2021, 3, 14, 2, 30)
+    inbox = tmp_path / "inbox"
+    time = datetime(2021, 3, 14, 2, 30)
     inbox.mkdir()
     (inbox / "a.csv").write_text(f'{header}1,{time},"",2\n1,soon,A,3\n1,{time},,4\n')
     load_candle_files(spark, str(inbox), f"{tmp_path}/out")

@@ -44,7 +44,8 @@ def test_alignments_agree_with_the_full_table(spark, odd_dir, group_limit):
 
 
 def test_matches_have_exact_distances_and_copies_find_each_other(spark, odd_dir, group_limit):
-    tracks, matches = track_points(odd_dir), sorted(queries.approx_nearest_tracks(spark, odd_dir).collect())
+    tracks = track_points(odd_dir)
+    matches = sorted(queries.approx_nearest_tracks(spark, odd_dir).collect())
     assert [match[:2] for match in matches] == list(tracks)
     for match in matches:
         own = tracks[match[:2]]
@@ -55,7 +56,8 @@ def test_matches_have_exact_distances_and_copies_find_each_other(spark, odd_dir,
 
 def test_most_matches_are_nearly_the_nearest(spark, large_dir):
     tracks, good = track_points(large_dir), []
-    keys, boxes = list(tracks), np.array([[*points.min(axis=0), *points.max(axis=0)] for points in tracks.values()])
+    keys = list(tracks)
+    boxes = np.array([[*points.min(axis=0), *points.max(axis=0)] for points in tracks.values()])
     for at, match in enumerate(sorted(queries.approx_nearest_tracks(spark, large_dir).collect())):
         rivals = set(np.flatnonzero(1.25 * np.abs(boxes - boxes[at]).max(axis=1) < match.distance)) - {at}
         gaps = (brute_force.hausdorff(tracks[keys[at]], tracks[keys[rival]]) for rival in rivals)
