@@ -16,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, such a filter reaches the Parquet scan."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns) or "true")
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """True for an ordinary number; false, never null, for anything else."""
     return F.coalesce(F.abs(value) < math.inf, F.lit(False))

@@ -110,8 +110,9 @@ class BoostedRegressor:
 class BoostedClassifier:
     """One boosted model per class against the rest, since MLlib's own takes two classes only.
 
-    Logistic loss suits classes that separate well. Squared loss starts each class at its share of the rows
-    rather than approaching it tree by tree, which suits rare classes and weak signals.
+    Logistic loss suits classes that separate well; the members' log odds then go through a softmax. Squared
+    loss starts each class at its share of the rows rather than approaching it tree by tree, which suits rare
+    classes and weak signals.
     """
 
     classes: int
@@ -127,8 +128,8 @@ class BoostedClassifier:
             if squared_loss:
                 learner = GBTRegressor(**params, predictionCol=f"_member_{number}")
             else:
-                learner = GBTClassifier(**params, predictionCol="").setRawPredictionCol("")
-                learner.setProbabilityCol(f"_member_{number}")
+                learner = GBTClassifier(**params, predictionCol="").setProbabilityCol("")
+                learner.setRawPredictionCol(f"_member_{number}")
             return learner.fit(data.rows.withColumn("label", F.expr(f"CAST(label = {number} AS double)")))
 
         present = [number for number, weight in enumerate(data.class_weights) if weight]
@@ -155,7 +156,7 @@ class BoostedClassifier:
             if self.squared_loss:
                 shares[number] = F.greatest(output, F.lit(SMALLEST_SHARE))
             else:
-                shares[number] = F.greatest(F.get(vector_to_array(output), 1), F.lit(SMALLEST_PROBABILITY))
+                shares[number] = F.exp(2 * F.get(vector_to_array(output), 1))
         scored = scored.withColumn("_shares", F.array(*shares).cast("array<double>"))
         return scored.select(*df.columns, normalised("_shares").alias("probabilities"))
 
@@ -175,7 +176,7 @@ class BoostedClassifier:
                 trees = np.arange(len(table))
                 margin = table[trees, np.stack(reached).astype(int)].cumsum(axis=1)
                 margin = margin[:, np.minimum(np.arange(stages), trees[-1])]
-                share = np.maximum(margin, SMALLEST_SHARE) if squared_loss else 1 / (1 + np.exp(-2 * margin))
+                share = np.maximum(margin, SMALLEST_SHARE) if squared_loss else np.exp(2 * margin)
                 total += share
                 own += share * (labels.to_numpy() == number)[:, None]
             return pd.Series(list(-np.log(np.maximum(own / total, SMALLEST_PROBABILITY))))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelyard.functions.numeric import ColumnOrName, finite, is_finite
+from modelyard.functions.numeric import ColumnOrName, finite, is_finite, present
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordered import fill_gaps
 from modelyard.operators.quantiles import group_medians
@@ -29,12 +29,12 @@ def attach_group_median(
     df: DataFrame, by: Sequence[str], medians: Mapping[str, ColumnOrName], sized_by: SizeBound = None
 ) -> DataFrame:
     """Give every row its group's exact medians; a row with a null key belongs to no group."""
-    return lookup_join(df, group_medians(df.dropna(subset=list(by)), by, medians, sized_by=sized_by), by)
+    return lookup_join(df, group_medians(df.where(present(*by)), by, medians, sized_by=sized_by), by)
 
 
 def impute_group_median(df: DataFrame, column: str, by: str, sized_by: SizeBound = None) -> DataFrame:
     """Fill nulls with the group's median; a group without values borrows from the next lower key."""
-    medians = Stored.write(group_medians(df.dropna(subset=[by]), [by], {"_median": column}, sized_by=sized_by))
+    medians = Stored.write(group_medians(df.where(present(by)), [by], {"_median": column}, sized_by=sized_by))
     if medians.is_small:
         # A table that is small enough to broadcast is small enough to fill in one task.
         upwards = Window.partitionBy("_task").orderBy(by)
@@ -47,7 +47,7 @@ def impute_group_median(df: DataFrame, column: str, by: str, sized_by: SizeBound
 
 def impute_group_mode(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Fill nulls with the group's commonest value, ties to the lowest; null stays if there is none."""
-    counts = df.dropna(subset=[*by, column]).groupBy(*by, column).count()
+    counts = df.where(present(*by, column)).groupBy(*by, column).count()
     modes = counts.groupBy(*by).agg(F.min(F.struct(F.negative("count"), column))[column].alias("_mode"))
     return lookup_join(df, modes, by).withColumn(column, F.coalesce(column, "_mode")).select(*df.columns)
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import discounted_gain, literal_array
-from modelyard.functions.numeric import SMALLEST_DENOMINATOR, ColumnOrName, as_column, varies
+from modelyard.functions.numeric import SMALLEST_DENOMINATOR, ColumnOrName, as_column, present, varies
 from modelyard.operators.ordered import running_sum
 from modelyard.operators.quantiles import group_quantiles
 from modelyard.operators.skew import SizeBound
@@ -37,7 +37,7 @@ def regression_metrics(
     """``n``, ``mse``, ``rmse``, ``mae``, ``mape`` (a fraction), ``r2`` and ``r2_adj`` over complete rows."""
     miss = F.abs(F.col(actual) - F.col(predicted))
     scores = (
-        df.dropna(subset=[actual, predicted])
+        df.where(present(actual, predicted))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n"),

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelyard.functions.arrays import literal_array
-from modelyard.functions.numeric import ColumnOrName
+from modelyard.functions.numeric import ColumnOrName, present
 
 # Slots for the values of a key of up to three columns; unused slots hold empty text.
 KEY_SLOTS = ("value_1", "value_2", "value_3")
@@ -42,8 +42,8 @@ def key_name(columns: Sequence[str]) -> str:
 def count_pivot(df: DataFrame, index: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """The sparse matrix of rows per ``index``, ``field`` and non-null ``category``, counted in ``n``."""
     texts = {field: F.col(field).cast("string") for field in fields}
-    cells = df.select(*index, stacked(texts, "field", "category"))
-    return cells.dropna().groupBy(*index, "field", "category").agg(F.expr("count(*) AS n"))
+    cells = df.select(*index, stacked(texts, "field", "category")).where(present(*index, "category"))
+    return cells.groupBy(*index, "field", "category").agg(F.expr("count(*) AS n"))
 
 
 def target_count_pivot(
@@ -57,9 +57,10 @@ def target_count_pivot(
     cells = []
     for columns in key_sets:
         cells += [F.lit(key_name(columns)), *columns, *[F.lit("")] * (len(KEY_SLOTS) - len(columns))]
-    keyed = df.select(F.stack(F.lit(len(key_sets)), *cells).alias("key_name", *KEY_SLOTS), target).dropna()
+    keyed = df.select(F.stack(F.lit(len(key_sets)), *cells).alias("key_name", *KEY_SLOTS), target)
     found = (
-        keyed.groupBy(*keyed.columns)
+        keyed.where(present(*KEY_SLOTS, target))
+        .groupBy(*keyed.columns)
         .count()
         .groupBy("key_name", *KEY_SLOTS)
         .agg(F.map_from_entries(F.collect_list(F.struct(target, "count"))).alias("counts"))

@@ -63,7 +63,8 @@ class HeavyGroups:
             return df.join(self.sizes.for_join(), same_group, "left").drop("_heavy_key")
 
         def is_in(group: Row) -> Column:
-            return reduce(operator.and_, (F.equal_null(key, F.lit(value)) for key, value in zip(self.keys, group)))
+            matches = (F.equal_null(key, F.lit(value)) for key, value in zip(self.keys, group))
+            return reduce(operator.and_, matches, F.lit(True))
 
         return df.withColumn("_heavy_rows", F.coalesce(*(F.when(is_in(group), group[-1]) for group in self.sizes)))
 

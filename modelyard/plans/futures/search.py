@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import dot, literal_array
+from modelyard.functions.numeric import present
 from modelyard.models.lag_regression import SERIES, distributed_lag_fit
 from modelyard.models.lag_sums import LagPairs
 from modelyard.operators.reshape import union_all
@@ -67,7 +68,7 @@ class LagStudies:
         names = ({"period": period, "grain": grain} for period, grain in product(periods, grains))
         listed = literal_array(names, "struct<period: string, grain: string>")
         studies = panel.baskets.rows.select(*BASKET, F.inline(listed))
-        return cls(panel, series.dropna(subset=["period"]), studies)
+        return cls(panel, series.where(present("period")), studies)
 
     def fit(self, lag_pairs: LagPairs = LAG_PAIRS, worst_tested: float = math.inf) -> DataFrame:
         """One row per basket, period, grain, target and lag pair, including those too short to fit."""

@@ -7,6 +7,7 @@ the calendar, and all further steps share a single partitioning by hub.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.numeric import present
 from modelyard.operators import series
 
 HUB = ["hub_id"]
@@ -15,14 +16,14 @@ WEEKS_PER_YEAR = 52
 
 def daily_prices(quotes: DataFrame) -> DataFrame:
     """The latest quote of each hub and date; a missing price is repaired from its two neighbours."""
-    dated = quotes.dropna(subset=["quote_date"]).groupBy("hub_id", "quote_date")
+    dated = quotes.where(present("quote_date")).groupBy("hub_id", "quote_date")
     latest = dated.agg(F.max_by("price", "quote_id").alias("price"))
     return series.repair_sentinel(latest, HUB, "quote_date", "price")
 
 
 def priced_weeks(daily: DataFrame) -> DataFrame:
     """``week_end``, ``n_quotes`` and the mean ``price`` of each week that has a price."""
-    weeks = series.resample_mean(daily.dropna(subset=["price"]), HUB, "quote_date", ["price"], "week")
+    weeks = series.resample_mean(daily.where(present("price")), HUB, "quote_date", ["price"], "week")
     return weeks.selectExpr("hub_id", "bucket AS week_end", "int(n_rows) AS n_quotes", "price")
 
 
@@ -40,7 +41,7 @@ def weekly_prices(quotes: DataFrame) -> DataFrame:
 
 def price_variation(quotes: DataFrame) -> DataFrame:
     """Each hub's coefficient of variation at the ``grain`` of days and of weeks."""
-    daily = daily_prices(quotes).dropna(subset=["price"])
+    daily = daily_prices(quotes).where(present("price"))
     days = daily.selectExpr("hub_id", "'day' AS grain", "price")
     weeks = priced_weeks(daily).selectExpr("hub_id", "'week' AS grain", "price")
     figures = series.coef_variation(days.union(weeks), ["hub_id", "grain"], "price")

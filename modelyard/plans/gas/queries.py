@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from modelyard.functions.numeric import present
 from modelyard.operators import series
 from modelyard.operators.stationarity import adf_test
 from modelyard.plans.gas import capped, forecasts, job, offtake, prices
@@ -29,7 +30,7 @@ def repair_zero_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hub's quoted dates by weekday and by day of month, which shows its trading calendar."""
-    dates = _quotes(spark, data_dir).select("hub_id", "quote_date").dropna().distinct()
+    dates = _quotes(spark, data_dir).select("hub_id", "quote_date").where(present("quote_date")).distinct()
     return series.calendar_counts(dates, HUB, "quote_date", ["weekday", "day"]).withColumnRenamed("n", "n_dates")
 
 

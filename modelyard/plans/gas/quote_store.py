@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.numeric import present
 from modelyard.sources.folders import list_names
 from modelyard.sources.scratch import materialize
 from modelyard.sources.tables import SCHEMAS
@@ -33,7 +34,7 @@ class QuoteStore:
         # Narrowing the ledger to this delivery first lets Spark scan it without shuffling it.
         seen = self.table.history.read_all("quote_ids", "quote_id bigint").join(delivery, "quote_id", "left_semi")
         fresh = materialize(delivery.dropDuplicates(["quote_id"]).join(seen, "quote_id", "left_anti"))
-        arrived = fresh.dropna(subset=["quote_date"]).selectExpr(
+        arrived = fresh.where(present("quote_date")).selectExpr(
             *KEY, "quote_id", "quote_id AS first_quote_id", "1L AS versions", "price"
         )
         # Reducing the delivery first keeps a key with very many corrections out of the join.

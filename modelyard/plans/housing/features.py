@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.numeric import present
 from modelyard.operators.cleaning import impute_group_median, impute_group_mode, null_invalid, replace_outliers
 from modelyard.operators.encoders import StandardScale, has_power_log_features, levels_of, one_hot, power_log_features
 from modelyard.operators.joins import lookup_join
@@ -69,7 +70,7 @@ class ListingLookups:
 
         def fit_table(name: str) -> Stored:
             keys = LOOKUP_KEYS[name]
-            rows = repaired.rows.dropna(subset=keys)
+            rows = repaired.rows.where(present(*keys))
             if name == "buildings":
                 table = group_medians(rows, keys, in_building, [F.expr("count(*) AS building_count")], repaired.count)
             elif name == "regions":

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import literal_array
-from modelyard.functions.numeric import finite
+from modelyard.functions.numeric import finite, present
 from modelyard.operators import profiling, sampling
 from modelyard.operators.cleaning import drop_invalid, null_invalid
 from modelyard.operators.density import kde_grid, kde_grid_2d
@@ -53,7 +53,7 @@ def listing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def building_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's number of listings and exact median asking price."""
-    rows = null_invalid(_listings(spark, data_dir).dropna(subset=["building"]), ["price"])
+    rows = null_invalid(_listings(spark, data_dir).where(present("building")), ["price"])
     counts = [F.expr("count(*) AS n_listings"), F.expr("count(price) AS n_priced")]
     summary = group_medians(rows, ["building"], {"median_price": "price"}, counts)
     return summary.select("building", "n_listings", "n_priced", "median_price")
@@ -217,7 +217,7 @@ def value_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_listings_with_fallback(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Prices of the newest fifth of the listings from saved models that learnt from the older ones."""
-    complete = Stored.write(repair_listings(spark, data_dir).dropna(subset=ATTRIBUTES))
+    complete = Stored.write(repair_listings(spark, data_dir).where(present(*ATTRIBUTES)))
     is_new = sampling.newest_share(complete.rows, "listing_id")
     older = complete.narrowed(complete.rows.where(~is_new))
     model_path = model_path or scratch_path(spark, "pricer")

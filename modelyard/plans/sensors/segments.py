@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import onehot_class
-from modelyard.functions.numeric import finite
+from modelyard.functions.numeric import finite, present
 
 STEPS, SENSORS, MODES = 128, 9, 6
 STATISTICS = ["mean", "std", "min", "max", "skew", "kurtosis"]
@@ -123,7 +123,7 @@ def _statistics(readings: np.ndarray) -> np.ndarray:
 def summarise_segments(segments: DataFrame) -> DataFrame:
     """``segment_id``, ``split``, ``mode`` and the array of ``statistics`` for every sound signal."""
     summarised = segments.select("segment_id", "split", mode(), signal_statistics().alias("statistics"))
-    return summarised.dropna(subset=["statistics"])
+    return summarised.where(present("statistics"))
 
 
 def model_features(statistics: Column) -> Column:

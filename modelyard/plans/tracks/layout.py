@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import literal_array, z_order
+from modelyard.functions.numeric import present
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordered import number_rows
 from modelyard.operators.skew import HeavyGroups
@@ -46,7 +47,7 @@ class Tracks:
             numbered = number_rows(rows.distinct(), TRACK, order, total="n", sized_by=rows)
             return numbered.groupBy(*TRACK, "n", F.expr(f"(position - 1) DIV {size} AS piece")).agg(listed)
 
-        usable = points.select(*TRACK, *order).dropna()
+        usable = points.select(*TRACK, *order).where(present(*TRACK, *order))
         long = HeavyGroups.find(usable, TRACK, points, limit=size)
         pieces = whole(usable) if long is None else long.split(usable, whole, in_pieces)
         columns = ["n", "piece", f"(n - 1) DIV {size} + 1 AS pieces", "points.x AS xs", "points.y AS ys"]

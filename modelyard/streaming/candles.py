@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.dates import hour_start
+from modelyard.functions.numeric import present
 from modelyard.plans.futures.candles import TICKER, candle_status
 from modelyard.sources.delimited import read_options
 from modelyard.streaming.files import FILES_PER_BATCH, append_stream, table_stream, upsert_stream
@@ -60,4 +61,4 @@ def maintain_hourly_candles(
     )
     stored = upsert_stream(hours, [*TICKER, "hour_start"], output_dir)
     log.info("unusable candles so far: %d", stored.where("ticker IS NULL").agg(F.sum("n_rows")).first()[0] or 0)
-    return stored.dropna(subset=["ticker"])
+    return stored.where(present("ticker"))
