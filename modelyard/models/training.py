@@ -13,7 +13,7 @@ from modelyard.session import task_count
 from modelyard.sources.scratch import checkpoint_folder
 
 # Learners start several stages per step, so a task should have enough work to outweigh its launch.
-VALUES_PER_TASK = 500_000
+VALUES_PER_TASK = 2_000_000
 # Once every core is busy, tasks grow up to this size before they become more.
 MOST_VALUES_PER_TASK = 16_000_000
 
