@@ -70,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
                     type=ARGUMENT_TYPES[argument.annotation],
                     required=required,
                     default=argparse.SUPPRESS,
-                    help=None if required else f"default: {argument.default!r}",
+                    help=None if required else f"default: {str(argument.default)!r}",
                 )
     return parser
 

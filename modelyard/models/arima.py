@@ -4,7 +4,8 @@ Every model takes one ordinary and one seasonal difference and has no constant (
 Spark spreads the series over tasks, and a task fits all orders of several series as one array problem.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import product
 
 import numpy as np
@@ -26,6 +27,8 @@ SPARE_VALUES = 10
 ROOT_RADIUS = 0.9999
 # Values held per array while fitting; this many stay in the processor's cache.
 VALUES_PER_BATCH = 100_000
+TOLERANCE = 1e-7
+MAX_STEPS = 300
 
 
 def sarima_grid(series: DataFrame, keys: Sequence[str], period: int, max_order: int = 3) -> DataFrame:
@@ -42,83 +45,104 @@ def sarima_grid(series: DataFrame, keys: Sequence[str], period: int, max_order:
         rows[ORDER_COLUMNS] = np.tile(orders, (len(batch), 1))
         return rows.assign(n=length, status="too_short", coefficients=None, sse=None, forecast=None, errors=None)
 
+    def fit_batch(batch: pd.DataFrame, length: int) -> Iterator[pd.DataFrame]:
+        yield rows_for(batch, grid[needed > length], length)
+        orders = grid[needed <= length]
+        if len(orders):
+            rows = rows_for(batch, orders, length)
+            values = np.stack(batch["values"]).repeat(len(orders), axis=0).T
+            horizons = batch["horizon"].to_numpy().repeat(len(orders))
+            with np.errstate(all="ignore"):
+                results = _Models(values, rows[ORDER_COLUMNS].to_numpy(), period).fit(horizons)
+            yield rows.assign(**results)
+
     def fit_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for length, alike in frame.groupby(frame["values"].map(len)):
-                orders = grid[needed <= length]
-                size = max(VALUES_PER_BATCH // max(len(orders) * length, len(grid)), 1)
-                for batch in (alike.iloc[first : first + size] for first in range(0, len(alike), size)):
-                    yield rows_for(batch, grid[needed > length], length)
-                    if len(orders):
-                        rows = rows_for(batch, orders, length)
-                        values = np.stack(batch["values"]).repeat(len(orders), axis=0).T
-                        horizons = batch["horizon"].to_numpy().repeat(len(orders))
-                        with np.errstate(all="ignore"):
-                            fits = _fit(values, rows[ORDER_COLUMNS].to_numpy(), horizons, period)
-                        yield rows.assign(**fits)
+                size = math.ceil(VALUES_PER_BATCH / max((needed <= length).sum() * length, len(grid)))
+                for first in range(0, len(alike), size):
+                    yield from fit_batch(alike.iloc[first : first + size], length)
 
     schema = StructType([*(series.schema[key] for key in keys), *StructType.fromDDL(FIT_SCHEMA)])
     # Spark would skip a second partitioning by the keys themselves, and keep the few merged partitions.
     return spread(series.select(*keys, "values", "horizon"), F.xxhash64(*keys)).mapInPandas(fit_all, schema)
 
 
-def _fit(values: np.ndarray, orders: np.ndarray, horizons: np.ndarray, period: int) -> dict[str, pd.Series]:
-    """Fit one model per column of ``values``.
+class _Models:
+    """One model per column of equally long series, each with its own row of orders.
 
     The search runs over partial autocorrelations in [-1, 1], which cover just the stable polynomials
     (Monahan, 1984). All four polynomials are held in the form ``1 - c * B``.
     """
-    changes = np.diff(values[period:] - values[:-period], axis=0)
-    widths = orders.max(axis=0)
-    edges = np.cumsum(widths)
-    free = np.concatenate([np.arange(width) < order[:, None] for width, order in zip(widths, orders.T)], axis=1)
-    spacings, signs = (1, 1, period, period), (1, -1, 1, -1)
-
-    def polynomials(params: np.ndarray) -> list[np.ndarray]:
-        return [_from_partials(part) for part in np.split(params, edges[:-1], axis=-1)]
 
-    def one_step_errors(chosen: np.ndarray, terms: list[np.ndarray]) -> np.ndarray:
+    SIGNS = (1, -1, 1, -1)
+
+    def __init__(self, values: np.ndarray, orders: np.ndarray, period: int):
+        self.values = values
+        self.period = period
+        self.changes = np.diff(values[period:] - values[:-period], axis=0)
+        widths = orders.max(axis=0)
+        self.edges = np.cumsum(widths)
+        self.free = np.hstack([np.arange(width) < order[:, None] for width, order in zip(widths, orders.T)])
+
+    def fit(self, horizons: np.ndarray) -> dict[str, pd.Series]:
+        """The result columns. Every search starts from all zeros, so none ends worse than that."""
+        start = np.zeros(self.free.shape)
+        params, sse, _ = minimise(self._products, start, TOLERANCE, MAX_STEPS, self.free, bound=1.0, damping=0.1)
+        terms = self._polynomials(params)
+        errors = self._errors(np.arange(len(params)), terms)
+        forecasts = self._forecasts(terms, errors, horizons.max())
+        coefficients = np.hstack([sign * part + 0.0 for sign, part in zip(self.SIGNS, terms)])
+        ok = np.isfinite(sse) & np.isfinite(forecasts).all(axis=0)
+
+        def where_ok(arrays: Iterable[np.ndarray]) -> pd.Series:
+            return pd.Series([array.copy() if good else None for array, good in zip(arrays, ok)], dtype=object)
+
+        return {
+            "status": pd.Series(np.where(ok, "ok", "failed")),
+            "coefficients": where_ok(row[used] for row, used in zip(coefficients, self.free)),
+            "sse": pd.Series(np.where(ok, sse, np.nan)),
+            "forecast": where_ok(row[:steps] for row, steps in zip(forecasts.T, horizons)),
+            "errors": where_ok(errors.T),
+        }
+
+    def _polynomials(self, params: np.ndarray) -> list[np.ndarray]:
+        return [_from_partials(part) for part in np.split(params, self.edges[:-1], axis=-1)]
+
+    def _errors(self, chosen: np.ndarray, terms: list[np.ndarray]) -> np.ndarray:
         ar, ma, seasonal_ar, seasonal_ma = terms
-        shocks = _multiply(_multiply(changes[:, chosen], ar, 1), seasonal_ar, period)
-        return _divide(_divide(shocks, seasonal_ma, period), ma, 1)
+        shocks = _multiply(_multiply(self.changes[:, chosen], ar, 1), seasonal_ar, self.period)
+        return _divide(_divide(shocks, seasonal_ma, self.period), ma, 1)
 
-    def products(chosen: np.ndarray, params: np.ndarray) -> np.ndarray:
-        terms = polynomials(params)
-        errors = one_step_errors(chosen, terms)
-        table = np.zeros((len(chosen), edges[-1] + 1, len(errors)))
+    def _forecasts(self, terms: list[np.ndarray], errors: np.ndarray, steps: int) -> np.ndarray:
+        """Run the models on with future errors of 0, and undo both differences."""
+        ar, ma, seasonal_ar, seasonal_ma = terms
+        shocks = _multiply(_multiply(np.pad(errors, ((0, steps), (0, 0))), ma, 1), seasonal_ma, self.period)
+        changes = _divide(_divide(shocks, seasonal_ar, self.period), ar, 1)
+        path = np.concatenate([self.values, changes[len(errors) :]])
+        for step in range(len(self.values), len(path)):
+            path[step] += path[step - 1] + path[step - self.period] - path[step - self.period - 1]
+        return path[len(self.values) :]
+
+    def _products(self, chosen: np.ndarray, params: np.ndarray) -> np.ndarray:
+        """What ``minimise`` asks for. A coefficient's derivative is the lagged errors over its polynomial."""
+        width = params.shape[1]
+        terms = self._polynomials(params)
+        errors = self._errors(chosen, terms)
+        table = np.zeros((len(chosen), width + 1, len(errors)))
         table[:, -1] = errors.T
-        for part, edge, spacing, sign in zip(terms, edges, spacings, signs):
+        for part, edge, spacing, sign in zip(terms, self.edges, (1, 1, self.period, self.period), self.SIGNS):
             slope = -sign * _divide(errors, part, spacing).T
             for power, row in enumerate(range(edge - part.shape[1], edge), start=1):
                 table[:, row, power * spacing :] = slope[:, : -power * spacing]
+
         # Coefficients are linear in each single partial, so a unit step gives the exact derivative.
-        stepped = np.concatenate(polynomials(params[:, None] + np.eye(edges[-1])), axis=-1)
-        chain = np.zeros((len(chosen), edges[-1] + 1, edges[-1] + 1))
-        chain[:, :-1, :-1] = stepped - np.concatenate(terms, axis=-1)[:, None]
+        stepped = np.concatenate(self._polynomials(params[:, None] + np.eye(width)), axis=-1)
+        chain = np.zeros((len(chosen), width + 1, width + 1))
+        chain[:, :-1, :-1] = stepped - np.hstack(terms)[:, None]
         chain[:, -1, -1] = 1
         return chain @ (table @ table.mT) @ chain.mT
 
-    params, sse, _ = minimise(products, np.zeros(free.shape), 1e-7, 300, free, bound=1.0, damping=0.1)
-    ar, ma, seasonal_ar, seasonal_ma = terms = polynomials(params)
-    errors = one_step_errors(np.arange(len(orders)), terms)
-    shocks = _multiply(_multiply(np.pad(errors, ((0, horizons.max()), (0, 0))), ma, 1), seasonal_ma, period)
-    path = np.concatenate([values, _divide(_divide(shocks, seasonal_ar, period), ar, 1)[len(errors) :]])
-    for step in range(len(values), len(path)):
-        path[step] += path[step - 1] + path[step - period] - path[step - period - 1]
-    ok = np.isfinite(sse) & np.isfinite(path).all(axis=0)
-    signed = np.concatenate([sign * part + 0.0 for sign, part in zip(signs, terms)], axis=1)
-
-    def where_ok(arrays: Iterator[np.ndarray]) -> pd.Series:
-        return pd.Series([array if good else None for array, good in zip(arrays, ok)], dtype=object)
-
-    return {
-        "status": pd.Series(np.where(ok, "ok", "failed")),
-        "coefficients": where_ok(row[used] for row, used in zip(signed, free)),
-        "sse": pd.Series(np.where(ok, sse, np.nan)),
-        "forecast": where_ok(row[:steps] for row, steps in zip(path[len(values) :].T.copy(), horizons)),
-        "errors": where_ok(errors.T.copy()),
-    }
-
 
 def _from_partials(partials: np.ndarray) -> np.ndarray:
     terms = partials.copy()

@@ -6,26 +6,30 @@ is then one Spark aggregation over all its points.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from modelyard.functions.numeric import ColumnOrName, as_column, is_finite
 from modelyard.models.least_squares import minimise
+from modelyard.models.sums import sum_over_rows
 from modelyard.operators.reshape import union_all
 from modelyard.operators.skew import by_group_size
-from modelyard.session import spread
+from modelyard.session import spread, task_count
 from modelyard.sources.scratch import materialize
 
 # Parameters with their starting values: first those of the logarithm, then those of the wave and line.
 START = {"al": 0.5, "xl0": 0.0, "yl0": 0.0, "ac": 3.0, "xc0": 1.0, "wc": 0.5, "yx": 0.1, "yc0": 0.0}
 LOG_PARAMS = 3
 FEWEST_DISTINCT_X = 10
-HEAVY_CURVES_PER_SEARCH = 1000
+TOLERANCE = 1e-10
+MAX_STEPS = 500
+
+HEAVY_CURVES_PER_SEARCH = 20_000
 POINTS_PER_BATCH = 50_000
 
 FIT_SCHEMA = "curve_id bigint, n_points bigint, status string, " + ", ".join(
@@ -52,10 +56,11 @@ def curve_value(x: ColumnOrName) -> Column:
 def curve_fit_by_key(points: DataFrame) -> DataFrame:
     """One row per ``curve_id`` with its ``status``, parameters, ``rmse`` and ``r2``.
 
-    Points count if ``x`` and ``y`` are finite. ``status`` is ``too_few``, ``failed`` or ``ok``.
+    Points have a unique ``point_id`` and count if ``x`` and ``y`` are finite. ``status`` is ``too_few``,
+    ``failed`` or ``ok``.
     """
     usable = is_finite("x") & is_finite("y")
-    marked = points.select("curve_id", *(F.when(usable, F.col(name)).alias(name) for name in ("x", "y")))
+    marked = points.select("curve_id", "point_id", *(F.when(usable, F.col(name)).alias(name) for name in ("x", "y")))
     return by_group_size(marked, ["curve_id"], _fit_in_tasks, _fit_across_tasks)
 
 
@@ -84,39 +89,35 @@ def _fit_in_tasks(points: DataFrame) -> DataFrame:
 
 
 def _fit_across_tasks(points: DataFrame) -> DataFrame:
-    spark, points = points.sparkSession, materialize(points)
+    spark = points.sparkSession
+    # Stored in order, so that a step skips the files of the curves that it does not concern.
+    points = materialize(points.repartitionByRange(task_count(spark), "curve_id", "point_id").drop("point_id"))
     outlines = points.groupBy("curve_id").agg(*map(F.expr, (*OUTLINE, "count(DISTINCT x) AS distinct_x")))
 
-    def search(curves: pa.RecordBatch) -> DataFrame:
+    def search(rows: Sequence[Row]) -> DataFrame:
+        curves = pa.RecordBatch.from_pylist([row.asDict() for row in rows])
         ids = curves["curve_id"].to_numpy()
         with np.errstate(all="ignore"):
             fits = _fit_two_stages(curves, lambda chosen, params: _sum_on_cluster(points, ids[chosen], params))
         return spark.createDataFrame(pa.Table.from_batches([fits]))
 
-    rows = (row.asDict() for row in materialize(outlines).toLocalIterator())
-    return union_all(search(pa.RecordBatch.from_pylist(some)) for some in batched(rows, HEAVY_CURVES_PER_SEARCH))
+    in_order = materialize(outlines).orderBy("curve_id").toLocalIterator()
+    return union_all(map(search, batched(in_order, HEAVY_CURVES_PER_SEARCH)))
 
 
 def _sum_on_cluster(points: DataFrame, ids: np.ndarray, params: np.ndarray) -> np.ndarray:
-    width = (params.shape[1] - LOG_PARAMS or LOG_PARAMS) + 1
-    by_id = np.argsort(ids)
+    """``_sum_products`` over all points of the curves with these rising ids."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(ids), width, width))
-        for batch in batches:
-            batch = batch.filter(np.isin(batch["curve_id"], ids)).sort_by("curve_id")
-            present, sizes = np.unique(batch["curve_id"], return_counts=True)
-            chosen = by_id[np.searchsorted(ids, present, sorter=by_id)]
-            if len(chosen):
-                sums[chosen] += _sum_products(batch["x"].to_numpy(), batch["y"].to_numpy(), sizes, params[chosen])
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "total": sums.ravel()[cells]})
+    def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+        batch = batch.filter(np.isin(batch["curve_id"], ids)).sort_by("curve_id")
+        if len(batch):
+            found, sizes = np.unique(batch["curve_id"], return_counts=True)
+            chosen = np.searchsorted(ids, found)
+            sums[chosen] += _sum_products(batch["x"].to_numpy(), batch["y"].to_numpy(), sizes, params[chosen])
 
-    partial = points.dropna().mapInArrow(add_up, "cell long, total double")
-    sums = np.zeros(len(ids) * width * width)
-    for cell, total in partial.groupBy("cell").sum("total").collect():
-        sums[cell] = total
-    return sums.reshape(-1, width, width)
+    moving = LOG_PARAMS if params.shape[1] == LOG_PARAMS else len(START) - LOG_PARAMS
+    concerned = points.where(F.col("curve_id").between(int(ids[0]), int(ids[-1])) & F.isnotnull("x"))
+    return sum_over_rows(concerned, add, (len(ids), moving + 1, moving + 1))
 
 
 def _sum_products(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, params: np.ndarray) -> np.ndarray:
@@ -135,35 +136,49 @@ def _sum_products(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, params: np.nd
     return np.stack([table[start:end].T @ table[start:end] for start, end in zip(ends - sizes, ends)])
 
 
-def _fit_two_stages(curves: pa.RecordBatch, products: CurveProducts) -> pa.RecordBatch:
-    low, high, variance = (np.array(curves[name].to_pylist(), dtype=float) for name in ("low", "high", "variance"))
-    enough = curves["distinct_x"].to_numpy() >= FEWEST_DISTINCT_X
-    params = np.tile(list(START.values()), (len(curves), 1))
-    sse = np.full(len(curves), np.nan)
-    alive = np.flatnonzero(enough)
+def _fit_logarithms(products: CurveProducts, curves: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple:
+    """Stage one's parameters, and whether they converged.
 
-    # The search moves the logarithm of the gap between xl0 and the lowest x, so the gap stays positive.
-    def from_gap(chosen: np.ndarray, trial: np.ndarray) -> np.ndarray:
-        return np.column_stack([trial[:, 0], low[alive[chosen]] - np.exp(trial[:, 1]), trial[:, 2]])
+    The search moves the logarithm of the gap between ``xl0`` and the lowest x, so the gap stays positive.
+    """
 
-    def log_products(chosen: np.ndarray, trial: np.ndarray) -> np.ndarray:
+    def from_gap(trial: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+        return np.column_stack([trial[:, 0], lowest - np.exp(trial[:, 1]), trial[:, 2]])
+
+    def by_gap(chosen: np.ndarray, trial: np.ndarray) -> np.ndarray:
         chain = np.ones((len(chosen), LOG_PARAMS + 1))
         chain[:, 1] = -np.exp(trial[:, 1])
-        return products(alive[chosen], from_gap(chosen, trial)) * chain[:, :, None] * chain[:, None, :]
+        return products(curves[chosen], from_gap(trial, low[chosen])) * chain[:, :, None] * chain[:, None, :]
+
+    start = np.tile(list(START.values())[:LOG_PARAMS], (len(curves), 1))
+    start[:, 1] = np.log(np.where(low > START["xl0"], low - START["xl0"], (high - low) / 100))
+    found, _, converged = minimise(by_gap, start, TOLERANCE, MAX_STEPS)
+    return from_gap(found, low), converged
 
-    def wave_products(chosen: np.ndarray, trial: np.ndarray) -> np.ndarray:
-        return products(alive[chosen], np.hstack([params[alive[chosen], :LOG_PARAMS], trial]))
 
+def _fit_waves(products: CurveProducts, curves: np.ndarray, logarithms: np.ndarray) -> tuple:
+    """Stage two's parameters, the remaining squared error, and whether they converged."""
+
+    def on_remainder(chosen: np.ndarray, trial: np.ndarray) -> np.ndarray:
+        return products(curves[chosen], np.hstack([logarithms[chosen], trial]))
+
+    start = np.tile(list(START.values())[LOG_PARAMS:], (len(curves), 1))
+    return minimise(on_remainder, start, TOLERANCE, MAX_STEPS)
+
+
+def _fit_two_stages(curves: pa.RecordBatch, products: CurveProducts) -> pa.RecordBatch:
+    """The result rows of some curves, from their ``OUTLINE`` and a way to sum over their points."""
+    low, high, variance = (np.array(curves[name].to_pylist(), dtype=float) for name in ("low", "high", "variance"))
+    enough = curves["distinct_x"].to_numpy() >= FEWEST_DISTINCT_X
+    params = np.full((len(curves), len(START)), np.nan)
+    sse = np.full(len(curves), np.nan)
+
+    alive = np.flatnonzero(enough)
     if alive.size:
-        start = params[alive, :LOG_PARAMS]
-        start[:, 1] = np.log(np.where(low > START["xl0"], low - START["xl0"], (high - low) / 100))[alive]
-        found, _, converged = minimise(log_products, start, 1e-10, 500)
-        params[alive, :LOG_PARAMS] = from_gap(np.arange(len(alive)), found)
+        params[alive, :LOG_PARAMS], converged = _fit_logarithms(products, alive, low[alive], high[alive])
         alive = alive[converged]
     if alive.size:
-        params[alive, LOG_PARAMS:], sse[alive], converged = minimise(
-            wave_products, params[alive, LOG_PARAMS:], 1e-10, 500
-        )
+        params[alive, LOG_PARAMS:], sse[alive], converged = _fit_waves(products, alive, params[alive, :LOG_PARAMS])
         alive = alive[converged]
 
     ok = np.isin(np.arange(len(curves)), alive)

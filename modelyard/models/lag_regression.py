@@ -110,7 +110,7 @@ def _fit_in_tasks(panels: DataFrame, keys: Sequence[str], lag_pairs: LagPairs, w
         return fits.assign(**dict(zip(keys, key)))
 
     schema = _keyed(panels, keys, f"{SOLUTION_SCHEMA}, {ERROR_SCHEMA}, tau double, p_value double")
-    return spread(panels, *keys).groupBy(*keys).applyInPandas(fit_panel, schema)
+    return spread(panels, *keys, finer=4).groupBy(*keys).applyInPandas(fit_panel, schema)
 
 
 @dataclass(frozen=True)

@@ -116,14 +116,14 @@ def stacked_destination_feature(spark: SparkSession, data_dir: str, model_path:
     )[0]
 
 
-def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every user's categories and profile, session and destination features, as two maps."""
-    return job.run_feature_job(spark, data_dir, scratch_path(spark, "features"))
+    return job.run_feature_job(spark, data_dir, output_dir or scratch_path(spark, "features"))
 
 
-def rank_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_destinations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five likeliest destinations of every new and validation user, from the whole booking job."""
-    return job.run_ranking_job(spark, data_dir, scratch_path(spark, "ranking"))
+    return job.run_ranking_job(spark, data_dir, output_dir or scratch_path(spark, "ranking"))
 
 
 def score_new_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,6 @@ def curve_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return residual_qq(residuals, ["curve_id"], "residual", sized_by=points)
 
 
-def extrapolate_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def extrapolate_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every fitted curve continued to x = 15 with an error band, from the whole curve job."""
-    return run_extrapolation_job(spark, data_dir, scratch_path(spark, "curves"))
+    return run_extrapolation_job(spark, data_dir, output_dir or scratch_path(spark, "curves"))

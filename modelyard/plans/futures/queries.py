@@ -41,9 +41,9 @@ def distributed_lag_fit(spark: SparkSession, data_dir: str, lags: tuple[int, int
     return fits.drop("period", "grain", "col1_t", "col2_t")
 
 
-def cointegration_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def cointegration_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All 3,042 lag regressions of every basket, from the whole futures job."""
-    return run_search_job(spark, data_dir, scratch_path(spark, "search"))
+    return run_search_job(spark, data_dir, output_dir or scratch_path(spark, "search"))
 
 
 def cointegration_screen(spark: SparkSession, data_dir: str) -> DataFrame:

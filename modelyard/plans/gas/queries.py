@@ -87,9 +87,9 @@ def capped_contract_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return capped.backtest(_contracts(spark, data_dir), prices.priced_weeks(repair_zero_quotes(spark, data_dir)))
 
 
-def value_supply_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_supply_contracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each capped contract's profit under low, mean and high forecasts, from the whole gas job."""
-    return job.run_valuation_job(spark, data_dir, scratch_path(spark, "valuation"))
+    return job.run_valuation_job(spark, data_dir, output_dir or scratch_path(spark, "valuation"))
 
 
 def offtake_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +98,6 @@ def offtake_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("contract_id", "status", "days", "low_days", "high_days", "low_total", "high_total")
 
 
-def offtake_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+def offtake_envelope(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The allowed cumulative offtake of every flexible contract and day, from the whole offtake job."""
-    return job.run_offtake_job(spark, data_dir, scratch_path(spark, "offtake"))
+    return job.run_offtake_job(spark, data_dir, output_dir or scratch_path(spark, "offtake"))

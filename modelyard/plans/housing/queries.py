@@ -200,19 +200,23 @@ def price_shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.explain(study.fit())
 
 
-def tune_linear_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_linear_price_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = 100
+) -> DataFrame:
     """A hundred lasso, ridge and elastic-net settings with their cross-validated R2."""
-    return job.run_linear_tuning_job(spark, data_dir, scratch_path(spark, "tuning"))
+    return job.run_linear_tuning_job(spark, data_dir, output_dir or scratch_path(spark, "tuning"), trials)
 
 
-def tune_boosted_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_boosted_price_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = 60
+) -> DataFrame:
     """Sixty settings of the boosted price model with their training error and validation R2."""
-    return job.run_boosted_tuning_job(spark, data_dir, scratch_path(spark, "tuning"))
+    return job.run_boosted_tuning_job(spark, data_dir, output_dir or scratch_path(spark, "tuning"), trials)
 
 
-def value_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each listing is under-, fairly or overpriced, from the whole housing job."""
-    return job.run_valuation_job(spark, data_dir, scratch_path(spark, "valuation"))
+    return job.run_valuation_job(spark, data_dir, output_dir or scratch_path(spark, "valuation"))
 
 
 def score_listings_with_fallback(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

@@ -27,9 +27,9 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.statistic_examples(_segments(spark, data_dir))
 
 
-def validate_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The state of every segment's signal and label; faulty segments are also quarantined."""
-    return job.run_validation_job(spark, data_dir, scratch_path(spark, "validation"))
+    return job.run_validation_job(spark, data_dir, output_dir or scratch_path(spark, "validation"))
 
 
 def segment_label_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,11 +152,15 @@ def mode_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame
     return classifiers.feature_importance(classifiers.fit_boosted(examples), examples)
 
 
-def tune_mode_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_mode_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = 50
+) -> DataFrame:
     """Fifty settings of the boosted classifier with their validation AUC, and the best one's test AUC."""
-    return job.run_tuning_job(spark, data_dir, scratch_path(spark, "tuning"))
+    return job.run_tuning_job(spark, data_dir, output_dir or scratch_path(spark, "tuning"), trials)
 
 
-def classify_operating_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_operating_modes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = 6
+) -> DataFrame:
     """The mode of every test segment from the winner of the whole sensor job."""
-    return job.run_classification_job(spark, data_dir, scratch_path(spark, "modes"))
+    return job.run_classification_job(spark, data_dir, output_dir or scratch_path(spark, "modes"), trials)

@@ -11,9 +11,9 @@ from modelyard.sources.scratch import scratch_path
 from modelyard.sources.tables import read_table
 
 
-def compare_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The Hausdorff and mean distance of every two tracks of a scene, from the whole track job."""
-    return run_comparison_job(spark, data_dir, scratch_path(spark, "tracks"))
+    return run_comparison_job(spark, data_dir, output_dir or scratch_path(spark, "tracks"))
 
 
 def track_warping_distance(spark: SparkSession, data_dir: str) -> DataFrame:

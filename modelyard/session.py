@@ -54,12 +54,13 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
 
 
-def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
+def spread(df: DataFrame, *keys: str | Column, finer: int = 1) -> DataFrame:
     """Partition by ``keys`` for work that costs far more than its bytes suggest.
 
-    Adaptive execution merges partitions by size, which would leave most cores idle for such work.
+    Adaptive execution merges partitions by size, which would leave most cores idle for such work. Where
+    single keys are costly and uneven, ``finer`` times as many tasks even out the load.
     """
-    return df.repartition(task_count(df.sparkSession), *keys)
+    return df.repartition(task_count(df.sparkSession) * finer, *keys)
 
 
 def in_parallel[Item, Result](

@@ -70,6 +70,7 @@ def tensor_shard_sink(df: DataFrame, folder: str, parts: Parts) -> None:
     """Write each ``shard``'s rows from its own task, nulls as NaN. A shard must fit in a task's memory.
 
     Rows are sorted by the last part and files appear whole, so a repeated task writes the same shard again.
+    Tasks write through PyArrow, which must know the folder's file system.
     """
     location = make_folder(df.sparkSession, folder)
 

@@ -34,7 +34,7 @@ def load_candle_files(
     reader = spark.readStream.options(**read_options(line_end=line_end), maxFilesPerTrigger=files_per_batch)
     text = reader.schema(as_text).csv(input_dir)
     candles = text.select(*(text[header].try_cast(kind).alias(name) for header, (name, kind) in FILE_COLUMNS.items()))
-    month = F.expr("coalesce(left(string(candle_time), 7), 'unknown')")
+    month = F.expr("coalesce(date_format(to_date(candle_time), 'yyyy-MM'), 'unknown')")
     filed = candles.withColumns({"status": candle_status(), "month": month})
     stored = append_stream(filed, output_dir, ["status", "month"])
     return stored.groupBy("basket_id", "month", "status").agg(

@@ -25,6 +25,13 @@ def one_vs_one_auc(labels: np.ndarray, scores: np.ndarray) -> float:
     return float(np.mean([wins(own, other) for own, other in permutations(set(labels), 2)]))
 
 
+def joint_density(points: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    kernel = np.cov(points.T) * len(points) ** (-1 / 3)
+    offsets = grid[:, None] - points
+    heights = np.exp(-np.einsum("gpi,ij,gpj->gp", offsets, np.linalg.inv(kernel), offsets) / 2)
+    return heights.mean(axis=1) / (2 * np.pi * np.sqrt(np.linalg.det(kernel)))
+
+
 def dickey_fuller(y: np.ndarray, max_lag: int | None = None) -> tuple:
     """Lag, statistic and p-value, with one separate regression per lag."""
     n, steps = len(y), np.diff(y)

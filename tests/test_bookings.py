@@ -13,6 +13,7 @@ from modelyard.plans.bookings import job, queries
 from modelyard.plans.bookings.features import select_features
 from modelyard.plans.bookings.ingest import SOURCES, load_booking_files, source_schema
 from modelyard.plans.bookings.models import DestinationRanker
+from modelyard.plans.bookings.users import user_role
 from modelyard.sources.tables import read_table
 from modelyard.sources.versions import VersionedFolder
 from tests.compare import assert_rows, close, run_sql
@@ -36,7 +37,7 @@ def output_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def rankings(spark, medium_dir, output_dir):
     lists = defaultdict(list)
-    for row in sorted(job.run_ranking_job(spark, medium_dir, output_dir).collect()):
+    for row in sorted(queries.rank_destinations(spark, medium_dir, output_dir).collect()):
         lists[row.id].append(row)
     return lists
 
@@ -80,12 +81,26 @@ def test_odd_users_are_ranked_on_all_features_without_a_score_list(spark, odd_di
     for name in ("site_users", "user_sessions", "countries", "age_gender_buckets"):
         write_table(tmp_path, name, read_rows(odd_dir, name))
     with caplog.at_level(logging.WARNING, "modelyard"):
-        ranked = job.run_ranking_job(spark, str(tmp_path), f"{tmp_path}/out")
+        ranked = queries.rank_destinations(spark, str(tmp_path), f"{tmp_path}/out")
     assert "all features" in caplog.text
     assert VersionedFolder(spark, f"{tmp_path}/out").current().read_report()["features"] > 200
     assert ranked.where("role = 'new' AND probability BETWEEN 0 AND 1").count() == 25 * 5
 
 
+def test_new_users_get_a_probability_for_every_labelled_destination(spark, odd_dir, tmp_path):
+    users = read_rows(odd_dir, "site_users")
+    held_out = read_table(spark, odd_dir, "site_users").where(user_role() == "valid").first().id
+    users = [(*user[:-1], "rare") if user[0] == held_out else user for user in users]
+    for name in ("user_sessions", "countries", "age_gender_buckets", "feature_scores"):
+        write_table(tmp_path, name, read_rows(odd_dir, name))
+    scores = queries.score_new_users(spark, write_table(tmp_path, "site_users", users)).toPandas()
+    booked = Counter(user[-1] for user in users if user[-1] is not None)
+    assert len(scores) == 25 * len(booked)
+    assert np.allclose(scores.groupby("id")[["probability", "is_top"]].sum(), 1)
+    for country, mean in scores.groupby("country")["probability"].mean().items():
+        assert abs(mean - booked[country] / booked.total()) < 0.15
+
+
 def test_only_finite_positive_scores_select_a_feature(spark, odd_dir):
     selected = select_features(read_table(spark, odd_dir, "feature_scores"))
     assert selected == {"age", "language", "action=count", "language:XA", "weighted_feature", "retired"}

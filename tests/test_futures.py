@@ -8,7 +8,6 @@ import pandas as pd
 import pytest
 
 from modelyard.plans.futures import queries, search, sql
-from modelyard.plans.futures.job import run_search_job
 from modelyard.plans.futures.panel import Panel
 from modelyard.sources.tables import read_table
 from modelyard.sources.versions import VersionedFolder
@@ -41,7 +40,7 @@ def output_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def fits(spark, medium_dir, output_dir):
-    return sorted(run_search_job(spark, medium_dir, output_dir).collect())
+    return sorted(queries.cointegration_search(spark, medium_dir, output_dir).collect())
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +70,7 @@ def test_the_full_grid(fits, medium_dir):
 
 def test_a_rerun_fits_nothing_again(spark, medium_dir, output_dir, fits, monkeypatch):
     monkeypatch.setattr(search.LagStudies, "fit", lambda *_: pytest.fail("a finished basket was fitted again"))
-    assert sorted(run_search_job(spark, medium_dir, output_dir).collect()) == fits
+    assert sorted(queries.cointegration_search(spark, medium_dir, output_dir).collect()) == fits
     irregular = VersionedFolder(spark, output_dir).current().read("irregular_baskets").collect()
     assert irregular
     assert not {row.basket_id for row in irregular} & {fit.basket_id for fit in fits}

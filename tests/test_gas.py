@@ -106,14 +106,16 @@ def test_valuations_agree_with_a_day_by_day_count_and_resume(spark, medium_dir,
             expected.append((contract, scenario, len(days), total, total / len(days) if days else None))
     assert_rows(job.run_valuation_job(spark, medium_dir, str(tmp_path), hubs_per_wave=5), expected)
 
-    fit = VersionedFolder(spark, str(tmp_path)).current().read("fit").orderBy("hub_id").first()
+    fits = queries.forecast_ensemble_fit(spark, medium_dir).collect()
+    assert_rows(VersionedFolder(spark, str(tmp_path)).current().read("fit"), fits)
+    fit = min(fits)
     prices = np.array(weekly_lists(medium_dir, "filled_price")[fit.hub_id])
     members = [row for row in grid if row.hub_id == fit.hub_id and row.status == "ok"]
     errors = np.mean([brute_force.arima_errors(prices, row[1:5], row.coefficients)[0] for row in members], axis=0)
     assert close([fit.mse, fit.r2], [np.mean(errors**2), brute_force.r_squared(prices[53:], prices[53:] - errors)])
 
     monkeypatch.setattr(forecasts, "forecast_members", lambda *_: pytest.fail("a finished hub was fitted again"))
-    assert_rows(job.run_valuation_job(spark, medium_dir, str(tmp_path)), expected)
+    assert_rows(queries.value_supply_contracts(spark, medium_dir, str(tmp_path)), expected)
 
 
 def test_contracts_by_hand(spark, tmp_path):
@@ -124,7 +126,7 @@ def test_contracts_by_hand(spark, tmp_path):
     flexible = (2, "flexible", 1, start, start + timedelta(364), *[None] * 3, *limits)
     data_dir = write_table(tmp_path, "gas_contracts", [capped, flexible, (3, "flexible", *[None] * 10)])
     assert_rows(queries.capped_contract_backtest(spark, data_dir), [(1, 130, 130, 1_300_000.0, 10_000.0)])
-    last_day = job.run_offtake_job(spark, data_dir, f"{tmp_path}/out").where("day_no = 365").first()
+    last_day = queries.offtake_envelope(spark, data_dir, f"{tmp_path}/out").where("day_no = 365").first()
     assert last_day[3:] == tuple(map(Decimal, ("0.765", "1", "0.7658201", "0.9987572")))
     quarantine = VersionedFolder(spark, f"{tmp_path}/out").current().read("quarantine")
     assert_rows(quarantine.select("contract_id", "reason"), [(3, "incomplete")])

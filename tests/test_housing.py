@@ -9,14 +9,15 @@ import pytest
 
 from modelyard.models.boosting import BoostedRegressor
 from modelyard.operators.sampling import holdout_role, shuffled_fold
-from modelyard.plans.housing import job, queries, sql
+from modelyard.plans.housing import queries, sql
 from modelyard.plans.housing.boosted import TREE_FEATURES, BoostedStudy, holdout_features
 from modelyard.plans.housing.features import ATTRIBUTES, BASE_FEATURES, with_features
 from modelyard.plans.housing.linear import LinearStudy
 from modelyard.sources.scratch import materialize
 from modelyard.sources.versions import VersionedFolder
-from tests.brute_force import least_squares, r_squared
+from tests.brute_force import joint_density, least_squares, r_squared
 from tests.compare import assert_rows, close, run_sql
+from tests.tables import read_rows
 
 
 def frame_of(statement: str, data_dir: str) -> pd.DataFrame:
@@ -46,6 +47,29 @@ def design(medium_dir) -> tuple[pd.DataFrame, pd.Series]:
     return rows.drop(columns="price"), rows["price"]
 
 
+@pytest.fixture
+def shared_features(study, featured, monkeypatch):
+    """Lets the queries reuse the features that were already built from the same listings."""
+    monkeypatch.setattr(queries, "_linear_study", lambda *_: study)
+    monkeypatch.setattr(queries, "_boosted_study", lambda *_: BoostedStudy.of(featured))
+
+
+def test_a_sample_holds_distinct_unchanged_listings(spark, odd_dir):
+    listings = {row[0]: row for row in read_rows(odd_dir, "listings")}
+    sample = queries.sample_listings(spark, odd_dir, 150).collect()
+    assert len(sample) == 150
+    assert_rows(sample, [listings[number] for number in {row.listing_id for row in sample}])
+    assert_rows(queries.sample_listings(spark, odd_dir), listings.values())
+
+
+def test_the_joint_density_agrees_with_summing_every_kernel(spark, odd_dir):
+    logs = f"SELECT log10(median_price), log10(n_listings) FROM ({sql.BUILDING_PRICE_SUMMARY}) WHERE median_price > 0"
+    found = queries.building_joint_density(spark, odd_dir).toPandas()
+    exact = joint_density(np.array(run_sql(logs, odd_dir)[1]), found[["log_price", "log_count"]].to_numpy())
+    assert len(found) == 40_000
+    assert np.abs(found["density"] - exact).max() < 2e-3 * exact.max()
+
+
 def test_splits_are_contiguous_or_even(spark, medium_dir):
     splits = queries.assign_listing_splits(spark, medium_dir).orderBy("listing_id").toPandas()
     folds = np.array_split(np.arange(len(splits)), 5)
@@ -71,7 +95,7 @@ def test_the_baseline_equals_a_fit_with_all_indicators(spark, odd_dir):
     assert_rows(queries.price_baseline_cross_validation(spark, odd_dir), [(*row, mean) for row in expected], 1e-8)
 
 
-def test_the_linear_model_reaches_the_least_error(spark, medium_dir, design):
+def test_the_linear_model_reaches_the_least_error(spark, medium_dir, design, shared_features):
     x, y = design
     found = queries.price_linear_model(spark, medium_dir).orderBy("listing_id").toPandas()
     slopes, intercept = least_squares(x.to_numpy(), y.to_numpy())
@@ -80,7 +104,7 @@ def test_the_linear_model_reaches_the_least_error(spark, medium_dir, design):
     assert close(found["r2"][0], r_squared(found["price"], found["predicted_price"]), 1e-7)
 
 
-def test_shuffled_folds_are_scored_like_separate_fits(study, design):
+def test_shuffled_folds_are_scored_like_separate_fits(spark, medium_dir, study, design, shared_features):
     folds = study.rows.select("listing_id", shuffled_fold("listing_id").alias("fold")).orderBy("listing_id").toPandas()
     x = design[0].to_numpy()
     y = design[1].to_numpy()
@@ -90,12 +114,12 @@ def test_shuffled_folds_are_scored_like_separate_fits(study, design):
         slopes, intercept = least_squares(x[~valid], y[~valid])
         scores = [r_squared(y[part], x[part] @ slopes + intercept) for part in (~valid, valid)]
         expected.append((number, (~valid).sum(), valid.sum(), *scores))
-    assert_rows(study.shuffled_cross_validation(), expected, 1e-5)
+    assert_rows(queries.price_feature_cross_validation(spark, medium_dir), expected, 1e-5)
 
 
-def test_penalised_models_are_optimal(study, design):
+def test_penalised_models_are_optimal(spark, medium_dir, design, shared_features):
     x, y = design
-    found = study.penalized_models().toPandas().set_index(["model", "feature"]).sort_index()
+    found = queries.price_penalized_models(spark, medium_dir).toPandas().set_index(["model", "feature"]).sort_index()
     for name, l1, l2 in (("lasso", 1, 0), ("ridge", 0, 1 / len(y)), ("elastic_net", 0.5, 0.5)):
         slopes = found.loc[name, "coefficient"][x.columns]
         residual = y - x @ slopes - found.loc[(name, "intercept"), "coefficient"]
@@ -104,8 +128,8 @@ def test_penalised_models_are_optimal(study, design):
         assert (x.T @ residual / len(y) - l2 * slopes).abs().max() <= l1 + 0.01
 
 
-def test_importances_are_near_the_mean_over_all_shuffles(study, design):
-    found = study.permutation_importance().orderBy("rank").toPandas().set_index("feature")
+def test_importances_are_near_the_mean_over_all_shuffles(spark, medium_dir, design, shared_features):
+    found = queries.price_permutation_importance(spark, medium_dir).orderBy("rank").toPandas().set_index("feature")
     x, y = design[0][found.index], design[1]
     cut = len(y) - math.ceil(len(y) / 5)
     terms = (x * found["coefficient"]).iloc[cut:]
@@ -117,11 +141,10 @@ def test_importances_are_near_the_mean_over_all_shuffles(study, design):
     assert found["selected"].equals(found["importance_mean"] > 0)
 
 
-def test_linear_tuning_scores_by_cross_validation(study, design, tmp_path):
-    search = study.tune(str(tmp_path), 12)
-    x = design[0].to_numpy()
-    y = design[1].to_numpy()
-    trials, best = search.trials, search.best
+def test_linear_tuning_scores_by_cross_validation(spark, medium_dir, design):
+    trials = queries.tune_linear_price_models(spark, medium_dir, trials=12).collect()
+    (best,) = (trial for trial in trials if trial.is_best)
+    x, y = (part.to_numpy() for part in design)
     assert Counter(trial["family"] for trial in trials) == {"lasso": 4, "ridge": 4, "elastic_net": 4}
     assert best["cv_r2"] == max(trial["cv_r2"] for trial in trials)
     ridge = next(trial for trial in trials if trial["family"] == "ridge")
@@ -142,23 +165,23 @@ def test_validation_prices_do_not_leak_into_features(repaired, featured):
     assert_rows(holdout_features(doubled).select(*columns), featured.select(*columns))
 
 
-def test_boosted_prices_are_accurate_and_explained_in_full(featured):
-    boosted = BoostedStudy.of(featured)
-    model = boosted.fit()
-    valid = model.predict(boosted.rows.where("role = 'valid'")).toPandas().set_index("listing_id").sort_index()
-    assert r_squared(valid["label"], valid["prediction"]) >= 0.8
-    last = max(boosted.learning_curve(model).collect())
+def test_boosted_prices_are_accurate_and_explained_in_full(spark, medium_dir, featured, shared_features, monkeypatch):
+    model = BoostedStudy.of(featured).fit()
+    monkeypatch.setattr(BoostedStudy, "fit", lambda _: model)
+    valid = queries.price_boosted_model(spark, medium_dir).where("role = 'valid'").orderBy("listing_id").toPandas()
+    assert r_squared(valid["price"], valid["predicted_price"]) >= 0.8
+    last = max(queries.price_learning_curve(spark, medium_dir).collect())
     assert last.n_trees == model.n_trees
-    assert close(last.valid_rmse, np.sqrt(np.mean((valid["label"] - valid["prediction"]) ** 2)))
-    shares = boosted.explain(model).toPandas()
+    assert close(last.valid_rmse, np.sqrt(np.mean((valid["price"] - valid["predicted_price"]) ** 2)))
+    shares = queries.price_shapley_attributions(spark, medium_dir).toPandas()
     totals = shares.groupby("listing_id").agg({"shapley_value": "sum", "base_value": "first"}).sum(axis=1)
     assert len(shares) == len(valid) * len(TREE_FEATURES)
-    assert np.allclose(totals, valid["prediction"])
+    assert np.allclose(totals, valid["predicted_price"])
     assert set(shares.query("rank == 1")["feature"]) == {"size"}
 
 
 def test_the_valuation_job_bands_every_listing(spark, medium_dir, tmp_path):
-    rows = job.run_valuation_job(spark, medium_dir, str(tmp_path)).orderBy("listing_id").toPandas()
+    rows = queries.value_listings(spark, medium_dir, str(tmp_path)).orderBy("listing_id").toPandas()
     report = VersionedFolder(spark, str(tmp_path)).current().read_report()
     gap = rows["actual_price"] - rows["average_price"]
     valid = rows.query("role == 'valid'")
@@ -175,7 +198,7 @@ def test_the_valuation_job_bands_every_listing(spark, medium_dir, tmp_path):
 
 
 def test_boosted_tuning_delivers_its_best_model(spark, small_dir, tmp_path):
-    trials = job.run_boosted_tuning_job(spark, small_dir, str(tmp_path), trials=3).collect()
+    trials = queries.tune_boosted_price_model(spark, small_dir, str(tmp_path), trials=3).collect()
     (best,) = (trial for trial in trials if trial.is_best)
     assert best.valid_r2 == max(trial.valid_r2 for trial in trials)
     assert BoostedRegressor.load(VersionedFolder(spark, str(tmp_path)).current().path("model")).n_trees == best.n_trees

@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 
 from modelyard.models.boosting import BoostedClassifier
-from modelyard.plans.sensors import classifiers, job, queries
+from modelyard.plans.sensors import classifiers, queries, sql
 from modelyard.plans.sensors.segments import FEATURE_NAMES
 from modelyard.sources.tables import read_table
 from modelyard.sources.versions import VersionedFolder
 from tests.brute_force import one_vs_one_auc
-from tests.compare import assert_rows, close
+from tests.compare import assert_rows, close, run_sql
 
 
 def checked_predictions(predicted) -> tuple[np.ndarray, np.ndarray]:
@@ -33,6 +33,26 @@ def boosted(examples):
     return classifiers.fit_boosted(examples)
 
 
+@pytest.fixture
+def shared_fit(boosted, monkeypatch):
+    """Lets the queries reuse the boosted model that was already fitted on the same examples."""
+    monkeypatch.setattr(classifiers, "fit_boosted", lambda *_: boosted)
+
+
+def test_densities_agree_with_summing_every_kernel(spark, odd_dir):
+    sound = f"SELECT mode, flat FROM ({sql.PACKED_SEGMENTS}) WHERE split = 'train' AND mode IS NOT NULL"
+    _, segments = run_sql(sound, odd_dir)
+    curves = queries.mode_sensor_density(spark, odd_dir).orderBy("point").toPandas().groupby(["mode", "sensor"])
+    assert curves.ngroups == 5 * 9
+    for (mode, sensor), curve in curves:
+        readings = np.concatenate([flat[sensor::9] for label, flat in segments if label == mode])
+        width = readings.std(ddof=1) * len(readings) ** -0.2
+        grid = np.linspace(readings.min() - 3 * width, readings.max() + 3 * width, 200)
+        exact = np.exp(-(((grid[:, None] - readings) / width) ** 2) / 2).mean(axis=1) / (width * math.sqrt(2 * math.pi))
+        assert np.allclose(curve["reading"], grid)
+        assert np.abs(curve["density"] - exact).max() < 1e-3 * exact.max()
+
+
 def test_the_logistic_model_reaches_the_exact_optimum(spark, odd_dir):
     rows = queries.segment_features(spark, odd_dir).dropna(subset=["mode"]).orderBy("segment_id").toPandas().fillna(0)
     train, test = (rows[rows["split"] == split].assign(one=1.0) for split in ("train", "test"))
@@ -63,8 +83,8 @@ def test_both_feature_sets_classify_held_out_segments(spark, medium_dir):
     assert all(row.accuracy >= 0.8 and row.auc >= 0.95 and row.log_loss < math.log(6) for row in rows)
 
 
-def test_boosted_trees_classify_held_out_segments(boosted, examples):
-    modes, shares = checked_predictions(classifiers.predict_test(boosted, examples))
+def test_boosted_trees_classify_held_out_segments(spark, medium_dir, shared_fit):
+    modes, shares = checked_predictions(queries.mode_boosted_classifier(spark, medium_dir))
     assert np.mean(shares.argmax(axis=1) == modes) >= 0.8
     assert one_vs_one_auc(modes, shares) >= 0.95
 
@@ -75,9 +95,8 @@ def test_a_saved_classifier_predicts_the_same(spark, boosted, examples, tmp_path
     assert_rows(classifiers.predict_test(loaded, examples), classifiers.predict_test(boosted, examples), tolerance=0)
 
 
-def test_the_learning_curve_ends_at_the_loss_of_the_whole_model(boosted, examples, monkeypatch):
-    monkeypatch.setattr(classifiers, "fit_boosted", lambda *_: boosted)
-    curve = sorted(classifiers.learning_curve(examples).collect())
+def test_the_learning_curve_ends_at_the_loss_of_the_whole_model(spark, medium_dir, boosted, examples, shared_fit):
+    curve = sorted(queries.mode_learning_curve(spark, medium_dir).collect())
     valid = boosted.predict(examples.where("role = 'valid'")).collect()
     assert [row.round_no for row in curve] == list(range(1, boosted.n_trees + 1))
     assert close(curve[-1].valid_loss, np.mean([-math.log(row.probabilities[row.label]) for row in valid]))
@@ -85,8 +104,8 @@ def test_the_learning_curve_ends_at_the_loss_of_the_whole_model(boosted, example
     assert [row for row in curve if row.is_best] == [min(curve, key=lambda row: row.valid_loss)]
 
 
-def test_unused_features_have_no_importance(boosted, examples):
-    rows = classifiers.feature_importance(boosted, examples).orderBy("rank").collect()
+def test_unused_features_have_no_importance(spark, medium_dir, boosted, examples, shared_fit):
+    rows = queries.mode_permutation_importance(spark, medium_dir).orderBy("rank").collect()
     used = {FEATURE_NAMES[at] for at in boosted.used_features()}
     valid = classifiers.predictions(boosted.predict(examples.where("role = 'valid'")))
     assert rows == sorted(rows, key=lambda row: (-row.importance_mean, row.feature))
@@ -101,16 +120,16 @@ def test_the_network_learns_from_raw_readings(spark, medium_dir):
 
 
 def test_tuning_resumes_and_tests_only_the_winner(spark, small_dir, tmp_path):
-    trials = sorted(job.run_tuning_job(spark, small_dir, str(tmp_path), trials=2).collect())
+    trials = sorted(queries.tune_mode_classifier(spark, small_dir, str(tmp_path), trials=2).collect())
     records = {path: path.stat().st_mtime_ns for path in tmp_path.glob("progress/*/trial-*.json")}
     assert [trial.is_best for trial in trials] == [trial.test_auc is not None for trial in trials]
     assert sum(trial.is_best for trial in trials) == 1
-    assert sorted(job.run_tuning_job(spark, small_dir, str(tmp_path), trials=2).collect()) == trials
+    assert sorted(queries.tune_mode_classifier(spark, small_dir, str(tmp_path), trials=2).collect()) == trials
     assert [path.stat().st_mtime_ns for path in records] == list(records.values()) != []
 
 
 def test_the_job_picks_the_best_candidate(spark, medium_dir, tmp_path):
-    predicted = job.run_classification_job(spark, medium_dir, str(tmp_path), trials=2)
+    predicted = queries.classify_operating_modes(spark, medium_dir, str(tmp_path), trials=2)
     modes, shares = checked_predictions(predicted)
     version = VersionedFolder(spark, str(tmp_path)).current()
     report = version.read_report()
