@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from modelyard.functions.numeric import ColumnOrName, as_column, is_finite
 from modelyard.models.least_squares import minimise
 from modelyard.models.sums import sum_over_rows
+from modelyard.operators.cleaning import drop_invalid
+from modelyard.operators.joins import lookup_join
 from modelyard.operators.reshape import union_all
 from modelyard.operators.skew import by_group_size
 from modelyard.session import spread, task_count
@@ -64,6 +66,13 @@ def curve_fit_by_key(points: DataFrame) -> DataFrame:
     return by_group_size(marked, ["curve_id"], _fit_in_tasks, _fit_across_tasks)
 
 
+def curve_residuals(points: DataFrame) -> DataFrame:
+    """``curve_id`` and ``residual`` of every finite point of the curves that could be fitted."""
+    fits = curve_fit_by_key(points).where("status = 'ok'")
+    fitted = lookup_join(drop_invalid(points, ["x", "y"]), fits, ["curve_id"], "inner")
+    return fitted.select("curve_id", (F.col("y") - curve_value("x")).alias("residual"))
+
+
 def _fit_in_tasks(points: DataFrame) -> DataFrame:
     def fit_batch(curves: pa.RecordBatch) -> pa.RecordBatch:
         x, y = (field.to_numpy() for field in curves["points"].flatten().flatten())

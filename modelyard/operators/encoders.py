@@ -109,7 +109,7 @@ def power_log_features(columns: Sequence[str], skip_square: Collection[str] = ()
 
 
 def has_power_log_features(columns: Sequence[str]) -> Column:
-    """Whether all of ``power_log_features`` are defined, judged without computing them."""
+    """Whether all of ``power_log_features`` are defined, without computing them."""
     return F.expr(" AND ".join(f"`{name}` BETWEEN 0 AND {math.sqrt(sys.float_info.max)}D" for name in columns))
 
 

@@ -159,23 +159,22 @@ def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbers.agg(cells.alias("cells")).select(F.inline("cells"))
 
 
-def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
-    """Equal-width bins per column, empty ones included; the last bin also holds its upper edge."""
-    values = finite_values(df, columns).dropna()
+def histogram(df: DataFrame, by: Sequence[str], column: str, bins: int = 10) -> DataFrame:
+    """Equal-width bins per group, empty ones included; the last bin also holds its upper edge."""
+    values = df.select(*by, finite(column).cast("double").alias("value")).dropna()
     padding = F.when(varies("value"), 0.0).otherwise(0.5)
-    ranges = values.groupBy("column_name").agg(
-        (F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high")
-    )
-    # One row per named column, so the size of the broadcast is fixed by the call.
-    placed = values.join(F.broadcast(ranges), "column_name").withColumn(
-        "bin", F.expr(f"least({bins - 1}, floor(try_divide({bins} * (value - low), high - low)))")
-    )
-    counts = placed.groupBy("column_name", "low", F.expr(f"(high - low) / {bins} AS width")).agg(
-        F.expr("count(*) AS total"),
-        F.array(*(F.expr(f"count_if(bin = {number})") for number in range(bins))).alias("counts"),
+    ranges = values.groupBy(*by).agg((F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high"))
+    counts = (
+        lookup_join(values, ranges, by)
+        .withColumn("bin", F.expr(f"least({bins - 1}, floor(try_divide({bins} * (value - low), high - low)))"))
+        .groupBy(*by, "low", F.expr(f"(high - low) / {bins} AS width"))
+        .agg(
+            F.expr("count(*) AS total"),
+            F.array(*(F.expr(f"count_if(bin = {number})") for number in range(bins))).alias("counts"),
+        )
     )
     return counts.select("*", F.posexplode("counts").alias("bin", "n")).selectExpr(
-        "column_name",
+        *by,
         "bin",
         "low + bin * width AS lower_edge",
         "low + (bin + 1) * width AS upper_edge",

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.functions.numeric import is_finite
-from modelyard.models.curves import curve_fit_by_key, curve_value
-from modelyard.operators.cleaning import drop_invalid
-from modelyard.operators.joins import lookup_join
+from modelyard.models.curves import curve_fit_by_key, curve_residuals
 from modelyard.operators.metrics import residual_qq
 from modelyard.operators.ordered import running_sum
+from modelyard.operators.profiling import histogram
 from modelyard.plans.curves.job import run_extrapolation_job
 from modelyard.sources.scratch import scratch_path
 from modelyard.sources.tables import read_table
@@ -31,10 +30,12 @@ def fit_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def curve_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fitted curve's residual quantiles beside normal ones, to see whether only noise is left."""
     points = read_table(spark, data_dir, "curve_points")
-    fits = curve_fit_by_key(points).where("status = 'ok'")
-    fitted = lookup_join(drop_invalid(points, ["x", "y"]), fits, ["curve_id"], "inner")
-    residuals = fitted.withColumn("residual", fitted["y"] - curve_value("x"))
-    return residual_qq(residuals, ["curve_id"], "residual", sized_by=points)
+    return residual_qq(curve_residuals(points), ["curve_id"], "residual", sized_by=points)
+
+
+def curve_residual_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ten-bin histogram of each fitted curve's residuals."""
+    return histogram(curve_residuals(read_table(spark, data_dir, "curve_points")), ["curve_id"], "residual")
 
 
 def extrapolate_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

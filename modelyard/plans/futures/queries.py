@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from modelyard.functions.numeric import finite, present
+from modelyard.operators.profiling import describe_values
 from modelyard.plans.futures import candles, search
 from modelyard.plans.futures.job import run_search_job
 from modelyard.plans.futures.panel import CLOSES, SCALED, Panel
@@ -13,6 +15,12 @@ def _panel(spark: SparkSession, data_dir: str) -> Panel:
     return Panel.align(read_table(spark, data_dir, "futures_candles"))
 
 
+def describe_ticker_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, moments and exact quartiles of each ticker's raw closing prices."""
+    named = read_table(spark, data_dir, "futures_candles").where(present("ticker"))
+    return describe_values(named.withColumn("value", finite("close_price")), candles.TICKER)
+
+
 def resample_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly and daily mean closing prices of every ticker."""
     return candles.hourly_and_daily_means(read_table(spark, data_dir, "futures_candles"))
@@ -47,7 +55,7 @@ def cointegration_search(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def cointegration_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which delays link the tickers, judged by the fits with stationary residuals and small errors."""
+    """Which delays link the tickers, going by the fits with stationary residuals and small errors."""
     return search.screen(search.LagStudies.of(_panel(spark, data_dir)).passing_fits())
 
 

@@ -20,6 +20,7 @@ from modelyard.models.lag_sums import LagPairs
 from modelyard.operators.reshape import union_all
 from modelyard.operators.series import lag_features
 from modelyard.plans.futures.panel import BASKET, SCALED, Panel
+from modelyard.session import in_parallel
 from modelyard.sources.scratch import materialize
 
 # Each period with its first day, if any; the second one begins where prices changed their trend.
@@ -49,14 +50,14 @@ class LagStudies:
         cls, panel: Panel, grains: Sequence[str] = GRAINS, periods: Mapping[str, date | None] = PERIODS
     ) -> "LagStudies":
         """Resample and cut the panel. Residuals will be tested per clock hour."""
-        if len(grains) > 1:
+        if len(grains) > 1 or "raw" in grains:
             panel = Panel(materialize(panel.rows.select(*BASKET, "candle_time", *SCALED)), panel.baskets)
 
         def at_grain(grain: str) -> DataFrame:
-            rows = panel.rows.select(*BASKET, "candle_time", *SCALED) if grain == "raw" else panel.resampled(grain)
+            rows = panel.rows if grain == "raw" else materialize(panel.resampled(grain))
             return rows.toDF(*BASKET, "moment", *SERIES).withColumn("grain", F.lit(grain))
 
-        rows = materialize(union_all(map(at_grain, grains))).withColumn("day", F.to_date("moment"))
+        rows = union_all(in_parallel(panel.rows.sparkSession, at_grain, grains)).withColumn("day", F.to_date("moment"))
         reached = (F.when(F.col("day") >= first, name) if first else F.lit(name) for name, first in periods.items())
         # Times become whole hours and microseconds by plain arithmetic; ``timestampdiff`` would apply a zone.
         micros = "(unit * 60 + minute(moment)) * 60000000 + bigint(extract(SECOND FROM moment) * 1000000)"

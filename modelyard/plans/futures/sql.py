@@ -1,9 +1,15 @@
 """The futures queries as plain DuckDB SQL, which the tests compare them with."""
 
-from modelyard.plans.sql_text import each, united
+from modelyard.plans.sql_text import DESCRIPTION, each, united
 
 _USABLE = "SELECT * FROM futures_candles WHERE candle_time IS NOT NULL AND ticker IS NOT NULL AND isfinite(close_price)"
 
+TICKER_PRICE_DESCRIPTION = f"""
+SELECT basket_id, ticker, {DESCRIPTION}
+FROM (SELECT *, if(isfinite(close_price), close_price, NULL) AS v FROM futures_candles)
+WHERE ticker IS NOT NULL GROUP BY basket_id, ticker
+"""
+
 RESAMPLED_CANDLES = united(
     f"""SELECT basket_id, ticker, '{{0}}' AS grain, date_trunc('{{0}}', candle_time)::TIMESTAMP AS bucket_start,
         count(*) AS n_rows, avg(close_price) AS mean_close

@@ -7,8 +7,10 @@ the calendar, and all further steps share a single partitioning by hub.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.numeric import present
+from modelyard.functions.numeric import finite, present
 from modelyard.operators import series
+from modelyard.operators.profiling import describe_values
+from modelyard.operators.reshape import union_all
 
 HUB = ["hub_id"]
 WEEKS_PER_YEAR = 52
@@ -21,6 +23,17 @@ def daily_prices(quotes: DataFrame) -> DataFrame:
     return series.repair_sentinel(latest, HUB, "quote_date", "price")
 
 
+def describe_prices(quotes: DataFrame) -> DataFrame:
+    """Each hub's prices described at the ``stage`` ``raw``, zeros included, and again as ``repaired``."""
+    stages = {"raw": quotes, "repaired": daily_prices(quotes)}
+    values = union_all(
+        rows.select(*HUB, F.lit(stage).alias("stage"), finite("price").alias("value")) for stage, rows in stages.items()
+    )
+    # A hub has no more repaired prices than raw ones, which are much cheaper to count.
+    bound = quotes.withColumn("stage", F.explode(F.lit(list(stages))))
+    return describe_values(values, [*HUB, "stage"], sized_by=bound)
+
+
 def priced_weeks(daily: DataFrame) -> DataFrame:
     """``week_end``, ``n_quotes`` and the mean ``price`` of each week that has a price."""
     weeks = series.resample_mean(daily.where(present("price")), HUB, "quote_date", ["price"], "week")

@@ -28,6 +28,11 @@ def repair_zero_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.daily_prices(_quotes(spark, data_dir))
 
 
+def describe_hub_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, moments and exact quartiles of each hub's prices before and after the repair."""
+    return prices.describe_prices(_quotes(spark, data_dir))
+
+
 def quote_calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hub's quoted dates by weekday and by day of month, which shows its trading calendar."""
     dates = _quotes(spark, data_dir).select("hub_id", "quote_date").where(present("quote_date")).distinct()

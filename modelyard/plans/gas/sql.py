@@ -1,5 +1,7 @@
 """The gas queries as plain DuckDB SQL, which the tests compare them with."""
 
+from modelyard.plans.sql_text import DESCRIPTION
+
 REPAIRED_QUOTES = """
 WITH latest AS (
     SELECT hub_id, quote_date, if(isfinite(price) AND price != 0, price, NULL) AS price
@@ -16,6 +18,14 @@ SELECT hub_id, quote_date,
 FROM flanked
 """
 
+HUB_PRICE_DESCRIPTION = f"""
+SELECT hub_id, stage, {DESCRIPTION}
+FROM (
+    SELECT hub_id, 'raw' AS stage, if(isfinite(price), price, NULL) AS v FROM gas_quotes
+    UNION ALL SELECT hub_id, 'repaired', price FROM ({REPAIRED_QUOTES}))
+GROUP BY hub_id, stage
+"""
+
 QUOTE_CALENDAR_COUNTS = """
 SELECT hub_id, calendar_part, part_value::INT AS part_value, count(DISTINCT quote_date) AS n_dates
 FROM (

@@ -66,7 +66,7 @@ def listing_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-bin histograms of the numeric attributes."""
-    return profiling.histogram(_listings(spark, data_dir), NUMBERS)
+    return profiling.histogram(profiling.finite_values(_listings(spark, data_dir), NUMBERS), ["column_name"], "value")
 
 
 def listing_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Which operating mode a piece of equipment is in, judged from segments of its telemetry."""
+"""Which operating mode a piece of equipment is in, told from segments of its telemetry."""

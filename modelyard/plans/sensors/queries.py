@@ -1,6 +1,7 @@
 """Sensor queries over a folder of input tables."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +49,9 @@ def pack_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.pack_sensors(_segments(spark, data_dir))
 
 
-def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six statistics of each of the nine sensors for every sound signal."""
-    columns = (f"statistics[{at}] AS {name}" for at, name in enumerate(FEATURE_NAMES))
+def segment_features(spark: SparkSession, data_dir: str, statistics: Collection[str] = STATISTICS) -> DataFrame:
+    """Six statistics, or the chosen ones, of each of the nine sensors for every sound signal."""
+    columns = (f"statistics[{FEATURE_NAMES.index(name)}] AS {name}" for name in segments.feature_names(statistics))
     return segments.summarise_segments(_segments(spark, data_dir)).selectExpr("segment_id", "split", "mode", *columns)
 
 

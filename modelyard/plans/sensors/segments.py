@@ -1,5 +1,7 @@
 """Checking, reshaping and summarising telemetry segments. A segment is one row, so nothing is shuffled."""
 
+from collections.abc import Collection
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,11 @@ FEATURE_NAMES = [f"x{sensor}_{statistic}" for sensor in range(SENSORS) for stati
 SEGMENTS_PER_BLOCK = 128
 
 
+def feature_names(statistics: Collection[str]) -> list[str]:
+    """The features that are one of these statistics, for all sensors."""
+    return [name for name in FEATURE_NAMES if name.split("_")[1] in statistics]
+
+
 def has_full_shape() -> Column:
     """Whether ``samples`` has all its steps and each step all its sensors."""
     complete = f"array_size(samples) = {STEPS} AND forall(samples, step -> array_size(step) = {SENSORS})"

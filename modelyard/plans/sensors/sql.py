@@ -1,6 +1,6 @@
 """The sensor queries as plain DuckDB SQL, which the tests compare them with."""
 
-from modelyard.plans.sql_text import each
+from modelyard.plans.sql_text import DESCRIPTION, each
 
 _MODE = "CASE WHEN list_sort(onehot) = [0, 0, 0, 0, 0, 1] THEN (list_position(onehot, 1) - 1)::INT END"
 
@@ -58,9 +58,7 @@ _PER_SENSOR = each("max({0}) FILTER (sensor = {{0}}) AS x{{0}}_{0}", ["mean", "s
 SEGMENT_FEATURES = f"SELECT segment_id, split, mode, {each(_PER_SENSOR, range(9))} FROM ({_STATISTICS}) GROUP BY ALL"
 
 SEGMENT_FEATURE_DESCRIPTION = f"""
-SELECT 'x' || sensor || '_' || statistic AS feature, count(v) AS n, count(*) - count(v) AS n_missing,
-    avg(v) AS mean_value, stddev_samp(v) AS std_value, min(v) AS min_value, quantile_cont(v, 0.25) AS q25,
-    median(v) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max_value
+SELECT 'x' || sensor || '_' || statistic AS feature, {DESCRIPTION}
 FROM ({_STATISTICS}) UNPIVOT INCLUDE NULLS (v FOR statistic IN (mean, std, min, max, skew, kurtosis))
 WHERE split = 'train' GROUP BY feature
 """

@@ -2,6 +2,11 @@
 
 from collections.abc import Iterable
 
+# The figures that describe a column ``v`` of finite numbers and nulls.
+DESCRIPTION = """count(v) AS n, count(*) - count(v) AS n_missing, avg(v) AS mean_value, stddev_samp(v) AS std_value,
+    min(v) AS min_value, quantile_cont(v, 0.25) AS q25, median(v) AS q50, quantile_cont(v, 0.75) AS q75,
+    max(v) AS max_value"""
+
 
 def each(template: str, names: Iterable[object]) -> str:
     """The template filled in with every name, separated by commas."""
