@@ -135,11 +135,15 @@ def one_vs_one_auc(df: DataFrame, keys: Sequence[str], label: str, scores: str,
 
 def pooled_auc(df: DataFrame, keys: Sequence[str], label: str, scores: str) -> DataFrame:
     """One ``auc`` over all row-and-class scores together, those of the true classes being positive."""
-    stored = Stored.write(df.select(*keys, label, scores))
-    cells = stored.rows.select(*keys, label, F.posexplode(scores).alias("at", "score")).select(
-        *keys, (F.col("at") != F.col(label)).cast("int").alias("label"), F.lit(0).alias("scored"), "score"
+    cells = df.select(*keys, F.col(label).alias("label"), F.posexplode(scores).alias("scored", "score"))
+    ties = (
+        cells.where(present("score"))
+        .groupBy(*keys, "score")
+        .agg(F.expr("count_if(label = scored) AS own"), F.expr("count_if(label != scored) AS rivals"))
     )
-    return _directed_auc(cells, keys, 2, cells).groupBy(*keys).agg(F.max("auc").alias("auc"))
+    ranked = running_sum(ties, keys, ["score"], {"upto": "rivals"}, sized_by=cells)
+    auc = F.expr("try_divide(sum(own * (upto - rivals / 2)), double(sum(own)) * sum(rivals))")
+    return ranked.groupBy(*keys).agg(auc.alias("auc"))
 
 
 def _directed_auc(cells: DataFrame, keys: Sequence[str], classes: int, sized_by: SizeBound) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import literal_array, ordered_list
 from modelyard.functions.numeric import ColumnOrName, as_column
+from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordered import running_sum
 from modelyard.operators.skew import HeavyGroups, SizeBound, group_key
 from modelyard.session import max_group_rows
-from modelyard.sources.scratch import Stored, materialize
+from modelyard.sources.scratch import materialize
 
 # Pivots from s random values lie sqrt(this / s) to either side of a share. By the Dvoretzky-Kiefer-Wolfowitz
 # inequality they then fail to enclose its quantile with a chance below 1e-17.
@@ -88,15 +89,13 @@ def _onto_pivots(
 
     def pivots(name: str) -> Column:
         """A low and a high pivot per share; one that would lie beyond the draws is infinite."""
-        size = f"size(`{name}`)"
-        ends = (("floor", "-", "-inf"), ("ceil", "+", "inf"))
-        listed = (
-            f"coalesce(get(`{name}`, int({whole}({share}D * {size} {sign} sqrt({PIVOT_SAFETY} * {size})) {sign} 1)),"
-            f" double('{beyond}'))"
-            for share in sorted(shares)
-            for whole, sign, beyond in ends
-        )
-        return F.expr(f"array({', '.join(listed)})").alias(f"_pivots_{name}")
+        size = F.size(name)
+        margin = F.sqrt(PIVOT_SAFETY * size) + 1
+        listed = []
+        for share in sorted(shares):
+            listed.append(F.coalesce(F.get(name, F.floor(share * size - margin).cast("int")), F.lit(-math.inf)))
+            listed.append(F.coalesce(F.get(name, F.ceil(share * size + margin).cast("int")), F.lit(math.inf)))
+        return F.array(*listed).alias(f"_pivots_{name}")
 
     def moved(name: str) -> Column:
         number, own = numbers[name], F.col(f"_pivots_{name}")
@@ -105,8 +104,8 @@ def _onto_pivots(
             result = result.when(number <= own[at + 1], F.greatest(number, own[at]))
         return result.otherwise(own[2 * len(shares) - 1])
 
-    stored = Stored.write(found.select(group_key(heavy.keys).alias("_pivot_key"), *map(pivots, numbers)))
-    rows = df.join(stored.for_join(), group_key(heavy.keys) == F.col("_pivot_key"), "left")
+    key = group_key(heavy.keys).alias("_pivot_key")
+    rows = lookup_join(df.select("*", key), found.select(key, *map(pivots, numbers)), ["_pivot_key"])
     return rows, {name: moved(name) for name in numbers}
 
 

@@ -9,6 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,9 +32,17 @@ POINTS_PER_SWEEP = 1_000_000
 
 SCHEMA = "scene_id bigint, track_a bigint, track_b bigint, warping_distance double, frechet_distance double"
 
-# Both distances along one edge of a table, its corner first; None stands for the table's outer border.
-Edge = np.ndarray | None
-Block = tuple[np.ndarray, np.ndarray, Edge, Edge]
+
+class Block(NamedTuple):
+    """Part of a table: the points ``down`` its rows and ``across`` its columns, and the edges that lead into it.
+
+    An edge holds both distances for the corner and each cell along it. None stands for the table's border.
+    """
+
+    down: np.ndarray
+    across: np.ndarray
+    top: np.ndarray | None = None
+    left: np.ndarray | None = None
 
 
 def pack_sequences(points: DataFrame) -> Tracks:
@@ -52,7 +61,7 @@ def scene_alignments(tracks: Tracks) -> DataFrame:
                 paths = [tile.track(at) for at in range(len(tile))]
                 for one, two in ((at, other) for at, partners in tile.meetings() for other in partners.tolist()):
                     shorter, longer = sorted((paths[one], paths[two]), key=len)
-                    yield (tile.row["scene_id"], *sorted((ids[one], ids[two]))), (shorter, longer, None, None)
+                    yield (tile.row["scene_id"], *sorted((ids[one], ids[two]))), Block(shorter, longer)
 
         for some in batched(pairs(), PAIRS_PER_BATCH):
             keys, blocks = zip(*some)
@@ -66,80 +75,82 @@ def scene_alignments(tracks: Tracks) -> DataFrame:
 
 
 def _align_long_pairs(tracks: Tracks) -> Iterator[DataFrame]:
+    """The results of the pairs with a long track, as each diagonal of blocks finishes some of them."""
     pair = ["scene_a", "track_a", "scene_b", "track_b", "pieces_a", "pieces_b"]
-    cell = [*pair, "piece_a", "piece_b"]
+    place = [*pair, "piece_a", "piece_b"]
+
+    def block_of(row: tuple) -> Block:
+        edges = (None if edge is None else edge.reshape(2, -1) for edge in (row.top_edge, row.left_edge))
+        return Block(np.column_stack([row.xs_a, row.ys_a]), np.column_stack([row.xs_b, row.ys_b]), *edges)
 
     def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            blocks = [
-                (
-                    np.column_stack([row.xs_a, row.ys_a]),
-                    np.column_stack([row.xs_b, row.ys_b]),
-                    *(None if edge is None else edge.reshape(2, -1) for edge in (row.top, row.side)),
-                )
-                for row in frame.itertuples()
-            ]
-            order, bottoms, ends = zip(*((at, bottom.ravel(), end.ravel()) for at, bottom, end in _fill_blocks(blocks)))
-            yield frame[cell].iloc[list(order)].assign(bottom=list(bottoms), end=list(ends))
-
-    schema = ", ".join([*(f"{name} bigint" for name in cell), "bottom array<double>", "`end` array<double>"])
-    no_edge = "CAST(NULL AS array<double>)"
+            order, bottoms, rights = zip(*_fill_blocks([block_of(row) for row in frame.itertuples()]))
+            edges = {"bottom_edge": list(map(np.ravel, bottoms)), "right_edge": list(map(np.ravel, rights))}
+            yield frame[place].iloc[list(order)].assign(**edges)
+
+    schema = ", ".join(f"{name} bigint" for name in place) + ", bottom_edge array<double>, right_edge array<double>"
+    border = F.lit(None).cast("array<double>")
+    first = F.lit(0).cast("bigint")
     pairs = materialize(tracks.long_pairs())
-    ready = pairs.selectExpr(*pair, "0L AS piece_a", "0L AS piece_b", f"{no_edge} AS top", f"{no_edge} AS side")
-    last_waves = {row[0] for row in pairs.selectExpr("pieces_a + pieces_b - 2").distinct().collect()}
-    for wave in range(max(last_waves, default=-1) + 1):
+    ready = pairs.withColumns({"piece_a": first, "piece_b": first, "top_edge": border, "left_edge": border})
+    last_diagonals = {row[0] for row in pairs.selectExpr("pieces_a + pieces_b - 2").distinct().collect()}
+    for diagonal in range(max(last_diagonals, default=-1) + 1):
         filled = materialize(tracks.with_pieces(ready).mapInPandas(fill, schema))
-        if wave in last_waves:
-            yield filled.where(f"pieces_a + pieces_b - 2 = {wave}").selectExpr(
+        if diagonal in last_diagonals:
+            yield filled.where(f"pieces_a + pieces_b - 2 = {diagonal}").selectExpr(
                 "scene_a AS scene_id",
                 "track_a",
                 "track_b",
-                "element_at(bottom, int(size(bottom) / 2)) AS warping_distance",
-                "element_at(bottom, -1) AS frechet_distance",
+                "element_at(bottom_edge, int(size(bottom_edge) / 2)) AS warping_distance",
+                "element_at(bottom_edge, -1) AS frechet_distance",
             )
-        onward = "stack(2, piece_a + 1, piece_b, bottom, NULL, piece_a, piece_b + 1, NULL, `end`)"
+        onward = "stack(2, piece_a + 1, piece_b, bottom_edge, NULL, piece_a, piece_b + 1, NULL, right_edge)"
         ready = (
-            filled.selectExpr(*pair, f"{onward} AS (piece_a, piece_b, top, side)")
+            filled.selectExpr(*pair, f"{onward} AS (piece_a, piece_b, top_edge, left_edge)")
             .where("piece_a < pieces_a AND piece_b < pieces_b")
-            .groupBy(*cell)
-            .agg(F.any_value("top", True).alias("top"), F.any_value("side", True).alias("side"))
+            .groupBy(*place)
+            .agg(*(F.any_value(edge, ignoreNulls=True).alias(edge) for edge in ("top_edge", "left_edge")))
         )
 
 
 def _fill_blocks(blocks: Sequence[Block]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each block's number with its bottom and right edge. Blocks of similar size are swept together."""
-    classes = np.ceil(2 * np.log2([(len(a), len(b)) for a, b, *_ in blocks]).clip(3)).astype(int)
+    shapes = [(len(block.down), len(block.across)) for block in blocks]
+    padded = 2 ** (np.ceil(2 * np.log2(shapes).clip(3)) / 2)
     alike = defaultdict(list)
-    for at, size_class in enumerate(classes.tolist()):
-        alike[tuple(size_class)].append(at)
-    for (rows, columns), numbers in alike.items():
-        shorter, longer = sorted((2 ** (rows / 2), 2 ** (columns / 2)))
-        together = math.ceil(min(CELLS_PER_STEP / shorter, POINTS_PER_SWEEP / longer))
+    for at, shape in enumerate(padded.tolist()):
+        alike[tuple(shape)].append(at)
+    for shape, numbers in alike.items():
+        together = math.ceil(min(CELLS_PER_STEP / min(shape), POINTS_PER_SWEEP / max(shape)))
         for some in batched(numbers, together):
             yield from zip(some, *_sweep([blocks[at] for at in some]))
 
 
-def _sweep(blocks: Sequence[Block]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    heights, widths = np.array([(len(a), len(b)) for a, b, *_ in blocks]).T
-    rows = heights.max()
-    columns = widths.max()
-    count = len(blocks)
-    each = np.arange(len(blocks))
-    down = np.zeros((2, rows, count))
-    across = np.zeros((2, columns, count))
-    top = np.full((2, columns + 1, count), np.inf)
-    side = np.full((2, rows + 1, count), np.inf)
-    for at, (a, b, above, beside) in enumerate(blocks):
-        down[:, : len(a), at], across[:, : len(b), at] = a.T, b.T
-        if above is not None:
-            top[:, : len(b) + 1, at] = above
-        if beside is not None:
-            side[:, : len(a) + 1, at] = beside
-        if above is None and beside is None:
+def _side_by_side(blocks: Sequence[Block], rows: int, columns: int) -> Block:
+    """The blocks padded to one size and stacked along a last axis; padding never feeds a real cell."""
+    down, across = (np.zeros((2, length, len(blocks))) for length in (rows, columns))
+    left, top = (np.full((2, length + 1, len(blocks)), np.inf) for length in (rows, columns))
+    for at, block in enumerate(blocks):
+        down[:, : len(block.down), at] = block.down.T
+        across[:, : len(block.across), at] = block.across.T
+        if block.top is not None:
+            top[:, : len(block.across) + 1, at] = block.top
+        if block.left is not None:
+            left[:, : len(block.down) + 1, at] = block.left
+        if block.top is None and block.left is None:
             top[:, 0, at] = 0
+    return Block(down, across, top, left)
+
 
-    older, old, new = np.full((3, 2, rows + 1, count), np.inf)
-    bottoms, ends = np.empty((2, 2, rows + columns + 1, count))
+def _sweep(blocks: Sequence[Block]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The blocks' bottom and right edges. Only three diagonals are held, each indexed by distance and row."""
+    heights, widths = np.array([(len(block.down), len(block.across)) for block in blocks]).T
+    rows, columns = heights.max(), widths.max()
+    down, across, top, left = _side_by_side(blocks, rows, columns)
+    each = np.arange(len(blocks))
+    older, old, new = np.full((3, 2, rows + 1, len(blocks)), np.inf)
+    bottoms, rights = np.empty((2, 2, rows + columns + 1, len(blocks)))
     for diagonal in range(rows + columns + 1):
         first = max(diagonal - columns, 1)
         stop = min(diagonal, rows + 1)
@@ -147,18 +158,19 @@ def _sweep(blocks: Sequence[Block]) -> tuple[list[np.ndarray], list[np.ndarray]]
             offset = down[:, first - 1 : stop - 1] - across[:, diagonal - stop : diagonal - first][:, ::-1]
             gap = np.sqrt(np.square(offset, out=offset).sum(axis=0))
             best = np.minimum(old[:, first - 1 : stop - 1], old[:, first:stop], out=new[:, first:stop])
-            np.minimum(best, older[:, first - 1 : stop - 1], out=best)
-            best[0] += gap
-            np.maximum(best[1], gap, out=best[1])
+            warping, frechet = np.minimum(best, older[:, first - 1 : stop - 1], out=best)
+            warping += gap
+            np.maximum(frechet, gap, out=frechet)
         if diagonal <= columns:
             new[:, 0] = top[:, diagonal]
         if 0 < diagonal <= rows:
-            new[:, diagonal] = side[:, diagonal]
+            new[:, diagonal] = left[:, diagonal]
+        # Each block notes the cells of its own last row and column; the rest is cut away below.
         bottoms[:, diagonal] = new[:, heights, each]
-        ends[:, diagonal] = new[:, (diagonal - widths) % (rows + 1), each]
+        rights[:, diagonal] = new[:, (diagonal - widths) % (rows + 1), each]
         older, old, new = old, new, older
-    sizes = list(enumerate(zip(heights.tolist(), widths.tolist())))
+    shapes = list(enumerate(zip(heights.tolist(), widths.tolist())))
     return (
-        [bottoms[:, height : height + width + 1, at] for at, (height, width) in sizes],
-        [ends[:, width : height + width + 1, at] for at, (height, width) in sizes],
+        [bottoms[:, height : height + width + 1, at] for at, (height, width) in shapes],
+        [rights[:, width : height + width + 1, at] for at, (height, width) in shapes],
     )
