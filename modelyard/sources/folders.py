@@ -3,8 +3,8 @@
 import hashlib
 import json
 import uuid
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -67,6 +67,17 @@ def make_transient_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder in ``parent`` that lasts for the length of a block."""
+    path = make_transient_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system, location = _resolve(spark, path)
+        system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a new JSON file that readers see whole or not at all."""
     system, location = _resolve(spark, path)

@@ -8,13 +8,15 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.session import is_local, max_broadcast_bytes
-from modelyard.sources.folders import make_transient_folder, stored_bytes, stored_rows
+from modelyard.sources.folders import make_transient_folder, stored_bytes, stored_rows, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -54,6 +56,13 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the space is freed after the block, so results must be written within it."""
+    with temporary_folder(df.sparkSession, checkpoint_folder(df.sparkSession)) as folder:
+        yield materialize(df, f"{folder}/table")
+
+
 @dataclass(frozen=True)
 class Stored:
     """A written table with its measured size, from which joins decide whether to broadcast it."""
