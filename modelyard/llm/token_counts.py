@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 from modelyard.llm.arrays import offsets_of, owners_of, ranges, runs, segment_sums
 from modelyard.llm.batches import Columns, map_texts
@@ -17,6 +18,8 @@ from modelyard.llm.text import text_bytes
 
 # How byte-level tokenizers cut a text into pre-tokens, across which nothing is merged.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# Libraries disagree on whether the newest characters are letters, so texts with one are cut by the file's own library.
+NOVEL_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
 # Bytes that vocabulary files write as the character of the same number; the others follow from 256 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -57,9 +60,9 @@ class Vocabulary:
         """How many tokens each text has; the string of a special token is one."""
         special = regex.compile("|".join(map(regex.escape, self.special_tokens)) or "(?!)")
         pre_tokens, n_special = [], []
-        for text in texts.to_pylist():
-            parts = special.split(text)
-            pre_tokens.append(pa.array([token for part in parts for token in PRE_TOKEN.findall(part)], pa.string()))
+        for text, is_novel in zip(texts.to_pylist(), pc.match_substring_regex(texts, NOVEL_CHARACTER).to_pylist()):
+            parts, cut = special.split(text), _cut_by_library if is_novel else PRE_TOKEN.findall
+            pre_tokens.append(pa.array([token for part in parts for token in cut(part)], pa.string()))
             n_special.append(len(parts) - 1)
         coded = pa.concat_arrays(pre_tokens).dictionary_encode()
         survivors = self._surviving_symbols(coded.dictionary)[coded.indices.to_numpy()]
@@ -93,6 +96,10 @@ class Vocabulary:
         return lengths
 
 
+def _cut_by_library(text: str) -> list[str]:
+    return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+
+
 def _without_overlaps(positions: np.ndarray) -> np.ndarray:
     """Of pairs at consecutive positions, as in ``aaaa``, every second one from the left."""
     _, sizes = runs(positions - np.arange(len(positions)))
