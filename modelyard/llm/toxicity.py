@@ -22,6 +22,10 @@ from modelyard.sources.scratch import Stored, materialize
 
 # A word's beginning is a feature too, so that inflections and compounds of a learnt word count.
 STEM_BYTES = 6
+# Standard errors by which a feature must stand out to get a weight.
+MIN_EVIDENCE = 3
+# The share of the penalties that falls on the intercept and on earlier categories, which were not picked by chance.
+LEAST_DOUBT = 0.01
 
 
 @dataclass(frozen=True)
@@ -30,15 +34,16 @@ class ChainTraining:
 
     It learns from whole texts: a sample of at most ``max_rows`` labelled documents, thinned further if together
     they have more than about ``max_features`` features. Each model weighs the ``vocabulary`` features that tell
-    most about its category, under a ``lasso`` and a ``ridge`` penalty on the summed log loss.
+    most about its category, under a ``lasso`` and a ``ridge`` penalty on the summed log loss. Features with
+    more evidence are penalised less (Zou, 2006), since among very many some stand out a little by chance.
     """
 
     max_rows: int = 20_000
     max_features: int = 8_000_000
     folds: int = 3
     vocabulary: int = 2000
-    lasso: float = 0.5
-    ridge: float = 0.05
+    lasso: float = 0.1
+    ridge: float = 1.0
     steps: int = 400
 
 
@@ -53,17 +58,18 @@ class LinearModel:
     def fit(cls, texts: Ragged, earlier: np.ndarray, labels: np.ndarray, training: ChainTraining) -> "LinearModel":
         """Accelerated proximal gradient descent (Beck and Teboulle, 2009) on the rows whose label is not NaN."""
         known, positive = ~np.isnan(labels), labels == 1
-        features = _telling_features(texts, known, positive, training.vocabulary)
+        features, evidence = _telling_features(texts, known, positive, training.vocabulary)
         rows, columns, values = _design(features, texts, earlier)
         values = values * known[rows]
-        width = 1 + earlier.shape[1] + len(features)
+        doubt = np.concatenate([np.full(1 + earlier.shape[1], LEAST_DOUBT), (MIN_EVIDENCE / evidence) ** 2])
+        width, ridge = len(doubt), training.ridge * doubt
         # A diagonal bound on the loss's curvature gives each weight a safe step of its own.
-        steps = 1 / (np.bincount(columns, values * np.bincount(rows, values)[rows], width) / 4 + training.ridge)
-        shrinkage = training.lasso * steps * (np.arange(width) > 0)
+        steps = 1 / (np.bincount(columns, values * np.bincount(rows, values)[rows], width) / 4 + ridge)
+        shrinkage = training.lasso * doubt * steps
         weights = ahead = np.zeros(width)
         for step in range(training.steps):
             errors = _sigmoid(np.bincount(rows, values * ahead[columns], len(texts))) - positive
-            moved = ahead - steps * (np.bincount(columns, values * errors[rows], width) + training.ridge * ahead)
+            moved = ahead - steps * (np.bincount(columns, values * errors[rows], width) + ridge * ahead)
             weights, before = moved - moved.clip(-shrinkage, shrinkage), weights
             ahead = weights + step / (step + 3) * (weights - before)
         return cls(features, weights)
@@ -155,8 +161,10 @@ def _features(texts: pa.Array) -> Ragged:
     return Ragged(both.ravel(), 2 * terms.offsets).as_sets()
 
 
-def _telling_features(texts: Ragged, known: np.ndarray, positive: np.ndarray, wanted: int) -> pd.Index:
-    """The features whose share of positive rows lies most standard errors, and at least three, above the average."""
+def _telling_features(
+    texts: Ragged, known: np.ndarray, positive: np.ndarray, wanted: int
+) -> tuple[pd.Index, np.ndarray]:
+    """The features with most evidence: standard errors by which their share of positive rows exceeds the average."""
 
     def sorted_features(rows: np.ndarray) -> np.ndarray:
         return np.sort(texts.values[np.repeat(rows, texts.sizes)])
@@ -168,7 +176,8 @@ def _telling_features(texts: Ragged, known: np.ndarray, positive: np.ndarray, wa
     rate = (positive.sum() + 1) / (known.sum() + 2)
     evidence = (hits - 0.5 - holders * rate) / np.sqrt(holders * rate * (1 - rate))
     best = np.argsort(-evidence, kind="stable")[:wanted]
-    return pd.Index(candidates[best[evidence[best] >= 3]])
+    best = best[evidence[best] >= MIN_EVIDENCE]
+    return pd.Index(candidates[best]), evidence[best]
 
 
 def _design(features: pd.Index, texts: Ragged, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
