@@ -4,11 +4,11 @@ Models read an array column ``features`` and add ``prediction`` or ``probabiliti
 """
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -17,52 +17,75 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import normalised
 from modelyard.models.training import TrainingSet
-from modelyard.operators.metrics import SMALLEST_PROBABILITY
+from modelyard.operators.metrics import log_loss, one_vs_one_auc
 from modelyard.session import in_parallel
 from modelyard.sources.folders import read_json, write_json
 
-# Without validation rows nothing can stop a model early, so it gets no more trees than this.
-UNVALIDATED_TREES = 10
 # Squared loss can put a class at or below 0; it keeps this much instead.
 SMALLEST_SHARE = 1e-4
+# So many rows times rounds are turned into probabilities at a time.
+STAGED_ROWS = 2**17
+
+Ensemble = GBTClassificationModel | GBTRegressionModel
 
 
 @dataclass(frozen=True)
 class Boosting:
     """Settings of a boosted model.
 
-    Training stops at the first tree that lowers the validation loss by less than the share ``tolerance``.
+    Training goes on until ``patience`` rounds in a row fail to beat the best validation score, and keeps the
+    rounds up to that best one. Without validation rows it runs to ``max_trees``.
     """
 
     max_depth: int = 5
     learning_rate: float = 0.1
     max_trees: int = 500
+    patience: int = 20
     min_leaf_rows: int = 1
     feature_fraction: float = 1.0
-    tolerance: float = 0.01
     bins: int = 32
     seed: int = 128
 
-    def mllib_params(self, data: TrainingSet, squared_loss: bool) -> dict:
-        """The same settings as arguments of MLlib's estimators."""
-        params = {
-            "featuresCol": "vector",
-            "weightCol": "weight",
-            "maxDepth": self.max_depth,
+    def fit_trees(self, data: TrainingSet, label: str, n_trees: int, squared_loss: bool) -> Ensemble:
+        """Exactly ``n_trees`` trees that learn the expression ``label`` from the training rows."""
+        learner = (GBTRegressor if squared_loss else GBTClassifier)(
+            featuresCol="vector",
+            weightCol="weight",
+            maxDepth=self.max_depth,
             # MLlib fits trees to twice the residual under squared loss.
-            "stepSize": self.learning_rate / 2 if squared_loss else self.learning_rate,
-            "maxIter": self.max_trees if data.n_valid else min(self.max_trees, UNVALIDATED_TREES),
-            "minInstancesPerNode": self.min_leaf_rows,
-            "featureSubsetStrategy": "all" if self.feature_fraction >= 1 else str(self.feature_fraction),
-            "validationTol": self.tolerance,
-            "maxBins": self.bins,
-            "seed": self.seed,
-        }
-        return params | ({"validationIndicatorCol": "is_valid"} if data.n_valid else {})
+            stepSize=self.learning_rate / 2 if squared_loss else self.learning_rate,
+            maxIter=n_trees,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy="all" if self.feature_fraction >= 1 else str(self.feature_fraction),
+            maxBins=max(self.bins, data.widest_arity),
+            seed=self.seed,
+        )
+        with data.turns:
+            return learner.fit(data.rows.where("NOT is_valid").withColumn("label", F.expr(f"double({label})")))
 
 
-def _with_vector(df: DataFrame) -> DataFrame:
-    return df.withColumn("vector", array_to_vector(F.col("features")))
+def grow[Model](
+    fit: Callable[[int], Model], losses: Callable[[Model], Sequence[float]], settings: Boosting
+) -> tuple[Model, list[float]]:
+    """A model that is long enough for patience to run out, and its validation loss in each round until then.
+
+    MLlib can neither wait for a better round nor extend a model, so ever longer models are fitted; each begins
+    with the trees of the one before.
+    """
+    length = min(settings.patience * 3 // 2 + 1, settings.max_trees)
+    while True:
+        model = fit(length)
+        curve, best = losses(model), 0
+        for at, loss in enumerate(curve):
+            best = at if loss < curve[best] else best
+            if at - best == settings.patience or at + 1 == settings.max_trees:
+                return model, list(curve[: at + 1])
+        length = min(2 * best + settings.patience + 1, settings.max_trees)
+
+
+def best_round(curve: Sequence[float]) -> int:
+    """How many rounds give the lowest loss; ties go to the fewest."""
+    return int(np.argmin(curve)) + 1
 
 
 @dataclass(frozen=True)
@@ -72,11 +95,21 @@ class BoostedRegressor:
     trees: GBTRegressionModel
 
     @classmethod
-    def fit(cls, data: TrainingSet, settings: Boosting) -> "BoostedRegressor":
-        """Learn from the training rows, stopping early on the validation rows."""
+    def fit(
+        cls, data: TrainingSet, settings: Boosting, label: str = "label", keep_all: bool = False
+    ) -> "BoostedRegressor":
+        """Learn from the training rows; ``keep_all`` also keeps the trees that were tried after the best one."""
         if not data.n_train:
             raise ValueError("there are no training rows")
-        return cls(GBTRegressor(**settings.mllib_params(data, squared_loss=True)).fit(data.rows))
+
+        def of_length(n_trees: int) -> "BoostedRegressor":
+            return cls(settings.fit_trees(data, label, n_trees, squared_loss=True))
+
+        if not data.n_valid:
+            return of_length(settings.max_trees)
+        valid = data.rows.where("is_valid").withColumn("label", F.expr(f"double({label})"))
+        model, curve = grow(of_length, lambda model: model.staged_rmse(valid), settings)
+        return cls(_first_trees(model.trees, len(curve) if keep_all else best_round(curve)))
 
     @property
     def n_trees(self) -> int:
@@ -91,9 +124,8 @@ class BoostedRegressor:
         """Add ``prediction``."""
         return self.trees.transform(_with_vector(df)).drop("vector")
 
-    def staged_rmse(self, df: DataFrame) -> list[float]:
-        """The root mean squared error against ``label`` after each tree, in one pass."""
-        rows = _with_vector(df).withColumn("weight", F.lit(1.0))
+    def staged_rmse(self, rows: DataFrame) -> list[float]:
+        """The root mean squared error over rows of a training set after each tree, in one pass."""
         return np.sqrt(self.trees.evaluateEachIteration(rows, "squared")).tolist()
 
     def save(self, path: str) -> None:
@@ -112,28 +144,51 @@ class BoostedClassifier:
 
     Logistic loss suits classes that separate well; the members' log odds then go through a softmax. Squared
     loss starts each class at its share of the rows rather than approaching it tree by tree, which suits rare
-    classes and weak signals.
+    classes and weak signals. A class without training rows has no member.
     """
 
     classes: int
-    members: dict[int, GBTClassificationModel | GBTRegressionModel]
+    members: dict[int, Ensemble]
     squared_loss: bool
 
     @classmethod
-    def fit(cls, data: TrainingSet, settings: Boosting, squared_loss: bool = False) -> "BoostedClassifier":
-        """Fit the members at the same time; a class without training rows gets none."""
-        params = settings.mllib_params(data, squared_loss)
+    def of_length(
+        cls, data: TrainingSet, settings: Boosting, n_trees: int | Mapping[int, int], squared_loss: bool = False
+    ) -> "BoostedClassifier":
+        """Members with a given number of trees, the same for all or one by class."""
 
-        def fit_member(number: int) -> GBTClassificationModel | GBTRegressionModel:
-            if squared_loss:
-                learner = GBTRegressor(**params, predictionCol=f"_member_{number}")
-            else:
-                learner = GBTClassifier(**params, predictionCol="").setProbabilityCol("")
-                learner.setRawPredictionCol(f"_member_{number}")
-            return learner.fit(data.rows.withColumn("label", F.expr(f"CAST(label = {number} AS double)")))
+        def fit_member(number: int) -> Ensemble:
+            length = n_trees if isinstance(n_trees, int) else n_trees[number]
+            return settings.fit_trees(data, f"label = {number}", length, squared_loss)
+
+        return cls._of_members(data, fit_member, squared_loss)
+
+    @classmethod
+    def fit_by_auc(cls, data: TrainingSet, settings: Boosting) -> tuple["BoostedClassifier", list[float]]:
+        """Logistic members that stop together on validation AUC, and that AUC in every round that was tried.
+
+        AUC needs two classes among the validation rows; with one, log loss decides and no scores are returned.
+        """
+        if not (data.n_train and data.n_valid):
+            return cls.of_length(data, settings, settings.max_trees), []
+        valid = data.rows.where("is_valid")
 
+        def losses(model: "BoostedClassifier") -> list[float]:
+            return [-auc for auc in model.staged_auc(valid)] if data.valid_varies else model.staged_log_loss(valid)
+
+        model, curve = grow(lambda n_trees: cls.of_length(data, settings, n_trees), losses, settings)
+        kept = {number: _first_trees(member, best_round(curve)) for number, member in model.members.items()}
+        return replace(model, members=kept), [-loss for loss in curve] if data.valid_varies else []
+
+    @classmethod
+    def fit_shares(cls, data: TrainingSet, settings: Boosting) -> "BoostedClassifier":
+        """Members under squared loss, each of which stops on its own validation error."""
+        return cls._of_members(data, lambda at: BoostedRegressor.fit(data, settings, f"label = {at}").trees, True)
+
+    @classmethod
+    def _of_members(cls, data: TrainingSet, fit: Callable[[int], Ensemble], squared_loss: bool) -> "BoostedClassifier":
         present = [number for number, weight in enumerate(data.class_weights) if weight]
-        members = in_parallel(data.rows.sparkSession, fit_member, present)
+        members = in_parallel(data.rows.sparkSession, fit, present)
         return cls(len(data.class_weights), dict(zip(present, members)), squared_loss)
 
     @property
@@ -151,45 +206,54 @@ class BoostedClassifier:
         scored = _with_vector(df)
         shares = [F.lit(0.0 if self.members else 1.0)] * self.classes
         for number, member in self.members.items():
-            scored = member.transform(scored)
-            output = F.col(f"_member_{number}")
+            output = f"_member_{number}"
             if self.squared_loss:
+                scored = _apply(member, scored, predictionCol=output)
                 shares[number] = F.greatest(output, F.lit(SMALLEST_SHARE))
             else:
-                shares[number] = F.exp(2 * F.get(vector_to_array(output), 1))
+                scored = _apply(member, scored, rawPredictionCol=output)
+                shares[number] = F.exp(2 * F.get(vector_to_array(F.col(output)), 1))
         scored = scored.withColumn("_shares", F.array(*shares).cast("array<double>"))
         return scored.select(*df.columns, normalised("_shares").alias("probabilities"))
 
-    def staged_log_loss(self, df: DataFrame, keys: Sequence[str], stages: int) -> DataFrame:
-        """The mean ``loss`` per group when only the first ``trees`` of each member count, up to ``stages``.
+    def staged_log_loss(self, rows: DataFrame) -> list[float]:
+        """The log loss over rows of a training set after each round."""
+        by_round = self._staged(rows).groupBy("round").agg(log_loss("probabilities", "label"))
+        return [loss for _, loss in sorted(by_round.collect())]
+
+    def staged_auc(self, rows: DataFrame) -> list[float]:
+        """One-versus-one ROC AUC over rows of a training set after each round."""
+        by_round = one_vs_one_auc(self._staged(rows), ["round"], "label", "probabilities", self.classes)
+        return [auc for _, auc in sorted(by_round.collect())]
+
+    def _staged(self, rows: DataFrame) -> DataFrame:
+        """Every row passes through every tree once: the leaves it reaches give all rounds as running sums."""
+        classes, rounds, squared_loss = self.classes, self.n_trees, self.squared_loss
+        tables = {number: _weighted_leaf_values(member) for number, member in self.members.items()}
+        step = max(STAGED_ROWS // rounds, 1)
+
+        def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
+                shares = np.zeros((len(part), rounds, classes))
+                for (number, table), leaves in zip(tables.items(), part.columns[1:]):
+                    reached = leaves.flatten().to_numpy().astype(int).reshape(len(part), -1)
+                    margins = table[np.arange(len(table)), reached].cumsum(axis=1)
+                    margins = margins.take(range(rounds), axis=1, mode="clip")
+                    shares[..., number] = margins.clip(SMALLEST_SHARE) if squared_loss else np.exp(2 * margins)
+                flat = (shares / shares.sum(axis=2, keepdims=True)).ravel()
+                yield pa.record_batch(
+                    {
+                        "round": np.tile(np.arange(rounds), len(part)),
+                        "label": part["label"].to_numpy().repeat(rounds),
+                        "probabilities": pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, classes), flat),
+                    }
+                )
 
-        Every row passes through every tree once: the leaves it reaches give all stages as running sums.
-        """
-        numbers = list(self.members)
-        squared_loss = self.squared_loss
-        tables = [_weighted_leaf_values(member) for member in self.members.values()]
-
-        @F.pandas_udf("array<double>")
-        def losses(labels: pd.Series, *leaves: pd.Series) -> pd.Series:
-            total, own = np.zeros((2, len(labels), stages))
-            for number, table, reached in zip(numbers, tables, leaves):
-                trees = np.arange(len(table))
-                margin = table[trees, np.stack(reached).astype(int)].cumsum(axis=1)
-                margin = margin[:, np.minimum(np.arange(stages), trees[-1])]
-                share = np.maximum(margin, SMALLEST_SHARE) if squared_loss else np.exp(2 * margin)
-                total += share
-                own += share * (labels.to_numpy() == number)[:, None]
-            return pd.Series(list(-np.log(np.maximum(own / total, SMALLEST_PROBABILITY))))
-
-        routed = _with_vector(df)
         for number, member in self.members.items():
-            routed = member.transform(routed, {member.leafCol: f"_leaves_{number}"})
-        staged = losses("label", *(vector_to_array(F.col(f"_leaves_{number}")) for number in numbers))
-        return (
-            routed.select(*keys, F.posexplode(staged).alias("stage", "loss"))
-            .groupBy(*keys, F.expr("stage + 1 AS trees"))
-            .agg(F.avg("loss").alias("loss"))
-        )
+            rows = _apply(member, rows, leafCol=f"_leaves_{number}")
+        leaves = (vector_to_array(F.col(f"_leaves_{number}")).alias(f"leaves_{number}") for number in self.members)
+        routed = rows.select(F.col("label").cast("int"), *leaves)
+        return routed.mapInArrow(stage, "round long, label int, probabilities array<double>")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
@@ -206,7 +270,25 @@ class BoostedClassifier:
         return cls(layout["classes"], dict(zip(layout["members"], members)), layout["squared_loss"])
 
 
-def _weighted_leaf_values(model: GBTClassificationModel | GBTRegressionModel) -> np.ndarray:
+def _with_vector(df: DataFrame) -> DataFrame:
+    return df.withColumn("vector", array_to_vector(F.col("features")))
+
+
+def _apply(model: Ensemble, rows: DataFrame, **outputs: str) -> DataFrame:
+    """Add only the named output columns of a model."""
+    columns = dict.fromkeys(["predictionCol", "rawPredictionCol", "probabilityCol"], "") | outputs
+    return model.transform(rows, {model.getParam(name): columns[name] for name in columns if model.hasParam(name)})
+
+
+def _first_trees[Model: Ensemble](model: Model, n_trees: int) -> Model:
+    """A shorter model, built with the JVM class's constructor, which PySpark does not wrap."""
+    whole = model._java_obj
+    parts = whole.uid(), whole.trees()[:n_trees], whole.treeWeights()[:n_trees], whole.numFeatures()
+    constructor = getattr(SparkSession.active()._jvm, whole.getClass().getName())
+    return type(model)(constructor(*parts).setFeaturesCol("vector")).setFeaturesCol("vector")
+
+
+def _weighted_leaf_values(model: Ensemble) -> np.ndarray:
     """Trees by leaves. A model's description lists each tree's leaves in the order of their indices."""
     descriptions = re.split(r"Tree \d+ \(weight", model.toDebugString)[1:]
     leaves = [[float(value) for value in re.findall(r"Predict: (\S+)", text)] for text in descriptions]

@@ -1,17 +1,18 @@
 """Which features a model relies on, overall and for single rows, by scoring altered copies of the rows."""
 
-import random
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from statistics import fmean, pstdev
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import literal_array
 from modelyard.models.linear import LinearModel
+from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordered import number_rows
 from modelyard.session import spread
+from modelyard.sources.scratch import Stored
 
 # Stands in the place of a feature's position for the copy of a row in which nothing was shuffled.
 UNSHUFFLED = -1
@@ -53,9 +54,13 @@ def with_donors(df: DataFrame, identity: str, repeats: int) -> DataFrame:
 
 def shuffled_copies(pairs: DataFrame, positions: Sequence[int]) -> DataFrame:
     """Copies of the rows of ``with_donors`` in which the feature at position ``shuffled`` is the donor's."""
-    swapped = "concat(slice(features, 1, shuffled), array(donor[shuffled]), slice(features, shuffled + 2, size(donor)))"
-    copies = _variants(pairs, positions)
-    return copies.withColumn("features", F.expr(f"IF(shuffled < 0, features, {swapped})")).drop("donor")
+    return _swapped(_variants(pairs, positions))
+
+
+def changed_copies(pairs: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """Only those ``shuffled_copies`` that differ from their row, which are few where features are sparse."""
+    differing = F.filter(literal_array(positions, "int"), lambda at: F.get("features", at) != F.get("donor", at))
+    return _swapped(pairs.withColumn("shuffled", F.explode(differing)))
 
 
 def shuffled_linear_predictions(pairs: DataFrame, model: LinearModel) -> DataFrame:
@@ -65,6 +70,11 @@ def shuffled_linear_predictions(pairs: DataFrame, model: LinearModel) -> DataFra
     return copies.withColumn("prediction", F.col("prediction") + F.coalesce(change, F.lit(0.0)))
 
 
+def _swapped(copies: DataFrame) -> DataFrame:
+    swapped = "concat(slice(features, 1, shuffled), array(donor[shuffled]), slice(features, shuffled + 2, size(donor)))"
+    return copies.withColumn("features", F.expr(f"IF(shuffled < 0, features, {swapped})")).drop("donor")
+
+
 def _variants(pairs: DataFrame, positions: Sequence[int]) -> DataFrame:
     copies = pairs.withColumn("shuffled", F.explode(literal_array([UNSHUFFLED, *positions], "int")))
     return copies.where("shuffled >= 0 OR repeat = 0")
@@ -91,37 +101,42 @@ def shapley_values(
     df: DataFrame,
     identity: str,
     predict: Callable[[DataFrame], DataFrame],
-    background: Sequence[Sequence[float]],
-    seed: int = 128,
+    background: DataFrame,
+    width: int,
+    donors: int = 16,
 ) -> DataFrame:
-    """Each row's ``base_value``, ``prediction`` and one entry of ``shapley`` per feature.
+    """Each row's ``base_value``, ``prediction`` and one entry of ``shapley`` for each of its ``width`` features.
 
     A walk turns a background row into the explained row one feature at a time and credits each change of
-    the prediction to that feature (Strumbelj and Kononenko, 2014). Every background row takes one random
-    order and its reverse. The values add up to the prediction minus the base value.
+    the prediction to that feature (Strumbelj and Kononenko, 2014). Every row draws its own ``donors`` from the
+    whole background, each with a random order and its reverse, so the errors of different rows average out.
+    The values add up to the prediction minus the base value, which is the donors' mean prediction.
     """
-    width, chance = len(background[0]), random.Random(seed)
-    stops = []
-    for start in background:
-        order = chance.sample(range(width), width)
-        for walk in (order, order[::-1]):
-            for step, (entered, upcoming) in enumerate(zip([-1, *walk], [*walk, -1])):
-                unchanged = [None if at in walk[:step] else value for at, value in enumerate(start)]
-                stops.append({"entered": entered, "upcoming": upcoming, "unchanged": unchanged})
-    itinerary = literal_array(stops, "struct<entered: int, upcoming: int, unchanged: array<double>>")
-    mixed = ", ".join(f"coalesce(unchanged[{at}], features[{at}])" for at in range(width))
-    copies = spread(df.select(identity, "features"), identity).select("*", F.inline(itinerary))
-
-    def mean_where(condition: str) -> str:
-        return f"avg(prediction) FILTER (WHERE {condition})"
-
-    gains = ", ".join(f"{mean_where(f'entered = {at}')} - {mean_where(f'upcoming = {at}')}" for at in range(width))
+    shuffled = [F.xxhash64(identity), identity]
+    numbered = number_rows(background.select(identity, "features"), [], shuffled, "_place")
+    pool = Stored.write(numbered.selectExpr("_place", "features AS donor"))
+    draws = df.select(identity, "features", F.expr(f"explode(sequence(1, {donors})) AS _draw")).selectExpr(
+        "*",
+        f"1 + pmod(shiftrightunsigned(xxhash64({identity}, 'donor'), 2) + _draw, {pool.rows.count() or 1}) AS _place",
+        f"sort_array(transform(sequence(0, {width - 1}), at -> (xxhash64({identity}, _draw, at), at))).at AS _order",
+    )
+    walks = spread(lookup_join(draws, pool, ["_place"], "inner"), identity).selectExpr(
+        "*", "posexplode(array(_order, reverse(_order))) AS (_way, walk)"
+    )
+    mixed = ", ".join(f"IF(array_position(walk, {at}) <= step, features[{at}], donor[{at}])" for at in range(width))
+    copies = walks.withColumn("step", F.expr(f"explode(sequence(0, {width}))")).selectExpr(
+        identity, "_draw", "_way", "step", "get(walk, step - 1) AS entered", f"array({mixed}) AS features"
+    )
+    # Subtracting within a walk makes the value of an unused feature exactly 0.
+    before = F.lag("prediction").over(Window.partitionBy(identity, "_draw", "_way").orderBy("step"))
+    gains = ", ".join(f"avg(gain) FILTER (WHERE entered = {at})" for at in range(width))
     return (
-        predict(copies.withColumn("features", F.expr(f"array({mixed})")))
+        predict(copies)
+        .withColumn("gain", F.col("prediction") - before)
         .groupBy(identity)
         .agg(
-            F.expr(mean_where("entered < 0")).alias("base_value"),
-            F.expr("max(prediction) FILTER (WHERE upcoming < 0) AS prediction"),
+            F.expr("avg(prediction) FILTER (WHERE step = 0) AS base_value"),
+            F.expr(f"max(prediction) FILTER (WHERE step = {width}) AS prediction"),
             F.expr(f"array({gains}) AS shapley"),
         )
     )

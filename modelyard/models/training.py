@@ -1,6 +1,7 @@
 """The rows that MLlib's iterative learners pass over again and again."""
 
 import math
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,16 +17,25 @@ from modelyard.sources.scratch import checkpoint_folder
 VALUES_PER_TASK = 2_000_000
 # Once every core is busy, tasks grow up to this size before they become more.
 MOST_VALUES_PER_TASK = 16_000_000
+# Beyond this many fits at a time, they only queue in Spark's scheduler.
+MOST_FITS_AT_ONCE = 24
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows of ``vector``, ``label``, ``weight`` and ``is_valid``, with what is known about them."""
+    """Cached rows of ``vector``, ``label``, ``weight`` and ``is_valid``, with what is known about them.
+
+    A tree fit caches a binned copy of the rows, so it first takes one of the ``turns``. These are as many as
+    copies fit in the cluster's tasks: many for a small table and one for a large one.
+    """
 
     rows: DataFrame
     n_train: int
     n_valid: int
+    valid_varies: bool
     class_weights: list[float]
+    widest_arity: int
+    turns: threading.Semaphore
 
 
 @contextmanager
@@ -47,12 +57,14 @@ def training_set(
     known = df.where("role IN ('train', 'valid') AND label IS NOT NULL")
     if "weight" not in df.columns:
         known = known.withColumn("weight", F.lit(1.0))
-    n_train, n_valid, *class_weights = known.selectExpr(
+    n_train, n_valid, valid_varies, *class_weights = known.selectExpr(
         "count_if(role = 'train')",
         "count_if(role = 'valid')",
+        "(min(label) FILTER (WHERE role = 'valid') < max(label) FILTER (WHERE role = 'valid')) IS TRUE",
         *(f"coalesce(sum(weight) FILTER (WHERE role = 'train' AND label = {k}), 0)" for k in range(classes)),
     ).first()
-    nominal = [{"idx": at, "num_vals": arity} for at, arity in enumerate(arities)]
+    # MLlib refuses more categories than training rows; in so small a table the codes count as numbers.
+    nominal = [{"idx": at, "num_vals": arity} for at, arity in enumerate(arities) if arity <= n_train]
     layout = {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": width}}
     values = (n_train + n_valid) * width
     tasks = max(min(values / values_per_task, task_count(df.sparkSession)), values / MOST_VALUES_PER_TASK, 1)
@@ -67,7 +79,9 @@ def training_set(
         )
         .persist()
     )
+    copies = task_count(df.sparkSession) * MOST_VALUES_PER_TASK // max(values, 1)
+    turns = threading.Semaphore(min(max(copies, 1), MOST_FITS_AT_ONCE))
     try:
-        yield TrainingSet(rows, n_train, n_valid, class_weights)
+        yield TrainingSet(rows, n_train, n_valid, valid_varies, class_weights, max(arities, default=0), turns)
     finally:
         rows.unpersist()

@@ -12,6 +12,8 @@ from modelyard.operators.quantiles import group_medians
 from modelyard.operators.skew import SizeBound
 from modelyard.sources.scratch import Stored
 
+FILL = "_fill"
+
 
 def null_invalid(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn NaN and both infinities into null."""
@@ -25,40 +27,39 @@ def drop_invalid(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df
 
 
-def attach_group_median(
+def fit_group_medians(
     df: DataFrame, by: Sequence[str], medians: Mapping[str, ColumnOrName], sized_by: SizeBound = None
-) -> DataFrame:
-    """Give every row its group's exact medians; a row with a null key belongs to no group."""
-    return lookup_join(df, group_medians(df.where(present(*by)), by, medians, sized_by=sized_by), by)
-
-
-def impute_group_median(df: DataFrame, column: str, by: str, sized_by: SizeBound = None) -> DataFrame:
-    """Fill nulls with the group's median; a group without values borrows from the next lower key."""
-    medians = Stored.write(group_medians(df.where(present(by)), [by], {"_median": column}, sized_by=sized_by))
-    if medians.is_small:
-        # A table that is small enough to broadcast is small enough to fill in one task.
-        upwards = Window.partitionBy("_task").orderBy(by)
-        rows = medians.rows.coalesce(1).withColumn("_task", F.spark_partition_id())
-        lookup = medians.narrowed(rows.select(by, F.last("_median", True).over(upwards).alias("_median")))
-    else:
-        lookup = Stored.write(fill_gaps(medians.rows, [], [by], forward=["_median"]))
-    return lookup_join(df, lookup, [by]).withColumn(column, F.coalesce(column, "_median")).select(*df.columns)
-
-
-def impute_group_mode(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """Fill nulls with the group's commonest value, ties to the lowest; null stays if there is none."""
+) -> Stored:
+    """A lookup of each group's exact medians; a row with a null key belongs to no group."""
+    return Stored.write(group_medians(df.where(present(*by)), by, medians, sized_by=sized_by))
+
+
+def median_fills(df: DataFrame, column: str, by: str, sized_by: SizeBound = None) -> Stored:
+    """Each group's median, for ``impute``; a group without values borrows from the next lower key."""
+    medians = fit_group_medians(df, [by], {FILL: column}, sized_by)
+    if not medians.is_small:
+        return Stored.write(fill_gaps(medians.rows, [], [by], forward=[FILL]))
+    # A table that is small enough to broadcast is small enough to fill in one task.
+    upwards = Window.partitionBy("_task").orderBy(by)
+    rows = medians.rows.coalesce(1).withColumn("_task", F.spark_partition_id())
+    return medians.narrowed(rows.select(by, F.last(FILL, True).over(upwards).alias(FILL)))
+
+
+def mode_fills(df: DataFrame, column: str, by: Sequence[str]) -> Stored:
+    """Each group's commonest value, for ``impute``; ties go to the lowest."""
     counts = df.where(present(*by, column)).groupBy(*by, column).count()
-    modes = counts.groupBy(*by).agg(F.min(F.struct(F.negative("count"), column))[column].alias("_mode"))
-    return lookup_join(df, modes, by).withColumn(column, F.coalesce(column, "_mode")).select(*df.columns)
+    return Stored.write(counts.groupBy(*by).agg(F.min(F.struct(F.negative("count"), column))[column].alias(FILL)))
+
 
+def impute(df: DataFrame, column: str, fills: Stored) -> DataFrame:
+    """Fill nulls with their group's value, which may have been fitted on other rows; null stays without one."""
+    by = [name for name in fills.rows.columns if name != FILL]
+    return lookup_join(df, fills, by).withColumn(column, F.coalesce(column, FILL)).select(*df.columns)
 
-def replace_outliers(df: DataFrame, by: str, is_outlier: Mapping[str, Column], sized_by: SizeBound = None) -> DataFrame:
-    """Replace flagged values with their group's median, which counts the outliers too.
 
-    The medians stay in the result as ``median_<column>_in_<by>``.
-    """
-    names = {column: f"median_{column}_in_{by}" for column in is_outlier}
-    rows = attach_group_median(df, [by], {median: column for column, median in names.items()}, sized_by)
-    return rows.withColumns(
-        {name: F.when(flag, F.col(names[name])).otherwise(F.col(name)) for name, flag in is_outlier.items()}
-    )
+def replace_outliers(df: DataFrame, by: str, is_outlier: Mapping[str, Column], medians: Stored) -> DataFrame:
+    """Attach ``medians``, named ``median_<column>_in_<by>``, and put them in the place of flagged values."""
+    replaced = {
+        name: F.when(flag, F.col(f"median_{name}_in_{by}")).otherwise(F.col(name)) for name, flag in is_outlier.items()
+    }
+    return lookup_join(df, medians, [by]).withColumns(replaced)

@@ -2,13 +2,13 @@
 
 import math
 import sys
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import literal_array, position_in
@@ -38,10 +38,11 @@ def one_hot(column: str, levels: Sequence[str]) -> dict[str, Column]:
     return {f"{column}={level}": F.equal_null(column, F.lit(level)).cast("double") for level in levels}
 
 
-def dense_from_map(entries: ColumnOrName, names: Sequence[str], absent: float) -> Column:
-    """The values of a map of numbers as an array in the order of ``names``."""
+def dense_from_map(entries: ColumnOrName, defaults: Mapping[str, float]) -> Column:
+    """The values of a map of numbers as an array in the order of ``defaults``, which stand in for absent ones."""
+    names, absent = list(defaults), np.array([*defaults.values()], float)
     if len(names) <= FEW_NAMES:
-        found = (F.coalesce(F.try_element_at(entries, F.lit(name)), F.lit(absent)) for name in names)
+        found = (F.coalesce(F.try_element_at(entries, F.lit(name)), F.lit(defaults[name])) for name in names)
         return F.array(*found).cast("array<double>")
 
     # Spark searches a map from its start for every name; Arrow hashes each key once.
@@ -50,9 +51,9 @@ def dense_from_map(entries: ColumnOrName, names: Sequence[str], absent: float) -
         offsets = maps.offsets.to_numpy()
         keys, values = (part[offsets[0] : offsets[-1]] for part in (maps.keys, maps.items))
         columns = pc.index_in(keys, pa.array(names)).fill_null(len(names)).to_numpy()
-        dense = np.full((len(maps), len(names) + 1), absent)
+        dense = np.full((len(maps), len(names) + 1), np.nan)
         dense[np.arange(len(maps)).repeat(np.diff(offsets)), columns] = values.to_numpy(zero_copy_only=False)
-        dense = np.nan_to_num(dense[:, :-1], nan=absent).ravel()
+        dense = np.where(np.isnan(dense[:, :-1]), absent, dense[:, :-1]).ravel()
         return pa.ListArray.from_arrays(np.arange(len(maps) + 1) * len(names), dense)
 
     return scatter(entries)
@@ -141,27 +142,30 @@ class StandardScale:
 
 @dataclass(frozen=True)
 class CategoryCodes:
-    """Codes for tree models: one for each of a column's commonest values and one shared by the rest."""
+    """Codes for tree models: one for every fitted value of a column, then one for null and one for unseen values."""
 
     levels: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], most: int = 31) -> "CategoryCodes":
-        """Find the ``most`` commonest values of every column."""
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
+        """Find all values of every column, commonest first; more than ``MAX_LEVELS`` in one are an error."""
         levels = {name: [] for name in columns}
-        if columns:
-            rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("n"), "category"))
-            ranked = count_pivot(df, [], columns).select(rank.alias("rank"), "field", "category")
-            for _, name, category in sorted(ranked.where(f"rank <= {most}").collect()):
-                levels[name].append(category)
+        found = collect_bounded(count_pivot(df, [], columns), MAX_LEVELS * len(columns), "levels") if columns else []
+        for row in sorted(found, key=lambda row: (-row.n, row.category)):
+            levels[row.field].append(row.category)
+        if crowded := [name for name, values in levels.items() if len(values) > MAX_LEVELS]:
+            raise ValueError(f"found more than {MAX_LEVELS} levels of {crowded}")
         return cls(levels)
 
     @property
     def arities(self) -> list[int]:
         """How many codes each column has."""
-        return [len(values) + 1 for values in self.levels.values()]
+        return [len(values) + 2 for values in self.levels.values()]
 
     def codes(self) -> Column:
-        """An array with one code per column; null, rare and unseen values get the last one."""
-        codes = (F.coalesce(position_in(name, known), F.lit(len(known))) for name, known in self.levels.items())
+        """An array with one code per column."""
+        codes = (
+            F.coalesce(position_in(name, known), len(known) + F.isnotnull(name).cast("int"))
+            for name, known in self.levels.items()
+        )
         return F.array(*codes).cast("array<double>")

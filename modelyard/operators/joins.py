@@ -17,7 +17,8 @@ def lookup_join(
     """Attach a table with one row per key. Unmatched rows get nulls, and a null key matches nothing.
 
     The lookup is written first, unless it already is. If it is small it is broadcast; otherwise both sides
-    are shuffled, with the keys that are heavy in ``df`` salted. Clashing lookup columns take ``suffix``.
+    are shuffled. The rows of keys that are heavy in ``df`` then stay where they are and get their part of the
+    lookup by broadcast, or are salted if even that part is large. Clashing lookup columns take ``suffix``.
     """
     stored = lookup if isinstance(lookup, Stored) else Stored.write(lookup)
     clashes = (set(df.columns) & set(stored.rows.columns)) - set(keys)
@@ -27,6 +28,14 @@ def lookup_join(
     if heavy is None:
         return df.join(stored.for_join(), list(keys), how)
 
+    popular = Stored.write(heavy.tag(stored.rows).where("_heavy_rows IS NOT NULL").drop("_heavy_rows"))
+    if popular.is_small:
+        return heavy.split(
+            df,
+            lambda rows: rows.join(stored.rows, list(keys), how),
+            lambda rows: rows.join(popular.for_join(), list(keys), how),
+        )
+
     salts = F.ceil(F.coalesce("_heavy_rows", F.lit(1)) / max_group_rows(df.sparkSession))
     content = F.xxhash64(*(field.name for field in df.schema if isinstance(field.dataType, AtomicType)))
     facts = heavy.tag(df).select(*df.columns, F.pmod(content, salts).alias("_salt"))

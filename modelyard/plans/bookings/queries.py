@@ -126,8 +126,13 @@ def rank_destinations(spark: SparkSession, data_dir: str, output_dir: str | None
     return job.run_ranking_job(spark, data_dir, output_dir or scratch_path(spark, "ranking"))
 
 
-def score_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_destination_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every booking feature with the validation NDCG that shuffling it costs, and whether it is worth keeping."""
+    return job.run_selection_job(spark, data_dir, output_dir or scratch_path(spark, "selection"))
+
+
+def score_new_users(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """All destination probabilities of the new users, from a model that was saved and loaded again."""
-    model_dir = scratch_path(spark, "model")
+    model_dir = model_dir or scratch_path(spark, "model")
     job.run_training_job(spark, data_dir, model_dir)
     return job.run_scoring_job(spark, data_dir, scratch_path(spark, "scores"), model_dir)

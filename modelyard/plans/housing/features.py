@@ -1,12 +1,19 @@
 """Repairing listings and turning them into model features."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.numeric import present
-from modelyard.operators.cleaning import impute_group_median, impute_group_mode, null_invalid, replace_outliers
+from modelyard.operators.cleaning import (
+    fit_group_medians,
+    impute,
+    median_fills,
+    mode_fills,
+    null_invalid,
+    replace_outliers,
+)
 from modelyard.operators.encoders import StandardScale, has_power_log_features, levels_of, one_hot, power_log_features
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.quantiles import group_medians
@@ -37,15 +44,50 @@ UNSQUARED = ["size", *(name for name in BASE_FEATURES if name.startswith("median
 LOOKUP_KEYS = {"buildings": ["building"], "placements": TEXTS, "regions": ["neighbourhood"]}
 
 
+@dataclass(frozen=True)
+class Repairs:
+    """What repairs bathrooms, building, size and price, in that order, since each step feeds the next."""
+
+    bathrooms: Stored
+    buildings: Stored
+    medians: Stored
+
+    @classmethod
+    def fit(cls, listings: DataFrame) -> "Repairs":
+        """Fit on raw listings; a building's medians count its outliers too."""
+        total = listings.count()
+        bathrooms = median_fills(null_invalid(listings, ["bathrooms"]), "bathrooms", "bedrooms", total)
+        rows = _with_bathrooms(listings, bathrooms)
+        buildings = mode_fills(rows, "building", ["neighbourhood", "bathrooms"])
+        medians = dict(zip(BUILDING_MEDIANS, ["size", "price"]))
+        rows = impute(rows, "building", buildings)
+        return cls(bathrooms, buildings, fit_group_medians(rows, ["building"], medians, total))
+
+    def save(self, path: str) -> None:
+        """Write the lookups to a new folder."""
+        for name, table in vars(self).items():
+            table.rows.write.parquet(f"{path}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Repairs":
+        """Open saved lookups."""
+        return cls(*(Stored.read(spark, f"{path}/{field.name}") for field in fields(cls)))
+
+    def apply(self, listings: DataFrame) -> DataFrame:
+        """Repair any raw listings, and add ``BUILDING_MEDIANS``."""
+        rows = impute(_with_bathrooms(listings, self.bathrooms), "building", self.buildings)
+        outliers = {"size": F.col("size") < SMALLEST_SIZE, "price": F.col("price") > HIGHEST_PRICE}
+        return replace_outliers(rows, "building", outliers, self.medians).select(*listings.columns, *BUILDING_MEDIANS)
+
+
+def _with_bathrooms(listings: DataFrame, fills: Stored) -> DataFrame:
+    rows = impute(null_invalid(listings, ["size", "bathrooms", "price"]), "bathrooms", fills)
+    return rows.withColumn("bathrooms", F.expr("try_cast(bathrooms AS int)"))
+
+
 def repair(listings: DataFrame) -> DataFrame:
-    """Repair bathrooms, building, size and price, in that order, since each step feeds the next."""
-    rows = null_invalid(listings, ["size", "bathrooms", "price"])
-    total = listings.count()
-    rows = impute_group_median(rows, "bathrooms", "bedrooms", sized_by=total)
-    rows = rows.withColumn("bathrooms", F.expr("try_cast(bathrooms AS int)"))
-    rows = impute_group_mode(rows, "building", ["neighbourhood", "bathrooms"])
-    outliers = {"size": F.col("size") < SMALLEST_SIZE, "price": F.col("price") > HIGHEST_PRICE}
-    return replace_outliers(rows, "building", outliers, sized_by=total).select(*listings.columns, *BUILDING_MEDIANS)
+    """Repair listings by lookups fitted on themselves."""
+    return Repairs.fit(listings).apply(listings)
 
 
 @dataclass(frozen=True)

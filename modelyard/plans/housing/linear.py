@@ -1,5 +1,6 @@
 """Linear price models: the baseline with building indicators, and models of the design matrix."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from modelyard.operators.encoders import StandardScale, levels_of, one_hot
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.metrics import r_squared
 from modelyard.operators.reshape import small_table
-from modelyard.operators.sampling import contiguous_fold, newest_share, shuffled_fold
+from modelyard.operators.sampling import contiguous_fold, holdout_role, newest_share, shuffled_fold
 from modelyard.plans.housing.features import ATTRIBUTES, TEXTS, DesignMatrix
 from modelyard.session import together
 from modelyard.sources.scratch import Stored, materialize
@@ -123,6 +124,20 @@ class LinearStudy:
             selected boolean"""
         return small_table(self.rows.sparkSession, rows, schema)
 
+    def holdout_prices(self, trial: dict) -> DataFrame:
+        """Each row's price under a trial's penalty fitted on role ``train``, with that fit's scores in every row."""
+        rows = self.rows.withColumn("role", holdout_role("listing_id"))
+        train, valid = Moments.measure(rows, self.scale, F.col("role") == "valid", 2)
+        setting = {name: trial[name] for name in SEARCH_SPACE}
+        model = train.fit(Penalty.of_family(rows=train.rows, **setting))
+        train_rmse = math.sqrt(train.squared_error(model) / max(train.rows, 1))
+        figures = setting | {"train_rmse": train_rmse, "valid_r2": valid.r_squared(model)}
+        predicted = model.unscaled(self.scale).predict(rows if train.rows else rows.limit(0))
+        priced = predicted.selectExpr("listing_id", "role", "label AS price", "prediction AS predicted_price")
+        return priced.withColumns(
+            {name: F.lit(value).cast("string" if name == "family" else "double") for name, value in figures.items()}
+        )
+
     def tune(self, folder: str, trials: int) -> tuning.Search[LinearModel]:
         """Search penalties for the best cross-validated R2, recording the trials in ``folder``."""
         folds = Moments.measure(self.rows, self.scale, contiguous_fold(self.rows, "listing_id", FOLDS), FOLDS)

@@ -13,7 +13,13 @@ from modelyard.operators.density import kde_grid, kde_grid_2d
 from modelyard.operators.quantiles import group_medians
 from modelyard.operators.reshape import small_table
 from modelyard.plans.housing import job
-from modelyard.plans.housing.boosted import BoostedStudy, FallbackPricer, holdout_features, scores_by_role
+from modelyard.plans.housing.boosted import (
+    ATTRIBUTION_SCHEMA,
+    BoostedStudy,
+    FallbackPricer,
+    holdout_features,
+    scores_by_role,
+)
 from modelyard.plans.housing.comparables import Comparables, band_counts, score_median_estimators
 from modelyard.plans.housing.features import ADDED_FEATURES, ATTRIBUTES, NUMBERS, DesignMatrix, repair, with_features
 from modelyard.plans.housing.linear import LinearStudy, baseline_cross_validation
@@ -181,6 +187,8 @@ def price_permutation_importance(spark: SparkSession, data_dir: str) -> DataFram
 def price_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced listing's price as predicted by boosted trees that stopped early on a holdout."""
     study = _boosted_study(spark, data_dir)
+    if not study.has("train"):
+        return small_table(spark, [], "listing_id bigint, role string, price double, predicted_price double")
     model = study.fit()
     predicted = model.predict(study.rows)
     r2 = {role: score.r2 for role, score in scores_by_role(predicted).items()}
@@ -189,15 +197,14 @@ def price_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and validation error of the boosted price model as trees are added."""
-    study = _boosted_study(spark, data_dir)
-    return study.learning_curve(study.fit())
+    """Training and validation error of the boosted price model as trees are added, until well past the best."""
+    return _boosted_study(spark, data_dir).learning_curve()
 
 
-def price_shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_shapley_attributions(spark: SparkSession, data_dir: str, donors: int = 16) -> DataFrame:
     """Each feature's Shapley value in each validation listing's boosted price, with the features' ranking."""
     study = _boosted_study(spark, data_dir)
-    return study.explain(study.fit())
+    return study.explain(study.fit(), donors) if study.has("train") else small_table(spark, [], ATTRIBUTION_SCHEMA)
 
 
 def tune_linear_price_models(
@@ -207,6 +214,12 @@ def tune_linear_price_models(
     return job.run_linear_tuning_job(spark, data_dir, output_dir or scratch_path(spark, "tuning"), trials)
 
 
+def price_tuned_linear_holdout(spark: SparkSession, data_dir: str, trials: int = 100) -> DataFrame:
+    """Prices from the best linear setting, refitted and scored on the boosted models' holdout to compare the two."""
+    study = _linear_study(spark, data_dir)
+    return study.holdout_prices(study.tune(scratch_path(spark, "tuning"), trials).best)
+
+
 def tune_boosted_price_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = 60
 ) -> DataFrame:
@@ -219,6 +232,13 @@ def value_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return job.run_valuation_job(spark, data_dir, output_dir or scratch_path(spark, "valuation"))
 
 
+def value_listings_with_tuned_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = 60
+) -> DataFrame:
+    """Each listing's price band from a saved boosted model that was tuned on the features that matter."""
+    return job.run_tuned_valuation_job(spark, data_dir, output_dir or scratch_path(spark, "valuation"), trials)
+
+
 def score_listings_with_fallback(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Prices of the newest fifth of the listings from saved models that learnt from the older ones."""
     complete = Stored.write(repair_listings(spark, data_dir).where(present(*ATTRIBUTES)))

@@ -14,7 +14,8 @@ from modelyard.plans.bookings.features import select_features
 from modelyard.plans.bookings.ingest import SOURCES, load_booking_files, source_schema
 from modelyard.plans.bookings.models import DestinationRanker
 from modelyard.plans.bookings.users import user_role
-from modelyard.sources.tables import read_table
+from modelyard.sources.delimited import csv_scan
+from modelyard.sources.tables import SCHEMAS, read_table
 from modelyard.sources.versions import VersionedFolder
 from tests.compare import assert_rows, close, run_sql
 from tests.tables import read_rows, write_table
@@ -93,13 +94,44 @@ def test_new_users_get_a_probability_for_every_labelled_destination(spark, odd_d
     users = [(*user[:-1], "rare") if user[0] == held_out else user for user in users]
     for name in ("user_sessions", "countries", "age_gender_buckets", "feature_scores"):
         write_table(tmp_path, name, read_rows(odd_dir, name))
-    scores = queries.score_new_users(spark, write_table(tmp_path, "site_users", users)).toPandas()
+    data_dir, model_dir = write_table(tmp_path, "site_users", users), f"{tmp_path}/model"
+    scores = queries.score_new_users(spark, data_dir, model_dir).toPandas()
     booked = Counter(user[-1] for user in users if user[-1] is not None)
     assert len(scores) == 25 * len(booked)
     assert np.allclose(scores.groupby("id")[["probability", "is_top"]].sum(), 1)
     for country, mean in scores.groupby("country")["probability"].mean().items():
         assert abs(mean - booked[country] / booked.total()) < 0.15
 
+    queries.user_feature_table(spark, data_dir, f"{tmp_path}/features")
+    published, saved = (
+        VersionedFolder(spark, folder).current().read(name).selectExpr("value_1", "explode(entries)")
+        for folder, name in ((f"{tmp_path}/features", "lookups"), (model_dir, "ranker/lookups"))
+    )
+    assert not saved.isEmpty()
+    assert_rows(saved, published.where("key = 'language:XA'"))
+
+
+def test_the_feature_that_decides_the_destination_is_selected(spark, odd_dir, tmp_path):
+    def planted(user: tuple, age: float) -> tuple:
+        return *user[:5], age, *user[6:-1], user[-1] and ("XA" if age < 40 else "XB") or None
+
+    users = [planted(user, 20.0 + at * 7 % 40) for at, user in enumerate(read_rows(odd_dir, "site_users"))]
+    for name in ("user_sessions", "countries", "age_gender_buckets"):
+        write_table(tmp_path, name, read_rows(odd_dir, name))
+    data_dir = write_table(tmp_path, "site_users", users)
+    rows = queries.select_destination_features(spark, data_dir, f"{tmp_path}/out").collect()
+    labelled = {user[0] for user in users if user[-1]}
+    table = (row for row in queries.user_feature_table(spark, data_dir).collect() if row.id in labelled)
+    names = {name for row in table for name in (*row.categories, *row.features)}
+    assert sorted(row.feature for row in rows) == sorted({*names, "weighted_feature"})
+    assert all(close(row[3:5], (np.mean(row.losses), np.std(row.losses))) and row.base_ndcg == 1 for row in rows)
+    (kept,) = (row for row in rows if row.selected)
+    assert kept.feature.startswith("age")
+    assert 0.05 < kept.importance_mean < 1 - 1 / math.log2(3)
+    score_list = VersionedFolder(spark, f"{tmp_path}/out").current().path("score_list")
+    listed = csv_scan(spark, score_list, SCHEMAS["feature_scores"], headers={"importance-mean": "importance_mean"})
+    assert_rows(listed.drop("row_no"), [(row.feature, row.importance_mean) for row in rows])
+
 
 def test_only_finite_positive_scores_select_a_feature(spark, odd_dir):
     selected = select_features(read_table(spark, odd_dir, "feature_scores"))

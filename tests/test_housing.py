@@ -7,17 +7,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from modelyard.models.boosting import BoostedRegressor
 from modelyard.operators.sampling import holdout_role, shuffled_fold
-from modelyard.plans.housing import queries, sql
-from modelyard.plans.housing.boosted import TREE_FEATURES, BoostedStudy, holdout_features
+from modelyard.plans.housing import job, queries, sql
+from modelyard.plans.housing.boosted import TREE_FEATURES, BoostedStudy, TunedValuer, holdout_features
 from modelyard.plans.housing.features import ATTRIBUTES, BASE_FEATURES, with_features
 from modelyard.plans.housing.linear import LinearStudy
+from modelyard.session import in_parallel
 from modelyard.sources.scratch import materialize
 from modelyard.sources.versions import VersionedFolder
 from tests.brute_force import joint_density, least_squares, r_squared
 from tests.compare import assert_rows, close, run_sql
-from tests.tables import read_rows
+from tests.tables import read_rows, write_table
 
 
 def frame_of(statement: str, data_dir: str) -> pd.DataFrame:
@@ -158,6 +158,19 @@ def test_linear_tuning_scores_by_cross_validation(spark, medium_dir, design):
     assert close(ridge["cv_r2"], np.mean(scores), 1e-7)
 
 
+def test_the_tuned_linear_model_is_refitted_and_scored_on_the_holdout(spark, medium_dir, repaired, design):
+    rows = queries.price_tuned_linear_holdout(spark, medium_dir, trials=6).orderBy("listing_id").toPandas()
+    best = queries.tune_linear_price_models(spark, medium_dir, trials=6).where("is_best").first()
+    train, valid = rows.query("role == 'train'"), rows.query("role == 'valid'")
+    assert set(zip(rows["family"], rows["alpha"])) == {(best["family"], best["alpha"])}
+    assert np.allclose(rows["train_rmse"], np.sqrt(((train["price"] - train["predicted_price"]) ** 2).mean()))
+    assert np.allclose(rows["valid_r2"], r_squared(valid["price"], valid["predicted_price"]))
+    ridge = LinearStudy.of(with_features(repaired)).holdout_prices({"family": "ridge", "alpha": 3.0, "l1_ratio": None})
+    x = design[0].to_numpy() - design[0].to_numpy()[train.index].mean(axis=0)
+    slopes = np.linalg.solve(x[train.index].T @ x[train.index] + 3 * np.eye(len(x.T)), train["price"] @ x[train.index])
+    assert np.allclose(ridge.orderBy("listing_id").toPandas()["predicted_price"], x @ slopes + train["price"].mean())
+
+
 def test_validation_prices_do_not_leak_into_features(repaired, featured):
     is_valid = holdout_role("listing_id") == "valid"
     doubled = repaired.withColumn("price", repaired["price"] * (1 + is_valid.cast("int")))
@@ -170,14 +183,17 @@ def test_boosted_prices_are_accurate_and_explained_in_full(spark, medium_dir, fe
     monkeypatch.setattr(BoostedStudy, "fit", lambda _: model)
     valid = queries.price_boosted_model(spark, medium_dir).where("role = 'valid'").orderBy("listing_id").toPandas()
     assert r_squared(valid["price"], valid["predicted_price"]) >= 0.8
-    last = max(queries.price_learning_curve(spark, medium_dir).collect())
-    assert last.n_trees == model.n_trees
-    assert close(last.valid_rmse, np.sqrt(np.mean((valid["price"] - valid["predicted_price"]) ** 2)))
+    curve = queries.price_learning_curve(spark, medium_dir).collect()
+    (best,) = (row for row in curve if row.is_best)
+    assert best.n_trees == model.n_trees == len(curve) - 20
+    assert close(best.valid_rmse, np.sqrt(np.mean((valid["price"] - valid["predicted_price"]) ** 2)))
     shares = queries.price_shapley_attributions(spark, medium_dir).toPandas()
     totals = shares.groupby("listing_id").agg({"shapley_value": "sum", "base_value": "first"}).sum(axis=1)
     assert len(shares) == len(valid) * len(TREE_FEATURES)
     assert np.allclose(totals, valid["predicted_price"])
     assert set(shares.query("rank == 1")["feature"]) == {"size"}
+    train = queries.price_boosted_model(spark, medium_dir).where("role = 'train'").toPandas()
+    assert close(shares["base_value"].mean(), train["predicted_price"].mean(), 0.02)
 
 
 def test_the_valuation_job_bands_every_listing(spark, medium_dir, tmp_path):
@@ -201,7 +217,37 @@ def test_boosted_tuning_delivers_its_best_model(spark, small_dir, tmp_path):
     trials = queries.tune_boosted_price_model(spark, small_dir, str(tmp_path), trials=3).collect()
     (best,) = (trial for trial in trials if trial.is_best)
     assert best.valid_r2 == max(trial.valid_r2 for trial in trials)
-    assert BoostedRegressor.load(VersionedFolder(spark, str(tmp_path)).current().path("model")).n_trees == best.n_trees
+    valuer = TunedValuer.load(spark, VersionedFolder(spark, str(tmp_path)).current().path("model"))
+    assert (valuer.trial, valuer.trees.n_trees, valuer.sd) == (best.trial, best.n_trees, best.train_rmse)
+    assert len({trial.valid_r2 for trial in trials}) == 3
+    assert best.n_trees > 1
+
+
+def test_the_tuned_model_uses_the_selected_features_and_rates_new_listings_alike(spark, odd_dir, tmp_path):
+    # With one bedroom count throughout, that feature cannot matter.
+    listings = [(*row[:4], 2, *row[5:]) for row in read_rows(odd_dir, "listings")]
+    data_dir, model_dir = write_table(tmp_path, "listings", listings), f"{tmp_path}/model"
+    valuations = queries.value_listings_with_tuned_model(spark, data_dir, model_dir, trials=2)
+    rows, report = valuations.toPandas(), VersionedFolder(spark, model_dir).current().read_report()
+    train, valid = rows.query("role == 'train'"), rows.query("role == 'valid'")
+    best = max(report["trials"], key=lambda trial: trial["valid_r2"])
+    kept = sorted(name for name, size in report["ranking"].items() if size > 0)
+    assert "size" in kept and "bedrooms" not in kept
+    assert_rows(valuations.select("features", "trial"), [(kept, best["trial"])] * len(listings))
+    assert np.isfinite(rows["average_price"]).all()
+    assert np.allclose(rows["sd"], np.sqrt(((train["actual_price"] - train["average_price"]) ** 2).mean()))
+    assert close(best["valid_r2"], r_squared(valid["actual_price"], valid["average_price"]))
+    batch_dir = write_table(tmp_path / "batch", "listings", listings[:40])
+    few = job.run_rating_job(spark, batch_dir, f"{tmp_path}/out", model_dir)
+    assert_rows(few, valuations.where(valuations["listing_id"].isin([row[0] for row in listings[:40]])))
+
+
+def test_without_priced_listings_no_model_returns_rows(spark, tmp_path):
+    data_dir = write_table(tmp_path, "listings", [(1, "N", "Elm", 50.0, 1, 1.0, None)])
+    models = [queries.price_boosted_model, queries.price_learning_curve, queries.price_shapley_attributions]
+    models += [queries.tune_boosted_price_model, queries.value_listings, queries.value_listings_with_tuned_model]
+    models.append(queries.price_tuned_linear_holdout)
+    assert in_parallel(spark, lambda query: query(spark, data_dir).count(), models) == [0] * 7
 
 
 def test_unfamiliar_listings_get_the_linear_model(spark, odd_dir):

@@ -1,6 +1,7 @@
 """Solvers reach their optimum, explanations add up, and searches resume."""
 
 from dataclasses import astuple
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -93,9 +94,9 @@ def test_the_linear_shortcut_equals_scoring_shuffled_copies(examples):
 
 def test_shapley_values_of_a_linear_model_are_exact(examples, collinear):
     slopes = np.array([1.0, -2.0, 0.0, 4.0, 0.5, 0.0, 7.0])
-    background = collinear[0][:3]
-    found = explain.shapley_values(examples, "id", LinearModel(slopes.tolist(), 3.0).predict, background.tolist())
-    centre = background.mean(axis=0)
+    model = LinearModel(slopes.tolist(), 3.0)
+    found = explain.shapley_values(examples, "id", model.predict, examples.where("id < 3"), 7, donors=3)
+    centre = collinear[0][:3].mean(axis=0)
     expected = [
         (at, centre @ slopes + 3, row @ slopes + 3, ((row - centre) * slopes).tolist())
         for at, row in enumerate(collinear[0])
@@ -103,6 +104,32 @@ def test_shapley_values_of_a_linear_model_are_exact(examples, collinear):
     assert_rows(found, expected)
 
 
+def test_shapley_values_of_a_tree_approach_those_of_all_orders_and_donors(examples, collinear):
+    tree = "IF(features[0] > 0, IF(features[1] > 0, IF(features[2] > 0, 9D, 4), 1), IF(features[2] > 1, -2, 0))"
+
+    def predict(x):
+        return np.where(x[0] > 0, np.where(x[1] > 0, np.where(x[2] > 0, 9, 4), 1), np.where(x[2] > 1, -2, 0))
+
+    x, exact = collinear[0][:, :4], np.zeros((80, 4))
+    for order in permutations(range(4)):
+        mixes = ([x[:, at, None] if at in order[:step] else x[None, :, at] for at in range(4)] for step in range(5))
+        means = [np.broadcast_to(predict(mix), (80, 80)).mean(axis=1) for mix in mixes]
+        exact[:, order] += np.diff(means, axis=0).T / 24
+
+    def estimate(donors: int):
+        found = explain.shapley_values(
+            examples, "id", lambda rows: rows.selectExpr("*", f"{tree} AS prediction"), examples, 4, donors
+        )
+        return map(np.array, zip(*sorted(found.collect())))
+
+    *_, values = estimate(80)
+    assert np.abs(values - exact).max() < 0.15
+    _, bases, predictions, values = estimate(8)
+    assert np.allclose(bases + values.sum(axis=1), predictions)
+    assert np.abs(values.mean(axis=0) - exact.mean(axis=0)).max() < 0.2
+    assert not values[:, 3].any()
+
+
 def test_a_search_resumes_without_repeating_trials(spark, tmp_path):
     space = {"depth": tuning.one_of(range(4)), "rate": tuning.log_uniform(0.01, 1)}
     tried = []

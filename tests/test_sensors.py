@@ -1,11 +1,14 @@
 """Mode classifiers against exact optima and held-out accuracy."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from modelyard.models.boosting import BoostedClassifier
+from modelyard.models.training import training_set
+from modelyard.models.tuning import draw_settings
 from modelyard.plans.sensors import classifiers, queries, sql
 from modelyard.plans.sensors.segments import FEATURE_NAMES
 from modelyard.sources.tables import read_table
@@ -95,13 +98,26 @@ def test_a_saved_classifier_predicts_the_same(spark, boosted, examples, tmp_path
     assert_rows(classifiers.predict_test(loaded, examples), classifiers.predict_test(boosted, examples), tolerance=0)
 
 
-def test_the_learning_curve_ends_at_the_loss_of_the_whole_model(spark, medium_dir, boosted, examples, shared_fit):
-    curve = sorted(queries.mode_learning_curve(spark, medium_dir).collect())
-    valid = boosted.predict(examples.where("role = 'valid'")).collect()
-    assert [row.round_no for row in curve] == list(range(1, boosted.n_trees + 1))
-    assert close(curve[-1].valid_loss, np.mean([-math.log(row.probabilities[row.label]) for row in valid]))
+def test_the_learning_curve_runs_past_its_best_round(examples):
+    settings = replace(classifiers.BOOSTING, max_depth=2, learning_rate=1.0, patience=3)
+    curve = sorted(classifiers.learning_curve(examples, settings).collect())
+    (best,) = (row for row in curve if row.is_best)
+    assert best == min(curve, key=lambda row: row.valid_loss)
+    assert [row.round_no for row in curve] == list(range(1, best.round_no + 4))
     assert curve[-1].train_loss < curve[0].train_loss
-    assert [row for row in curve if row.is_best] == [min(curve, key=lambda row: row.valid_loss)]
+    with training_set(examples, "segment_id", len(FEATURE_NAMES), 6) as data:
+        model = BoostedClassifier.of_length(data, settings, best.round_no)
+    valid = model.predict(examples.where("role = 'valid'")).collect()
+    assert close(best.valid_loss, np.mean([-math.log(row.probabilities[row.label]) for row in valid]))
+
+
+def test_boosted_trees_clear_the_acceptance_bar_on_a_thousand_segments(spark, large_dir):
+    modes, shares = checked_predictions(queries.mode_boosted_classifier(spark, large_dir))
+    predicted = shares.argmax(axis=1)
+    hits = np.bincount(modes, modes == predicted)
+    assert np.mean(hits / np.bincount(predicted)) >= 0.92
+    assert np.mean(hits / np.bincount(modes)) >= 0.92
+    assert one_vs_one_auc(modes, shares) >= 0.92
 
 
 def test_unused_features_have_no_importance(spark, medium_dir, boosted, examples, shared_fit):
@@ -119,6 +135,13 @@ def test_the_network_learns_from_raw_readings(spark, medium_dir):
     assert one_vs_one_auc(*checked_predictions(queries.mode_dense_network(spark, medium_dir))) >= 0.8
 
 
+def test_the_search_covers_depths_and_rates_evenly():
+    settings = draw_settings(classifiers.SEARCH_SPACE, 50)
+    rates = [setting["learning_rate"] for setting in settings]
+    assert {setting["max_depth"] for setting in settings} == set(range(2, 9))
+    assert np.histogram(rates, 5, (0.001, 0.1))[0].tolist() == [10] * 5
+
+
 def test_tuning_resumes_and_tests_only_the_winner(spark, small_dir, tmp_path):
     trials = sorted(queries.tune_mode_classifier(spark, small_dir, str(tmp_path), trials=2).collect())
     records = {path: path.stat().st_mtime_ns for path in tmp_path.glob("progress/*/trial-*.json")}
