@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from modelyard.operators.ordered import number_rows
 from modelyard.plans.tracks.layout import POINTS_PER_BLOCK, Members, Tracks, tiles
 from modelyard.plans.tracks.points import SCENE, TRACK
+from modelyard.sources.scratch import materialize
 
 PAIR = ["scene_a", "track_a", "scene_b", "track_b"]
+MATCH = [*PAIR, "pieces_a", "pieces_b"]
+MATCH_SCHEMA = ", ".join([*(f"{name} bigint" for name in MATCH), "hausdorff double"])
 POINTS_PER_SLAB = 64
 # Below this, sums of products of coordinates are whole numbers that doubles hold exactly.
 EXACT_COORDINATE = 2**24
@@ -77,6 +80,15 @@ def piecewise_distances(tracks: Tracks, pairs: DataFrame) -> DataFrame:
     )
 
 
+def with_exact_distances(tracks: Tracks, matches: DataFrame) -> DataFrame:
+    """The ``hausdorff`` distance of pairs that were measured by their outlines: anew where a track is long."""
+    if not tracks.has_long:
+        return matches.select(*PAIR, "hausdorff")
+    matches = materialize(matches)
+    anew = piecewise_distances(tracks, matches.where("pieces_a + pieces_b > 2").select(*MATCH).distinct())
+    return matches.where("pieces_a + pieces_b = 2").select(*PAIR, "hausdorff").union(anew.select(*PAIR, "hausdorff"))
+
+
 def scene_distances(tracks: Tracks) -> DataFrame:
     """The distances of every two tracks of a scene. Only tracks are shuffled; pairs arise inside tiles."""
 

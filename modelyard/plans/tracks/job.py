@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.plans.tracks.hausdorff import pack_shapes, scene_distances
 from modelyard.plans.tracks.points import is_placed
+from modelyard.plans.tracks.similar import similar_pairs
 from modelyard.session import together
 from modelyard.sources.tables import read_checked
 from modelyard.sources.versions import VersionedFolder
@@ -20,3 +21,10 @@ def run_comparison_job(spark: SparkSession, input_dir: str, output_dir: str) ->
         )
         version.write_report(incomplete_points=dropped)
     return distances
+
+
+def run_matching_job(spark: SparkSession, input_dir: str, output_dir: str, reach: int = 100) -> DataFrame:
+    """Write the ``pairs`` of tracks, of any scenes, whose points all lie within ``reach`` of the other's."""
+    tracks = pack_shapes(read_checked(spark, input_dir, "track_points"))
+    with VersionedFolder(spark, output_dir).add() as version:
+        return version.write("pairs", similar_pairs(tracks, reach))

@@ -3,6 +3,7 @@
 No row and no task ever holds a whole scene or a whole very long track.
 """
 
+import math
 import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -23,8 +24,14 @@ from modelyard.sources.scratch import Stored
 
 POINTS_PER_BLOCK = 4096
 # The sides of a track's bounding box. Each differs between two tracks by at most their Hausdorff distance.
-BOX = ["array_min(xs)", "array_min(ys)", "array_max(xs)", "array_max(ys)"]
+EXTREMES = [("min", "x"), ("min", "y"), ("max", "x"), ("max", "y")]
+BOX = [f"array_{end}({axis}s)" for end, axis in EXTREMES]
 CURVE_BITS = 15
+# Cells of the grid over boxes are this many linking distances wide.
+REACHES_PER_CELL = 3
+CELL = [f"cell_{at}" for at in range(len(BOX))]
+# A long track's outline has one point for each square of a raster this many squares across.
+OUTLINE_SQUARES = 60
 
 
 @dataclass(frozen=True)
@@ -59,14 +66,39 @@ class Tracks:
         """The tracks that are a single piece."""
         return self.table.rows.where("pieces = 1")
 
-    def long_pairs(self) -> DataFrame:
-        """Each two tracks of a scene, ``a`` below ``b``, of which at least one has several pieces."""
-        heads = self.table.rows.where("piece = 0").select(*TRACK, "n", "pieces")
+    def outlines(self) -> DataFrame:
+        """One row per track, with a bounded choice of its points that spans its box exactly.
+
+        Every point left out lies within ``slack`` of a chosen one, so a distance between outlines is off by at
+        most the two slacks. A track of one piece keeps all its points.
+        """
+        whole = self.short.selectExpr(*TRACK, "pieces", "0D AS slack", "xs", "ys")
+        if not self.has_long:
+            return whole
+        long = self.table.rows.where("pieces > 1")
+        extent = "greatest(box[2] - box[0], box[3] - box[1])"
+        sides = _boxes(long).selectExpr(*TRACK, f"{extent} DIV {OUTLINE_SQUARES} + 1 AS side")
+        points = lookup_join(long, sides, TRACK).selectExpr("*", "inline(arrays_zip(xs, ys)) AS (x, y)")
+        chosen = points.groupBy(*TRACK, "pieces", "side", F.expr("floor(x / side)"), F.expr("floor(y / side)")).agg(
+            *(F.expr(f"{end}(({axis} AS at, (x, y) AS point)) AS {end}_{axis}") for end, axis in EXTREMES)
+        )
+        extremes = ", ".join(f"{end}({end}_{axis}).point" for end, axis in EXTREMES)
+        kept = F.expr(f"sort_array(array_union(collect_list(min_x.point), array({extremes}))) AS kept")
+        thinned = chosen.groupBy(*TRACK, "pieces", "side").agg(kept)
+        return whole.union(thinned.selectExpr(*TRACK, "pieces", "1.5D * (side - 1)", "kept.x", "kept.y"))
+
+    def long_pairs(self, reach: float = math.inf) -> DataFrame:
+        """Each two tracks of a scene, ``a`` below ``b``, of which at least one has several pieces.
+
+        Pairs are left out whose boxes show that they are more than ``reach`` apart.
+        """
+        heads = _boxes(self.table.rows)
         met = (
             tiles(heads, SCENE, F.lit(1), settled=F.col("pieces") == 1)
             .withColumn("long", F.expr("explode(filter(members, member -> member.pieces > 1))"))
             .withColumn("other", F.explode("members"))
             .where("(diagonal OR long.side != other.side) AND (other.pieces = 1 OR long.track_id < other.track_id)")
+            .where(F.expr("array_max(zip_with(long.box, other.box, (a, b) -> abs(a - b)))") <= reach)
         )
         in_order = "long.track_id < other.track_id"
         pairs = met.selectExpr("scene_id", f"IF({in_order}, long, other) AS a", f"IF({in_order}, other, long) AS b")
@@ -84,6 +116,27 @@ class Tracks:
         return spread(cells, *cell)
 
 
+def _boxes(pieces: DataFrame) -> DataFrame:
+    sides = (F.expr(f"bigint({end}({side}))") for (end, _), side in zip(EXTREMES, BOX))
+    return pieces.groupBy(*TRACK, "pieces").agg(F.array(*sides).alias("box"))
+
+
+def cell_width(reach: int) -> int:
+    """The width of the cells of ``in_grid_cells``."""
+    return REACHES_PER_CELL * max(reach, 1)
+
+
+def in_grid_cells(rows: DataFrame, reach: int) -> DataFrame:
+    """Copies of each track with the ``CELL`` columns, such that tracks with boxes within ``reach`` share a cell.
+
+    Of two close boxes, the lower one also enters the cell of the higher one, on each side of the box.
+    """
+    for name, side in zip(CELL, BOX):
+        low, high = (f"floor((bigint({side}) + {shift}) / {cell_width(reach)})" for shift in (0, reach))
+        rows = rows.withColumn(name, F.expr(f"explode(sequence({low}, {high}))"))
+    return rows
+
+
 def tiles(rows: DataFrame, keys: Sequence[str], weight: Column, settled: Column | None = None) -> DataFrame:
     """Hash each group's rows into blocks of bounded ``weight``, and gather every two blocks' ``members``.
 
@@ -96,9 +149,10 @@ def tiles(rows: DataFrame, keys: Sequence[str], weight: Column, settled: Column
         F.expr(f"ceil(sum(IF(_settled, 0, _weight)) / {size}) AS _open"),
         F.expr(f"ceil(sum(IF(_settled, _weight, 0)) / {size}) AS _closed"),
     )
+    block = "IF(_settled, _open, 0) + pmod(xxhash64(scene_id, track_id), IF(_settled, _closed, _open))"
     copies = (
         lookup_join(marked, counts.where("_open > 0"), keys, "inner")
-        .withColumn("_block", F.expr("IF(_settled, _open, 0) + pmod(xxhash64(track_id), IF(_settled, _closed, _open))"))
+        .withColumn("_block", F.expr(block))
         .withColumn("_other", F.expr("explode(sequence(0, _open + IF(_settled, 0, _closed) - 1))"))
         .selectExpr("*", "least(_block, _other) AS _low", "greatest(_block, _other) AS _high")
     )
@@ -162,6 +216,10 @@ class Members:
         """One value per member."""
         return self.fields.field(name).to_numpy()
 
+    def boxes(self) -> np.ndarray:
+        """The sides of each member's bounding box, in the order of ``BOX``."""
+        return np.hstack([end.reduceat(self.points, self.starts[:-1]) for end in (np.minimum, np.maximum)])
+
     def track(self, at: int) -> np.ndarray:
         """One member's points."""
         return self.points[self.starts[at] : self.starts[at + 1]]

@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.reshape import union_all
-from modelyard.plans.tracks.hausdorff import PAIR, distances, piecewise_distances
+from modelyard.plans.tracks.hausdorff import MATCH, MATCH_SCHEMA, distances, with_exact_distances
 from modelyard.plans.tracks.layout import Members, Tracks, runs_of_neighbours
 from modelyard.plans.tracks.points import TRACK
-from modelyard.sources.scratch import Stored, materialize
+from modelyard.sources.scratch import Stored
 
 TRACKS_PER_RUN = 512
 PASSES = 3
 DIRECTIONS = 16
 FIRST_GUESSES = 8
 
-MATCH = [*PAIR, "pieces_a", "pieces_b"]
 RESULT = [*TRACK, "match_scene_id", "match_track_id", "distance"]
 
 
@@ -30,9 +29,10 @@ def nearest_tracks(tracks: Tracks, run_length: int = TRACKS_PER_RUN, passes: int
     that share a run of similar bounding boxes with it in some pass.
     """
     outlines = _outlines(tracks)
+    first = F.min(F.struct(*TRACK, "pieces", "slack", "xs", "ys"))
     shapes = Stored.write(
         outlines.groupBy("shape")
-        .agg(F.expr("min(struct(scene_id, track_id, pieces, xs, ys)) AS first"), F.max(F.struct(*TRACK)).alias("last"))
+        .agg(first.alias("first"), F.max(F.struct(*TRACK)).alias("last"))
         .selectExpr("shape", "first.*", "last", "last != struct(first.scene_id, first.track_id) AS has_copies")
     )
     return _match_copies(outlines, shapes).union(_match_by_search(tracks, shapes, run_length, passes))
@@ -48,13 +48,9 @@ def _match_copies(outlines: DataFrame, shapes: Stored) -> DataFrame:
 
 def _match_by_search(tracks: Tracks, shapes: Stored, run_length: int, passes: int) -> DataFrame:
     """The best match over all passes for each track that has no copy."""
-    candidates = shapes.rows.selectExpr(*TRACK, "pieces", "xs", "ys", "int(has_copies)")
-    schema = ", ".join([*(f"{name} bigint" for name in MATCH), "hausdorff double"])
-    found = runs_of_neighbours(candidates, [], run_length, passes).mapInArrow(_search_runs, schema)
-    if tracks.has_long:
-        found = materialize(found)
-        measured_in_full = piecewise_distances(tracks, found.where("pieces_a + pieces_b > 2").select(*MATCH).distinct())
-        found = union_all([found.where("pieces_a + pieces_b = 2"), measured_in_full])
+    candidates = shapes.rows.selectExpr(*TRACK, "pieces", "slack", "xs", "ys", "int(has_copies)")
+    contenders = runs_of_neighbours(candidates, [], run_length, passes).mapInArrow(_search_runs, MATCH_SCHEMA)
+    found = with_exact_distances(tracks, contenders)
     seekers = shapes.rows.where("NOT has_copies").selectExpr("scene_id AS scene_a", "track_id AS track_a")
     return (
         union_all([found, seekers])
@@ -66,17 +62,15 @@ def _match_by_search(tracks: Tracks, shapes: Stored, run_length: int, passes: in
 
 
 def _outlines(tracks: Tracks) -> DataFrame:
-    """One row per track with a 128-bit hash of its ``shape``; a long track's points are thinned to guide the search."""
+    """Each track's outline, with a 128-bit hash of all its points as ``shape``."""
     digests = [f"xxhash64({seed}, piece, xs, ys)" for seed in (0, 1)]
-    outlines = tracks.short.selectExpr(*TRACK, "pieces", f"array({', '.join(digests)}) AS shape", "xs", "ys")
+    outlines = tracks.outlines().withColumn("piece", F.lit(0))
+    own_shape = F.array(*map(F.expr, digests))
     if not tracks.has_long:
-        return outlines
-    thinned = "filter(arrays_zip(xs, ys), (point, at) -> (at + piece) % pieces = 0)"
-    long = tracks.table.rows.where("pieces > 1").groupBy(*TRACK, "pieces").agg(
-        F.array(*(F.expr(f"bit_xor({digest})") for digest in digests)).alias("shape"),
-        F.expr(f"sort_array(flatten(collect_list(nullif({thinned}, array())))) AS points"),
-    )
-    return outlines.union(long.select(*TRACK, "pieces", "shape", "points.xs", "points.ys"))
+        return outlines.withColumn("shape", own_shape)
+    of_pieces = F.array(*(F.expr(f"bit_xor({digest})") for digest in digests))
+    long = tracks.table.rows.where("pieces > 1").groupBy(*TRACK).agg(of_pieces.alias("shape"))
+    return lookup_join(outlines, long, TRACK).withColumn("shape", F.coalesce("shape", own_shape))
 
 
 def _search_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,23 +81,26 @@ def _search_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(run) < 2 or not seekers.size:
             continue
         reaches = np.maximum.reduceat(directions @ run.points.T, run.starts[:-1], axis=1)
-        gaps, matches = map(np.array, zip(*(_nearest_member(run, reaches, at) for at in seekers)))
+        seekers, matches, gaps = map(np.concatenate, zip(*(_contenders(run, reaches, at) for at in seekers)))
         scenes, ids, pieces = (run.field(name) for name in (*TRACK, "pieces"))
         columns = [scenes[seekers], ids[seekers], scenes[matches], ids[matches], pieces[seekers], pieces[matches], gaps]
         yield pa.record_batch(columns, names=[*MATCH, "hausdorff"])
 
 
-def _nearest_member(run: Members, reaches: np.ndarray, at: int) -> tuple[float, int]:
-    """Best-first search: how far two tracks reach in any direction differs by at most their distance."""
-    bounds = np.abs(reaches - reaches[:, at, None]).max(axis=0)
+def _contenders(run: Members, reaches: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The members that may be nearest to one, given the outlines' slack, with the distances between outlines.
+
+    The search is best-first: how far two tracks reach in any direction differs by at most their distance.
+    """
+    slack = run.field("slack") + run.field("slack")[at]
+    bounds = np.abs(reaches - reaches[:, at, None]).max(axis=0) - slack
     bounds[at] = np.inf
     queue = np.argsort(bounds)[:-1]
-    portion = FIRST_GUESSES
-    best = (np.inf, at)
+    portion, gaps = FIRST_GUESSES, np.full(len(run), np.inf)
     while queue.size:
         tried, queue = np.split(queue, [portion])
-        gaps, _ = distances(run, at, tried)
-        best = min(best, (gaps.min(), tried[gaps.argmin()]))
-        queue = queue[bounds[queue] < best[0]]
+        gaps[tried], _ = distances(run, at, tried)
+        queue = queue[bounds[queue] <= (gaps + slack).min()]
         portion *= 4
-    return best
+    chosen = np.flatnonzero(gaps - slack <= (gaps + slack).min())
+    return np.full(len(chosen), at), chosen, gaps[chosen]

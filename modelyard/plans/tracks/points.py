@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.dates import parse_clock
 from modelyard.operators.ordered import number_rows
-from modelyard.sources.delimited import csv_scan
+from modelyard.sources.delimited import MALFORMED, csv_scan
 from modelyard.sources.scratch import materialize
 from modelyard.sources.versions import VersionedFolder
 
@@ -25,17 +25,20 @@ def load_track_files(spark: SparkSession, input_dir: str, output_dir: str) -> Da
     """Load semicolon-separated files into numbered, distinct ``points``; bad rows go to ``quarantine``.
 
     Fields are declared as text and typed afterwards, so that a bad one is quarantined as it was written.
+    So is a line with too few or too many fields.
     """
-    text = csv_scan(spark, input_dir, ", ".join(f"{name} string" for name in FILE_COLUMNS), sep=";")
+    as_text = ", ".join(f"{name} string" for name in FILE_COLUMNS)
+    text = csv_scan(spark, input_dir, as_text, sep=";", keep_malformed=True)
     typed = text.select(
-        F.struct(*FILE_COLUMNS).alias("written"),
+        F.struct(*FILE_COLUMNS, MALFORMED).alias("written"),
         F.expr("try_cast(scene AS bigint) AS scene_id"),
         F.expr("try_cast(track AS bigint) AS track_id"),
         parse_clock("time").alias("second_of_day"),
         F.expr("try_cast(x AS int) AS x"),
         F.expr("try_cast(y AS int) AS y"),
     )
-    reason = """CASE WHEN scene_id IS NULL OR track_id IS NULL THEN 'no_track'
+    reason = f"""CASE WHEN written.{MALFORMED} IS NOT NULL THEN 'malformed'
+        WHEN scene_id IS NULL OR track_id IS NULL THEN 'no_track'
         WHEN x IS NULL OR y IS NULL THEN 'no_position' WHEN second_of_day IS NULL THEN 'bad_clock' END"""
     checked = typed.withColumn("reason", F.expr(reason))
     checked = materialize(checked.withColumn("written", F.expr("IF(reason IS NULL, NULL, written)")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.plans.tracks.hausdorff import pack_shapes, rank_by_oddness
-from modelyard.plans.tracks.job import run_comparison_job
+from modelyard.plans.tracks.job import run_comparison_job, run_matching_job
 from modelyard.plans.tracks.nearest import nearest_tracks
 from modelyard.plans.tracks.routes import route_groups
 from modelyard.plans.tracks.warping import pack_sequences, scene_alignments
@@ -16,6 +16,11 @@ def compare_tracks(spark: SparkSession, data_dir: str, output_dir: str | None =
     return run_comparison_job(spark, data_dir, output_dir or scratch_path(spark, "tracks"))
 
 
+def similar_track_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every two tracks within 100 pixels of each other, in one scene or across scenes, with their distance."""
+    return run_matching_job(spark, data_dir, output_dir or scratch_path(spark, "pairs"))
+
+
 def track_warping_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distances of every two tracks of a scene that tell directions apart but tolerate different speeds."""
     return scene_alignments(pack_sequences(read_table(spark, data_dir, "track_points")))

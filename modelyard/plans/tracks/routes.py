@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from modelyard.operators.components import connected_components
 from modelyard.operators.joins import lookup_join
 from modelyard.plans.tracks.hausdorff import distances, piecewise_distances
-from modelyard.plans.tracks.layout import BOX, Members, Tracks, runs_of_neighbours, tiles
+from modelyard.plans.tracks.layout import CELL, Members, Tracks, in_grid_cells, runs_of_neighbours, tiles
 from modelyard.plans.tracks.points import SCENE, TRACK
 from modelyard.session import max_group_rows, spread
 from modelyard.sources.scratch import Stored, materialize
@@ -18,8 +18,6 @@ from modelyard.sources.scratch import Stored, materialize
 # Scenes up to this size are grouped by a single task.
 POINTS_PER_SCENE = 150_000
 TRACKS_PER_RUN = 256
-# Grid cells are this many linking distances wide.
-CELL_WIDTH = 3
 
 
 def route_groups(tracks: Tracks, reach: int) -> DataFrame:
@@ -37,8 +35,7 @@ def route_groups(tracks: Tracks, reach: int) -> DataFrame:
 
 def _chain(members: Members, reach: int) -> np.ndarray:
     """The first member of each member's route. A track that has joined a route is not measured again."""
-    starts = members.starts[:-1]
-    boxes = np.hstack([np.minimum.reduceat(members.points, starts), np.maximum.reduceat(members.points, starts)])
+    boxes = members.boxes()
     firsts = np.full(len(members), -1)
     for seed in range(len(members)):
         frontier = [seed] if firsts[seed] < 0 else []
@@ -88,19 +85,15 @@ def _group_across_tasks(tracks: Tracks, reach: int) -> DataFrame:
     short = tracks.short.selectExpr(*TRACK, "track_id AS label", "xs", "ys")
     short = relabel(short, runs_of_neighbours(short, SCENE, TRACKS_PER_RUN, 2).mapInArrow(links, edge_schema))
 
-    # Of two close boxes, the lower one also enters the cell of the higher one, on each side of the box.
-    cell = [*SCENE, *(f"cell_{at}" for at in range(len(BOX)))]
-    copies = short
-    for name, side in zip(cell[1:], BOX):
-        low, high = (f"floor((bigint({side}) + {shift}) / {CELL_WIDTH * max(reach, 1)})" for shift in (0, reach))
-        copies = copies.withColumn(name, F.expr(f"explode(sequence({low}, {high}))"))
+    cell = [*SCENE, *CELL]
+    copies = in_grid_cells(short, reach)
     cores = copies.groupBy(*cell, "label").count().groupBy(*cell).agg(F.expr("max(struct(count, label)).label AS core"))
     contested = tiles(lookup_join(copies, cores, cell), cell, F.size("xs"), settled=F.expr("label = core"))
     edges = contested.mapInArrow(links, edge_schema)
     labelled = short.select(*TRACK, "label")
 
     if tracks.has_long:
-        close = piecewise_distances(tracks, tracks.long_pairs()).where(f"hausdorff <= {reach}")
+        close = piecewise_distances(tracks, tracks.long_pairs(reach)).where(f"hausdorff <= {reach}")
         edges = edges.union(close.select("scene_a", "track_a", "track_b")).union(labelled)
         labelled = labelled.union(tracks.table.rows.where("piece = 1").select(*TRACK, "track_id"))
     labelled = relabel(labelled, edges)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.dates import hour_start
 from modelyard.functions.numeric import present
 from modelyard.plans.futures.candles import TICKER, candle_status
-from modelyard.sources.delimited import read_options
+from modelyard.sources.delimited import MALFORMED, read_options
 from modelyard.streaming.files import FILES_PER_BATCH, append_stream, table_stream, upsert_stream
 
 # The header of a candle file, with each field's column and type.
@@ -23,19 +23,23 @@ log = logging.getLogger(__name__)
 
 
 def load_candle_files(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH, line_end: str = "\n"
+    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Load the CSV files that no earlier run has, and sum up all that is stored by basket, month and status.
 
     The table is partitioned by ``status`` and ``month``: ``status = 'loaded'`` holds the usable candles, and
-    the other statuses are the quarantine. A field that cannot be parsed counts as missing.
+    the other statuses are the quarantine, whose rows keep their fields as they were ``written``. A field that
+    cannot be parsed counts as missing, and a line with too few or too many fields is ``malformed``.
     """
-    as_text = ", ".join(f"`{header}` string" for header in FILE_COLUMNS)
-    reader = spark.readStream.options(**read_options(line_end=line_end), maxFilesPerTrigger=files_per_batch)
-    text = reader.schema(as_text).csv(input_dir)
-    candles = text.select(*(text[header].try_cast(kind).alias(name) for header, (name, kind) in FILE_COLUMNS.items()))
+    as_text = ", ".join(f"`{header}` string" for header in [*FILE_COLUMNS, MALFORMED])
+    reader = spark.readStream.options(**read_options(keep_malformed=True), maxFilesPerTrigger=files_per_batch)
+    text = reader.schema(as_text).csv(input_dir).toDF(*(name for name, _ in FILE_COLUMNS.values()), MALFORMED)
+    typed = (F.col(name).try_cast(kind).alias(name) for name, kind in FILE_COLUMNS.values())
+    candles = text.select(*typed, F.struct("*").alias("written"))
+    status = F.when(F.isnotnull(f"written.{MALFORMED}"), "malformed").otherwise(candle_status())
     month = F.expr("coalesce(date_format(to_date(candle_time), 'yyyy-MM'), 'unknown')")
-    filed = candles.withColumns({"status": candle_status(), "month": month})
+    written = F.when(status != "loaded", F.col("written"))
+    filed = candles.withColumns({"status": status, "month": month, "written": written})
     stored = append_stream(filed, output_dir, ["status", "month"])
     return stored.groupBy("basket_id", "month", "status").agg(
         F.expr("count(*) AS n_rows"),

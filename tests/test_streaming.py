@@ -107,3 +107,15 @@ def test_no_candle_file_is_loaded_twice(spark, tmp_path):
     ]
     for _ in range(2):
         assert_rows(load_candle_files(spark, str(inbox), f"{tmp_path}/out"), expected)
+
+
+def test_ragged_candle_lines_are_quarantined_as_written_whatever_the_line_end(spark, tmp_path):
+    inbox, time = tmp_path / "inbox", "2021-03-14 02:30:00"
+    lines = ["basket_id,Timestamp,Ticker Full Name,Close Candle", f"1,{time},A,2", f"1,{time},A", f"1,{time},A,n/a", ""]
+    inbox.mkdir()
+    (inbox / "a.csv").write_bytes("\n".join(lines).encode())
+    (inbox / "b.csv").write_bytes("\r\n".join(lines).encode())
+    load_candle_files(spark, str(inbox), f"{tmp_path}/out")
+    stored = spark.read.parquet(f"{tmp_path}/out/table")
+    expected = [("loaded", 2.0, None, None), ("malformed", None, None, lines[2]), ("bad_price", None, "n/a", None)]
+    assert_rows(stored.select("status", "close_price", "written.close_price", "written.malformed_line"), expected * 2)

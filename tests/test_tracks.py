@@ -66,6 +66,25 @@ def test_most_matches_are_nearly_the_nearest(spark, large_dir):
     assert np.mean(good) >= 0.95
 
 
+def test_similar_pairs_are_all_those_within_reach(spark, odd_dir, medium_dir, tmp_path, group_limit):
+    points = read_rows(medium_dir if group_limit == "whole" else odd_dir, "track_points")
+    dealt = [(2 * scene + (track or 0) % 2, track, *rest) for scene, track, *rest in points]
+    data_dir = write_table(tmp_path, "track_points", dealt)
+    pairs = combinations(track_points(data_dir).items(), 2)
+    boxed = ((a, b, one, two) for (a, one), (b, two) in pairs if np.abs(one.max(axis=0) - two.max(axis=0)).max() <= 100)
+    expected = [(*a, *b, gap) for a, b, one, two in boxed if (gap := brute_force.hausdorff(one, two)) <= 100]
+    assert {pair[0] == pair[2] for pair in expected} == {True, False}
+    assert_rows(queries.similar_track_pairs(spark, data_dir), expected)
+
+
+def test_one_stray_point_of_a_long_track_decides_its_match(spark, tmp_path, group_limit):
+    corner = [(x, 0) for x in range(0, 700, 10)] + [(0, y) for y in range(10, 700, 10)]
+    shapes = [[*corner, (405, 400)], corner[1:], [*corner[::2], (400, 400)]]
+    points = [(1, track, None, *point) for track, shape in enumerate(shapes) for point in shape]
+    matches = queries.approx_nearest_tracks(spark, write_table(tmp_path, "track_points", points))
+    assert_rows(matches.where("track_id = 0"), [(1, 0, 1, 2, 10.0)])
+
+
 def test_a_lone_track_has_no_match(spark, tmp_path):
     data_dir = write_table(tmp_path, "track_points", [(1, 1, None, 0, 0)])
     assert_rows(queries.approx_nearest_tracks(spark, data_dir), [(1, 1, None, None, None)])
@@ -75,7 +94,11 @@ def test_track_files_are_loaded_and_bad_rows_quarantined(spark, tmp_path):
     lines = ["1;1;00:01:00;5;5", "1;1;00:00:09;7;7", "1;1;00:01:00;5;5"]
     lines += ["1;;00:00:00;1;1", "1;1;0:00;1;1", "1;1;;far;1"]
     (tmp_path / "a.csv").write_text("\n".join(["scene;track;time;x;y", *lines]))
-    points = load_track_files(spark, f"{tmp_path}/a.csv", f"{tmp_path}/out")
-    assert_rows(points, [(1, 1, 1, 9, 7, 7, 1), (1, 1, 2, 60, 5, 5, 2)])
+    ragged = ["scene;track;time;x;y", "1;1;00:00:01;2", "1;1;00:00:02;3;3;3", "1;1;00:01:00;5;5", ""]
+    (tmp_path / "b.csv").write_bytes("\r\n".join(ragged).encode())
+    points = load_track_files(spark, f"{tmp_path}/*.csv", f"{tmp_path}/out")
+    assert_rows(points, [(1, 1, 1, 9, 7, 7, 1), (1, 1, 2, 60, 5, 5, 3)])
     quarantine = VersionedFolder(spark, f"{tmp_path}/out").current().read("quarantine")
-    assert_rows(quarantine.select("x", "reason"), [("1", "no_track"), ("1", "bad_clock"), ("far", "no_position")])
+    expected = [("1", "no_track", None), ("1", "bad_clock", None), ("far", "no_position", None)]
+    expected += [("2", "malformed", ragged[1]), ("3", "malformed", ragged[2])]
+    assert_rows(quarantine.select("x", "reason", "malformed_line"), expected)
