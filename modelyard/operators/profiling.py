@@ -1,5 +1,6 @@
 """Tables that describe other tables. Null, NaN and infinite values count as missing."""
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -16,6 +17,7 @@ from modelyard.operators.skew import SizeBound
 from modelyard.sources.scratch import Stored
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+ROUNDING = 1e-9
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -23,10 +25,10 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
 
 
-def finite_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def finite_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Numeric columns in long form: ``column_name`` and a ``value`` that is null where missing."""
     numbers = {name: finite(name).cast("double") for name in columns}
-    return df.select(stacked(numbers, "column_name", "value"))
+    return df.select(*by, stacked(numbers, "column_name", "value"))
 
 
 def _with_quartiles(
@@ -201,3 +203,38 @@ def box_stats(df: DataFrame, by: Sequence[str], column: str, reach: float = 1.5)
         )
     )
     return boxes.select(*by, "n", *QUARTILES, "whisker_low", "whisker_high", "n_outliers")
+
+
+def profile_values(
+    df: DataFrame, by: Sequence[str], columns: Sequence[str], bins: int = 10, reach: float = 1.5
+) -> DataFrame:
+    """Per group and column: the figures of ``describe_values``, infinities apart, with whiskers and ``bin_counts``.
+
+    Values within ``ROUNDING`` of a fence are no outliers, those just below a bin's edge belong above it, and
+    equal values all fall in the middle bin. Without finite values, all but the counts is null.
+    """
+    keys = [*by, "column_name"]
+    raw = df.select(*by, stacked({name: F.col(name).cast("double") for name in columns}, "column_name", "raw"))
+    values = raw.select(*keys, finite("raw").alias("value"), (F.abs("raw") == math.inf).alias("infinite"))
+    described = Stored.write(describe_values(values, keys))
+    bounds = described.narrowed(described.rows.select(*keys, "q25", "q75", "min_value", "max_value"))
+    inside = f"greatest(q25 - value, value - q75) <= {reach}D * (q75 - q25) + {ROUNDING}"
+    place = f"floor(try_divide({bins} * (value - min_value), max_value - min_value) + {ROUNDING})"
+    binned = lookup_join(values, bounds, keys).withColumn(
+        "bin", F.expr(f"IF(value IS NULL, NULL, least({bins - 1}, coalesce({place}, {bins // 2})))")
+    )
+    shapes = binned.groupBy(*keys).agg(
+        F.expr("count_if(infinite) AS n_infinite"),
+        F.expr(f"least(min(value) FILTER (WHERE {inside}), min(q25)) AS whisker_low"),
+        F.expr(f"greatest(max(value) FILTER (WHERE {inside}), max(q75)) AS whisker_high"),
+        F.expr(f"sum(int(NOT {inside})) AS n_outliers"),
+        F.array(*(F.expr(f"count_if(bin = {number})") for number in range(bins))).alias("bin_counts"),
+    )
+    return described.rows.join(shapes, keys).selectExpr(
+        *keys,
+        "n",
+        "n_infinite",
+        "n_missing - n_infinite AS n_missing",
+        *("mean_value", "std_value", "min_value", *QUARTILES, "max_value", "whisker_low", "whisker_high", "n_outliers"),
+        "IF(n > 0, bin_counts, NULL) AS bin_counts",
+    )

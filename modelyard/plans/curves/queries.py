@@ -6,12 +6,17 @@ from modelyard.functions.numeric import is_finite
 from modelyard.models.curves import curve_fit_by_key, curve_residuals
 from modelyard.operators.metrics import residual_qq
 from modelyard.operators.ordered import running_sum
-from modelyard.operators.profiling import histogram
+from modelyard.operators.profiling import histogram, profile_values
 from modelyard.plans.curves.job import run_extrapolation_job
 from modelyard.sources.scratch import scratch_path
 from modelyard.sources.tables import read_table
 
 
+def profile_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary, box statistics and a ten-bin histogram of every curve's raw x and y values, before any cleaning."""
+    return profile_values(read_table(spark, data_dir, "curve_points"), ["curve_id"], ["x", "y"])
+
+
 def clean_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finite points of every curve, numbered in source order, with how many the curve lost."""
     usable = is_finite("x") & is_finite("y")

@@ -18,7 +18,7 @@ def run_search_job(
     input_dir: str,
     output_dir: str,
     lag_pairs: LagPairs = search.LAG_PAIRS,
-    baskets_per_wave: int = 500_000,
+    baskets_per_task: int = 2,
 ) -> DataFrame:
     """Write all lag ``fits`` of every basket, with the ``passing`` ones and their ``screen``.
 
@@ -32,7 +32,7 @@ def run_search_job(
 
     def fit_all() -> DataFrame:
         run = fingerprint(spark, [table_path(input_dir, "futures_candles")], search.PERIODS, lag_pairs)
-        return compute_in_waves(candles, BASKET, fit_baskets, f"{output_dir}/progress/{run}", baskets_per_wave)
+        return compute_in_waves(candles, BASKET, fit_baskets, f"{output_dir}/progress/{run}", baskets_per_task)
 
     with VersionedFolder(spark, output_dir).add() as version:
 

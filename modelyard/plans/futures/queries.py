@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.functions.numeric import finite, present
-from modelyard.operators.profiling import describe_values
+from modelyard.operators.profiling import describe_values, finite_values
 from modelyard.plans.futures import candles, search
 from modelyard.plans.futures.job import run_search_job
 from modelyard.plans.futures.panel import CLOSES, SCALED, Panel
-from modelyard.sources.scratch import scratch_path
+from modelyard.sources.scratch import materialize, scratch_path
 from modelyard.sources.tables import read_table
 
 
@@ -54,6 +54,14 @@ def cointegration_search(spark: SparkSession, data_dir: str, output_dir: str | N
     return run_search_job(spark, data_dir, output_dir or scratch_path(spark, "search"))
 
 
+def describe_lag_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, moments and exact quartiles of the lags and scores of all fits, for choosing the screen's thresholds."""
+    fits = materialize(search.LagStudies.of(_panel(spark, data_dir)).fit(search.LAG_PAIRS))
+    columns = ["col1_t", "col2_t", "r2", "r2_adj", "mae", "mape", "mae_valid", "mape_valid", "df_test"]
+    study = ["basket_id", "period"]
+    return describe_values(finite_values(fits, columns, study), [*study, "column_name"])
+
+
 def cointegration_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delays link the tickers, going by the fits with stationary residuals and small errors."""
     return search.screen(search.LagStudies.of(_panel(spark, data_dir)).passing_fits())

@@ -21,7 +21,7 @@ def run_valuation_job(
     output_dir: str,
     until: date = forecasts.SEASON_END,
     max_order: int = 3,
-    hubs_per_wave: int = 5_000_000,
+    hubs_per_task: int = 64,
 ) -> DataFrame:
     """Forecast every hub and write each capped contract's ``valuations`` under three scenarios.
 
@@ -33,7 +33,7 @@ def run_valuation_job(
     history = materialize(forecasts.price_history(weekly))
     progress = f"{output_dir}/progress/{fingerprint(spark, [table_path(input_dir, 'gas_quotes')], until, max_order)}"
     forecast = partial(forecasts.forecast_members, until=until, max_order=max_order)
-    members = forecasts.fitted_members(compute_in_waves(history, HUB, forecast, progress, hubs_per_wave))
+    members = forecasts.fitted_members(compute_in_waves(history, HUB, forecast, progress, hubs_per_task))
     with VersionedFolder(spark, output_dir).add() as version:
 
         def value() -> DataFrame:

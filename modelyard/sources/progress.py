@@ -6,17 +6,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.session import task_count
 from modelyard.sources.scratch import Stored, scratch_path
 from modelyard.sources.versions import VersionedFolder
 
 
 def compute_in_waves(
-    df: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame], DataFrame], folder: str, keys_per_wave: int
+    df: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame], DataFrame], folder: str, keys_per_task: int
 ) -> DataFrame:
     """The result of ``compute`` for all of ``df``, skipping the keys that are already finished in ``folder``.
 
-    The open keys are split into waves, and each wave's ``rows`` are stored atomically with its ``keys``. A stop
-    loses the current wave only, and no key's result is stored twice. The folder must belong to one input.
+    The open keys are split into waves, and each wave's ``rows`` are stored atomically with its ``keys``. A wave
+    gives every task about ``keys_per_task`` keys, so it lasts equally long on any cluster. A stop loses the
+    current wave only, and no key's result is stored twice. The folder must belong to one input.
     """
     spark = df.sparkSession
     progress = VersionedFolder(spark, folder)
@@ -28,7 +30,7 @@ def compute_in_waves(
         df = df.join(pending.for_join(), list(keys), "left_semi")
 
     # Even an empty input takes one wave, which records the schema of the result.
-    waves = max(math.ceil(pending.rows.count() / keys_per_wave), 0 if progress.versions else 1)
+    waves = max(math.ceil(pending.rows.count() / (keys_per_task * task_count(spark))), 0 if progress.versions else 1)
     wave_of_key = F.pmod(F.xxhash64(*keys), F.lit(waves)) if waves > 1 else F.lit(0)
     df = df.withColumn("wave", wave_of_key)
     if waves > 1:

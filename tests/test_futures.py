@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from modelyard.plans.futures import queries, search, sql
+from modelyard.plans.futures import job, queries, search, sql
 from modelyard.plans.futures.panel import Panel
 from modelyard.sources.tables import read_table
 from modelyard.sources.versions import VersionedFolder
@@ -76,6 +76,33 @@ def test_a_rerun_fits_nothing_again(spark, medium_dir, output_dir, fits, monkeyp
     assert not {row.basket_id for row in irregular} & {fit.basket_id for fit in fits}
 
 
+def test_a_stopped_search_refits_no_finished_basket(spark, odd_dir, tmp_path, monkeypatch):
+    waves, align = [], Panel.align
+
+    def stop_in_the_second_wave(candles):
+        waves.append({row.basket_id for row in candles.select("basket_id").distinct().collect()})
+        if len(waves) == 2:
+            raise KeyboardInterrupt
+        return align(candles)
+
+    expected = search.LagStudies.of(align(read_table(spark, odd_dir, "futures_candles"))).fit([(0, 5)])
+    monkeypatch.setattr(Panel, "align", stop_in_the_second_wave)
+    with pytest.raises(KeyboardInterrupt):
+        job.run_search_job(spark, odd_dir, str(tmp_path), [(0, 5)], baskets_per_task=1)
+    assert_rows(job.run_search_job(spark, odd_dir, str(tmp_path), [(0, 5)]), expected, 1e-7)
+    before, stopped, after = waves
+    assert before and after == stopped and not before & after
+
+
+def test_the_search_is_described_over_all_its_fits(spark, medium_dir, fits):
+    frame, expected = pd.DataFrame(fit.asDict() for fit in fits), []
+    for study, group in frame.groupby(["basket_id", "period"]):
+        for name in ("col1_t", "col2_t", "r2", "r2_adj", "mae", "mape", "mae_valid", "mape_valid", "df_test"):
+            n, *figures = group[name].astype(float).replace([np.inf, -np.inf], np.nan).describe()
+            expected.append((*study, name, int(n), 1521 - int(n), *(None if np.isnan(x) else x for x in figures)))
+    assert_rows(queries.describe_lag_search(spark, medium_dir), expected, 1e-6)
+
+
 def test_the_screen_sums_up_passing_fits(spark, medium_dir, output_dir, passing):
     expected = []
     for study, group in passing.items():

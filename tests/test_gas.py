@@ -104,7 +104,21 @@ def test_valuations_agree_with_a_day_by_day_count_and_resume(spark, medium_dir,
             prices = [next((price for week, price in curve if day <= week <= end), None) for day in days]
             total = float(sum(volume * max(p - min(p + premium, cap), 0) for p in prices if p is not None))
             expected.append((contract, scenario, len(days), total, total / len(days) if days else None))
-    assert_rows(job.run_valuation_job(spark, medium_dir, str(tmp_path), hubs_per_wave=5), expected)
+    waves, forecast_members = [], forecasts.forecast_members
+
+    def stop_in_the_second_wave(history, **settings):
+        waves.append([] if len(waves) == 1 else [row.hub_id for row in history.collect()])
+        if len(waves) == 2:
+            raise KeyboardInterrupt
+        return forecast_members(history, **settings)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(forecasts, "forecast_members", stop_in_the_second_wave)
+        with pytest.raises(KeyboardInterrupt):
+            job.run_valuation_job(spark, medium_dir, str(tmp_path), hubs_per_task=1)
+        assert_rows(job.run_valuation_job(spark, medium_dir, str(tmp_path)), expected)
+    before, _, after = map(set, waves)
+    assert before and after and not before & after
 
     fits = queries.forecast_ensemble_fit(spark, medium_dir).collect()
     assert_rows(VersionedFolder(spark, str(tmp_path)).current().read("fit"), fits)

@@ -11,9 +11,9 @@ from modelyard.operators.reshape import small_table
 from modelyard.plans.sensors.shards import export_shards, load_shards
 from modelyard.sources import versions
 from modelyard.sources.delimited import csv_scan, csv_sink
-from modelyard.sources.folders import fingerprint
+from modelyard.sources.folders import exists, fingerprint
 from modelyard.sources.progress import compute_in_waves
-from modelyard.sources.scratch import checkpoint_folder, scratch_path
+from modelyard.sources.scratch import checkpoint_folder, scratch_path, temporary_table
 from modelyard.sources.shards import tensor_shard_scan
 from modelyard.sources.tables import read_checked, read_table
 from modelyard.sources.versions import KeyedTable, VersionedFolder
@@ -112,9 +112,9 @@ def test_waves_resume_without_repeating_keys(spark, tmp_path):
         return keys.selectExpr("id", "id * id AS square")
 
     with pytest.raises(KeyboardInterrupt):
-        compute_in_waves(spark.range(12), ["id"], lambda keys: square(keys, 1), str(tmp_path), 4)
+        compute_in_waves(spark.range(12), ["id"], lambda keys: square(keys, 1), str(tmp_path), 1)
     for _ in range(2):
-        squares = compute_in_waves(spark.range(12), ["id"], square, str(tmp_path), 4)
+        squares = compute_in_waves(spark.range(12), ["id"], square, str(tmp_path), 1)
         assert_rows(squares, [(n, n * n) for n in range(12)])
     assert sorted(key for wave in computed for key in wave) == list(range(12))
 
@@ -127,6 +127,14 @@ def test_fingerprints_follow_files_and_settings(spark, tmp_path):
     assert first != fingerprint(spark, [str(tmp_path)], 1)
 
 
+def test_a_temporary_table_is_freed_after_its_block(spark):
+    with temporary_table(spark.range(3)) as table:
+        files = table.inputFiles()
+        assert table.count() == 3
+    assert files
+    assert not any(exists(spark, file) for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
