@@ -27,6 +27,7 @@ JOBS = {
     "load-booking-files": load_booking_files,
     "build-user-features": bookings.run_feature_job,
     "rank-destinations": bookings.run_ranking_job,
+    "select-destination-features": bookings.run_selection_job,
     "train-destination-model": bookings.run_training_job,
     "score-new-users": bookings.run_scoring_job,
     "stream-session-stats": maintain_session_stats,
@@ -46,10 +47,13 @@ JOBS = {
     "value-listings": housing.run_valuation_job,
     "tune-linear-price-models": housing.run_linear_tuning_job,
     "tune-boosted-price-model": housing.run_boosted_tuning_job,
+    "value-listings-with-tuned-model": housing.run_tuned_valuation_job,
+    "rate-listings": housing.run_rating_job,
     "fit-comparables": housing.run_comparables_job,
     "stream-listing-ratings": rate_arriving_listings,
     "load-track-files": load_track_files,
     "compare-tracks": tracks.run_comparison_job,
+    "match-tracks": tracks.run_matching_job,
 }
 
 # How a job's arguments are read from text; arguments of other types keep their defaults.
