@@ -3,9 +3,11 @@
 Models read an array column ``features`` and add ``prediction`` or ``probabilities``.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from modelyard.models.training import TrainingSet
 from modelyard.operators.metrics import log_loss, one_vs_one_auc
 from modelyard.session import in_parallel
 from modelyard.sources.folders import read_json, write_json
+from modelyard.sources.scratch import scratch_scope
 
 # Squared loss can put a class at or below 0; it keeps this much instead.
 SMALLEST_SHARE = 1e-4
@@ -46,6 +49,11 @@ class Boosting:
     bins: int = 32
     seed: int = 128
 
+    @property
+    def usual_rounds(self) -> int:
+        """About how many rounds it takes at this learning rate until a loss levels off."""
+        return math.ceil(4 / self.learning_rate)
+
     def fit_trees(self, data: TrainingSet, label: str, n_trees: int, squared_loss: bool) -> Ensemble:
         """Exactly ``n_trees`` trees that learn the expression ``label`` from the training rows."""
         learner = (GBTRegressor if squared_loss else GBTClassifier)(
@@ -65,14 +73,14 @@ class Boosting:
 
 
 def grow[Model](
-    fit: Callable[[int], Model], losses: Callable[[Model], Sequence[float]], settings: Boosting
+    fit: Callable[[int], Model], losses: Callable[[Model], Sequence[float]], settings: Boosting, guess: int = 1
 ) -> tuple[Model, list[float]]:
     """A model that is long enough for patience to run out, and its validation loss in each round until then.
 
     MLlib can neither wait for a better round nor extend a model, so ever longer models are fitted; each begins
-    with the trees of the one before.
+    with the trees of the one before. A good ``guess`` of the best round saves fits and changes nothing else.
     """
-    length = min(settings.patience * 3 // 2 + 1, settings.max_trees)
+    length = min(guess + settings.patience, settings.max_trees)
     while True:
         model = fit(length)
         curve, best = losses(model), 0
@@ -108,7 +116,7 @@ class BoostedRegressor:
         if not data.n_valid:
             return of_length(settings.max_trees)
         valid = data.rows.where("is_valid").withColumn("label", F.expr(f"double({label})"))
-        model, curve = grow(of_length, lambda model: model.staged_rmse(valid), settings)
+        model, curve = grow(of_length, lambda model: model.staged_rmse(valid), settings, settings.usual_rounds)
         return cls(_first_trees(model.trees, len(curve) if keep_all else best_round(curve)))
 
     @property
@@ -176,7 +184,7 @@ class BoostedClassifier:
         def losses(model: "BoostedClassifier") -> list[float]:
             return [-auc for auc in model.staged_auc(valid)] if data.valid_varies else model.staged_log_loss(valid)
 
-        model, curve = grow(lambda n_trees: cls.of_length(data, settings, n_trees), losses, settings)
+        model, curve = grow(partial(cls.of_length, data, settings), losses, settings, settings.patience // 2 + 1)
         kept = {number: _first_trees(member, best_round(curve)) for number, member in model.members.items()}
         return replace(model, members=kept), [-loss for loss in curve] if data.valid_varies else []
 
@@ -223,8 +231,9 @@ class BoostedClassifier:
 
     def staged_auc(self, rows: DataFrame) -> list[float]:
         """One-versus-one ROC AUC over rows of a training set after each round."""
-        by_round = one_vs_one_auc(self._staged(rows), ["round"], "label", "probabilities", self.classes)
-        return [auc for _, auc in sorted(by_round.collect())]
+        with scratch_scope(rows.sparkSession):
+            by_round = one_vs_one_auc(self._staged(rows), ["round"], "label", "probabilities", self.classes)
+            return [auc for _, auc in sorted(by_round.collect())]
 
     def _staged(self, rows: DataFrame) -> DataFrame:
         """Every row passes through every tree once: the leaves it reaches give all rounds as running sums."""

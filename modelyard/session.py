@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Every stage allocates a whole block for its few kilobytes of code, and boosting runs thousands of stages.
+    "spark.broadcast.blockSize": "256k",
     # Recording the Python call site of every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Stream state never expires here, so it has to live off the heap.
@@ -66,9 +69,9 @@ def spread(df: DataFrame, *keys: str | Column, finer: int = 1) -> DataFrame:
 def in_parallel[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 12
 ) -> list[Result]:
-    """Run one Spark action per item at the same time, in the caller's job group."""
+    """Run one Spark action per item at the same time, in the caller's job group and context."""
     with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.session import task_count
-from modelyard.sources.scratch import Stored, scratch_path
+from modelyard.sources.scratch import Stored, scratch_path, scratch_scope
 from modelyard.sources.versions import VersionedFolder
 
 
@@ -39,7 +39,7 @@ def compute_in_waves(
         df.write.partitionBy("wave").parquet(path)
         df = spark.read.schema(df.schema).parquet(path)
     for wave in range(waves):
-        with progress.add("wave") as version:
+        with progress.add("wave") as version, scratch_scope(spark):
             rows = compute(df.where(F.col("wave") == wave).drop("wave"))
             version.write_all(rows=rows, keys=pending.rows.where(wave_of_key == wave))
     return progress.read_all("rows", progress.current().read("rows").schema)

@@ -10,6 +10,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _run_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -46,7 +48,18 @@ def scratch_path(spark: SparkSession, purpose: str = "table") -> str:
     with _lock:
         if run not in _run_folders:
             _run_folders[run] = make_transient_folder(spark, parent)
-    return f"{_run_folders[run]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope_folder.get() or _run_folders[run]}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch space that is taken within the block; results must be written to a path from outside it."""
+    with temporary_folder(spark, checkpoint_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(df: DataFrame, path: str | None = None) -> DataFrame:

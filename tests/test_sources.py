@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 
 from modelyard.operators.reshape import small_table
 from modelyard.plans.sensors.shards import export_shards, load_shards
+from modelyard.session import in_parallel
 from modelyard.sources import versions
 from modelyard.sources.delimited import csv_scan, csv_sink
 from modelyard.sources.folders import exists, fingerprint
 from modelyard.sources.progress import compute_in_waves
-from modelyard.sources.scratch import checkpoint_folder, scratch_path, temporary_table
+from modelyard.sources.scratch import checkpoint_folder, materialize, scratch_path, scratch_scope, temporary_table
 from modelyard.sources.shards import tensor_shard_scan
 from modelyard.sources.tables import read_checked, read_table
 from modelyard.sources.versions import KeyedTable, VersionedFolder
@@ -127,12 +128,14 @@ def test_fingerprints_follow_files_and_settings(spark, tmp_path):
     assert first != fingerprint(spark, [str(tmp_path)], 1)
 
 
-def test_a_temporary_table_is_freed_after_its_block(spark):
+def test_temporary_and_scoped_tables_are_freed_and_others_stay(spark):
     with temporary_table(spark.range(3)) as table:
-        files = table.inputFiles()
-        assert table.count() == 3
+        lasting = materialize(table)
+        with scratch_scope(spark):
+            files = [file for each in (table, *in_parallel(spark, materialize, [table])) for file in each.inputFiles()]
     assert files
     assert not any(exists(spark, file) for file in files)
+    assert materialize(lasting).count() == 3
 
 
 def test_a_cluster_must_name_its_shared_folder():
