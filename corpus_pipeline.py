@@ -4,6 +4,8 @@ A stage takes what the stage before it kept, ignores columns other than those of
 for no rows. Its result is written to the shared checkpoint folder, so losing an executor never repeats a stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from modelyard.llm.mixing import Mixture, Tempered, keyword_topic, word_count
 from modelyard.llm.near_duplicates import drop_near_duplicates
 from modelyard.llm.personal_data import redact_personal_data
 from modelyard.llm.tables import DOCUMENT_COLUMNS, read_corpus_table, read_documents
-from modelyard.sources.scratch import materialize
+from modelyard.session import build_session
+from modelyard.sources.scratch import materialize, scratch_path, scratch_scope
+from modelyard.sources.versions import VersionedFolder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +71,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder, which must also hold ``benchmark``."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = materialize(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write its ``sample`` as a new version of the output folder."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input-dir", required=True)
+    parser.add_argument("--output-dir", required=True)
+    arguments = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with VersionedFolder(spark, arguments.output_dir).add() as version:
+        version.write("sample", run(spark, arguments.input_dir))
+
+
+if __name__ == "__main__":
+    main()
