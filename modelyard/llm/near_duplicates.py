@@ -109,7 +109,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group, with all its columns: the one with the smallest id, a null id being smallest.
 
-    Texts without words all stay, but of rows with the same id and text only the one with the smallest values.
+    Texts without words all stay, but of rows with the same id and text only one, and always the same.
     """
     by_key = near_duplicate_groups(docs, similarity).groupBy("row_key")
     verdicts = by_key.agg(F.bool_or("represents").alias("stays"), F.count("*").alias("rows"))
@@ -123,8 +123,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     repeated = special.narrowed(special.rows.where("stays"))
     if repeated.rows.isEmpty():
         return single
-    smallest = matched(repeated, "left_semi").groupBy(row_key()).agg(F.min(F.struct(*docs.columns)).alias("row"))
-    return single.unionByName(smallest.select("row.*"))
+    first = F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row")
+    return single.unionByName(matched(repeated, "left_semi").groupBy(row_key()).agg(first).select("row.*"))
 
 
 def _share_of(sizes: np.ndarray, share: Fraction) -> np.ndarray:

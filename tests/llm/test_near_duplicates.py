@@ -40,7 +40,7 @@ def groups_of(rows: list[tuple], similarity: Similarity) -> list[tuple]:
     sets = [{tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words)))} for words in texts]
     partners = partners_of(sets, similarity.threshold)
     ids = ({rows[other][0] for other in reached_from(at, partners)} - {None} for at in range(len(rows)))
-    return [(row[0], len(own), min(to, default=None), len(near)) for row, own, to, near in zip(rows, sets, ids, partners)]
+    return [(rows[at][0], len(sets[at]), min(to, default=None), len(partners[at])) for at, to in enumerate(ids)]
 
 
 def edited_families() -> list[str]:
@@ -114,7 +114,7 @@ def test_one_row_of_each_group_stays(spark):
     # Nine words have five shingles and eight have four of them, which is exactly the threshold.
     rows = [(7, " ".join(words[:9])), (3, " ".join(words[:8])), (1, " ".join(words[:7])), (5, None), (6, "")]
     rows += [(None, "twin"), (8, "TWIN"), (9, "again"), (9, "again"), (9, "same id"), (7, "also same id")]
-    docs = table_of(spark, rows)
+    docs = table_of(spark, rows).selectExpr("*", "map('a', 1) AS `not.sortable`")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), set(rows) - {rows[0], (8, "TWIN")})

@@ -24,7 +24,8 @@ def counted(text: str | None) -> tuple:
     broken = ",".join(name for (name, limit), share in zip(RepetitionRules().limits.items(), shares) if share > limit)
     failed = len(words) < 50 or 2 * repeats > len(words)
     symbols = sum(map((text or "").count, "#*$%&|<>"))
-    return len(words), characters, symbols, echoed_lines.total(), repeats, failed, not (failed or broken), broken, *shares
+    verdict = failed, not (failed or broken), broken
+    return len(words), characters, symbols, echoed_lines.total(), repeats, *verdict, *shares
 
 
 def test_all_figures_agree_with_direct_counts(spark):
