@@ -112,10 +112,11 @@ def test_new_users_get_a_probability_for_every_labelled_destination(spark, odd_d
 
 
 def test_the_feature_that_decides_the_destination_is_selected(spark, odd_dir, tmp_path):
-    def planted(user: tuple, age: float) -> tuple:
-        return *user[:5], age, *user[6:-1], user[-1] and ("XA" if age < 40 else "XB") or None
+    def planted(number: int, user: tuple) -> tuple:
+        age, destination = (25.0, "XA") if number % 7 < 4 else (55.0, "XB")
+        return f"user{number}", *user[1:5], age, *user[6:-1], destination if user[-1] else None
 
-    users = [planted(user, 20.0 + at * 7 % 40) for at, user in enumerate(read_rows(odd_dir, "site_users"))]
+    users = [planted(number, user) for number, user in enumerate(read_rows(odd_dir, "site_users") * 3)]
     for name in ("user_sessions", "countries", "age_gender_buckets"):
         write_table(tmp_path, name, read_rows(odd_dir, name))
     data_dir = write_table(tmp_path, "site_users", users)
