@@ -1,8 +1,9 @@
 """Removing every passage that occurs twice anywhere in a corpus.
 
 Recompression gives each window of words an anchor, a high-level symbol that equal windows share. Neighbouring
-windows mostly have the same one, so the first shuffle holds far fewer rows than there are words. Only windows
-whose anchor occurs twice are then verified, by fingerprints of their words, in a second shuffle.
+windows mostly have the same one and travel as one stretch, so the first shuffle holds far fewer rows than there
+are words. Where an anchor recurs amid the same words, that verifies whole stretches at once. Where it recurs amid
+other words, as at the ends of a repeat, a second shuffle compares the windows one by one.
 """
 
 import numpy as np
@@ -17,102 +18,115 @@ from modelyard.llm.text import RollingHash, Tokens
 from modelyard.operators.joins import lookup_join
 from modelyard.sources.scratch import Stored, temporary_table
 
-# The windows of a text that start in [start, end). They repeat if ``settled``, or if their key and check recur.
-STRETCH_SCHEMA = "start int, end int, settled boolean, key long, check int"
+# The windows of a text that start in [start, end): either with a verdict, or with the hashes that will decide it.
+# A key without a check stands for several stretches whose checks differ.
+STRETCH_SCHEMA = "start int, end int, repeated boolean, suspect boolean, key long, check long"
+VERDICTS = ("repeated", "suspect")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """For every row: ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``, its other words joined by spaces.
 
     A word is removed if it lies in ``window`` consecutive words that also start anywhere else in the input, in the
-    same text or another, so no occurrence survives and repeated rows erase each other. Windows are equal if 96
-    bits of hashes are. A null or empty text has no words; one shorter than the window keeps them all.
+    same text or another, so no occurrence survives and repeated rows erase each other. Passages are compared by
+    two 64-bit hashes. A null or empty text has no words; one shorter than the window keeps them all.
     """
     keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
     anchored = flat_map_texts(keyed, lambda texts: _by_anchor(texts, window), STRETCH_SCHEMA, carry=["row_key"])
     fingerprinted = flat_map_texts(
-        lookup_join(keyed, _recurring(anchored), ["row_key"], "inner"),
-        lambda *piece: _by_fingerprint(*piece, window),
+        lookup_join(keyed, _judged(anchored), ["row_key"], "inner"),
+        lambda *piece: _by_window(*piece, window),
         STRETCH_SCHEMA,
         carry=["row_key"],
-        given=["starts", "ends"],
+        given=VERDICTS,
     )
     return map_texts(
-        lookup_join(keyed, _recurring(fingerprinted), ["row_key"]),
+        lookup_join(keyed, _judged(fingerprinted), ["row_key"]),
         lambda *piece: _without_windows(*piece, window),
         "n_words long, n_removed long, kept_text string",
-        given=["starts", "ends"],
+        given=["repeated"],
     )
 
 
-def _recurring(stretches: DataFrame) -> Stored:
-    """Per ``row_key``, the ``starts`` and ``ends`` of the stretches that repeat; those that touch are merged."""
-    # Which of a piece's equal stretches keeps its key depends on the order of rows, so that choice is written down.
+def _judged(stretches: DataFrame) -> Stored:
+    """Per ``row_key`` and verdict, the ``starts`` and ``ends`` of its stretches; those that touch are merged.
+
+    Stretches with equal keys and checks are repeated. If a key has several checks, one stretch of each is suspect.
+    """
+    same_key, twins = Window.partitionBy("key"), Window.partitionBy("key", "check")
+    checks_differ = F.min("check").over(same_key) < F.max("check").over(same_key)
+    tallies = {
+        "holders": F.count("*").over(same_key),
+        "contested": F.bool_or(F.isnull("check")).over(same_key) | checks_differ,
+    }
+    verdicts = {
+        "repeated": F.count("check").over(twins) > 1,
+        "suspect": F.col("contested") & (F.row_number().over(twins.orderBy("row_key", "start")) == 1),
+    }
+    gathered = (F.expr(f"sort_array(collect_set((start, end)) FILTER (WHERE {name})) AS {name}") for name in VERDICTS)
+    merged = """struct(
+        filter({0}, (it, at) -> NOT it.start <=> get({0}, at - 1).end).start AS starts,
+        filter({0}, (it, at) -> NOT it.end <=> get({0}, at + 1).start).end AS ends) AS {0}"""
+    # Which of a piece's stretches carries a common key depends on the order of rows, so that choice is written down.
     with temporary_table(stretches) as written:
-        alike = F.count("*").over(Window.partitionBy("key", "check"))
-        matched = written.where("key IS NOT NULL").withColumn("alike", alike).where("alike > 1 AND NOT settled")
-        found = matched.drop("alike").unionByName(written.where("settled"))
-        by_row = found.groupBy("row_key").agg(F.expr("sort_array(collect_set(struct(start, end))) AS found"))
-        return Stored.write(
-            by_row.selectExpr(
-                "row_key",
-                "filter(found, (it, at) -> NOT it.start <=> get(found, at - 1).end).start AS starts",
-                "filter(found, (it, at) -> NOT it.end <=> get(found, at + 1).start).end AS ends",
-            )
-        )
+        shared = written.where("key IS NOT NULL").withColumns(tallies).where("holders > 1")
+        found = shared.withColumns(verdicts).select(*written.columns).union(written.where("key IS NULL"))
+        by_row = found.groupBy("row_key").agg(*gathered)
+        return Stored.write(by_row.selectExpr("row_key", *map(merged.format, VERDICTS)))
 
 
 def _by_anchor(texts: pa.Array, window: int) -> tuple[np.ndarray, Columns]:
-    """One stretch per occurrence of an anchor, from the first window that chose it to the last.
+    """One stretch per occurrence of an anchor, from the first window that chose it to the last, checked by its words.
 
     The texts are compressed as one sequence, since nothing outside a window can change its anchor.
     """
     words = Tokens.words(texts)
-    starts = np.flatnonzero(words.remaining >= window)
-    names, chosen = anchors(words.hashes(), window)
+    starts, hashes = np.flatnonzero(words.remaining >= window), words.hashes()
+    names, chosen = anchors(hashes, window)
     starts = starts[np.argsort(chosen[starts], kind="stable")]
     firsts, sizes = runs(chosen[starts])
     first, last = starts[firsts], starts[firsts + sizes - 1]
-    return _stretches(words, first, last + 1, names[first], np.zeros(len(first), np.int32))
+    checks = RollingHash(hashes).windows(first, last - first + window)
+    return _stretches(words, first, last + 1, names[first], checks, np.zeros(len(words), bool))
 
 
-def _by_fingerprint(texts: pa.Array, starts: pa.Array, ends: pa.Array, window: int) -> tuple[np.ndarray, Columns]:
-    """One stretch for each window that starts in the given stretches."""
+def _by_window(texts: pa.Array, repeated: pa.Array, suspect: pa.Array, window: int) -> tuple[np.ndarray, Columns]:
+    """One stretch for each suspect window, under two fingerprints of its words."""
     words = Tokens.words(texts)
-    suspects, hashes = np.flatnonzero(_inside(words, starts, ends)), words.hashes()
-    keys, checks = (RollingHash(variant).windows(suspects, window) for variant in (hashes, mix(hashes)))
-    return _stretches(words, suspects, suspects + 1, keys, (checks >> 32).astype(np.int32))
+    starts, hashes = np.flatnonzero(_inside(words, suspect)), words.hashes()
+    keys, checks = (RollingHash(variant).windows(starts, window) for variant in (hashes, mix(hashes)))
+    return _stretches(words, starts, starts + 1, keys, checks, _inside(words, repeated))
 
 
 def _stretches(
-    words: Tokens, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray, checks: np.ndarray
+    words: Tokens, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray, checks: np.ndarray, repeated: np.ndarray
 ) -> tuple[np.ndarray, Columns]:
-    """Settle the keys that this piece itself repeats, so that even the commonest is shuffled once per piece."""
-    counts, is_first = occurrences(combine(keys, checks))
-    echoes = np.flatnonzero(covered(starts[~is_first], ends[~is_first], len(words)))
-    firsts, sizes = runs(echoes - np.arange(len(echoes)), words.owners[echoes])
-    starts, ends = np.append(starts[is_first], echoes[firsts]), np.append(ends[is_first], echoes[firsts] + sizes)
-    rows = words.owners[starts]
-
-    def then_nulls(values: np.ndarray) -> pa.Array:
-        return pa.array(np.pad(values[is_first], (0, len(firsts))), mask=np.arange(len(rows)) >= is_first.sum())
-
-    return rows, {
-        "start": starts - words.offsets[rows],
-        "end": ends - words.offsets[rows],
-        "settled": np.append(counts[is_first] > 1, np.ones(len(firsts), bool)),
-        "key": then_nulls(keys.view(np.int64)),
-        "check": then_nulls(checks),
-    }
-
-
-def _inside(words: Tokens, starts: pa.Array, ends: pa.Array, reach: int = 0) -> np.ndarray:
+    """Give the verdicts that this piece alone allows, so that even the commonest key is shuffled once per piece."""
+    twins, is_new = occurrences(combine(keys, checks))
+    repeated = repeated | covered(starts[twins > 1], ends[twins > 1], len(words))
+    starts, ends, keys, checks = starts[is_new], ends[is_new], keys[is_new], checks[is_new]
+    variants, is_first = occurrences(keys)
+    suspect = covered(starts[variants > 1], ends[variants > 1], len(words))
+
+    hashes = {"key": keys.view(np.int64), "check": pa.array(checks.view(np.int64), mask=variants > 1)}
+    parts = [pa.table({"start": starts, "end": ends, **hashes}).filter(is_first)]
+    for verdict, flags in zip(VERDICTS, (repeated, suspect)):
+        windows = np.flatnonzero(flags)
+        firsts, sizes = runs(windows - np.arange(len(windows)), words.owners[windows])
+        parts.append(pa.table({"start": windows[firsts], "end": windows[firsts] + sizes, verdict: sizes > 0}))
+    table = pa.concat_tables(parts, promote_options="default")
+    columns = {name: table[name].combine_chunks() for name in table.column_names}
+    rows = words.owners[columns["start"].to_numpy()]
+    return rows, columns | {name: columns[name].to_numpy() - words.offsets[rows] for name in ("start", "end")}
+
+
+def _inside(words: Tokens, stretches: pa.StructArray, reach: int = 0) -> np.ndarray:
     """Whether each word lies in a stretch of its text, or at most ``reach`` words after one."""
-    starts, ends = (lists.values + words.offsets[lists.owners] for lists in map(Ragged.from_arrow, (starts, ends)))
+    starts, ends = (lists.values + words.offsets[lists.owners] for lists in map(Ragged.from_arrow, stretches.flatten()))
     return covered(starts, ends + reach, len(words))
 
 
-def _without_windows(texts: pa.Array, starts: pa.Array, ends: pa.Array, window: int) -> Columns:
+def _without_windows(texts: pa.Array, repeated: pa.StructArray, window: int) -> Columns:
     words = Tokens.words(texts)
-    removed = _inside(words, starts, ends, reach=window - 1)
+    removed = _inside(words, repeated, reach=window - 1)
     return {"n_words": words.counts, "n_removed": words.per_text(removed), "kept_text": words.joined(~removed)}
