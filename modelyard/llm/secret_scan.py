@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.batches import Columns, map_texts, whole_text
 from modelyard.llm.guessing import LONGEST_PIECE, Guesser, total_cost
+from modelyard.sources.scratch import temporary_table
 
 # Shapes that are reported whatever they hold, each with the shortest length of its value.
 SHAPES = {
@@ -41,8 +43,12 @@ def common_words(docs: DataFrame, size: int = 30_000) -> list[str]:
     """The most frequent words of the whole corpus, ties in alphabetical order: an attacker's dictionary."""
     word = F.lit(f"(?<![A-Za-z])[A-Za-z]{{3,{LONGEST_PIECE}}}+(?![A-Za-z])")
     words = docs.select(F.explode(F.regexp_extract_all(whole_text(), word, 0)).alias("word"))
-    counts = words.groupBy(F.lower("word").alias("word")).count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
+    with temporary_table(words.groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("uses"))) as counts:
+        # Finding the lowest count that qualifies first keeps every partition from sending its own top list.
+        spectrum = counts.groupBy("uses").count().orderBy(F.desc("uses")).take(size)
+        reached = accumulate(n_words for _, n_words in spectrum)
+        lowest = next((uses for (uses, _), n_words in zip(spectrum, reached) if n_words >= size), 0)
+        return [row.word for row in counts.where(F.col("uses") >= lowest).orderBy(F.desc("uses"), "word").take(size)]
 
 
 def find_secrets(docs: DataFrame, dictionary: Sequence[str] = (), min_log10_guesses: float = 8.0) -> DataFrame:
