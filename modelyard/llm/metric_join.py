@@ -6,6 +6,9 @@ provided the cell comes earlier. Cells are split again: by Spark while they exce
 
 Regions overlap, so their members carry marks, and two members that share a mark are never compared there. The
 visitors of a cell share one, for example. Every pair is thus compared in one place, and links can be counted.
+
+A region that pivots cannot split is a tight cluster. The triangle inequality then links the sets near its centre
+without comparing them with each other, and only the sets further out are compared with all, in tiles.
 """
 
 from collections.abc import Iterator
@@ -16,7 +19,7 @@ from itertools import combinations_with_replacement, count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import Ragged, combine, mix, offsets_of
@@ -30,6 +33,8 @@ BLOCK_SETS = 256
 BLOCK_ITEMS = 8192
 # Pivots must leave at most this share of a region's pairs; in a tight cluster every window holds nearly everything.
 USEFUL_PAIR_SHARE = 0.9
+# Distances are rounded, so a bound that holds by less than this decides nothing.
+ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -37,10 +42,11 @@ class Partitioning:
     """How regions are split when non-empty sets link at a Jaccard similarity of ``threshold`` or more.
 
     A task takes a region of up to ``task_items`` items in up to ``task_sets`` sets. Regions of ``leaf_sets`` sets
-    are not split further.
+    are not split further. Without ``count_links`` only components must be right, which spares more comparisons.
     """
 
     threshold: Fraction
+    count_links: bool = True
     pivots: int = 8
     leaf_sets: int = 16
     task_sets: int = 8192
@@ -51,7 +57,7 @@ class Partitioning:
         shared = np.concatenate([_overlaps(sets.take(block), pivots) for block in _blocks(len(sets))])
         distances = 1 - shared / (sets.sizes[:, None] + pivots.sizes - shared)
         homes = distances.argmin(axis=1)
-        window = distances.min(axis=1, keepdims=True) + 2 * float(1 - self.threshold) + 1e-12
+        window = distances.min(axis=1, keepdims=True) + 2 * float(1 - self.threshold) + ROUNDING
         rows, cells = np.nonzero((distances <= window) & (np.arange(len(pivots)) <= homes[:, None]))
         return rows, cells, cells != homes[rows]
 
@@ -92,10 +98,11 @@ def join_regions(members: DataFrame, partitioning: Partitioning) -> DataFrame:
     """Join the ``members`` of each ``region``: rows of ``node``, ``weight``, ``items`` and ``marks``.
 
     Marks given here must not be negative. No pairs leave a task. For each region in which a ``node`` has links,
-    the result names the ``root`` of its component there, and in ``links`` its partners' total weight.
+    the result names the ``root`` of its component there, and in ``links`` its partners' total weight, which is
+    exact only with ``count_links``.
     """
     members = materialize(members.select("region", "node", "weight", "items", "marks"))
-    finished = []
+    finished, settled = [], []
     for depth in count():
         oversized = Stored.write(_sizes(members, partitioning, "region").where("tasks > 1"))
         finished.append(members.join(oversized.for_join(), "region", "left_anti"))
@@ -106,10 +113,15 @@ def join_regions(members: DataFrame, partitioning: Partitioning) -> DataFrame:
         left = _sizes(cells, partitioning, "parent", "region").groupBy(F.col("parent").alias("region"))
         progress = left.agg(F.sum(F.pow("sets", 2)).alias("pairs")).join(oversized.rows, "region")
         stuck = Stored.write(progress.where(f"pairs > {USEFUL_PAIR_SHARE} * pow(sets, 2)").select("region"))
-        finished.append(_tiles(members.join(stuck.for_join(), "region", "left_semi"), depth))
+        if not stuck.rows.isEmpty():
+            clustered = members.join(stuck.for_join(), "region", "left_semi")
+            cores = _cores(clustered, partitioning, depth)
+            settled.append(cores.rows.where("links > 0").drop("region"))
+            finished.append(_tiles(clustered, cores, partitioning, depth))
         members = cells.join(stuck.for_join().toDF("parent"), "parent", "left_anti").drop("parent")
     regions = spread(union_all(finished), "region", finer=2).groupBy("region")
-    return regions.applyInArrow(lambda region: partitioning.join(region), "node long, root long, links long")
+    compared = regions.applyInArrow(lambda region: partitioning.join(region), "node long, root long, links long")
+    return union_all([compared, *settled])
 
 
 def _sizes(members: DataFrame, partitioning: Partitioning, *keys: str) -> DataFrame:
@@ -117,11 +129,18 @@ def _sizes(members: DataFrame, partitioning: Partitioning, *keys: str) -> DataFr
     return members.groupBy(*keys).agg(F.count("*").alias("sets"), F.ceil(load).alias("tasks"))
 
 
+def _luck(depth: int) -> Column:
+    return F.xxhash64("node", F.lit(depth))
+
+
+def _pivots(members: DataFrame, partitioning: Partitioning, depth: int) -> DataFrame:
+    slots = members.groupBy("region", "tasks", F.pmod(_luck(depth), F.lit(partitioning.pivots)).alias("slot"))
+    return slots.agg(F.min_by("items", _luck(depth)).alias("pivot"))
+
+
 def _cells(members: DataFrame, partitioning: Partitioning, depth: int) -> DataFrame:
     """Split regions that span several ``tasks``; each of those gets a copy of its region's pivots."""
-    luck = F.xxhash64("node", F.lit(depth))
-    slots = members.groupBy("region", "tasks", F.pmod(luck, F.lit(partitioning.pivots)).alias("slot"))
-    pivots = slots.agg(F.min_by("items", luck).alias("pivot"))
+    pivots = _pivots(members, partitioning, depth)
     pivots = pivots.selectExpr("region AS pivot_region", "explode(sequence(0, tasks - 1)) AS task", "slot", "pivot")
 
     def deal(part: pa.Table, drawn: pa.Table) -> pa.Table:
@@ -132,21 +151,65 @@ def _cells(members: DataFrame, partitioning: Partitioning, depth: int) -> DataFr
         kept = {name: dealt[name] for name in ("node", "weight", "items")}
         return pa.table({"parent": dealt["region"], "region": region, **kept, "marks": marks})
 
-    parts = members.withColumn("part", F.pmod(luck, F.col("tasks"))).groupBy("region", "part")
+    parts = members.withColumn("part", F.pmod(_luck(depth), F.col("tasks"))).groupBy("region", "part")
     schema = "parent long, region long, node long, weight long, items array<long>, marks array<long>"
     return parts.cogroup(pivots.groupBy("pivot_region", "task")).applyInArrow(deal, schema)
 
 
-def _tiles(members: DataFrame, depth: int) -> DataFrame:
-    """Spread a region that pivots cannot split over one task for every two blocks of its members."""
-    block, other = F.pmod(F.xxhash64("node"), 2 * F.col("tasks")), F.col("other")
-    own_side = F.when(block < other, -1 - depth).when(block > other, -2 - depth).cast("long")
-    return members.withColumn("other", F.expr("explode(sequence(0, 2 * tasks - 1))")).select(
+def _cores(members: DataFrame, partitioning: Partitioning, depth: int) -> Stored:
+    """``region``, ``node``, ``root`` and ``links`` of the sets whose distance to their region's centre links them.
+
+    The centre has the items that most pivots hold. Sets within half a radius of it all link with each other. If
+    links are not counted, it is enough for a set to link with the one nearest the centre, so the core grows to
+    nearly a whole radius and may take in sets whose marks leave their pairs to another region.
+    """
+    pivots = _pivots(members, partitioning, depth).withColumn("drawn", F.count("*").over(Window.partitionBy("region")))
+    votes = pivots.selectExpr("region", "drawn", "explode(pivot) AS item").groupBy("region", "drawn", "item").count()
+    centres = votes.where("2 * count > drawn").groupBy("region").agg(F.collect_list("item").alias("centre"))
+
+    distance = "1 - size(array_intersect(items, centre)) / size(array_union(items, centre)) AS distance"
+    eligible = members.where("size(marks) = 0") if partitioning.count_links else members
+    near = lookup_join(eligible, centres, ["region"], "inner").selectExpr("region", "node", "weight", distance)
+    near = materialize(near)
+    if partitioning.count_links:
+        near = near.withColumn("onward", F.col("distance"))
+    else:
+        near = lookup_join(near, near.groupBy("region").agg(F.min("distance").alias("onward")), ["region"])
+    core = near.where(F.col("distance") + F.col("onward") <= float(1 - partitioning.threshold) - ROUNDING)
+    totals = core.groupBy("region").agg(F.min("node").alias("root"), F.sum("weight").alias("total"))
+    core = lookup_join(core, totals, ["region"])
+    return Stored.write(core.selectExpr("region", "node", "root", "total - weight AS links"))
+
+
+def _tiles(members: DataFrame, cores: Stored, partitioning: Partitioning, depth: int) -> DataFrame:
+    """Spread a region that pivots cannot split over one task for every two blocks of its members.
+
+    Its core gets a mark. The holders of its commonest mark, usually that one, fill blocks that never meet each
+    other but only the ``open`` blocks of the remaining members.
+    """
+
+    def with_mark(mark: Column) -> Column:
+        return F.array_compact(F.array_append("marks", mark.cast("long")))
+
+    members = lookup_join(members, cores, ["region", "node"])
+    members = members.withColumn("marks", with_mark(F.when(F.isnotnull("root"), -3 - depth)))
+    held = members.select("region", F.explode("marks").alias("mark")).groupBy("region", "mark").count()
+    commonest = held.groupBy("region").agg(F.max(F.struct("count", "mark"))["mark"].alias("commonest"))
+    members = lookup_join(members, commonest, ["region"])
+    members = members.withColumn("open", F.expr("array_contains(marks, commonest) IS NOT TRUE"))
+    open_blocks = _sizes(members.where("open"), partitioning, "region").selectExpr("region", "2 * tasks AS open_blocks")
+    dealt = lookup_join(members, open_blocks, ["region"], "inner").selectExpr(
+        "*",
+        "IF(open, pmod(xxhash64(node), open_blocks), open_blocks + pmod(xxhash64(node), 2 * tasks)) AS block",
+        "explode(sequence(0, open_blocks - 1 + IF(open, 2 * tasks, 0))) AS other",
+    )
+    block, other = F.col("block"), F.col("other")
+    return dealt.select(
         F.xxhash64("region", F.least(block, other), F.greatest(block, other)).alias("region"),
         "node",
         "weight",
         "items",
-        F.array_compact(F.array_append("marks", own_side)).alias("marks"),
+        with_mark(F.when(block < other, -1 - depth).when(block > other, -2 - depth)).alias("marks"),
     )
 
 

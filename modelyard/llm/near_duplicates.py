@@ -64,12 +64,15 @@ class Similarity:
         }
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), **join_limits: int) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True, **join_limits: int
+) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and its ``row_key``.
 
     The component is the smallest id that links lead to, or null if all ids there are null. ``n_links`` counts the
     other rows that a row links with, equal rows included. ``represents`` is true for the smallest key of each
-    component. Equal sets are joined as one node, so any number of copies costs no more than one.
+    component. Equal sets are joined as one node, so any number of copies costs no more than one. Without
+    ``count_links`` there is no ``n_links``; the groups are the same, and huge families of near copies cost less.
     """
     keyed = docs.select(row_key().alias("row_key"), "text")
     schema = "n_shingles long, digest_high long, digest_low long, prefix array<long>, must_share int"
@@ -93,14 +96,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     # Marking each member with its earlier regions leaves every pair to the first region that holds both.
     members = sets.selectExpr("*", "posexplode(regions) AS (place, region)")
     members = members.withColumn("marks", F.slice("regions", 1, F.col("place")))
-    links = materialize(join_regions(members, Partitioning(similarity.threshold, **join_limits)))
+    links = materialize(join_regions(members, Partitioning(similarity.threshold, count_links, **join_limits)))
 
     rows = profiles.select("row_key", "n_shingles", *DIGEST)
     return lookup_join(rows, _groups(nodes.rows, links), DIGEST).selectExpr(
         "row_key.doc_id",
         "n_shingles",
         "coalesce(component_id, row_key.doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
+        *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
         "coalesce(row_key = first_key, true) AS represents",
         "row_key",
     )
@@ -111,7 +114,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Texts without words all stay, but of rows with the same id and text only one, and always the same.
     """
-    by_key = near_duplicate_groups(docs, similarity).groupBy("row_key")
+    by_key = near_duplicate_groups(docs, similarity, count_links=False).groupBy("row_key")
     verdicts = by_key.agg(F.bool_or("represents").alias("stays"), F.count("*").alias("rows"))
     special = Stored.write(verdicts.where("NOT stays OR rows > 1"))
 

@@ -18,6 +18,7 @@ from tests.conftest import session_settings
 from tests.llm.corpus import odd_rows, prose, table_of, words_of
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+MEMBERS = "region long, node long, weight long, items array<long>, marks array<long>"
 
 
 def partners_of(sets: list[set], threshold: Fraction) -> list[list[int]]:
@@ -100,8 +101,7 @@ def test_one_region_is_joined_exactly_with_far_fewer_comparisons(monkeypatch):
 def test_regions_beyond_a_task_are_split_by_spark_and_count_each_link_once(spark):
     sets = sliding_sets()
     rows = [(0, at, 1 + at % 3, list(items), []) for at, items in enumerate(sets)]
-    members = small_table(spark, rows, "region long, node long, weight long, items array<long>, marks array<long>")
-    found = join_regions(members, Partitioning(Fraction(9, 10), task_sets=80)).toPandas()
+    found = join_regions(small_table(spark, rows, MEMBERS), Partitioning(Fraction(9, 10), task_sets=80)).toPandas()
     partners = partners_of(sets, Fraction(9, 10))
     weights = [sum(1 + other % 3 for other in near) for near in partners]
     assert np.bincount(found["node"], found["links"], 350).tolist() == weights
@@ -109,6 +109,28 @@ def test_regions_beyond_a_task_are_split_by_spark_and_count_each_link_once(spark
     assert found["node"].duplicated().any()
 
 
+@pytest.mark.parametrize(("count_links", "usual_edits"), [(True, 2), (False, 5)])
+def test_a_huge_family_is_linked_exactly_without_comparing_its_core(spark, monkeypatch, count_links, usual_edits):
+    chance, tiles, tiled = random.Random(2), metric_join._tiles, []
+    edits = [usual_edits] * 400 + [*range(9)] * 2
+    sets = [{*chance.sample(range(100), 100 - n), *range(-10 * at - n, -10 * at)} for at, n in enumerate(edits)]
+    # The first five have met in another region.
+    rows = [(0, at, 1 + at % 3, list(items), [7] * (at < 5)) for at, items in enumerate(sets)]
+    monkeypatch.setattr(metric_join, "_tiles", lambda *given: tiled.append(tiles(*given)) or tiled[-1])
+    partitioning = Partitioning(Fraction(9, 10), count_links, task_sets=20)
+    found = join_regions(small_table(spark, rows, MEMBERS), partitioning).toPandas()
+    assert sum(table.count() for table in tiled) < 5 * len(sets)
+
+    partners, joined = partners_of(sets, Fraction(9, 10)), [[] for _ in sets]
+    for node, root in set(zip(found["node"], found["root"])):
+        joined[node].append(root)
+        joined[root].append(node)
+    assert all(set(reached_from(at, joined)) == set(reached_from(at, partners)) for at in range(399, 409))
+    if count_links:
+        weights = [sum(1 + other % 3 for other in near if max(at, other) >= 5) for at, near in enumerate(partners)]
+        assert np.bincount(found["node"], found["links"], len(sets)).tolist() == weights
+
+
 def test_one_row_of_each_group_stays(spark):
     words = [f"w{at}" for at in range(20)]
     # Nine words have five shingles and eight have four of them, which is exactly the threshold.
