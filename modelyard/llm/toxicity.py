@@ -1,9 +1,10 @@
-"""Toxicity categories by a chain of sparse logistic models over hashed words (Read et al., 2011).
+"""Toxicity categories by a chain of sparse logistic models over hashed words and style (Read et al., 2011).
 
 Each link also sees the probabilities of the categories before it. In training those come from models that never
 saw the row, so that a later link trusts them no more than it can on new text.
 """
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,14 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.numeric import random_share
-from modelyard.llm.arrays import Ragged, runs
+from modelyard.llm.arrays import Ragged, offsets_of, opens_run, runs, segment_sums
 from modelyard.llm.batches import Columns, map_texts
-from modelyard.llm.text import Tokens
+from modelyard.llm.text import Tokens, text_bytes
 from modelyard.operators.sampling import sample_rows
 from modelyard.sources.scratch import Stored, materialize
 
 # A word's beginning is a feature too, so that inflections and compounds of a learnt word count.
 STEM_BYTES = 6
+# Shouting, symbols and stuttering show in no particular word. Each level that their share reaches is a feature.
+STYLE_ALPHABETS = (string.ascii_uppercase, string.digits, "!?", "#*$%&|<>=_~^")
+STYLE_LEVELS = 0.02 * 2 ** np.arange(6)
 # Standard errors by which a feature must stand out to get a weight.
 MIN_EVIDENCE = 3
 # The share of the penalties that falls on the intercept and on earlier categories, which were not picked by chance.
@@ -155,10 +159,21 @@ def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], train
 
 
 def _features(texts: pa.Array) -> Ragged:
-    """Each text's set of 32-bit hashes of words and of their beginnings."""
+    """Each text's set of 32-bit hashes of words and of their beginnings, and the numbers of its style levels."""
     terms = Tokens.terms(texts)
     both = np.column_stack([terms.hashes(), terms.hashes(STEM_BYTES)]).astype(np.int32)
-    return Ragged(both.ravel(), 2 * terms.offsets).as_sets()
+    stutter = terms.per_text(~opens_run(both[:, 0], terms.owners)) / terms.counts.clip(1)
+    reached = np.hstack([share[:, None] >= STYLE_LEVELS for share in [stutter, *_alphabet_shares(texts)]])
+    rows, levels = np.nonzero(reached)
+    features = np.insert(both.ravel(), 2 * terms.offsets[rows], levels)
+    return Ragged(features, offsets_of(2 * terms.counts + reached.sum(axis=1))).as_sets()
+
+
+def _alphabet_shares(texts: pa.Array) -> list[np.ndarray]:
+    """For each of the ``STYLE_ALPHABETS``, its share of every text's bytes."""
+    data, bounds = text_bytes(texts)
+    members = (np.isin(np.arange(256), list(alphabet.encode())) for alphabet in STYLE_ALPHABETS)
+    return [segment_sums(is_member[data], bounds) / np.diff(bounds).clip(1) for is_member in members]
 
 
 def _telling_features(

@@ -91,11 +91,14 @@ def test_held_out_languages_are_right_and_their_labels_unused(spark, medium_dir,
 
 def test_held_out_toxic_documents_are_caught_and_others_spared(spark, large_dir):
     docs, labels = read_documents(spark, large_dir), read_corpus_table(spark, large_dir, "labels")
-    chain = fit_chain(docs, labels.where("doc_id % 4 > 0"), ["quality", "toxic"])
-    truth = labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic AS truth")
-    flagged = chain.predict(docs).join(truth, "doc_id").toPandas().groupby("truth")["toxic"].mean()
-    assert flagged[1] >= 0.85
-    assert flagged[0] <= 0.01
+    labels = labels.selectExpr("doc_id", "1 - quality AS spam", "toxic")
+    chain = fit_chain(docs, labels.where("doc_id % 4 > 0"), ["spam", "toxic"])
+    truth = labels.where("doc_id % 4 = 0").toDF("doc_id", "is_spam", "is_toxic")
+    scored = chain.predict(docs).join(truth, "doc_id").toPandas()
+    for category in ("spam", "toxic"):
+        flagged = scored.groupby(f"is_{category}")[category].mean()
+        assert flagged[1] >= 0.85
+        assert flagged[0] <= 0.01
 
 
 def test_every_stage_takes_effect_and_spares_clean_rows(spark, tmp_path):

@@ -33,6 +33,20 @@ def test_later_links_learn_from_earlier_categories(spark):
     assert flags[900] == flags[901] == flags[None] == (False, False, False)
 
 
+def test_junk_is_told_by_its_style_whatever_its_words(spark):
+    styles = [
+        " ".join,
+        lambda words: "!! ".join(words).upper(),
+        " | ".join,
+        lambda words: " ".join(word for word in words for _ in range(3)),
+    ]
+    kinds = [0 if at % 2 else at // 2 % 4 for at in range(400)]
+    docs = table_of(spark, [(at, styles[kind](prose(at, 40).split())) for at, kind in enumerate(kinds)])
+    labels = small_table(spark, [(at, int(kind > 0)) for at, kind in enumerate(kinds[:300])], "doc_id long, spam int")
+    held_out = fit_chain(docs, labels, ["spam"]).predict(docs).where("doc_id >= 300")
+    assert_rows(held_out.select("doc_id", "spam"), [(at, kinds[at] > 0) for at in range(300, 400)])
+
+
 def test_out_of_fold_probabilities_never_see_their_own_labels():
     folds = np.arange(300) % 3
     labels = (np.arange(300) % 4 == 0).astype(float)
