@@ -11,7 +11,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import Ragged, mix, offsets_of, ranges, segment_sums
@@ -141,22 +141,27 @@ def _seed_regions(prefixes: DataFrame, n_nodes: int) -> DataFrame:
     common ones, and both still keep the rarest that they share. The holders of a kept shingle join the region of
     the smallest among them, which merges the many shingles of one family of texts into few regions.
     """
-
-    def counted_in_task(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("holders", F.count("*").over(Window.partitionBy("shingle")))
-
-    def counted_apart(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, rows.groupBy("shingle").agg(F.count("*").alias("holders")), ["shingle"])
-
-    held = prefixes.select("node", "must_share", F.explode("prefix").alias("shingle"))
-    shared = by_group_size(held, ["shingle"], counted_in_task, counted_apart, sized_by=n_nodes).where("holders > 1")
+    shared = _shared(prefixes.select("node", "must_share", F.explode("prefix").alias("shingle")), n_nodes)
     commonness = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
     kept = materialize(shared.withColumn("place", commonness).where("place >= must_share").select("node", "shingle"))
-    leaders = kept.groupBy("shingle").agg(F.min("node").alias("region"), F.count("*").alias("holders"))
-    placed = kept.join(leaders.where("holders > 1"), "shingle")
+    placed = _shared(kept, n_nodes, region=F.min("node"))
     return placed.groupBy("node").agg(F.sort_array(F.collect_set("region")).alias("regions"))
 
 
+def _shared(held: DataFrame, n_nodes: int, **figures: Column) -> DataFrame:
+    """The rows whose ``shingle`` has several ``holders``, with that number and further aggregates over them."""
+    figures["holders"] = F.count("*")
+
+    def in_task(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: figure.over(Window.partitionBy("shingle")) for name, figure in figures.items()})
+
+    def apart(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("shingle").agg(*(figure.alias(name) for name, figure in figures.items()))
+        return lookup_join(rows, totals, ["shingle"])
+
+    return by_group_size(held, ["shingle"], in_task, apart, sized_by=n_nodes).where("holders > 1")
+
+
 def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``component_id``, ``first_key`` and ``n_links`` by digest, for the nodes that have copies or links."""
     edges = links.selectExpr("0 AS graph", "node AS a", "root AS b")
