@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -58,6 +59,33 @@ def test_delivery_days_take_the_next_weekly_price_within_the_term(spark, quotes_
     assert_rows(gas.contract_daily_prices(spark, quotes_dir), expected)
 
 
+def test_the_trading_calendar_and_the_variation_of_prices(spark, quotes_dir):
+    counts = [(1, "weekday", weekday, 2) for weekday in (0, 1, 2)] + [(1, "day", n, 1) for n in (1, 2, 3, 15, 16, 17)]
+    assert_rows(gas.quote_calendar_counts(spark, quotes_dir), counts)
+    variation = [(1, "day", 5, 23.0, math.sqrt(116), math.sqrt(116) / 23), (1, "week", 2, 25.0, 10.0, 0.4)]
+    assert_rows(gas.gas_price_variation(spark, quotes_dir), variation)
+
+
+def test_a_cap_earns_only_on_days_priced_above_it(spark, quotes_dir, tmp_path):
+    terms = [(1, 1, day(4), day(21)), (2, 1, day(5), day(6)), (3, None, day(0), day(1)), (4, 1, day(9), day(8))]
+    columns = "contract_id hub_id start_date end_date kind premium price_cap daily_volume"
+    write(tmp_path, "gas_contracts", columns, [(*term, "capped", 1.0, 30.0, 3.0) for term in terms])
+    expected = [(1, 12, 11, 150.0, 12.5), (2, 0, 0, 0.0, None), (3, 2, 0, 0.0, 0.0)]
+    assert_rows(gas.capped_contract_backtest(spark, quotes_dir), expected)
+
+
+def test_offtake_limits_over_three_days(spark, tmp_path):
+    limits = [(1, 3, 4, 8), (1, 3, 10, 12), (1, 3, 1, 2), (3, 1, 4, 8)]
+    rows = [(at, "flexible", day(0), day(2), *map(Decimal, four)) for at, four in enumerate(limits)]
+    columns = "contract_id kind start_date end_date daily_min daily_max total_min total_max"
+    data_dir = write(tmp_path, "gas_contracts", columns, rows)
+    faults = enumerate(["minimum_unreachable", "maximum_exceeded", "contradictory"], start=1)
+    checked = [(0, "feasible", 3, 2, 2, 5, 7), *((*fault, *[None] * 5) for fault in faults)]
+    assert_rows(gas.offtake_feasibility(spark, data_dir), checked)
+    envelope = [(0, 1, day(0), 1, 3, 1, 3), (0, 2, day(1), 2, 6, 2, 6), (0, 3, day(2), 4, 8, 5, 7)]
+    assert_rows(gas.offtake_envelope(spark, data_dir), envelope)
+
+
 def test_a_pure_season_leaves_a_flat_trend_and_no_residual(spark, tmp_path):
     factors = ([1.3] * 13 + [0.9] * 39) * 2
     write_table(tmp_path, "gas_quotes", [(at, 1, day(7 * at), 200 * factor) for at, factor in enumerate(factors)])
@@ -87,6 +115,43 @@ def test_box_statistics_of_listings(spark, tmp_path):
     assert_rows(housing.listing_box_stats(spark, data_dir), expected)
 
 
+@pytest.fixture
+def listings_dir(tmp_path) -> str:
+    homes = [("Elm", 20.0, 100.0), ("Elm", 30.0, 600.0), ("Elm", 40.0, 200.0), ("elm", NAN, None)]
+    rows = [(at, "N", building, size, 2, 1.0, price) for at, (building, size, price) in enumerate(homes)]
+    return write_table(tmp_path, "listings", rows)
+
+
+def test_listings_are_described_and_counted(spark, listings_dir):
+    described = {row[0]: row[1:] for row in housing.describe_listings(spark, listings_dir).collect()}
+    assert close(described["size"], (3, 1, 30.0, 10.0, 20.0, 25.0, 30.0, 35.0, 40.0, None, None, None))
+    assert described["building"] == (4, 0, *[None] * 7, 2, "Elm", 3)
+    patterns = [(*[False] * 6, 3, 0.75), (False, False, True, False, False, True, 1, 0.25)]
+    assert_rows(housing.listing_missing_patterns(spark, listings_dir), patterns)
+    counts = [("building", "Elm", 3, 0.75, 1), ("building", "elm", 1, 0.25, 2)]
+    counts += [("neighbourhood", "N", 4, 1.0, 1), ("bedrooms", "2", 4, 1.0, 1)]
+    assert_rows(housing.listing_value_counts(spark, listings_dir), counts)
+    assert_rows(housing.building_price_summary(spark, listings_dir), [("Elm", 3, 3, 200.0), ("elm", 1, 0, None)])
+    assert_rows(housing.top_priced_listings(spark, listings_dir).select("rank", "listing_id"), [(1, 1), (2, 2), (3, 0)])
+
+
+def test_correlations_and_histograms_of_listings(spark, listings_dir):
+    pairs = {row[:2]: row[2:] for row in housing.listing_correlations(spark, listings_dir).collect()}
+    assert close(pairs["price", "size"], (3, 1 / math.sqrt(28)))
+    assert pairs["bedrooms", "bathrooms"] == (4, None)
+    filled = housing.listing_histograms(spark, listings_dir).where("n > 0 AND column_name IN ('size', 'bedrooms')")
+    sizes = [("size", number, edge, edge + 2, 1, 1 / 6) for number, edge in ((0, 20.0), (5, 30.0), (9, 38.0))]
+    assert_rows(filled, [*sizes, ("bedrooms", 5, 2.0, 2.1, 4, 10.0)])
+
+
+def test_listings_are_valued_by_the_median_of_their_building(spark, listings_dir):
+    mse, bands = 170_000 / 3, [(100.0, "Fairly priced"), (600.0, "Overpriced"), (200.0, "Fairly priced"), (None, None)]
+    expected = [(at, price, price and 200.0, math.sqrt(mse), band) for at, (price, band) in enumerate(bands)]
+    assert_rows(housing.median_valuation_bands(spark, listings_dir), expected)
+    scores = housing.median_price_metrics(spark, listings_dir).where("estimator = 'building_price'")
+    assert_rows(scores, [("building_price", "N", 3, mse, math.sqrt(mse), 500 / 3, 5 / 9, -3 / 14, -10 / 7)])
+
+
 def test_each_repair_feeds_the_next(spark, tmp_path):
     rows = [(1, "N", "Elm", 50.0, 1, 1.0, 1e5), (2, "N", "Elm", 70.0, 1, 2.0, 3e5), (3, "N", None, 5.0, 4, NAN, 9e6)]
     repaired = [(*rows[0][:5], 1, 1e5), (*rows[1][:5], 2, 3e5), (3, "N", "Elm", 50.0, 4, 1, 3e5)]
@@ -107,6 +172,24 @@ def test_raw_curve_points_are_profiled(spark, tmp_path, group_limit):
     assert_rows(curves.profile_curve_points(spark, data_dir), expected)
 
 
+def test_finite_curve_points_are_numbered_in_file_order(spark, tmp_path):
+    points = [(5, 1, 0.5, 1.0), (2, 1, 9.0, 1.0), (3, 1, 0.0, -INF), (4, 1, NAN, 1.0), (6, 2, None, 1.0)]
+    found = curves.clean_curve_points(spark, write_table(tmp_path, "curve_points", points))
+    assert_rows(found, [(2, 1, 1, 9.0, 1.0, 2), (5, 1, 2, 0.5, 1.0, 2)])
+
+
+def test_segments_are_checked_unfolded_and_packed(spark, tmp_path):
+    ramp = [[9.0 * step + sensor for sensor in range(9)] for step in range(128)]
+    rows = [(1, "train", ramp, [0, 0, 1, 0, 0, 0]), (2, "test", [[1.0, NAN]], [1] * 6), (3, "test", None, None)]
+    data_dir = write_table(tmp_path, "sensor_segments", rows)
+    checks = [("ok", 0, "ok", 1, 2), ("bad_shape", 1, "many_modes", 6, None), ("missing", 0, "missing", None, None)]
+    assert_rows(sensors.validate_segments(spark, data_dir), [row[:2] + check for row, check in zip(rows, checks)])
+    steps = [(1, step, "train", 2, *readings) for step, readings in enumerate(ramp)]
+    assert_rows(sensors.explode_segments(spark, data_dir), [*steps, (2, 0, "test", None, 1.0, *[None] * 8)])
+    series = [list(range(sensor, 1152, 9)) for sensor in range(9)]
+    assert_rows(sensors.pack_segments(spark, data_dir), [(1, "train", 2, *series, list(range(1152)))])
+
+
 def test_the_nearest_centre_is_reported(spark, tmp_path):
     segments = [("train", 0.0, 0), ("train", 10.0, 1), ("test", 1.0, 0), ("test", 5.0, 1), ("test", 9.0, 1)]
     rows = [
@@ -138,9 +221,20 @@ def test_rankers_are_scored_without_the_user_itself(spark, users_dir):
     assert close(scores["overall"], (1 + second + second) / 3)
 
 
+def test_only_labelled_users_shape_the_lookups(spark, users_dir):
+    counts = bookings.destination_counts_by_category(spark, users_dir).where("key_name = 'language'")
+    expected = [("en", "XA", 2), ("en", "XB", 0), ("fr", "XA", 0), ("fr", "XB", 1)]
+    assert_rows(counts.select("value_1", "destination", "n_users"), expected)
+    ages = [(user, None, 35.0 if user in "abd" else None, None) for user in "abcde"]
+    assert_rows(bookings.median_age_by_category(spark, users_dir), ages)
+    ranked = [("d", 1, "XA", 1.0), ("d", 2, "XB", 0.0), ("e", 1, "XA", 2 / 3), ("e", 2, "XB", 1 / 3)]
+    assert_rows(bookings.export_top_destinations(spark, users_dir), ranked)
+
+
 def test_a_new_users_features(spark, users_dir):
     time = {"min": 1.0, "max": 5.0, "mean": 3.0, "median": 3.0, "std": math.sqrt(8)}
     assert_rows(bookings.session_user_stats(spark, users_dir), [("d", *time.values(), 2, 0, 0, 0, 2)])
+    assert_rows(bookings.session_category_counts(spark, users_dir), [("d", "action", "view", 2)])
     expected = {f"secs_elapsed_{name}": value for name, value in time.items()}
     expected |= {"action=view": 2.0, "action_count": 2.0, "device_type_count": 0.0, "age_language": 35.0}
     expected |= {"language:XA": 2.0, "language:XB": 0.0, "language:distance_km:XA": 800.0, "age": None}
@@ -157,6 +251,8 @@ def test_track_distances_routes_and_similar_pairs(spark, tmp_path):
     distances = tracks.compare_tracks(spark, data_dir).select("track_a", "track_b", "hausdorff", "mean_distance")
     far = math.hypot(30, 140)
     assert_rows(distances, [(1, 2, 50.0, 42.5), (2, 3, 100.0, 100.0), (1, 3, far, 105 + far / 4)])
+    unusual = [(1, 1, 2, 50.0, 25 + far / 2, 2), (1, 2, 1, 50.0, 75.0, 3), (1, 3, 2, 100.0, 50 + far / 2, 1)]
+    assert_rows(tracks.unusual_tracks(spark, data_dir), unusual)
     routes = [(1, 1, 1, 3), (1, 2, 1, 3), (1, 3, 1, 3), (0, 9, 9, 1)]
     assert_rows(tracks.track_route_groups(spark, data_dir), routes)
     pairs = [(0, 9, 1, 1, 0.0), (0, 9, 1, 2, 50.0), (1, 1, 1, 2, 50.0), (1, 2, 1, 3, 100.0)]
