@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.dates import day_start
-from modelyard.functions.numeric import is_finite
+from modelyard.functions.numeric import is_finite, steady_mean
 from modelyard.operators.reshape import stacked
 from modelyard.operators.series import collect_series, resample_mean
 from modelyard.operators.stationarity import adf_test
@@ -37,10 +37,16 @@ def hourly_and_daily_means(candles: DataFrame) -> DataFrame:
     )
 
 
-def ticker_stationarity(candles: DataFrame) -> DataFrame:
-    """The Dickey-Fuller test of each ticker's daily mean prices."""
-    days = resample_mean(usable(candles), TICKER, "candle_time", ["close_price"], "day")
-    return adf_test(collect_series(days, TICKER, "bucket", "close_price"), [*TICKER, "n"])
+def daily_means(candles: DataFrame) -> DataFrame:
+    """Each ticker's mean ``close_price`` per ``day``; a basket's unusable rows leave one row without a ticker."""
+    parts = {"ticker": F.col("ticker"), "day": day_start("candle_time"), "close_price": F.col("close_price")}
+    rows = candles.withColumns({name: F.when(candle_status() == "loaded", part) for name, part in parts.items()})
+    return rows.groupBy(*TICKER, "day").agg(steady_mean("close_price").alias("close_price"))
+
+
+def ticker_stationarity(days: DataFrame) -> DataFrame:
+    """The Dickey-Fuller test of each ticker's ``daily_means``."""
+    return adf_test(collect_series(days.where("ticker IS NOT NULL"), TICKER, "day", "close_price"), [*TICKER, "n"])
 
 
 def basket_tickers(candles: DataFrame) -> DataFrame:
@@ -52,7 +58,7 @@ def basket_tickers(candles: DataFrame) -> DataFrame:
     return baskets.where(f"size(tickers) = {BASKET_SIZE}")
 
 
-def irregular_baskets(candles: DataFrame) -> DataFrame:
-    """The baskets that have more or fewer than three usable tickers, with ``n_tickers``."""
-    tickers = F.count_distinct(F.when(candle_status() == "loaded", F.col("ticker")))
-    return candles.groupBy("basket_id").agg(tickers.alias("n_tickers")).where(f"n_tickers != {BASKET_SIZE}")
+def irregular_baskets(days: DataFrame) -> DataFrame:
+    """The baskets whose ``daily_means`` have more or fewer than three tickers, with ``n_tickers``."""
+    counted = days.groupBy("basket_id").agg(F.count_distinct("ticker").alias("n_tickers"))
+    return counted.where(f"n_tickers != {BASKET_SIZE}")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.models.lag_sums import LagPairs
 from modelyard.plans.futures import search
-from modelyard.plans.futures.candles import candle_status, irregular_baskets, ticker_stationarity
+from modelyard.plans.futures.candles import candle_status, daily_means, irregular_baskets, ticker_stationarity
 from modelyard.plans.futures.panel import BASKET, Panel
 from modelyard.session import together
 from modelyard.sources.folders import fingerprint
 from modelyard.sources.progress import compute_in_waves
+from modelyard.sources.scratch import materialize
 from modelyard.sources.tables import read_checked, table_path
 from modelyard.sources.versions import VersionedFolder
 
@@ -26,21 +27,22 @@ def run_search_job(
     ``stationarity``, and what was set aside as ``unusable_rows`` and ``irregular_baskets``.
     """
     candles = read_checked(spark, input_dir, "futures_candles")
+    days = materialize(daily_means(candles))
 
     def fit_baskets(rows: DataFrame) -> DataFrame:
         return search.LagStudies.of(Panel.align(rows)).fit(lag_pairs)
 
     def fit_all() -> DataFrame:
         run = fingerprint(spark, [table_path(input_dir, "futures_candles")], search.PERIODS, lag_pairs)
-        return compute_in_waves(candles, BASKET, fit_baskets, f"{output_dir}/progress/{run}", baskets_per_task)
+        return compute_in_waves(candles, BASKET, fit_baskets, f"{output_dir}/progress/{run}", baskets_per_task, days)
 
     with VersionedFolder(spark, output_dir).add() as version:
 
         def describe_input() -> None:
             version.write_all(
-                stationarity=ticker_stationarity(candles),
+                stationarity=ticker_stationarity(days),
                 unusable_rows=candles.withColumn("status", candle_status()).where("status != 'loaded'"),
-                irregular_baskets=irregular_baskets(candles),
+                irregular_baskets=irregular_baskets(days),
             )
 
         fits, _ = together(spark, fit_all, describe_input)

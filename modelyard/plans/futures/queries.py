@@ -28,7 +28,7 @@ def resample_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ticker's daily mean price is stationary."""
-    return candles.ticker_stationarity(read_table(spark, data_dir, "futures_candles"))
+    return candles.ticker_stationarity(candles.daily_means(read_table(spark, data_dir, "futures_candles")))
 
 
 def align_candle_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,23 @@ from modelyard.sources.versions import VersionedFolder
 
 
 def compute_in_waves(
-    df: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame], DataFrame], folder: str, keys_per_task: int
+    df: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame], DataFrame],
+    folder: str,
+    keys_per_task: int,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """The result of ``compute`` for all of ``df``, skipping the keys that are already finished in ``folder``.
 
     The open keys are split into waves, and each wave's ``rows`` are stored atomically with its ``keys``. A wave
     gives every task about ``keys_per_task`` keys, so it lasts equally long on any cluster. A stop loses the
-    current wave only, and no key's result is stored twice. The folder must belong to one input.
+    current wave only, and no key's result is stored twice. The folder must belong to one input. A ``summary``
+    with the same keys as ``df`` saves the scan that lists them.
     """
     spark = df.sparkSession
     progress = VersionedFolder(spark, folder)
-    open_keys = df.select(*keys).distinct()
+    open_keys = (df if summary is None else summary).select(*keys).distinct()
     if progress.versions:
         open_keys = open_keys.join(progress.read_all("keys", open_keys.schema), list(keys), "left_anti")
     pending = Stored.write(open_keys)

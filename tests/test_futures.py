@@ -13,6 +13,7 @@ from modelyard.sources.tables import read_table
 from modelyard.sources.versions import VersionedFolder
 from tests import brute_force
 from tests.compare import assert_rows, close, run_sql
+from tests.plans import recorded_plans
 
 
 def study_panels(data_dir: str) -> dict[tuple, pd.DataFrame]:
@@ -94,6 +95,13 @@ def test_a_stopped_search_refits_no_finished_basket(spark, odd_dir, tmp_path, mo
     assert before and after == stopped and not before & after
 
 
+def test_the_search_lists_and_describes_its_baskets_from_one_aggregate(spark, small_dir, tmp_path):
+    with recorded_plans(spark) as plans:
+        job.run_search_job(spark, small_dir, str(tmp_path), [(0, 5)])
+    # The other three scans set unusable rows aside, find a wave's tickers and align their prices.
+    assert sum("futures_candles" in plan and "Scan parquet" in plan for plan in plans) == 4
+
+
 def test_the_search_is_described_over_all_its_fits(spark, medium_dir, fits):
     frame, expected = pd.DataFrame(fit.asDict() for fit in fits), []
     for study, group in frame.groupby(["basket_id", "period"]):
