@@ -31,8 +31,10 @@ class QuoteStore:
         """Upsert a delivery. Quotes seen before change nothing, whatever delivery they come in."""
         if self.table.history.has(name):
             return
-        # Narrowing the ledger to this delivery first lets Spark scan it without shuffling it.
-        seen = self.table.history.read_all("quote_ids", "quote_id bigint").join(delivery, "quote_id", "left_semi")
+        # Ids rise with arrival, so the delivery's range lets Parquet skip most of the ledger.
+        in_range = F.col("quote_id").between(*delivery.agg(F.min("quote_id"), F.max("quote_id")).first())
+        ledger = self.table.history.read_all("quote_ids", "quote_id bigint").where(in_range)
+        seen = ledger.join(delivery, "quote_id", "left_semi")
         fresh = materialize(delivery.dropDuplicates(["quote_id"]).join(seen, "quote_id", "left_anti"))
         arrived = fresh.where(present("quote_date")).selectExpr(
             *KEY, "quote_id", "quote_id AS first_quote_id", "1L AS versions", "price"

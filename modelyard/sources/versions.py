@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,11 @@ class Version:
 
     spark: SparkSession
     folder: str
-    label: str
+
+    @cached_property
+    def label(self) -> str:
+        """What a complete version was added as; its marker is read only when this is asked for."""
+        return read_json(self.spark, self.path(MARKER))["label"]
 
     def path(self, name: str) -> str:
         """Where the entry of that name lies."""
@@ -70,15 +75,12 @@ class VersionedFolder:
         self.spark, self.folder = spark, folder
         names = [name for name in list_names(spark, folder) if re.fullmatch(r"v[0-9]{8}", name)]
         self._last_number = int(names[-1][1:]) if names else 0
-        self.versions = [
-            Version(spark, f"{folder}/{name}", read_json(spark, f"{folder}/{name}/{MARKER}")["label"])
-            for name in names
-            if exists(spark, f"{folder}/{name}/{MARKER}")
-        ]
+        begun = (Version(spark, f"{folder}/{name}") for name in names)
+        self.versions = [version for version in begun if exists(spark, version.path(MARKER))]
 
     def has(self, label: str) -> bool:
         """Whether a version with this label was completed, which is how replays are recognised."""
-        return any(version.label == label for version in self.versions)
+        return any(version.label == label for version in reversed(self.versions))
 
     def current(self) -> Version:
         """The newest complete version."""
@@ -94,7 +96,7 @@ class VersionedFolder:
     def add(self, label: str = "run") -> Iterator[Version]:
         """Open the next version; it becomes visible only if the block ends without an error."""
         self._last_number += 1
-        version = Version(self.spark, f"{self.folder}/v{self._last_number:08d}", label)
+        version = Version(self.spark, f"{self.folder}/v{self._last_number:08d}")
         yield version
         write_json(self.spark, version.path(MARKER), {"label": label})
         self.versions.append(version)

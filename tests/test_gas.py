@@ -154,8 +154,9 @@ def test_quotes_merge_whatever_their_order_and_repeats(spark, tmp_path):
     older = [(2, 1, day, 5.0), (2, 1, day, 5.0), (3, 2, day, None)]
     write_table(inbox, "gas_quotes", newer, "monday")
     assert_rows(merge_deliveries(spark, str(inbox), store), [(1, day, 9, 9, 1, NAN)])
+    write_table(inbox, "gas_quotes", [], "sunday")
     write_table(inbox, "gas_quotes", older, "tuesday")
     write_table(inbox, "gas_quotes", newer + older, "wednesday")
     assert_rows(merge_deliveries(spark, str(inbox), store), [(1, day, 9, 2, 2, NAN), (2, day, 3, 3, 1, None)])
-    assert len(VersionedFolder(spark, store).versions) == 3
+    assert len(VersionedFolder(spark, store).versions) == 4
     assert_rows(QuoteStore(spark, store).quarantine(), newer[1:])
