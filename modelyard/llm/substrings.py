@@ -16,12 +16,15 @@ from modelyard.llm.batches import Columns, flat_map_texts, map_texts, row_key
 from modelyard.llm.recompression import anchors
 from modelyard.llm.text import RollingHash, Tokens
 from modelyard.operators.joins import lookup_join
-from modelyard.sources.scratch import Stored, temporary_table
+from modelyard.operators.skew import by_group_size
+from modelyard.sources.scratch import Stored, materialize, temporary_table
 
 # The windows of a text that start in [start, end): either with a verdict, or with the hashes that will decide it.
-# A key without a check stands for several stretches whose checks differ.
-STRETCH_SCHEMA = "start int, end int, repeated boolean, suspect boolean, key long, check long"
+# A key without a check stands for several stretches whose checks differ. A piece of texts gives each key once and
+# flags its first, so counting the flags bounds the stretches of any key without a shuffle.
+STRETCH_SCHEMA = "start int, end int, repeated boolean, suspect boolean, key long, check long, opens_piece boolean"
 VERDICTS = ("repeated", "suspect")
+JUDGED_COLUMNS = ("row_key", "start", "end", *VERDICTS)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -53,6 +56,19 @@ def _judged(stretches: DataFrame) -> Stored:
 
     Stretches with equal keys and checks are repeated. If a key has several checks, one stretch of each is suspect.
     """
+    gathered = (F.expr(f"sort_array(collect_set((start, end)) FILTER (WHERE {name})) AS {name}") for name in VERDICTS)
+    merged = """struct(
+        filter({0}, (it, at) -> NOT it.start <=> get({0}, at - 1).end).start AS starts,
+        filter({0}, (it, at) -> NOT it.end <=> get({0}, at + 1).start).end AS ends) AS {0}"""
+    # Which of a piece's stretches carries a common key depends on the order of rows, so that choice is written down.
+    with temporary_table(stretches) as written:
+        n_pieces = written.where("opens_piece").count()
+        found = by_group_size(written.where("key IS NOT NULL"), ["key"], _judge_in_task, _judge_apart, n_pieces)
+        by_row = found.union(written.where("key IS NULL").select(*JUDGED_COLUMNS)).groupBy("row_key").agg(*gathered)
+        return Stored.write(by_row.selectExpr("row_key", *map(merged.format, VERDICTS)))
+
+
+def _judge_in_task(stretches: DataFrame) -> DataFrame:
     same_key, twins = Window.partitionBy("key"), Window.partitionBy("key", "check")
     checks_differ = F.min("check").over(same_key) < F.max("check").over(same_key)
     tallies = {
@@ -63,16 +79,20 @@ def _judged(stretches: DataFrame) -> Stored:
         "repeated": F.count("check").over(twins) > 1,
         "suspect": F.col("contested") & (F.row_number().over(twins.orderBy("row_key", "start")) == 1),
     }
-    gathered = (F.expr(f"sort_array(collect_set((start, end)) FILTER (WHERE {name})) AS {name}") for name in VERDICTS)
-    merged = """struct(
-        filter({0}, (it, at) -> NOT it.start <=> get({0}, at - 1).end).start AS starts,
-        filter({0}, (it, at) -> NOT it.end <=> get({0}, at + 1).start).end AS ends) AS {0}"""
-    # Which of a piece's stretches carries a common key depends on the order of rows, so that choice is written down.
-    with temporary_table(stretches) as written:
-        shared = written.where("key IS NOT NULL").withColumns(tallies).where("holders > 1")
-        found = shared.withColumns(verdicts).select(*written.columns).union(written.where("key IS NULL"))
-        by_row = found.groupBy("row_key").agg(*gathered)
-        return Stored.write(by_row.selectExpr("row_key", *map(merged.format, VERDICTS)))
+    return stretches.withColumns(tallies).where("holders > 1").withColumns(verdicts).select(*JUDGED_COLUMNS)
+
+
+def _judge_apart(stretches: DataFrame) -> DataFrame:
+    """The same verdicts from partial aggregates, for keys with more stretches than a task may hold.
+
+    A stretch without a check needs no verdict here, since its piece has already found it suspect.
+    """
+    place = F.struct("row_key", "start")
+    twins = materialize(stretches.groupBy("key", "check").agg(F.count("*").alias("twins"), F.min(place).alias("first")))
+    keys = twins.groupBy("key").agg(F.expr("count(*) > 1 OR count(check) = 0 AS contested"))
+    tallied = lookup_join(stretches, lookup_join(twins, keys, ["key"]), ["key", "check"], "inner")
+    verdicts = {"repeated": F.col("twins") > 1, "suspect": F.col("contested") & (place == F.col("first"))}
+    return tallied.withColumns(verdicts).select(*JUDGED_COLUMNS)
 
 
 def _by_anchor(texts: pa.Array, window: int) -> tuple[np.ndarray, Columns]:
@@ -109,7 +129,8 @@ def _stretches(
     suspect = covered(starts[variants > 1], ends[variants > 1], len(words))
 
     hashes = {"key": keys.view(np.int64), "check": pa.array(checks.view(np.int64), mask=variants > 1)}
-    parts = [pa.table({"start": starts, "end": ends, **hashes}).filter(is_first)]
+    keyed = pa.table({"start": starts, "end": ends, **hashes}).filter(is_first)
+    parts = [keyed.append_column("opens_piece", pa.array(np.arange(len(keyed)) == 0))]
     for verdict, flags in zip(VERDICTS, (repeated, suspect)):
         windows = np.flatnonzero(flags)
         firsts, sizes = runs(windows - np.arange(len(windows)), words.owners[windows])

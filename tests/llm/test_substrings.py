@@ -55,7 +55,14 @@ def test_anchors_are_sparse_and_rarely_shared_by_chance():
     assert len(set(names)) > 0.98 * len(set(chosen))
 
 
-@pytest.mark.parametrize(("window", "settings"), [(35, {}), (6, {MAX_GROUP_ROWS: 30, MAX_BROADCAST_BYTES: 0})])
+@pytest.mark.parametrize(
+    ("window", "settings"),
+    [
+        pytest.param(35, {}, id="usual"),
+        pytest.param(6, {MAX_GROUP_ROWS: 30, MAX_BROADCAST_BYTES: 0}, id="no broadcast"),
+        pytest.param(9, {MAX_GROUP_ROWS: 2, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}, id="hot passages"),
+    ],
+)
 def test_exactly_the_repeated_windows_go(spark, window, settings):
     chance = random.Random(window)
     source = prose("long", 20_000).split()
