@@ -15,7 +15,7 @@ from modelyard.llm.bm25 import Bm25Index
 from modelyard.llm.text import RollingHash, Tokens
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.reshape import union_all
-from modelyard.sources.scratch import Stored
+from modelyard.sources.scratch import Stored, materialize
 
 # The question ends before a marked answer, or else with the last question mark, or else before the last sentence.
 QUESTION_PATTERN = r"(?is)^(?:.*(?=\banswer\s*:)|.*\?|.*[.!](?=\s++\S)|.*)"
@@ -54,12 +54,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 
     ``items`` has ``item_id``, ``question`` and ``answer``. A null part is empty and has a null overlap; an item
     with fewer words than one n-gram matches nothing. The index travels with the tasks, so the corpus is never
-    shuffled. A benchmark above ``shard_bytes`` is dealt into shards of about that size, each taking one pass.
+    shuffled. A benchmark above ``shard_bytes`` is dealt into shards of about that size. Each takes one pass, whose
+    leaks are written before the next is indexed, so memory does not grow with the benchmark.
     """
     keyed = docs.select(row_key().alias("row_key"), "text")
     nothing = docs.sparkSession.createDataFrame([], f"row_key {dict(keyed.dtypes)['row_key']}, {LEAK_SCHEMA}")
-    searches = [flat_map_texts(keyed, shard.leaks, LEAK_SCHEMA, carry=["row_key"]) for shard in _shards(items, rules)]
-    return union_all(searches) if searches else nothing
+    searches = (flat_map_texts(keyed, shard.leaks, LEAK_SCHEMA, carry=["row_key"]) for shard in _shards(items, rules))
+    found = [materialize(search) for search in searches]
+    return union_all(found) if found else nothing
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
