@@ -4,6 +4,7 @@ import math
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from statistics import NormalDist
 
 import pytest
 from pyspark.sql.types import StructType
@@ -96,6 +97,25 @@ def test_a_pure_season_leaves_a_flat_trend_and_no_residual(spark, tmp_path):
     assert_rows(gas.gas_seasonal_decomposition(spark, str(tmp_path)), expected)
 
 
+def test_alternating_price_changes_have_alternating_correlations(spark, tmp_path):
+    data_dir = write_table(tmp_path, "gas_quotes", [(week, 1, day(7 * week), 10.0 + week % 2) for week in range(5)])
+    figures = [(1.0, 0), (-0.75, 1), (0.5, 2.125), (-0.25, 2.625)]
+    expected = [(1, lag, 4, acf, 1.959964 * math.sqrt(spread / 4)) for lag, (acf, spread) in enumerate(figures)]
+    assert_rows(gas.gas_autocorrelation(spark, data_dir), expected)
+
+
+def test_lags_of_a_steady_rise_reach_across_gaps(spark, tmp_path):
+    hours = [datetime(2021, 1, 4) + timedelta(hours=3 * step) for step in range(65)]
+    candles = [(1, hour, ticker, float(step)) for step, hour in enumerate(hours) for ticker in "ABC"]
+    data_dir = write_table(tmp_path, "futures_candles", [*candles, (1, hours[0], "A", NAN)])
+    roles = zip(range(60, 65), ["train"] * 4 + ["valid"])
+    rows = [(hours[step], step / 64, [(step - lag) / 64 for lag in range(1, 61)], role) for step, role in roles]
+    assert_rows(futures.panel_lag_features(spark, data_dir), [(1, ticker, *row) for ticker in "ABC" for row in rows])
+    figures = (32.0, math.sqrt(357.5), 0.0, 16.0, 32.0, 48.0, 64.0)
+    described = [(1, ticker, 65, missing, *figures) for ticker, missing in zip("ABC", (1, 0, 0))]
+    assert_rows(futures.describe_ticker_prices(spark, data_dir), described)
+
+
 def test_candles_are_resampled_and_aligned(spark, tmp_path):
     times = [datetime(2021, 1, 4, hour, minute) for hour, minute in ((10, 0), (10, 1), (13, 0))]
     prices = [(0, "A", 1.0), (0, "A", 3.0), (2, "A", 8.0), (1, "B", 5.0), (2, "B", 5.0), (0, "a", 9.0), (1, "a", 7.0)]
@@ -152,6 +172,29 @@ def test_listings_are_valued_by_the_median_of_their_building(spark, listings_dir
     assert_rows(scores, [("building_price", "N", 3, mse, math.sqrt(mse), 500 / 3, 5 / 9, -3 / 14, -10 / 7)])
 
 
+def test_listings_get_features_and_a_design_matrix(spark, listings_dir):
+    expected = [(at, 3, 3, 3, size / 3, 5.0, 5.0) for at, size in enumerate((20, 30, 40))]
+    assert_rows(housing.listing_features(spark, listings_dir), [*expected, (3, 1, 1, 3, None, None, 5.0)])
+    cells = {row[:2]: row[2:] for row in housing.listing_design_matrix(spark, listings_dir).collect()}
+    assert len(cells) == 4 * 40
+    assert close(cells[0, "size"], (20.0, -math.sqrt(1.5)))
+    assert close(cells[3, "building_count_log"], (math.log(1.01), -math.sqrt(3)))
+    assert close(cells[1, "building_count_sqrt"], (math.sqrt(3), 1 / math.sqrt(3)))
+    assert (cells[2, "bedrooms_sqr"], cells[2, "neighbourhood=N"]) == ((4.0, 0.0), (1.0, 0.0))
+    assert cells[3, "size_sqrt"] == (None, None)
+
+
+def test_the_density_of_two_prices_is_two_bells(spark, tmp_path):
+    prices = [("N", 10.0), ("N", 1000.0), ("N", 0.0), ("S", 7.0), ("S", 7.0), (None, 5.0)]
+    rows = [(at, *price) for at, price in enumerate(prices)]
+    data_dir = write(tmp_path, "listings", "listing_id neighbourhood price", rows)
+    width = 2**0.3
+    grid = (1 - 3 * width + point * (2 + 6 * width) / 199 for point in range(200))
+    bells = NormalDist(1, width), NormalDist(3, width)
+    expected = [("N", point, at, width, sum(bell.pdf(at) for bell in bells) / 2) for point, at in enumerate(grid)]
+    assert_rows(housing.neighbourhood_price_density(spark, data_dir), expected)
+
+
 def test_each_repair_feeds_the_next(spark, tmp_path):
     rows = [(1, "N", "Elm", 50.0, 1, 1.0, 1e5), (2, "N", "Elm", 70.0, 1, 2.0, 3e5), (3, "N", None, 5.0, 4, NAN, 9e6)]
     repaired = [(*rows[0][:5], 1, 1e5), (*rows[1][:5], 2, 3e5), (3, "N", "Elm", 50.0, 4, 1, 3e5)]
@@ -190,13 +233,36 @@ def test_segments_are_checked_unfolded_and_packed(spark, tmp_path):
     assert_rows(sensors.pack_segments(spark, data_dir), [(1, "train", 2, *series, list(range(1152)))])
 
 
-def test_the_nearest_centre_is_reported(spark, tmp_path):
-    segments = [("train", 0.0, 0), ("train", 10.0, 1), ("test", 1.0, 0), ("test", 5.0, 1), ("test", 9.0, 1)]
+def write_still_segments(folder: Path, segments: list[tuple[str, float, int]]) -> str:
+    """Segments whose readings all stay at one level, from rows of split, level and mode."""
     rows = [
         (at, split, [[level] * 9] * 128, [int(flag == mode) for flag in range(6)])
-        for at, (split, level, mode) in enumerate([*segments, ("test", 8.0, 2)])
+        for at, (split, level, mode) in enumerate(segments)
     ]
-    data_dir = write_table(tmp_path, "sensor_segments", rows)
+    return write_table(folder, "sensor_segments", rows)
+
+
+def test_training_readings_are_pooled_by_mode(spark, tmp_path):
+    segments = [("train", 0.0, 0), ("train", 2.0, 0), ("train", 10.0, 4), ("test", 50.0, 0), ("test", 1.0, -1)]
+    data_dir = write_still_segments(tmp_path, segments)
+    moments = {0: (256, 1.0, math.sqrt(256 / 255), 0.0, 2.0, 0.0, -2.0), 4: (128, 10.0, 0.0, 10.0, 10.0, None, None)}
+    expected = [(mode, sensor, *figures) for mode, figures in moments.items() for sensor in range(9)]
+    assert_rows(sensors.mode_sensor_moments(spark, data_dir), expected)
+    assert_rows(sensors.segment_label_sums(spark, data_dir), [("train", 1, 3), ("test", 1, 1), ("test", 0, 1)])
+    levels = (3, 0, 4.0, math.sqrt(28), 0.0, 1.0, 2.0, 6.0, 10.0)
+    described = [levels] * 27 + [(3, 0, *[0.0] * 7)] * 9 + [(0, 3, *[None] * 7)] * 18
+    assert_rows(sensors.describe_segment_features(spark, data_dir).drop("feature"), described)
+
+
+def test_one_misordered_pair_in_four_lowers_the_auc(spark, tmp_path):
+    tested = [("test", 1.0, 0), ("test", 7.0, 0), ("test", 4.0, 1), ("test", 8.0, 1)]
+    data_dir = write_still_segments(tmp_path, [("train", 0.0, 0), ("train", 10.0, 1), *tested])
+    assert_rows(sensors.mode_roc_auc(spark, data_dir), [("0-1", 0.75), ("ovo", 0.75), ("micro", 76 / 80)])
+
+
+def test_the_nearest_centre_is_reported(spark, tmp_path):
+    segments = [("train", 0.0, 0), ("train", 10.0, 1), ("test", 1.0, 0), ("test", 5.0, 1), ("test", 9.0, 1)]
+    data_dir = write_still_segments(tmp_path, [*segments, ("test", 8.0, 2)])
     expected = [("0", 0.5, 1.0, 2 / 3, 1), ("1", 0.5, 0.5, 0.5, 2), ("2", 0.0, 0.0, 0.0, 1)]
     expected += [("macro", 1 / 3, 0.5, 7 / 18, 4), ("weighted", 0.375, 0.5, 5 / 12, 4), ("accuracy", 0.5, 0.5, 0.5, 4)]
     assert_rows(sensors.mode_classification_report(spark, data_dir), expected)
@@ -231,6 +297,35 @@ def test_only_labelled_users_shape_the_lookups(spark, users_dir):
     assert_rows(bookings.export_top_destinations(spark, users_dir), ranked)
 
 
+def test_profiles_are_cleaned(spark, tmp_path):
+    columns = "id gender language age first_device_type date_account_created timestamp_first_active"
+    users = [
+        ("a", "MALE ", "ca", 1990.0, "iPad", "2014-02-28", 20140230120000),
+        ("b", None, "CA", 100.0, "Mac Desktop", "2014-2-28", 20140303235959),
+        ("c", "other", None, 14.5, "ipad", None, 201403032359),
+    ]
+    cleaned = bookings.clean_users(spark, write(tmp_path, "site_users", columns, users))
+    shown = "id gender language age age_group global_device weekday_account_created timestamp_first_active"
+    expected = [
+        ("a", "male ", "en", 25.0, "25-29", "mobile", 4, None),
+        ("b", None, "CA", 100.0, "100+", "pc", None, datetime(2014, 3, 3, 23, 59, 59)),
+        ("c", "other", *[None] * 6),
+    ]
+    assert_rows(cleaned.select(*shown.split()), expected)
+
+
+def test_booked_users_get_their_destinations_facts_and_codes(spark, users_dir):
+    enriched = [(user, "XA", 4.0, None, None, 800.0, None, None) for user in "ab"]
+    assert_rows(bookings.enrich_booked_users(spark, users_dir), enriched)
+    medians = bookings.destination_attribute_medians(spark, users_dir).collect()
+    assert [(row.field, row.category, row.destination) for row in medians] == [("language", "en", "XA")] * 6
+    known = {row.attribute: row.median_value for row in medians if row.median_value != 0}
+    assert known == {"population_in_thousands": 4.0, "distance_km": 800.0}
+    encoded = bookings.encode_user_categories(spark, users_dir)
+    codes = [("a", 0, 0, 0.75), ("b", 0, 0, 0.75), ("c", 1, 1, 1.5), ("d", 0, None, None), ("e", None, None, None)]
+    assert_rows(encoded.select("id", "language_code", "country_destination_code", "class_weight"), codes)
+
+
 def test_a_new_users_features(spark, users_dir):
     time = {"min": 1.0, "max": 5.0, "mean": 3.0, "median": 3.0, "std": math.sqrt(8)}
     assert_rows(bookings.session_user_stats(spark, users_dir), [("d", *time.values(), 2, 0, 0, 0, 2)])
