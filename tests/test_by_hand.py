@@ -47,6 +47,12 @@ def test_repaired_quotes(spark, quotes_dir):
     assert_rows(gas.repair_zero_quotes(spark, quotes_dir), expected)
 
 
+def test_hub_prices_before_and_after_the_repair(spark, quotes_dir):
+    raw = (1, "raw", 6, 2, 29.0, math.sqrt(1376), 0.0, 6.25, 15.0, 35.0, 99.0)
+    repaired = (1, "repaired", 5, 1, 23.0, math.sqrt(145), 10.0, 15.0, 20.0, 30.0, 40.0)
+    assert_rows(gas.describe_hub_prices(spark, quotes_dir), [raw, repaired])
+
+
 def test_weekly_prices(spark, quotes_dir):
     expected = [(1, day(6), 3, 15.0, 15.0, None), (1, day(13), 0, None, 15.0, None), (1, day(20), 2, 35.0, 35.0, None)]
     assert_rows(gas.weekly_gas_prices(spark, quotes_dir), expected)
