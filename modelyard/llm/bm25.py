@@ -27,7 +27,7 @@ class Bm25Index:
     """Postings by term and entry, coded as ``term * n_entries + entry``, and the blocks that they fall into.
 
     An impact is a term's BM25 weight in an entry over the sum of all its terms' weights. Scores thus run from 0
-    to 1, and one threshold suits short and long entries alike.
+    to 1 for short and long entries alike.
     """
 
     n_entries: int
@@ -62,10 +62,26 @@ class Bm25Index:
             block_maxima=np.maximum.reduceat(impacts, firsts),
         )
 
-    def search(self, hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, threshold: float) -> Hits:
-        """All entries that reach a positive ``threshold`` for each query: the distinct terms of a range of hashes."""
+    def least_scores(self, entries: Ragged, counts: np.ndarray) -> np.ndarray:
+        """For each of the indexed ``entries``, a score that every query reaches that has ``counts`` of its values.
+
+        A repeated term's impact is divided among its occurrences, and the lightest occurrences are added up.
+        """
+        owners = entries.owners
+        postings = np.searchsorted(self.postings, self.vocabulary.get_indexer(entries.values) * self.n_entries + owners)
+        shares = self.impacts[postings] / np.bincount(postings)[postings]
+        lightest = shares[np.lexsort((shares, owners))] * (ranges(0, entries.sizes) < counts[owners])
+        return np.bincount(owners, lightest, self.n_entries) - ROUNDING
+
+    def search(self, hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, threshold: float | np.ndarray) -> Hits:
+        """For each query, the distinct terms of a range of hashes, all entries that share one and reach ``threshold``.
+
+        The threshold is one number for all entries or one for each.
+        """
         terms = self.vocabulary.get_indexer(hashes)
-        n_blocks = -(-self.n_entries // BLOCK_ENTRIES)
+        thresholds = np.broadcast_to(threshold, self.n_entries)
+        floors = np.minimum.reduceat(thresholds, np.arange(0, self.n_entries, BLOCK_ENTRIES)) - ROUNDING
+        n_blocks = len(floors)
         step = max(BLOCKS_AT_ONCE // n_blocks, 1)
         hits = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         for first in range(0, len(starts), step):
@@ -73,27 +89,30 @@ class Bm25Index:
             asked = terms[ranges(starts[group], sizes[group])]
             pairs = np.sort((owners_of(sizes[group]) << 32 | asked)[asked >= 0])
             pairs = pairs[opens_run(pairs)]
-            lanes, blocks = self._live_blocks(pairs >> 32, pairs & 0xFFFFFFFF, n_blocks, threshold)
-            for found, entries, scores in self._wand(lanes, blocks, threshold):
+            lanes, blocks = self._live_blocks(pairs >> 32, pairs & 0xFFFFFFFF, floors)
+            for found, entries, scores in self._wand(lanes, blocks, floors, thresholds):
                 hits.append((first + found // n_blocks, entries, scores))
         return tuple(map(np.concatenate, zip(*hits)))
 
-    def _live_blocks(
-        self, queries: np.ndarray, terms: np.ndarray, n_blocks: int, threshold: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The terms' blocks in each lane, a query within one range of entries, whose maxima reach the threshold."""
+    def _live_blocks(self, queries: np.ndarray, terms: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The terms' blocks in each lane, a query within one range of entries, whose maxima reach the range's floor.
+
+        A floor is the lowest threshold in its range.
+        """
         counts = self.term_blocks[terms + 1] - self.term_blocks[terms]
         blocks = ranges(self.term_blocks[terms], counts)
-        lanes = np.repeat(queries * n_blocks, counts) + self.block_numbers[blocks]
-        is_live = np.bincount(lanes, self.block_maxima[blocks]) >= threshold - ROUNDING
-        live = np.flatnonzero(is_live[lanes])
+        lanes = np.repeat(queries * len(floors), counts) + self.block_numbers[blocks]
+        bounds = np.bincount(lanes, self.block_maxima[blocks])
+        live = np.flatnonzero(bounds[lanes] >= floors[self.block_numbers[blocks]])
         return lanes[live], blocks[live]
 
-    def _wand(self, lanes: np.ndarray, blocks: np.ndarray, threshold: float) -> Iterator[Hits]:
+    def _wand(
+        self, lanes: np.ndarray, blocks: np.ndarray, floors: np.ndarray, thresholds: np.ndarray
+    ) -> Iterator[Hits]:
         """Move one cursor per block through its postings, all lanes at once.
 
         With a lane's cursors in order of their entries, the pivot is the first entry at which the block maxima
-        add up to the threshold; no earlier entry can qualify. Cursors behind the pivot skip to it, and once none
+        add up to the floor; no earlier entry can qualify. Cursors behind the pivot skip to it, and once none
         is behind, it is scored.
         """
         cursors = self.block_postings[blocks]
@@ -105,10 +124,11 @@ class Bm25Index:
             maxima = self.block_maxima[blocks]
             bounds = np.cumsum(maxima)
             bounds -= np.repeat((bounds - maxima)[firsts], sizes)
-            pivots = np.minimum.reduceat(np.where(bounds >= threshold - ROUNDING, entries, self.n_entries), firsts)
+            may_qualify = bounds >= floors[self.block_numbers[blocks]]
+            pivots = np.minimum.reduceat(np.where(may_qualify, entries, self.n_entries), firsts)
             aligned = entries[firsts] == pivots
             scores = np.add.reduceat(self.impacts[cursors] * (entries == np.repeat(pivots, sizes)), firsts).round(9)
-            passed = aligned & (scores >= threshold)
+            passed = aligned & (scores >= thresholds[entries[firsts]])
             yield lanes[firsts][passed], pivots[passed], scores[passed]
             skips = np.maximum(np.repeat(pivots + aligned, sizes) - entries, 0)
             cursors = np.searchsorted(self.postings, self.postings[cursors] + skips)

@@ -1,4 +1,4 @@
-"""Finding benchmark items in training texts: every passage queries a BM25 index, and hits are verified by n-grams."""
+"""Finding benchmark items in training texts: every text queries a BM25 index of n-grams, and hits are verified."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.arrays import Ragged, covered, offsets_of, owners_of, ranges, runs
+from modelyard.llm.arrays import Ragged, covered, offsets_of, ranges, runs
 from modelyard.llm.batches import Columns, flat_map_texts, row_key, whole_text
-from modelyard.llm.bm25 import Bm25Index
+from modelyard.llm.bm25 import ROUNDING, Bm25Index
 from modelyard.llm.text import RollingHash, Tokens
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.reshape import union_all
@@ -23,19 +23,18 @@ QUESTION_PATTERN = r"(?is)^(?:.*(?=\banswer\s*:)|.*\?|.*[.!](?=\s++\S)|.*)"
 LEAK_COLUMNS = ("item_id", "score", "question_overlap", "answer_overlap")
 LEAK_SCHEMA = "item_id long, score double, question_overlap double, answer_overlap double"
 
+WHOLE, QUESTION, ANSWER = ENTRY_KINDS = range(3)
+
 
 @dataclass(frozen=True)
 class LeakRules:
     """When a text leaks an item. Case and punctuation never count.
 
-    Items are indexed in entries of at most ``entry_words`` words. Passages are twice as long and overlap by half,
-    so a quoted entry lies within one. A passage retrieves each entry of whose BM25 weight it holds ``min_score``.
-    An item's word is confirmed if it lies in an ``ngram`` that the retrieving passages have too. A leak needs
+    An item's word is confirmed if it lies in an ``ngram`` that the text has too, wherever that stands. A leak needs
     ``min_overlap`` of the question or of the answer confirmed, and ``min_words`` in all unless the item has fewer.
+    Retrieval takes its thresholds from these rules, so it saves work but never changes which leaks are found.
     """
 
-    entry_words: int = 64
-    min_score: float = 0.45
     ngram: int = 4
     min_overlap: float = 0.5
     min_words: int = 10
@@ -99,57 +98,66 @@ def _shards(items: DataFrame, rules: LeakRules) -> Iterator["_Shard"]:
 
 @dataclass(frozen=True)
 class _Shard:
-    """Some items' words, question first, and the index of their entries."""
+    """Some items' n-grams, question first, and an index with three entries per item: all of it, question and answer.
+
+    An entry has every n-gram that touches one of its words, so even a part of one word can be retrieved. An n-gram
+    confirms at most ``ngram`` words, which fixes how many of them a leak needs. The entry's threshold is the least
+    weight that so many can have.
+    """
 
     rules: LeakRules
     item_ids: pa.Array
-    words: Ragged
+    ngrams: Ragged
     question_sizes: np.ndarray
-    entry_items: np.ndarray
     index: Bm25Index
+    thresholds: np.ndarray
 
     @classmethod
     def build(cls, item_ids: pa.Array, questions: pa.Array, answers: pa.Array, rules: LeakRules) -> "_Shard | None":
         """None if no item is long enough to be found."""
         terms = Tokens.terms(pc.binary_join_element_wise(questions, answers, pa.scalar(" ", questions.type)))
-        words = Ragged(terms.hashes(), terms.offsets).where(terms.counts[terms.owners] >= rules.ngram)
-        if not len(words.values):
+        ngrams, question_sizes = _ngrams(terms, rules.ngram), Tokens.terms(questions).counts
+        if not len(ngrams.values):
             return None
-        n_entries = -(-words.sizes // rules.entry_words)
-        items = owners_of(n_entries)
-        starts = words.offsets[items] + ranges(0, n_entries) * words.sizes[items] // n_entries[items]
-        index = Bm25Index.build(Ragged(words.values, np.append(starts, len(words.values))))
-        return cls(rules, item_ids, words, Tokens.terms(questions).counts, items, index)
+        items, kinds = np.divmod(np.arange(len(ngrams) * len(ENTRY_KINDS)), len(ENTRY_KINDS))
+        starts = np.where(kinds == ANSWER, question_sizes[items], 0)
+        ends = np.where(kinds == QUESTION, question_sizes[items], terms.counts[items])
+        firsts, n_words = np.maximum(starts - rules.ngram + 1, 0), ends - starts
+        sizes = np.where(n_words > 0, np.minimum(ends, ngrams.sizes[items]) - firsts, 0)
+        entries = Ragged(ngrams.values[ranges(ngrams.offsets[items] + firsts, sizes)], offsets_of(sizes))
+        index = Bm25Index.build(entries)
+        to_confirm = np.where(kinds == WHOLE, np.minimum(rules.min_words, n_words), rules.min_overlap * n_words)
+        thresholds = index.least_scores(entries, np.ceil(to_confirm / rules.ngram - ROUNDING))
+        return cls(rules, item_ids, ngrams, question_sizes, index, thresholds)
 
     def leaks(self, texts: pa.Array) -> tuple[np.ndarray, Columns]:
-        """Query every passage of the texts, and verify each text against the items that its passages retrieved."""
-        terms, stride = Tokens.terms(texts), self.rules.entry_words
-        hashes = terms.hashes()
-        n_passages = np.maximum((terms.counts - 1) // stride, terms.counts > 0)
-        passage_texts = owners_of(n_passages)
-        starts = terms.offsets[passage_texts] + stride * ranges(0, n_passages)
-        sizes = np.minimum(terms.offsets[passage_texts + 1] - starts, 2 * stride)
-        passages, entries, scores = self.index.search(hashes, starts, sizes, self.rules.min_score)
-
-        rows, items = passage_texts[passages], self.entry_items[entries]
-        order, found = np.lexsort((items, rows)), []
-        for first, size in zip(*runs(rows[order], items[order])):
+        """Verify each text against the items of which it retrieves the whole and at least one part."""
+        ngrams = _ngrams(Tokens.terms(texts), self.rules.ngram)
+        rows, entries, scores = self.index.search(ngrams.values, ngrams.offsets[:-1], ngrams.sizes, self.thresholds)
+        items, kinds = np.divmod(entries, len(ENTRY_KINDS))
+        held = {row: np.unique(ngrams.values[ngrams.offsets[row] : ngrams.offsets[row + 1]]) for row in np.unique(rows)}
+
+        order, found = np.lexsort((entries, rows)), []
+        firsts, sizes = runs(rows[order], items[order])
+        may_leak = (kinds[order[firsts]] == WHOLE) & (sizes > 1)
+        for first, size in zip(firsts[may_leak], sizes[may_leak]):
             hits = order[first : first + size]
-            retrieving = [hashes[starts[at] : starts[at] + sizes[at]] for at in np.unique(passages[hits])]
-            if overlaps := self._verify(items[hits[0]], retrieving):
+            if overlaps := self._verify(items[hits[0]], held[rows[hits[0]]]):
                 found.append((hits[0], scores[hits].max(), *overlaps))
         leaked = np.array([hit for hit, *_ in found], int)
         figures = {name: [leak[at] for leak in found] for at, name in enumerate(LEAK_COLUMNS[1:], 1)}
         return rows[leaked], {"item_id": self.item_ids.take(items[leaked]), **figures}
 
-    def _verify(self, item: int, passages: list[np.ndarray]) -> list[float | None] | None:
-        """The confirmed shares of the item's question and answer, if they amount to a leak."""
-        rules, words = self.rules, self.words.values[self.words.offsets[item] : self.words.offsets[item + 1]]
-        shared = np.flatnonzero(np.isin(self._ngrams(words), np.concatenate([*map(self._ngrams, passages)])))
-        confirmed = covered(shared, shared + rules.ngram, len(words))
+    def _verify(self, item: int, held: np.ndarray) -> list[float | None] | None:
+        """The shares of the item's question and answer that a text's sorted n-grams confirm, if they are a leak."""
+        rules, ngrams = self.rules, self.ngrams.values[self.ngrams.offsets[item] : self.ngrams.offsets[item + 1]]
+        shared = np.flatnonzero(held.take(np.searchsorted(held, ngrams), mode="clip") == ngrams)
+        confirmed = covered(shared, shared + rules.ngram, len(ngrams) + rules.ngram - 1)
         overlaps = [part.mean() if len(part) else None for part in np.split(confirmed, [self.question_sizes[item]])]
-        has_enough_words = confirmed.sum() >= min(rules.min_words, len(words))
+        has_enough_words = confirmed.sum() >= min(rules.min_words, len(confirmed))
         return overlaps if has_enough_words and any((share or 0) >= rules.min_overlap for share in overlaps) else None
 
-    def _ngrams(self, words: np.ndarray) -> np.ndarray:
-        return RollingHash(words).windows(np.arange(len(words) - self.rules.ngram + 1), self.rules.ngram)
+
+def _ngrams(terms: Tokens, length: int) -> Ragged:
+    sizes = np.maximum(terms.counts - length + 1, 0)
+    return Ragged(RollingHash(terms.hashes()).windows(ranges(terms.offsets[:-1], sizes), length), offsets_of(sizes))

@@ -1,6 +1,7 @@
 """Retrieval against scoring every entry, and planted benchmark items, which are made up for the tests."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from modelyard.llm.arrays import Ragged, offsets_of
 from modelyard.llm.bm25 import Bm25Index
-from modelyard.llm.decontamination import LeakRules, drop_contaminated, flag_contaminated, split_items
+from modelyard.llm.decontamination import LeakRules, drop_contaminated, find_leaks, flag_contaminated, split_items
 from modelyard.operators.reshape import small_table
 from tests.compare import assert_rows
 from tests.llm.corpus import odd_rows, prose, table_of
@@ -65,6 +66,52 @@ def test_planted_items_are_found_wherever_they_stand(spark, rules):
     assert_rows(kept.select("doc_id", "text"), rows[16:-2])
 
 
+def test_a_short_part_leaks_without_the_long_rest_of_its_item(spark):
+    items = [(0, prose("question", 15), prose("long answer", 45)), (1, prose("long question", 45), prose("answer", 15))]
+    quotes = [items[0][1], items[1][2], " ".join(items[0][1].split()[:9])]
+    docs = table_of(spark, [(at, f"before {quote} after") for at, quote in enumerate(quotes)])
+    benchmark = small_table(spark, items, ITEMS)
+    flags = flag_contaminated(docs, benchmark).drop("score")
+    assert_rows(flags, [(0, True, [0], 1.0, 0.0), (1, True, [1], 0.0, 1.0), (2, False, [], None, None)])
+    assert_rows(drop_contaminated(docs, benchmark).select("doc_id"), [(2,)])
+
+
+def overlaps_if_leaked(text: list[str], question: list[str], answer: list[str], rules: LeakRules) -> list | None:
+    words, n = question + answer, rules.ngram
+    held = {tuple(text[at : at + n]) for at in range(len(text) - n + 1)}
+    confirmed = {at + step for at in range(len(words)) if tuple(words[at : at + n]) in held for step in range(n)}
+    parts = range(len(question)), range(len(question), len(words))
+    shares = [len(confirmed.intersection(part)) / len(part) if part else None for part in parts]
+    has_enough_words = confirmed and len(confirmed) >= min(rules.min_words, len(words))
+    return shares if has_enough_words and max(share or 0 for share in shares) >= rules.min_overlap else None
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(ngram=3, min_overlap=0.3, min_words=6, shard_bytes=9000)])
+def test_retrieval_loses_no_leak_that_verifying_every_pair_finds(spark, rules):
+    chance, sizes = random.Random(0), (0, 1, 3, 8, 24, 150)
+    items = [(prose((a, b, "q"), a).split(), prose((a, b, "a"), b).split()) for a in sizes for b in sizes]
+    # Words that many items share, or that one repeats, carry the least weight.
+    items += [(f"{prose('stem', 12)} {prose(at, 12)}".split(), prose(-at, 40).split()) for at in range(1, 9)]
+    items += [(["again"] * 20 + prose("rest", 20).split(), ["yes"])]
+    texts = [["again"] * 4, prose("stem", 12).split()]
+    for question, answer in items:
+        words = question + answer
+        texts += [words, question, answer, words[-10:], words[:10], question[: len(question) // 2]]
+        for gap in (1, 1, 1, 130):
+            starts = [at for at in range(0, len(words), rules.ngram) if chance.random() < 0.55]
+            texts.append([word for at in starts for word in words[at : at + rules.ngram] + ["filler"] * gap])
+    expected = [
+        (doc_id, item_id, *shares)
+        for doc_id, text in enumerate(texts)
+        for item_id, parts in enumerate(items)
+        if (shares := overlaps_if_leaked(text, *parts, rules))
+    ]
+    benchmark = small_table(spark, [(at, *map(" ".join, parts)) for at, parts in enumerate(items)], ITEMS)
+    leaks = find_leaks(table_of(spark, enumerate(map(" ".join, texts))), benchmark, rules)
+    assert len(expected) > 200
+    assert_rows(leaks.select("row_key.doc_id", "item_id", "question_overlap", "answer_overlap"), expected)
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark):
     flags = flag_contaminated(table_of(spark, [(1, "some text")]), small_table(spark, [], ITEMS))
     assert_rows(flags, [(1, False, [], None, None, None)])
