@@ -21,9 +21,12 @@ from modelyard.llm.text import RollingHash, Tokens
 from modelyard.operators.components import connected_components
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.skew import by_group_size
+from modelyard.session import max_group_rows
 from modelyard.sources.scratch import Stored, materialize
 
 DIGEST = ["digest_high", "digest_low"]
+# All links of a corpus form one graph, so joins contract it until at most this many edges are left for one task.
+REMAINDER_EDGES = 1000
 
 
 @dataclass(frozen=True)
@@ -165,7 +168,8 @@ def _shared(held: DataFrame, n_nodes: int, **figures: Column) -> DataFrame:
 def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``component_id``, ``first_key`` and ``n_links`` by digest, for the nodes that have copies or links."""
     edges = links.selectExpr("0 AS graph", "node AS a", "root AS b")
-    labels = connected_components(edges, ["graph"]).drop("graph")
+    remainder = min(REMAINDER_EDGES, max_group_rows(links.sparkSession))
+    labels = connected_components(edges, ["graph"], task_edges=remainder).drop("graph")
     linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(labels, "node")
     grouped = nodes.join(linked, "node", "left").where("weight > 1 OR links IS NOT NULL")
     grouped = materialize(grouped.withColumn("label", F.coalesce("label", "node")))

@@ -12,11 +12,14 @@ from modelyard.operators.skew import by_group_size
 from modelyard.sources.scratch import Stored, materialize
 
 
-def connected_components(edges: DataFrame, keys: Sequence[str], depth: int = 0) -> DataFrame:
+def connected_components(
+    edges: DataFrame, keys: Sequence[str], depth: int = 0, task_edges: int | None = None
+) -> DataFrame:
     """``node`` and ``label`` for every end of an edge ``(a, b)``; a label is one of its component's nodes.
 
     A graph that fits in a task is solved there. A larger one is first shrunk by randomised contraction
     (Boegeholz, Brand and Todor, 2020), which needs logarithmically many steps even for a long chain.
+    A task takes ``task_edges`` edges of a graph, by default as many as the session allows for a group.
     """
     edges = materialize(edges.selectExpr(*keys, "least(a, b) AS a", "greatest(a, b) AS b").where("a < b").distinct())
 
@@ -40,8 +43,8 @@ def connected_components(edges: DataFrame, keys: Sequence[str], depth: int = 0)
         for end in ("a", "b"):
             graphs = lookup_join(graphs, merged.narrowed(merged.rows.toDF(*keys, end, "into")), [*keys, end])
             graphs = graphs.drop(end).withColumnRenamed("into", end)
-        labels = connected_components(graphs, keys, depth + 1).withColumnRenamed("node", "into")
+        labels = connected_components(graphs, keys, depth + 1, task_edges).withColumnRenamed("node", "into")
         labelled = lookup_join(merged.rows, labels, [*keys, "into"])
         return labelled.selectExpr(*keys, "node", "coalesce(label, `into`) AS label")
 
-    return by_group_size(edges, keys, in_task, contract)
+    return by_group_size(edges, keys, in_task, contract, limit=task_edges)

@@ -76,10 +76,13 @@ class HeavyGroups:
 
 
 def by_group_size(
-    df: DataFrame, keys: Sequence[str], light: Step, heavy: Step, sized_by: SizeBound = None
+    df: DataFrame, keys: Sequence[str], light: Step, heavy: Step, sized_by: SizeBound = None, limit: int | None = None
 ) -> DataFrame:
-    """Apply ``light`` to the groups that fit in one task and ``heavy``, which must agree, to the others."""
-    found = HeavyGroups.find(df, keys, sized_by)
+    """Apply ``light`` to the groups that fit in one task and ``heavy``, which must agree, to the others.
+
+    A task takes ``limit`` rows of a group, by default as many as the session allows.
+    """
+    found = HeavyGroups.find(df, keys, sized_by, limit)
     return light(df) if found is None else found.split(df, light, heavy)
 
 

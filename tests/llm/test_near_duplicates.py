@@ -7,10 +7,11 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from modelyard.llm import metric_join
 from modelyard.llm.metric_join import Partitioning, join_regions
-from modelyard.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from modelyard.llm.near_duplicates import Similarity, _groups, drop_near_duplicates, near_duplicate_groups
 from modelyard.operators.reshape import small_table
 from modelyard.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.compare import assert_rows
@@ -131,6 +132,24 @@ def test_a_huge_family_is_linked_exactly_without_comparing_its_core(spark, monke
         assert np.bincount(found["node"], found["links"], len(sets)).tolist() == weights
 
 
+def test_only_a_small_remainder_of_the_links_is_left_to_one_task(spark, monkeypatch):
+    in_one_task, apply = [], GroupedData.applyInPandas
+
+    def counting(grouped, *given):
+        in_one_task.append(grouped._df.count())
+        return apply(grouped, *given)
+
+    monkeypatch.setattr(GroupedData, "applyInPandas", counting)
+    columns = (f"id AS {name}" for name in ("digest_high", "digest_low", "node", "row_key", "first_id"))
+    nodes = spark.range(6000).selectExpr(*columns, "1 AS weight")
+    # A chain of 4,000 nodes, and 1,000 pairs.
+    root = "if(id < 4000, greatest(id - 1, 0), id - id % 2) AS root"
+    groups = _groups(nodes, spark.range(6000).selectExpr("id AS node", root, "1 AS links"))
+    expected = [(node, 0 if node < 4000 else node - node % 2) for node in range(6000)]
+    assert_rows(groups.select("digest_high", "component_id"), expected)
+    assert max(in_one_task) <= 1000
+
+
 def test_one_row_of_each_group_stays(spark):
     words = [f"w{at}" for at in range(20)]
     # Nine words have five shingles and eight have four of them, which is exactly the threshold.
