@@ -103,10 +103,14 @@ def fit_language_model(
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """Per language, the distinct texts with the lowest ``draw``; only about twice as many are shuffled."""
-    counts = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")
+    """Per language, the distinct texts with the lowest ``draw``; only about twice as many are shuffled.
+
+    Copies share a draw, so the share that is let through depends on the distinct draws and not on the rows.
+    """
+    labelled = labelled.withColumn("draw", random_share("language", "text"))
+    counts = collect_bounded(labelled.groupBy("lang").agg(F.count_distinct("draw")), MAX_LANGUAGES, "languages")
     generous = F.coalesce(*(F.when(F.col("lang") == lang, 2 * size / count) for lang, count in counts), F.lit(0.0))
-    drawn = labelled.withColumn("draw", random_share("language", "text")).where(F.col("draw") < generous).distinct()
+    drawn = labelled.where(F.col("draw") < generous).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return drawn.withColumn("place", place).where(F.col("place") <= size)
 

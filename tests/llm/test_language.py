@@ -1,6 +1,6 @@
 """Language identification on held-out texts of invented languages."""
 
-from modelyard.llm.language import fit_language_model
+from modelyard.llm.language import _sample, fit_language_model
 from tests.compare import assert_rows
 from tests.llm.corpus import odd_rows, prose, table_of
 
@@ -35,6 +35,14 @@ def test_held_out_texts_are_identified_and_strange_ones_rejected(spark):
     assert_rows(model.identify(docs.coalesce(1), carry=["text"]), found)
 
 
+def test_copies_neither_shrink_nor_change_the_training_sample(spark):
+    texts = spark.range(300).selectExpr("'rare' AS lang", "concat('made-up text ', id) AS text")
+    copies = spark.range(100_000).selectExpr("'rare' AS lang", "'made-up text 0' AS text")
+    sample = _sample(texts.union(copies), 100).collect()
+    assert len(sample) == 100
+    assert_rows(_sample(texts, 100), sample)
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     docs = table_of(spark, [(1, "some words", None), (2, "42", None)], SCHEMA)
     assert_rows(fit_language_model(docs).identify(docs), [(1, "und", 0.0, False), (2, "und", 0.0, True)])
