@@ -1,6 +1,7 @@
 """Early stopping waits as long as it says, keeps the best round, and trees see every category."""
 
 from dataclasses import replace
+from inspect import signature
 
 import numpy as np
 import pytest
@@ -9,6 +10,9 @@ from modelyard.models.boosting import BoostedClassifier, BoostedRegressor, Boost
 from modelyard.models.training import training_set
 from modelyard.operators.encoders import MAX_LEVELS, CategoryCodes
 from modelyard.operators.reshape import small_table
+from modelyard.plans.bookings.job import run_selection_job
+from modelyard.plans.housing.job import run_boosted_tuning_job, run_tuned_valuation_job
+from modelyard.plans.sensors.job import run_classification_job, run_tuning_job
 from modelyard.session import in_parallel
 from tests.brute_force import one_vs_one_auc
 from tests.compare import assert_rows, close
@@ -39,6 +43,16 @@ def test_growth_ends_only_when_patience_or_trees_run_out(losses, rounds_tried):
     assert rounds_tried <= length <= 40
 
 
+@pytest.mark.parametrize(
+    "job", [run_selection_job, run_tuning_job, run_classification_job, run_boosted_tuning_job, run_tuned_valuation_job]
+)
+def test_searches_and_feature_selection_outlast_the_same_plateau_as_single_models(job):
+    losses = [5] * 20 + [4] * 80
+    settings = Boosting(patience=signature(job).parameters["patience"].default)
+    _, curve = grow(int, lambda length: losses[:length], settings)
+    assert best_round(curve) == 21
+
+
 def test_low_learning_rates_get_their_full_patience(spark, examples):
     settings = Boosting(max_depth=1, patience=4, max_trees=30)
     with training_set(examples, "id", 2, classes=2) as data:
