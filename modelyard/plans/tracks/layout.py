@@ -137,13 +137,15 @@ def in_grid_cells(rows: DataFrame, reach: int) -> DataFrame:
     return rows
 
 
-def tiles(rows: DataFrame, keys: Sequence[str], weight: Column, settled: Column | None = None) -> DataFrame:
-    """Hash each group's rows into blocks of bounded ``weight``, and gather every two blocks' ``members``.
+def tiles(
+    rows: DataFrame, keys: Sequence[str], weight: Column, settled: Column | None = None, size: int = POINTS_PER_BLOCK
+) -> DataFrame:
+    """Hash each group's rows into blocks whose ``weight`` is about ``size``, and gather every two blocks' ``members``.
 
     Any two rows of a group meet in exactly one tile: on opposite ``side``s, or anywhere in a ``diagonal``
     tile, which is a single block. Rows that are ``settled`` need not meet each other, and do not.
     """
-    size = min(POINTS_PER_BLOCK, max_group_rows(rows.sparkSession))
+    size = min(size, max_group_rows(rows.sparkSession))
     marked = rows.withColumns({"_weight": weight, "_settled": F.lit(False) if settled is None else settled})
     counts = marked.groupBy(*keys).agg(
         F.expr(f"ceil(sum(IF(_settled, 0, _weight)) / {size}) AS _open"),

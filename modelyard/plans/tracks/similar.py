@@ -1,6 +1,7 @@
 """All pairs of tracks within a Hausdorff distance of each other, among all scenes, without comparing all pairs."""
 
 from collections.abc import Iterator
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.plans.tracks.hausdorff import MATCH, MATCH_SCHEMA, PAIR, distances, with_exact_distances
-from modelyard.plans.tracks.layout import CELL, Members, Tracks, cell_width, in_grid_cells, tiles
+from modelyard.plans.tracks.layout import CELL, POINTS_PER_BLOCK, Members, Tracks, cell_width, in_grid_cells, tiles
 from modelyard.plans.tracks.points import TRACK
 
+# A track is shuffled once for every block of its cell, and few of a tile's pairs are measured, so blocks are large.
+POINTS_PER_SIFTED_BLOCK = 2**18
+# Landmarks form a grid of this many by this many.
+LANDMARKS_ACROSS = 6
+# More than rounding can add to a distance between 32-bit coordinates.
+ROUNDING = 1e-3
+TRACKS_PER_SLAB = 256
+
 
 def similar_pairs(tracks: Tracks, reach: int) -> DataFrame:
     """Every two tracks, the lower one first, whose ``hausdorff`` distance is at most ``reach``.
@@ -21,7 +30,7 @@ def similar_pairs(tracks: Tracks, reach: int) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in Members.unpack(batches):
-            if found := list(_close_members(tile, reach)):
+            for found in batched(_close_members(tile, reach), TRACKS_PER_SLAB):
                 one, two, gaps = map(np.concatenate, zip(*found))
                 scenes, ids, pieces = (tile.field(name) for name in (*TRACK, "pieces"))
                 in_order = np.where(scenes[one] == scenes[two], ids[one] < ids[two], scenes[one] < scenes[two])
@@ -29,17 +38,62 @@ def similar_pairs(tracks: Tracks, reach: int) -> DataFrame:
                 columns = [scenes[a], ids[a], scenes[b], ids[b], pieces[a], pieces[b], gaps]
                 yield pa.record_batch(columns, names=[*MATCH, "hausdorff"])
 
-    candidates = tiles(in_grid_cells(tracks.outlines(), reach), CELL, F.size("xs")).mapInArrow(measure, MATCH_SCHEMA)
+    copies = in_grid_cells(tracks.outlines(), reach)
+    candidates = tiles(copies, CELL, F.size("xs"), size=POINTS_PER_SIFTED_BLOCK).mapInArrow(measure, MATCH_SCHEMA)
     return with_exact_distances(tracks, candidates).where(F.col("hausdorff") <= reach).select(*PAIR, "hausdorff")
 
 
 def _close_members(tile: Members, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    boxes, slack = tile.boxes(), tile.field("slack")
-    starts_here = boxes // cell_width(reach) == [tile.row[name] for name in CELL]
-    for at, partners in tile.meetings():
-        near = np.abs(boxes[partners] - boxes[at]) <= reach
-        partners = partners[(near & (starts_here[partners] | starts_here[at])).all(axis=1)]
-        if partners.size:
+    slack, sizes = tile.field("slack"), np.diff(tile.starts)
+    for at, contenders in _contenders(tile, reach):
+        blocks = sizes[contenders].cumsum() // POINTS_PER_BLOCK
+        for partners in np.split(contenders, np.flatnonzero(np.diff(blocks)) + 1) if blocks[-1] else [contenders]:
             gaps, _ = distances(tile, at, partners)
             close = gaps <= reach + slack[at] + slack[partners]
             yield np.full(close.sum(), at), partners[close], gaps[close]
+
+
+def _contenders(tile: Members, reach: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each member with the later ones that are to be measured in this tile and that no cheap bound rules out."""
+    split = int((tile.field("side") == 0).sum())
+    offset = 0 if tile.row["diagonal"] else split
+    boxes, slack = tile.boxes(), tile.field("slack")
+    starts_here = boxes // cell_width(reach) == [tile.row[name] for name in CELL]
+    if len(tile) < 2 or not starts_here.any(axis=0).all():
+        return
+    marks = np.vstack([boxes.T, _landmark_distances(tile, boxes)])
+    alike = _alike(marks[:, :split], marks[:, offset:], reach + slack[:split] + slack.max() + ROUNDING)
+    for first in range(0, split, TRACKS_PER_SLAB):
+        slab = alike[first : first + TRACKS_PER_SLAB]
+        rows, columns = np.nonzero(slab)
+        filled, bits = np.nonzero(np.unpackbits(slab[rows, columns, None], axis=1))
+        one, two = first + rows[filled], offset + 8 * columns[filled] + bits
+        near = np.abs(boxes[one] - boxes[two]) <= reach
+        kept = (one < two) & (near & (starts_here[one] | starts_here[two])).all(axis=1)
+        members, starts = np.unique(one[kept], return_index=True)
+        yield from zip(members, np.split(two[kept], starts[1:]))
+
+
+def _landmark_distances(tile: Members, boxes: np.ndarray) -> np.ndarray:
+    """How far each member passes from each point of a grid over their typical box.
+
+    For any point, these distances differ between two tracks by at most their Hausdorff distance.
+    """
+    axes = np.linspace(*np.median(boxes, axis=0).reshape(2, 2), LANDMARKS_ACROSS).T
+    across, down = ((places[:, None] - values) ** 2 for places, values in zip(axes, tile.points.T))
+    return np.sqrt([np.minimum.reduceat(x + y, tile.starts[:-1]) for x, y in product(across, down)])
+
+
+def _alike(own: np.ndarray, others: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """Packed bits, a row for each column of ``own``: which ``others`` are within ``allowed`` of it in every mark."""
+    count = others.shape[1]
+    words = count // 64 + 1
+    alike = np.full((own.shape[1], words), ~np.uint64(0))
+    for mine, theirs in zip(own, others):
+        order = theirs.argsort()
+        lowest = np.zeros((count + 1, words), np.uint64)
+        lowest.view(np.uint8)[np.arange(count) + 1, order // 8] = 128 >> order % 8
+        np.bitwise_or.accumulate(lowest, out=lowest)
+        ranked = theirs[order]
+        alike &= lowest[ranked.searchsorted(mine + allowed, "right")] ^ lowest[ranked.searchsorted(mine - allowed)]
+    return alike.view(np.uint8)

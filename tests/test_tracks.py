@@ -5,8 +5,10 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
-from modelyard.plans.tracks import queries, sql
+from modelyard.plans.tracks import queries, similar, sql
+from modelyard.plans.tracks.layout import CELL, Members
 from modelyard.plans.tracks.points import load_track_files
 from modelyard.session import MAX_GROUP_ROWS, in_parallel
 from modelyard.sources.versions import VersionedFolder
@@ -77,6 +79,19 @@ def test_similar_pairs_are_all_those_within_reach(spark, odd_dir, medium_dir, tm
     assert_rows(queries.similar_track_pairs(spark, data_dir), expected)
 
 
+def test_tracks_that_share_only_their_box_are_not_measured(monkeypatch):
+    xs = np.arange(0, 1001, 50)
+    shapes = [xs, 1000 - xs, np.abs(2 * xs - 1000)]
+    members = [{"side": 0, "slack": 0.0, "xs": list(xs), "ys": list(shapes[at % 3] + at)} for at in range(90)]
+    row = {"diagonal": True, "members": members} | dict(zip(CELL, [0, 0, 3, 3]))
+    (tile,) = Members.unpack([pa.RecordBatch.from_pylist([row])])
+    measured, distances = [], similar.distances
+    monkeypatch.setattr(similar, "distances", lambda *given: measured.extend(given[2]) or distances(*given))
+    found = [pair for one, two, _ in similar._close_members(tile, 100) for pair in zip(one, two)]
+    assert found == [(a, b) for a, b in combinations(range(90), 2) if a % 3 == b % 3]
+    assert len(measured) == len(found)
+
+
 def test_one_stray_point_of_a_long_track_decides_its_match(spark, tmp_path, group_limit):
     corner = [(x, 0) for x in range(0, 700, 10)] + [(0, y) for y in range(10, 700, 10)]
     shapes = [[*corner, (405, 400)], corner[1:], [*corner[::2], (400, 400)]]
