@@ -33,6 +33,14 @@ def test_delimited_text_is_lossless(spark, drawn):
     assert_rows(csv_scan(spark, path, schema), rows, tolerance=0)
 
 
+def test_a_large_partition_is_written_as_files_that_a_task_can_read(spark, tmp_path, tight_limits):
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", "'two\\nlines' AS text")
+    csv_sink(rows, f"{tmp_path}/cut")
+    csv_sink(rows, f"{tmp_path}/whole", whole_partitions=True)
+    assert [len(list(tmp_path.glob(f"{name}/*.csv"))) for name in ("cut", "whole")] == [4, 1]
+    assert_rows(csv_scan(spark, f"{tmp_path}/cut", rows.schema), rows)
+
+
 def test_headers_are_trimmed_renamed_and_matched_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbf,extra,"score", name \r\n0,x,-inf,Ada\r\n1,y,2.5,\r\n')
     rows = csv_scan(spark, str(tmp_path), "name string, score double, line int", headers={"": "line"})
