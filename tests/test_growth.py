@@ -1,8 +1,11 @@
 """Large tables are not boosted from the start again and again."""
 
+from types import SimpleNamespace
+
 import numpy as np
 
-from modelyard.models.boosting import Boosting, grow
+from modelyard.models.boosting import BoostedClassifier, Boosting, grow
+from modelyard.plans.sensors.classifiers import CURVE_LENGTH, learning_curve
 
 
 def fitted_lengths(settings: Boosting, n_rows: int, losses: np.ndarray) -> list[int]:
@@ -16,3 +19,17 @@ def test_a_loss_that_keeps_falling_on_a_large_table_takes_one_fit():
     settings = Boosting(learning_rate=0.5)
     assert fitted_lengths(settings, 3_000_000, -np.arange(500)) == [500]
     assert fitted_lengths(settings, 500, np.arange(500)) == [28]
+
+
+def test_the_learning_curve_of_a_large_table_takes_one_fit(spark, monkeypatch):
+    lengths = []
+
+    def ever_better(data, settings, n_trees):
+        lengths.append(n_trees)
+        return SimpleNamespace(staged_log_loss=lambda rows: [1 / n for n in range(1, n_trees + 1)])
+
+    monkeypatch.setattr(BoostedClassifier, "of_length", ever_better)
+    role = "IF(id % 5 = 0, 'valid', 'train') AS role"
+    examples = spark.range(20_000).selectExpr("id AS segment_id", "array(0D) AS features", "id % 6 AS label", role)
+    assert learning_curve(examples).count() == CURVE_LENGTH
+    assert lengths == [CURVE_LENGTH]
