@@ -1,24 +1,33 @@
 """All pairs of tracks within a Hausdorff distance of each other, among all scenes, without comparing all pairs."""
 
 from collections.abc import Iterator
-from itertools import batched, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.plans.tracks.hausdorff import MATCH, MATCH_SCHEMA, PAIR, distances, with_exact_distances
-from modelyard.plans.tracks.layout import CELL, POINTS_PER_BLOCK, Members, Tracks, cell_width, in_grid_cells, tiles
+from modelyard.plans.tracks.hausdorff import MATCH, MATCH_SCHEMA, PAIR, with_exact_distances
+from modelyard.plans.tracks.layout import CELL, Members, Tracks, cell_width, in_grid_cells, tiles
 from modelyard.plans.tracks.points import TRACK
 
 # A track is shuffled once for every block of its cell, and few of a tile's pairs are measured, so blocks are large.
-POINTS_PER_SIFTED_BLOCK = 2**18
+POINTS_PER_SIFTED_BLOCK = 2**19
+# A shorter track fills a block as if it had this many points, which bounds the pairs of a tile.
+LIGHTEST_TRACK = 32
 # Landmarks form a grid of this many by this many.
 LANDMARKS_ACROSS = 6
 # More than rounding can add to a distance between 32-bit coordinates.
 ROUNDING = 1e-3
-TRACKS_PER_SLAB = 256
+# Each mark is sifted by this many ranges of equally many tracks.
+LEVELS = 256
+TRACKS_PER_SLAB = 64
+PAIRS_PER_BATCH = 2**17
+# So many points of partners are measured at a time, which stays within a processor's cache.
+POINTS_PER_STEP = 2**15
+# Single precision holds every whole number below this.
+EXACT_SINGLE = 2**24
 
 
 def similar_pairs(tracks: Tracks, reach: int) -> DataFrame:
@@ -30,8 +39,7 @@ def similar_pairs(tracks: Tracks, reach: int) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in Members.unpack(batches):
-            for found in batched(_close_members(tile, reach), TRACKS_PER_SLAB):
-                one, two, gaps = map(np.concatenate, zip(*found))
+            for one, two, gaps in _close_members(tile, reach):
                 scenes, ids, pieces = (tile.field(name) for name in (*TRACK, "pieces"))
                 in_order = np.where(scenes[one] == scenes[two], ids[one] < ids[two], scenes[one] < scenes[two])
                 a, b = np.where(in_order, [one, two], [two, one])
@@ -39,39 +47,84 @@ def similar_pairs(tracks: Tracks, reach: int) -> DataFrame:
                 yield pa.record_batch(columns, names=[*MATCH, "hausdorff"])
 
     copies = in_grid_cells(tracks.outlines(), reach)
-    candidates = tiles(copies, CELL, F.size("xs"), size=POINTS_PER_SIFTED_BLOCK).mapInArrow(measure, MATCH_SCHEMA)
+    weight = F.greatest(F.size("xs"), F.lit(LIGHTEST_TRACK))
+    candidates = tiles(copies, CELL, weight, size=POINTS_PER_SIFTED_BLOCK).mapInArrow(measure, MATCH_SCHEMA)
     return with_exact_distances(tracks, candidates).where(F.col("hausdorff") <= reach).select(*PAIR, "hausdorff")
 
 
 def _close_members(tile: Members, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    slack, sizes = tile.field("slack"), np.diff(tile.starts)
-    for at, contenders in _contenders(tile, reach):
-        blocks = sizes[contenders].cumsum() // POINTS_PER_BLOCK
-        for partners in np.split(contenders, np.flatnonzero(np.diff(blocks)) + 1) if blocks[-1] else [contenders]:
-            gaps, _ = distances(tile, at, partners)
-            close = gaps <= reach + slack[at] + slack[partners]
-            yield np.full(close.sum(), at), partners[close], gaps[close]
+    slack = tile.field("slack")
+    for one, two in _contenders(tile, reach):
+        allowed = reach + slack[one] + slack[two]
+        gaps = distances(tile, one, two, allowed.max())
+        close = gaps <= allowed
+        yield one[close], two[close], gaps[close]
 
 
-def _contenders(tile: Members, reach: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each member with the later ones that are to be measured in this tile and that no cheap bound rules out."""
+def distances(tile: Members, one: np.ndarray, two: np.ndarray, limit: float) -> np.ndarray:
+    """The Hausdorff distance of each pair of members; one above ``limit`` may be rounded, but stays above it.
+
+    Pairs of about the same sizes are measured together, each track filled up with copies of its last point.
+    """
+    is_small = max(2 * np.abs(tile.points).max(), limit**2) < EXACT_SINGLE
+    points = np.ascontiguousarray(tile.points.T, np.float32 if is_small else float)
+    sizes = np.diff(tile.starts)
+    grain = np.maximum(2 ** np.frexp(sizes)[1] // 8, 8)
+    filled = -(-sizes // grain) * grain
+    short, long = np.where(sizes[one] <= sizes[two], [one, two], [two, one])
+    kinds = filled[short] * (filled.max() + 1) + filled[long]
+    order = kinds.argsort()
+
+    def gather(members: np.ndarray) -> np.ndarray:
+        steps = np.minimum(np.arange(filled[members[0]])[:, None], sizes[members] - 1)
+        return points.take(tile.starts[members] + steps, axis=1)
+
+    squared = np.empty(len(order))
+    for kind in np.split(order, np.flatnonzero(np.diff(kinds[order])) + 1):
+        step = max(POINTS_PER_STEP // filled[long[kind[0]]], 1)
+        for pairs in np.split(kind, range(step, len(kind), step)):
+            squared[pairs] = _widest_gaps(gather(short[pairs]), gather(long[pairs]))
+    return np.sqrt(squared)
+
+
+def _widest_gaps(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Squared Hausdorff distances, from coordinates by axis, point and pair."""
+    offsets, inward = np.empty_like(others), np.full_like(others[0], np.inf)
+    outward = np.empty_like(own[0])
+    for at, nearest in enumerate(outward):
+        squared, down = np.square(np.subtract(others, own[:, at, None], out=offsets), out=offsets)
+        squared += down
+        squared.min(axis=0, out=nearest)
+        np.minimum(inward, squared, out=inward)
+    return np.maximum(outward.max(axis=0), inward.max(axis=0))
+
+
+def _contenders(tile: Members, reach: int) -> Iterator[np.ndarray]:
+    """Batches of the pairs of members that are to be measured in this tile and that no cheap bound rules out."""
     split = int((tile.field("side") == 0).sum())
     offset = 0 if tile.row["diagonal"] else split
     boxes, slack = tile.boxes(), tile.field("slack")
     starts_here = boxes // cell_width(reach) == [tile.row[name] for name in CELL]
-    if len(tile) < 2 or not starts_here.any(axis=0).all():
+    if len(tile) < 2 or offset == len(tile) or not starts_here.any(axis=0).all():
         return
     marks = np.vstack([boxes.T, _landmark_distances(tile, boxes)])
     alike = _alike(marks[:, :split], marks[:, offset:], reach + slack[:split] + slack.max() + ROUNDING)
-    for first in range(0, split, TRACKS_PER_SLAB):
-        slab = alike[first : first + TRACKS_PER_SLAB]
-        rows, columns = np.nonzero(slab)
-        filled, bits = np.nonzero(np.unpackbits(slab[rows, columns, None], axis=1))
-        one, two = first + rows[filled], offset + 8 * columns[filled] + bits
-        near = np.abs(boxes[one] - boxes[two]) <= reach
-        kept = (one < two) & (near & (starts_here[one] | starts_here[two])).all(axis=1)
-        members, starts = np.unique(one[kept], return_index=True)
-        yield from zip(members, np.split(two[kept], starts[1:]))
+    sides = starts_here @ (1 << np.arange(len(CELL)))
+    every_side = 2 ** len(CELL) - 1
+    completing = _packed((np.arange(every_side + 1)[:, None] | sides[offset:]) == every_side)
+    waiting, count = [], 0
+    for first, slab in zip(range(0, split, TRACKS_PER_SLAB), alike):
+        slab = (slab & completing[sides[first : first + len(slab)]]).view(np.uint8)
+        rows, columns = np.divmod(np.flatnonzero(slab != 0), slab.shape[1])
+        filled, bits = np.divmod(np.flatnonzero(np.unpackbits(slab[rows, columns]) != 0), 8)
+        pairs = np.array([first + rows[filled], offset + 8 * columns[filled] + bits])
+        waiting.append(pairs.compress(pairs[0] < pairs[1], axis=1))
+        count += waiting[-1].shape[1]
+        if count >= PAIRS_PER_BATCH or first + len(slab) == split:
+            pairs, waiting, count = np.hstack(waiting), [], 0
+            near = np.all([np.abs(side[pairs[0]] - side[pairs[1]]) <= reach for side in boxes.T], axis=0)
+            if near.any():
+                yield pairs.compress(near, axis=1)
 
 
 def _landmark_distances(tile: Members, boxes: np.ndarray) -> np.ndarray:
@@ -84,16 +137,27 @@ def _landmark_distances(tile: Members, boxes: np.ndarray) -> np.ndarray:
     return np.sqrt([np.minimum.reduceat(x + y, tile.starts[:-1]) for x, y in product(across, down)])
 
 
-def _alike(own: np.ndarray, others: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-    """Packed bits, a row for each column of ``own``: which ``others`` are within ``allowed`` of it in every mark."""
+def _alike(own: np.ndarray, others: np.ndarray, allowed: np.ndarray) -> Iterator[np.ndarray]:
+    """Slabs of packed bits, a row per column of ``own``: which ``others`` may be within ``allowed`` in every mark."""
     count = others.shape[1]
-    words = count // 64 + 1
-    alike = np.full((own.shape[1], words), ~np.uint64(0))
+    step = -(-count // LEVELS)
+    sieves = []
     for mine, theirs in zip(own, others):
         order = theirs.argsort()
-        lowest = np.zeros((count + 1, words), np.uint64)
-        lowest.view(np.uint8)[np.arange(count) + 1, order // 8] = 128 >> order % 8
-        np.bitwise_or.accumulate(lowest, out=lowest)
-        ranked = theirs[order]
-        alike &= lowest[ranked.searchsorted(mine + allowed, "right")] ^ lowest[ranked.searchsorted(mine - allowed)]
-    return alike.view(np.uint8)
+        ranked, levels = theirs[order], np.empty(count, np.int16)
+        levels[order] = np.arange(count) // step
+        below = _packed(levels < np.arange(levels.max() + 2, dtype=np.int16)[:, None])
+        low, high = ranked.searchsorted(mine - allowed), ranked.searchsorted(mine + allowed, "right")
+        sieves.append((below, low // step, -(-high // step)))
+    for first in range(0, own.shape[1], TRACKS_PER_SLAB):
+        slab, alike = slice(first, first + TRACKS_PER_SLAB), ~np.uint64(0)
+        for below, low, high in sieves:
+            alike &= below[high[slab]] ^ below[low[slab]]
+        yield alike
+
+
+def _packed(flags: np.ndarray) -> np.ndarray:
+    """Each row of flags as whole 64-bit words."""
+    words = np.zeros((len(flags), -(-flags.shape[1] // 64)), np.uint64)
+    words.view(np.uint8)[:, : -(-flags.shape[1] // 8)] = np.packbits(flags, axis=1)
+    return words
