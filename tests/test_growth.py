@@ -4,7 +4,9 @@ from types import SimpleNamespace
 
 import numpy as np
 
-from modelyard.models.boosting import BoostedClassifier, Boosting, grow
+from modelyard.models import boosting
+from modelyard.models.boosting import BoostedClassifier, BoostedRegressor, Boosting, grow
+from modelyard.plans.bookings.models import BOOSTING, DestinationModel
 from modelyard.plans.sensors.classifiers import CURVE_LENGTH, learning_curve
 
 
@@ -33,3 +35,15 @@ def test_the_learning_curve_of_a_large_table_takes_one_fit(spark, monkeypatch):
     examples = spark.range(20_000).selectExpr("id AS segment_id", "array(0D) AS features", "id % 6 AS label", role)
     assert learning_curve(examples).count() == CURVE_LENGTH
     assert lengths == [CURVE_LENGTH]
+
+
+def test_a_balanced_model_of_many_users_takes_one_fit_per_destination(spark, monkeypatch):
+    lengths = []
+    monkeypatch.setattr(Boosting, "fit_trees", lambda *given, squared_loss: lengths.append(given[-1]) or given[-1])
+    monkeypatch.setattr(BoostedRegressor, "staged_rmse", lambda model, _: np.abs(np.arange(model.trees) - 39))
+    monkeypatch.setattr(boosting, "_first_trees", lambda _, n_trees: n_trees)
+    role, destination = "IF(id % 5 = 0, 'valid', 'train') AS role", "string(id % 2) AS country_destination"
+    users = spark.range(25_000).selectExpr("id", role, destination, "map('age', double(id % 7)) AS features")
+    model = DestinationModel.fit(users, [], ["age"], BOOSTING, balanced=True)
+    assert model.trees.members == {0: 40, 1: 40}
+    assert len(lengths) == 2
